@@ -1,8 +1,9 @@
 """Training for a catalogue whose vectors are small enough to broadcast, however many users there are.
 
-The pairs are shuffled once, into a basket of courses per user, and never move again. In a round each task solves the
-vectors of its users and sums their moments per course. Only these sums are shuffled, to the tasks that solve the
-course vectors, so a course that everybody wants costs no more than any other.
+The pairs are shuffled once into baskets, the sets of courses that users have, and never move again. Users with the
+same basket have the same vector, so a basket is kept once with a count. In a round each task solves the vectors of its
+baskets and sums their moments per course. Only these sums are shuffled, to the tasks that solve the course vectors,
+so a course that everybody wants costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,26 +16,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra
-from offerloom.factors.model import LIST_LENGTH, VECTORS, CurvePoint, FactorModel
+from offerloom.factors.model import LIST_LENGTH, VECTORS, CurvePoint, FactorModel, Grid
 from offerloom.functions.lineage import checkpoint
 from offerloom.sources.schemas import REAL, columns
 
-# The most that a task may hold per catalogue: broadcast vectors, or sums of moments.
+# The most that a task may hold of a catalogue: broadcast vectors, or sums of moments.
 MAX_CATALOGUE_BYTES = 64 << 20
-MIN_PAIRS_PER_TASK = 5_000
-MAX_PAIRS_PER_TASK = 2_000_000
+MIN_PAIRS_PER_TASK = 20_000
+MAX_PAIRS_PER_TASK = 4_000_000
 TASKS_PER_SOLVER = 4
 
 _BLOCKS = columns(block=IntegerType(), model=IntegerType(), numbers=BinaryType())
 _TALLIES = ("train_hits", "test_hits", "train_error", "test_error", "weight")
 _TALLY_ROWS = columns(snapshot=IntegerType(), **dict.fromkeys(_TALLIES, REAL))
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class _Snapshot(NamedTuple):
     """A model after a round. Its user vectors are not kept: they follow from the course vectors `before` it."""
@@ -45,7 +48,7 @@ class _Snapshot(NamedTuple):
     courses: np.ndarray
 
 
-def fits_broadcast(n_courses: int, grid: Sequence[ModelSettings]) -> bool:
+def fits_broadcast(n_courses: int, grid: Grid) -> bool:
     """Whether a task can hold the moments of so many courses for all these models at once."""
     numbers = n_courses * sum(algebra.moment_count(settings.num_factors) for settings in grid)
     return 8 * numbers <= MAX_CATALOGUE_BYTES
@@ -57,75 +60,65 @@ def collect_courses(courses: DataFrame, num_factors: int) -> tuple[np.ndarray, n
     return table["id"].to_numpy(), algebra.as_matrix(table["factors"], num_factors)
 
 
-def solve_users(baskets: DataFrame, course_ids: np.ndarray, courses: np.ndarray, settings: ModelSettings) -> DataFrame:
-    """The vector of each user (`id`), given their `basket` of course ids and the vectors of all courses."""
-    shared = baskets.sparkSession.sparkContext.broadcast((course_ids, courses))
+def solve_users(pairs: DataFrame, course_ids: np.ndarray, courses: np.ndarray, settings: ModelSettings) -> DataFrame:
+    """The vector of each user, given the vectors of all courses. The pairs must name no other course."""
+    shared = pairs.sparkSession.sparkContext.broadcast((course_ids, courses))
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Batches) -> Batches:
         ids, vectors = shared.value
         course_moments = algebra.moments(vectors)
         for piece in algebra.pieces(batches, settings.num_factors):
             cells = algebra.as_cells(piece["basket"], ids)
-            yield algebra.as_batch(piece["id"], _users(cells, piece.num_rows, course_moments, settings))
+            yield algebra.as_batch(piece["base_user_id"], _users(cells, piece.num_rows, course_moments, settings))
 
-    return baskets.mapInArrow(solve, VECTORS)
+    return pairs.groupBy("base_user_id").agg(_basket().alias("basket")).mapInArrow(solve, VECTORS)
 
 
 class BroadcastTrainer:
-    """Trains on the pairs of a `Split`. Close it to free the cached baskets."""
+    """Trains on `n_pairs` distinct pairs whose courses have passed `fits_broadcast`, which also bounds a basket."""
 
     def __init__(self, pairs: DataFrame, n_pairs: int) -> None:
         self._spark = pairs.sparkSession
+        self._pairs = pairs
         self._course_ids = np.sort(pairs.select("canonical_course_id").distinct().toArrow()[0].to_numpy())
         busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_pairs / MIN_PAIRS_PER_TASK))
-        tasks = max(1, busy, math.ceil(n_pairs / MAX_PAIRS_PER_TASK))
-        self._solvers = max(1, min(len(self._course_ids), tasks // TASKS_PER_SOLVER))
-        baskets = (
-            pairs.repartition(tasks, "base_user_id")
-            .groupBy(F.expr("base_user_id AS id"))
-            .agg(
-                F.expr("collect_list(canonical_course_id) FILTER (WHERE NOT held_out) AS train"),
-                F.expr("collect_list(canonical_course_id) FILTER (WHERE held_out) AS test"),
-                F.max("weight").alias("weight"),
-            )
-        )
-        self._baskets = checkpoint(baskets).persist()
-
-    def close(self) -> None:
-        """Free the cache. Models already returned stay readable, from the checkpoint."""
-        self._baskets.unpersist()
+        self._tasks = max(1, busy, math.ceil(n_pairs / MAX_PAIRS_PER_TASK))
+        self._solvers = min(len(self._course_ids), math.ceil(self._tasks / TASKS_PER_SOLVER))
 
     def fit(self, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None) -> FactorModel:
-        """Train on all pairs, held out or not."""
-        baskets = self._baskets.selectExpr("id", "concat(train, test) AS basket")
+        """Train on all pairs."""
         courses = algebra.start_vectors(self._course_ids, settings.num_factors, seed)
         if start is not None:
             wanted = self._spark.createDataFrame(pa.table({"id": self._course_ids}))
             ids, vectors = collect_courses(start.join(wanted, "id", "left_semi"), settings.num_factors)
             courses[np.searchsorted(self._course_ids, ids)] = vectors
-        (last,) = self._train(baskets, [settings], [courses], [rounds])
-        users = solve_users(baskets, self._course_ids, last.before, settings)
+        (last,) = self._train(self._pairs, [settings], [courses], [rounds])
+        users = solve_users(self._pairs, self._course_ids, last.before, settings)
         catalogue = pa.Table.from_batches([algebra.as_batch(self._course_ids, last.courses)])
         return FactorModel(users, self._spark.createDataFrame(catalogue), settings, rounds)
 
-    def curves(self, grid: Sequence[ModelSettings], checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
-        """Train all models on the train pairs, in the same passes, and measure them at each checkpoint."""
-        baskets = self._baskets.where("size(train) > 0").selectExpr("train AS basket")
+    def curves(self, grid: Grid, checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
+        """Given the pairs of a `Split`, train all models in the same passes and measure them at each checkpoint."""
         starts = [algebra.start_vectors(self._course_ids, settings.num_factors, seed) for settings in grid]
         per_pass = max(1, MAX_CATALOGUE_BYTES // max(1, *(2 * start.nbytes for start in starts)))
-        snapshots = self._train(baskets, grid, starts, checkpoints)
+        snapshots = self._train(self._pairs.where("NOT held_out"), grid, starts, checkpoints)
         return [point for group in itertools.batched(snapshots, per_pass) for point in self._measure(group)]
 
     def _train(
-        self, baskets: DataFrame, grid: Sequence[ModelSettings], courses: list[np.ndarray], checkpoints: Sequence[int]
+        self, pairs: DataFrame, grid: Grid, courses: list[np.ndarray], checkpoints: Sequence[int]
     ) -> Iterator[_Snapshot]:
-        for rounds in range(1, max(checkpoints) + 1):
-            before = courses
-            courses = self._round(baskets, grid, before) if len(self._course_ids) else before
-            if rounds in checkpoints:
-                yield from map(_Snapshot, grid, itertools.repeat(rounds), before, courses)
-
-    def _round(self, baskets: DataFrame, grid: Sequence[ModelSettings], courses: list[np.ndarray]) -> list[np.ndarray]:
+        counted = pairs.groupBy("base_user_id").agg(_basket().alias("basket")).groupBy("basket").count()
+        baskets = checkpoint(counted.repartition(self._tasks)).persist()
+        try:
+            for rounds in range(1, max(checkpoints) + 1):
+                before = courses
+                courses = self._round(baskets, grid, before) if len(self._course_ids) else before
+                if rounds in checkpoints:
+                    yield from map(_Snapshot, grid, itertools.repeat(rounds), before, courses)
+        finally:
+            baskets.unpersist()
+
+    def _round(self, baskets: DataFrame, grid: Grid, courses: list[np.ndarray]) -> list[np.ndarray]:
         """The course vectors of each model after one more round."""
         solvers = self._solvers
         shared = self._spark.sparkContext.broadcast((self._course_ids, courses))
@@ -146,8 +139,14 @@ class BroadcastTrainer:
         grid = [snapshot.settings for snapshot in snapshots]
         vectors = [(snapshot.before, snapshot.courses) for snapshot in snapshots]
         shared = self._spark.sparkContext.broadcast((self._course_ids, vectors))
-        tallies = self._baskets.where("weight > 0").mapInArrow(
-            lambda batches: _tally(batches, *shared.value, grid), _TALLY_ROWS
+        tallies = (
+            self._pairs.where("weight > 0")
+            .groupBy("base_user_id", "weight")
+            .agg(_basket("NOT held_out").alias("train"), _basket("held_out").alias("test"))
+            .groupBy("train", "test")
+            .agg(F.sum("weight").alias("weight"))
+            .repartition(max(self._tasks, self._spark.sparkContext.defaultParallelism))
+            .mapInArrow(lambda batches: _tally(batches, *shared.value, grid), _TALLY_ROWS)
         )
         totals = {number: sums for number, *sums in tallies.groupBy("snapshot").sum(*_TALLIES).collect()}
         shared.destroy()
@@ -158,35 +157,34 @@ class BroadcastTrainer:
             yield CurvePoint(snapshot.settings, snapshot.rounds, *precisions, *errors)
 
 
+def _basket(condition: str = "true") -> Column:
+    return F.expr(f"sort_array(collect_list(if({condition}, canonical_course_id, NULL)))")
+
+
 def _users(cells: algebra.Cells, count: int, course_moments: np.ndarray, settings: ModelSettings) -> np.ndarray:
     users, courses = cells
     sums = algebra.partner_sums(course_moments, courses, users, count)
     return algebra.minimisers(sums, course_moments.sum(axis=1), settings)
 
 
-def _sum_per_course(
-    batches: Iterator[pa.RecordBatch],
-    course_ids: np.ndarray,
-    vectors: list[np.ndarray],
-    grid: Sequence[ModelSettings],
-    solvers: int,
-) -> Iterator[pa.RecordBatch]:
+def _sum_per_course(batches: Batches, ids: np.ndarray, vectors: list[np.ndarray], grid: Grid, solvers: int) -> Batches:
     """One task's share of a round: per model and block of courses, its users' total moments and their sums."""
     course_moments = [algebra.moments(courses) for courses in vectors]
     sums = [np.zeros_like(moments) for moments in course_moments]
     totals = [np.zeros(len(moments)) for moments in course_moments]
     for piece in algebra.pieces(batches, max(settings.num_factors for settings in grid)):
-        cells = algebra.as_cells(piece["basket"], course_ids)
+        cells = algebra.as_cells(piece["basket"], ids)
         for model, settings in enumerate(grid):
-            user_moments = algebra.moments(_users(cells, piece.num_rows, course_moments[model], settings))
-            sums[model] += algebra.partner_sums(user_moments, *cells, len(course_ids))
+            users = _users(cells, piece.num_rows, course_moments[model], settings)
+            user_moments = algebra.moments(users) * piece["count"].to_numpy()
+            sums[model] += algebra.partner_sums(user_moments, *cells, len(ids))
             totals[model] += user_moments.sum(axis=1)
     for model in range(len(grid)):
         numbers = [np.column_stack([totals[model], sums[model][:, block::solvers]]) for block in range(solvers)]
         yield _blocks(range(solvers), [model] * solvers, numbers)
 
 
-def _solve_courses(batches: Iterator[pa.RecordBatch], grid: Sequence[ModelSettings]) -> Iterator[pa.RecordBatch]:
+def _solve_courses(batches: Batches, grid: Grid) -> Batches:
     sums = defaultdict(float)
     for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         sums[row["block"], row["model"]] += np.frombuffer(row["numbers"])
@@ -200,16 +198,14 @@ def _blocks(blocks: Sequence[int], models: Sequence[int], numbers: Sequence[np.n
     return pa.record_batch({"block": np.int32(blocks), "model": np.int32(models), "numbers": packed})
 
 
-def _tally(
-    batches: Iterator[pa.RecordBatch],
-    course_ids: np.ndarray,
-    vectors: list[tuple[np.ndarray, np.ndarray]],
-    grid: Sequence[ModelSettings],
-) -> Iterator[pa.RecordBatch]:
-    """One task's weighted hits and squared errors per snapshot, as defined in `metrics`."""
+def _tally(batches: Batches, ids: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], grid: Grid) -> Batches:
+    """One task's weighted hits and squared errors per snapshot, as `metrics` defines them.
+
+    A user or course without train pairs has a vector of zeros, and is never part of a hit.
+    """
     totals = np.zeros((len(grid), len(_TALLIES)))
     for piece in algebra.pieces(batches, max(settings.num_factors for settings in grid)):
-        sides = [algebra.as_cells(piece[side], course_ids) for side in ("train", "test")]
+        sides = [algebra.as_cells(piece[side], ids) for side in ("train", "test")]
         weight = piece["weight"].to_numpy().astype(float)
         for total, settings, (before, courses) in zip(totals, grid, vectors):
             users = _users(sides[0], piece.num_rows, algebra.moments(before), settings)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra, metrics
-from offerloom.factors.model import VECTORS, CurvePoint, FactorModel
+from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid
 from offerloom.factors.moments import sum_moments, total_moments
 from offerloom.functions.lineage import materialize
 from offerloom.operators.holdout import Split
@@ -29,7 +29,7 @@ def solve_side(pairs: DataFrame, side: str, partners: DataFrame, settings: Model
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in algebra.pieces(batches, settings.num_factors):
-            sums = algebra.as_matrix(piece["sums"], len(total)).T
+            sums = algebra.as_matrix(piece["sums"], len(total)).T.copy()
             yield algebra.as_batch(piece[side], algebra.minimisers(sums, total, settings))
 
     other = COURSE if side == USER else USER
@@ -38,28 +38,25 @@ def solve_side(pairs: DataFrame, side: str, partners: DataFrame, settings: Model
 
 
 class ShuffleTrainer:
-    """Trains on the pairs of a `Split`."""
+    """Trains on distinct pairs."""
 
     def __init__(self, pairs: DataFrame) -> None:
-        self._split = Split(pairs)
+        self._pairs = pairs
         self._course_ids = materialize(pairs.selectExpr(f"{COURSE} AS id").distinct())
 
-    def close(self) -> None:
-        """Nothing is cached, so there is nothing to free."""
-
     def fit(self, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None) -> FactorModel:
-        """Train on all pairs, held out or not."""
+        """Train on all pairs."""
         courses = self._random_courses(settings, seed)
         if start is not None:
             given = courses.join(start.withColumnRenamed("factors", "given"), "id", "left")
             courses = given.selectExpr("id", "coalesce(given, factors) AS factors")
-        return next(model for model in _train(self._split.pairs, courses, settings) if model.rounds == rounds)
+        return next(model for model in _train(self._pairs, courses, settings) if model.rounds == rounds)
 
-    def curves(self, grid: Sequence[ModelSettings], checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
-        """Train each model on the train pairs and measure it at each checkpoint."""
+    def curves(self, grid: Grid, checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
+        """Given the pairs of a `Split`, train each model and measure it at each checkpoint."""
         points = []
         for settings in grid:
-            models = _train(self._split.train, self._random_courses(settings, seed), settings)
+            models = _train(Split(self._pairs).train, self._random_courses(settings, seed), settings)
             reached = itertools.islice(models, max(checkpoints))
             points += [self._measure(model) for model in reached if model.rounds in checkpoints]
         return points
@@ -77,8 +74,9 @@ class ShuffleTrainer:
         courses = self._course_ids.join(model.courses, "id", "left")
         whole = replace(model, courses=courses.selectExpr("id", f"coalesce(factors, {zeros}) AS factors"))
         trained = model.courses.selectExpr(f"id AS {COURSE}")
-        cohort = {"judged": self._split.pairs.groupBy(USER).agg(F.max("weight").alias("weight"))}
-        sides = (self._split.train, self._split.test)
+        cohort = {"judged": self._pairs.groupBy(USER).agg(F.max("weight").alias("weight"))}
+        split = Split(self._pairs)
+        sides = (split.train, split.test)
         figures = [
             *(metrics.precision(whole, side.join(trained, COURSE, "left_semi"), cohort) for side in sides),
             *(metrics.full_matrix_mse(whole, side, cohort) for side in sides),

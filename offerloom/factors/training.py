@@ -8,7 +8,6 @@ then all course vectors.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,13 +15,10 @@ from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import broadcast, shuffle
-from offerloom.factors.model import CurvePoint, FactorModel
+from offerloom.factors.model import CurvePoint, FactorModel, Grid
 from offerloom.operators.holdout import Split
-from offerloom.operators.searches import USER_COURSE
 from offerloom.sources.tables import TableSet
 
-Grid = Sequence[ModelSettings]
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -37,8 +33,7 @@ def fit(
     pairs: DataFrame, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None
 ) -> FactorModel:
     """Train a model. Courses begin at their vector in `start`, or at a random one. `pairs` are read several times."""
-    with _trainer(pairs.selectExpr(*USER_COURSE, "false AS held_out", "1L AS weight"), [settings]) as trainer:
-        return trainer.fit(settings, rounds, seed, start)
+    return _trainer(pairs, [settings]).fit(settings, rounds, seed, start)
 
 
 def fit_further(pairs: DataFrame, model: FactorModel, rounds: int, seed: int) -> FactorModel:
@@ -63,15 +58,13 @@ def fold_in(pairs: DataFrame, model: FactorModel) -> FactorModel:
     if not broadcast.fits_broadcast(model.courses.count(), [model.settings]):
         return replace(model, users=shuffle.solve_side(pairs, "base_user_id", model.courses, model.settings))
     known = pairs.join(model.courses.selectExpr("id AS canonical_course_id"), "canonical_course_id", "left_semi")
-    baskets = known.groupBy(F.expr("base_user_id AS id")).agg(F.collect_list("canonical_course_id").alias("basket"))
     catalogue = broadcast.collect_courses(model.courses, model.settings.num_factors)
-    return replace(model, users=broadcast.solve_users(baskets, *catalogue, model.settings))
+    return replace(model, users=broadcast.solve_users(known, *catalogue, model.settings))
 
 
 def learning_curves(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
     """Train one fresh model per grid point on the train pairs, and measure it after each count of rounds."""
-    with _trainer(split.pairs, grid) as trainer:
-        return trainer.curves(grid, checkpoints, seed)
+    return _trainer(split.pairs, grid).curves(grid, checkpoints, seed)
 
 
 def best_point(points: Sequence[CurvePoint]) -> CurvePoint:
@@ -81,14 +74,14 @@ def best_point(points: Sequence[CurvePoint]) -> CurvePoint:
 
 def tune(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int) -> Tuning:
     """Choose settings and a round count by their learning curves, then refit on train and test pairs together."""
-    with _trainer(split.pairs, grid) as trainer:
-        points = trainer.curves(grid, checkpoints, seed)
-        chosen = best_point(points)
-        return Tuning(points, chosen, trainer.fit(chosen.settings, chosen.rounds, seed))
+    trainer = _trainer(split.pairs, grid)
+    points = trainer.curves(grid, checkpoints, seed)
+    chosen = best_point(points)
+    return Tuning(points, chosen, trainer.fit(chosen.settings, chosen.rounds, seed))
 
 
-def _trainer(pairs: DataFrame, grid: Grid) -> closing[broadcast.BroadcastTrainer | shuffle.ShuffleTrainer]:
+def _trainer(pairs: DataFrame, grid: Grid) -> broadcast.BroadcastTrainer | shuffle.ShuffleTrainer:
     n_pairs, n_courses = pairs.agg(F.count("*"), F.count_distinct("canonical_course_id")).first()
     if broadcast.fits_broadcast(n_courses, grid):
-        return closing(broadcast.BroadcastTrainer(pairs, n_pairs))
-    return closing(shuffle.ShuffleTrainer(pairs))
+        return broadcast.BroadcastTrainer(pairs, n_pairs)
+    return shuffle.ShuffleTrainer(pairs)

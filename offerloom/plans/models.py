@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.config import ConfigError
 from offerloom.factors import metrics, scoring, training
-from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel
+from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel, Grid
 from offerloom.functions.summaries import labelled
 from offerloom.operators import holdout
 from offerloom.plans.run import Run, Source
@@ -111,7 +111,7 @@ def continued_model(run: Run, pairs: DataFrame, rounds: int, start: DataFrame |
     return training.fit_saved(tables, pairs, run.config.training.model, rounds, run.config.seed, start)
 
 
-def tune(run: Run, name: str, pairs: DataFrame, grid: training.Grid) -> training.Tuning:
+def tune(run: Run, name: str, pairs: DataFrame, grid: Grid) -> training.Tuning:
     """Tune a model on held-out pairs, report its curves and the choice, and refit it on all pairs."""
     tuning = training.tune(configured_split(run, pairs), grid, run.config.training.checkpoints, run.config.seed)
     run.report(f"{name}_curves", [_figures(point) for point in tuning.points])
