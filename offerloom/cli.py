@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from offerloom import plans, streaming
 from offerloom.config import ConfigError, load_config
+from offerloom.functions.lineage import scratch_space
+from offerloom.operators.holdout import HoldoutError
 from offerloom.plans.run import trial_config
 from offerloom.session import build_session
 from offerloom.sources.schemas import SchemaError
@@ -58,13 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.run_time:
             config = replace(config, run_time=options.run_time)
         logging.getLogger(__name__).info("%s with --run-time %s", options.job, config.run_time.isoformat())
-        result = job(build_session(f"offerloom {options.job}"), config, **extras)
-    except (ConfigError, SchemaError) as error:
+        spark = build_session(f"offerloom {options.job}")
+        with scratch_space(spark):
+            result = job(spark, config, **extras)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show()
+    except (ConfigError, HoldoutError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:

@@ -123,10 +123,15 @@ class Training:
 
 @dataclass(frozen=True)
 class Streaming:
-    """How streams are paced. Without an `interval`, a stream takes in what has arrived and stops."""
+    """How streams are fed and paced.
+
+    `inboxes` names the folder in which a table's Parquet files arrive, where that is not the source table itself.
+    Without an `interval`, a stream takes in what has arrived and stops.
+    """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    inboxes: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

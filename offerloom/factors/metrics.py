@@ -40,9 +40,9 @@ def full_matrix_mse(model: FactorModel, pairs: DataFrame, cohorts: Mapping[str,
     score = " + ".join(f"u[{place}] * v[{place}]" for place in range(size))
 
     users, courses = model.users.toDF("base_user_id", "u"), model.courses.toDF("canonical_course_id", "v")
-    scored = pairs.join(users, "base_user_id").join(courses, "canonical_course_id")
+    scored = pairs.join(users, "base_user_id", "left").join(courses, "canonical_course_id")
     errors = users.selectExpr("base_user_id", f"{squares} AS error").unionByName(
-        scored.selectExpr("base_user_id", f"1 - 2 * ({score}) AS error")
+        scored.selectExpr("base_user_id", f"1 - 2 * coalesce({score}, 0) AS error")
     )
     n_courses = model.courses.count()
     mse = f"try_divide(coalesce(error, 0), n_users * {n_courses}D) AS mse"

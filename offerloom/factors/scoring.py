@@ -57,13 +57,16 @@ def _top_courses_in_tiles(model: FactorModel, count: int, barred: DataFrame | No
         "*", f"int(pmod(xxhash64(base_user_id), {user_blocks})) AS user_block"
     )
     courses = model.courses.selectExpr(
-        "*", _course_block("id", course_blocks), f"explode(sequence(0, {user_blocks - 1})) AS user_block"
+        "id AS course_id",
+        "factors AS course_factors",
+        _course_block("id", course_blocks),
+        f"explode(sequence(0, {user_blocks - 1})) AS user_block",
     )
 
     def score(tile_users: pa.Table, tile_courses: pa.Table) -> pa.Table:
-        ordered = tile_courses.sort_by("id")
-        vectors = algebra.as_matrix(ordered["factors"], num_factors)
-        return pa.Table.from_batches([_lists(tile_users, ordered["id"].to_numpy(), vectors, count)])
+        ordered = tile_courses.sort_by("course_id")
+        vectors = algebra.as_matrix(ordered["course_factors"], num_factors)
+        return pa.Table.from_batches([_lists(tile_users, ordered["course_id"].to_numpy(), vectors, count)])
 
     tile = ["user_block", "course_block"]
     winners = users.groupBy(*tile).cogroup(courses.groupBy(*tile)).applyInArrow(score, _LISTS)

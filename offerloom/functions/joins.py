@@ -41,14 +41,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
+    stripes = (f"least(ceil({side} / {stripe_rows}), {partitions}) AS {side}_stripes" for side in ("_left", "_right"))
     crowded = materialize(
         sides.groupBy(key)
-        .agg(
-            F.expr(f"least(ceil(count_if(is_left) / {stripe_rows}), {partitions}) AS _left_stripes"),
-            F.expr(f"least(ceil(count_if(NOT is_left) / {stripe_rows}), {partitions}) AS _right_stripes"),
-        )
-        .where("_left_stripes * _right_stripes > 1")
+        .agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
+        .where(f"double(_left) * _right > {stripe_rows**2}")
+        .selectExpr(key, *stripes)
     )
+    if crowded.isEmpty():
+        return left.join(right, key)
     tile = [key, "_left", "_right"]
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:

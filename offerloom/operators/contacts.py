@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.graph import connected_components, edges_within
 from offerloom.functions.joins import skew_join
+from offerloom.functions.lineage import materialize
 from offerloom.functions.summaries import union_all, user_shares
 
 # The channels in order of preference, each with the column of leads that holds its contacts.
@@ -56,28 +57,32 @@ def shared_contacts(users: DataFrame, leads: DataFrame, user_contacts: DataFrame
     identity are only counted, and just those of its other identities are listed to weed out repeats.
     """
     reachable = user_contacts.selectExpr("base_user_id", "true AS reachable")
-    members = skew_join(accounts(users), reachable, "base_user_id", "left")
+    members = materialize(skew_join(accounts(users), reachable, "base_user_id", "left"))
     tally = [
         F.min("base_user_id").alias("owner_id"),
         F.count("*").alias("n_users"),
         F.expr("count_if(reachable IS NULL) AS n_unreachable"),
     ]
-    given = _by_channel(leads).distinct()
-    largest = (
+    given = _by_channel(leads)
+    largest = materialize(
         skew_join(given, members.groupBy("global_user_id").agg(*tally), "global_user_id")
         .groupBy(*CONTACT)
-        .agg(F.expr("max(struct(n_users, global_user_id AS largest_identity, owner_id, n_unreachable)) AS top"))
+        .agg(
+            F.expr("max(struct(n_users, global_user_id AS largest_identity, owner_id, n_unreachable)) AS top"),
+            F.expr("max(n_users) > 1 OR min(owner_id) < max(owner_id) AS is_shared"),
+        )
+        .where("is_shared")
         .select(*CONTACT, "top.*")
     )
-    other_identities = skew_join(given, largest.select(*CONTACT, "largest_identity"), CONTACT).where(
-        "global_user_id != largest_identity"
-    )
     other_users = (
-        skew_join(other_identities, members, "global_user_id")
+        given.join(largest.select(*CONTACT, "largest_identity"), CONTACT)
+        .where("global_user_id != largest_identity")
+        .distinct()
+        .join(members, "global_user_id")
         .selectExpr(*CONTACT, "largest_identity AS global_user_id", "base_user_id", "reachable")
         .distinct()
     )
-    uncounted = skew_join(other_users, accounts(users), ["global_user_id", "base_user_id"], "left_anti")
+    uncounted = other_users.join(members, ["global_user_id", "base_user_id"], "left_anti")
     return (
         largest.drop("largest_identity")
         .unionByName(uncounted.groupBy(*CONTACT).agg(*tally))
@@ -87,7 +92,6 @@ def shared_contacts(users: DataFrame, leads: DataFrame, user_contacts: DataFrame
             F.sum("n_users").alias("n_users"),
             F.sum("n_unreachable").alias("n_unreachable"),
         )
-        .where("n_users > 1")
     )
 
 

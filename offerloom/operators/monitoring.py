@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.joins import skew_join
 from offerloom.functions.summaries import union_all
+from offerloom.operators.contacts import CONTACT
 from offerloom.operators.offers import MARKET
 
 RUN = ["model_version", "last_update_recommendation"]
@@ -99,9 +100,40 @@ def stale_offers(served: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def misdirected_contacts(served: DataFrame, owners: DataFrame, user_contacts: DataFrame) -> DataFrame:
+    """Current recipients who would get another contact today, or none, with the reason and that contact.
+
+    The contact has passed to an `other_owner`, is `unowned`, or is still theirs but `superseded` by a better one.
+    """
+    today = user_contacts.selectExpr("base_user_id", "channel AS new_channel", "contact_id AS new_contact_id")
+    reason = "CASE WHEN owner IS NULL THEN 'unowned' WHEN owner = base_user_id THEN 'superseded' ELSE 'other_owner' END"
+    recipient = ["model_version", "base_user_id", *CONTACT]
+    return (
+        latest_runs(served)
+        .select(*recipient)
+        .distinct()
+        .transform(skew_join, today, "base_user_id", "left")
+        .where("NOT (channel <=> new_channel AND contact_id <=> new_contact_id)")
+        .transform(skew_join, owners.withColumnRenamed("base_user_id", "owner"), CONTACT, "left")
+        .selectExpr(*recipient, f"{reason} AS reason", "new_channel", "new_contact_id")
+    )
+
+
+def already_bought(served: DataFrame, sold: DataFrame, bought: DataFrame) -> DataFrame:
+    """Current recommendations of a course that their user has `bought`, given the `offer_courses` as `sold`."""
+    return (
+        latest_runs(served)
+        .select("model_version", *USER_OFFER)
+        .distinct()
+        .join(sold.withColumnRenamed("offer_id", "id_offer"), "id_offer")
+        .transform(skew_join, bought, ["base_user_id", "buy"], "left_semi")
+        .selectExpr("model_version", *USER_OFFER, "buy AS canonical_course_id")
+    )
+
+
 def contact_lists(served: DataFrame) -> DataFrame:
     """Per version and contact, the current offers by falling probability, and the best of those probabilities."""
-    contact = ["model_version", "channel", "contact_id"]
+    contact = ["model_version", *CONTACT]
     return (
         latest_runs(served)
         .groupBy(*contact, "id_offer")

@@ -116,6 +116,18 @@ def proposal_hits(methods: Mapping[str, DataFrame], judged: DataFrame, bought: D
     )
 
 
+def anchor_hits(anchors: DataFrame, bought: DataFrame) -> DataFrame:
+    """For each way of `anchor_courses`, the share of buyers who bought the course that it picks for them."""
+    methods = anchors.drop("base_user_id").columns
+    totals = (
+        anchors.join(bought.groupBy("base_user_id").agg(F.collect_set("buy").alias("bought")), "base_user_id")
+        .unpivot("bought", methods, "method", "course")
+        .groupBy("method")
+        .agg(F.count("*").alias("n_users"), F.expr("count_if(array_contains(bought, course)) AS n_hits"))
+    )
+    return with_every_label(totals.withColumn("hit_rate", F.expr("n_hits / n_users")), "method", methods)
+
+
 def _paid_offers(paid: DataFrame, line_items: DataFrame) -> DataFrame:
     return paid.join(line_items.withColumnRenamed("offer_id", "id_offer"), "order_id")
 

@@ -17,7 +17,7 @@ from offerloom.operators.searches import USER_COURSE
 from offerloom.operators.wishes import RECIPIENT
 
 CONTROL_DRAWS = 4
-RECOMMENDATION = ["base_user_id", "contact_id", "city", "canonical_course_id", "channel", "id_offer", "searched", "prob"]
+RECOMMENDATION = ["base_user_id", "contact_id", *MARKET, "channel", "id_offer", "searched", "prob"]
 
 
 def baseline_candidates(first_search: DataFrame, top_copurchased: DataFrame) -> DataFrame:

@@ -52,9 +52,8 @@ def ranked_searches(valid: DataFrame) -> DataFrame:
 
     Courses are ranked within a user and cities within a course, so no task sorts all of a user's combinations.
     """
-    courses = _per_course(valid).select(
-        *USER_COURSE, "id", sum_before("n_searches", ["base_user_id"], ["canonical_course_id"]).alias("in_lower_courses")
-    )
+    in_lower_courses = sum_before("n_searches", ["base_user_id"], ["canonical_course_id"])
+    courses = _per_course(valid).select(*USER_COURSE, "id", in_lower_courses.alias("in_lower_courses"))
     cities = (
         valid.groupBy(*COMBINATION)
         .agg(F.count("*").alias("n_searches"))
@@ -102,15 +101,29 @@ def search_history(interests: DataFrame, canonical_courses: DataFrame) -> DataFr
     return _per_course(searches).selectExpr("base_user_id", "canonical_course_id AS searched", "id")
 
 
+def anchor_courses(valid: DataFrame) -> DataFrame:
+    """Three ways to pick one course per user: that of their `first`, `newest` and `most_repeated` search."""
+    return (
+        _counted(valid)
+        .groupBy("base_user_id")
+        .agg(
+            F.min("canonical_course_id").alias("first"),
+            F.max_by("canonical_course_id", "recency").alias("newest"),
+            F.expr("min_by(canonical_course_id, struct(-n_searches, canonical_course_id)) AS most_repeated"),
+        )
+    )
+
+
 def of_reachable_users(searches: DataFrame, user_contacts: DataFrame) -> DataFrame:
     """The searches of reachable users, with their contact, however many of them one user made."""
     return skew_join(searches, user_contacts, "base_user_id")
 
 
+def _counted(searches: DataFrame) -> DataFrame:
+    return searches.groupBy(*USER_COURSE).agg(F.count("*").alias("n_searches"), F.expr(f"max({_RECENCY}) AS recency"))
+
+
 def _per_course(searches: DataFrame) -> DataFrame:
     """Searches counted by user and course, with the `id` of the user's newest. The catalogue bounds the window."""
-    return (
-        searches.groupBy(*USER_COURSE)
-        .agg(F.count("*").alias("n_searches"), F.expr(f"max({_RECENCY}) AS recency"))
-        .select(*USER_COURSE, "n_searches", F.max("recency").over(Window.partitionBy("base_user_id"))["id"].alias("id"))
-    )
+    newest = F.max("recency").over(Window.partitionBy("base_user_id"))
+    return _counted(searches).select(*USER_COURSE, "n_searches", newest["id"].alias("id"))

@@ -10,7 +10,7 @@ from offerloom.factors import training
 from offerloom.factors.model import LIST_LENGTH, FactorModel
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import outcomes
-from offerloom.operators.searches import USER_COURSE
+from offerloom.operators.searches import USER_COURSE, anchor_courses
 from offerloom.plans.marketplace import Marketplace
 from offerloom.plans.run import Run, Source
 from offerloom.plans.versions import RECIPES, SEARCHES, WISHES
@@ -68,6 +68,12 @@ def model_purchase_comparison(spark: SparkSession, source: Source) -> DataFrame:
     return hits.withColumn("hit_rate", F.expr("try_divide(n_hits, n_candidates)"))
 
 
+def anchor_search_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """Test the first search, which is merely the lowest course id, against other anchors as a sign of a purchase."""
+    market = Run(spark, source).market
+    return outcomes.anchor_hits(anchor_courses(market.valid_searches), market.counted_purchases)
+
+
 def version_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Compare runs, the random control included, by how many recipients bought a recommended offer in 30 days."""
     run = Run(spark, source)

@@ -1,4 +1,4 @@
-"""Jobs that train, tune and use the factor model of wishes."""
+"""Jobs that train, tune and use factor models without publishing anything."""
 
 from dataclasses import asdict
 from typing import Any
@@ -12,7 +12,7 @@ from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel, Grid
 from offerloom.functions.summaries import labelled
 from offerloom.operators import holdout
 from offerloom.plans.run import Run, Source
-from offerloom.plans.training_data import configured_split, wish_pairs
+from offerloom.plans.training_data import SAMPLED_FRACTION, split_pairs, wish_pairs
 from offerloom.sources.tables import TableSet
 
 SEARCH_MODEL, WISH_MODEL = "search_model", "wish_model"
@@ -47,10 +47,20 @@ def als_similar_courses(spark: SparkSession, source: Source) -> DataFrame:
 def als_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Track the wish model's train and test precision and error, to see how long it should train."""
     run = Run(spark, source)
-    settings, split = run.config.training, configured_split(run, wish_pairs(run))
-    points = training.learning_curves(split, [settings.model], settings.checkpoints, run.config.seed)
-    curve = spark.createDataFrame(pa.Table.from_pylist([_figures(point) for point in points]))
-    return curve.selectExpr("int(rounds) AS rounds", "train_precision", "test_precision", "train_mse", "test_mse")
+    return _learning_curve(run, wish_pairs(run), run.config.training.holdout_fraction)
+
+
+def sampled_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Track the wish model's curve over a sample of users with long wish lists, who all keep pairs to train on."""
+    run = Run(spark, source)
+    return _learning_curve(run, wish_pairs(run), run.config.training.holdout_fraction or SAMPLED_FRACTION)
+
+
+def search_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Track the curve of the search model, from which versions 1.0 and 2.0 take their round count."""
+    run = Run(spark, source)
+    run.market.keep("search_interactions")
+    return _learning_curve(run, run.market.search_interactions, run.config.training.holdout_fraction)
 
 
 def als_grid_search(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,7 +123,8 @@ def continued_model(run: Run, pairs: DataFrame, rounds: int, start: DataFrame |
 
 def tune(run: Run, name: str, pairs: DataFrame, grid: Grid) -> training.Tuning:
     """Tune a model on held-out pairs, report its curves and the choice, and refit it on all pairs."""
-    tuning = training.tune(configured_split(run, pairs), grid, run.config.training.checkpoints, run.config.seed)
+    split = split_pairs(run, pairs, run.config.training.holdout_fraction)
+    tuning = training.tune(split, grid, run.config.training.checkpoints, run.config.seed)
     run.report(f"{name}_curves", [_figures(point) for point in tuning.points])
     run.report(f"{name}_choice", _figures(tuning.chosen))
     return tuning
@@ -131,6 +142,13 @@ def course_weights(model: FactorModel) -> DataFrame:
     return components.selectExpr("id AS canonical_course_id", "place + 1 AS factor_no", "weight")
 
 
+def _learning_curve(run: Run, pairs: DataFrame, fraction: float | None) -> DataFrame:
+    settings, split = run.config.training, split_pairs(run, pairs, fraction)
+    points = training.learning_curves(split, [settings.model], settings.checkpoints, run.config.seed)
+    curve = run.spark.createDataFrame(pa.Table.from_pylist([_figures(point) for point in points]))
+    return curve.selectExpr("int(rounds) AS rounds", "train_precision", "test_precision", "train_mse", "test_mse")
+
+
 def _figures(point: CurvePoint) -> dict[str, Any]:
     figures = point._asdict()
     return {**asdict(figures.pop("settings")), **figures}

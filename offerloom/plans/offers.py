@@ -8,7 +8,9 @@ from offerloom.plans.run import Run, Source
 
 def ranked_offers(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all active offers by price within their city and course."""
-    return offers.ranked_offers(Run(spark, source).market.active_offers)
+    market = Run(spark, source).market
+    market.keep("active_offers")
+    return offers.ranked_offers(market.active_offers)
 
 
 def cheapest_offers(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.lineage import side_by_side
 from offerloom.operators import purchases, rates
 from offerloom.plans.marketplace import Marketplace
 from offerloom.plans.run import Run, Source
@@ -50,14 +51,15 @@ def wish_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
 def incremental_rates_job(spark: SparkSession, source: Source, since: datetime = NEW_BATCH_START) -> DataFrame:
     """Merge the searches and orders from `since` on into the stored rates, and show each pair's count before.
 
-    If no rates are stored yet, they are first built from the earlier and the undated rows.
+    If no rates are stored yet, they are first built from the earlier rows. Rows that were merged before add nothing,
+    so `since` may reach back as far as rows can be late, and undated rows are looked at every time.
     """
     run = Run(spark, source)
     run.market.keep(*MERGE_LOOKUPS)
     tables = run.outputs("incremental_rates", RATE_TABLES)
     interests, orders = run.sources["interests"], run.sources["course_orders"]
-    is_new = F.col("created_at") >= since
-    is_old = F.isnull("created_at") | ~is_new
+    undated = F.isnull("created_at")
+    is_old, is_new = undated | (F.col("created_at") < since), undated | (F.col("created_at") >= since)
 
     if not tables.current().has("rates"):
         with tables.change() as draft:
@@ -81,8 +83,11 @@ def merge_rates(draft: Version, market: Marketplace, interests: DataFrame, order
     batch = Marketplace(ChainMap({"interests": interests, "course_orders": orders}, market.sources))
     batch.use({name: getattr(market, name) for name in MERGE_LOOKUPS})
     old_searches, stored = draft.read("searched"), draft.read("rates")
-    new_searches = draft.append_unseen("searched", batch.searched_courses, ["base_user_id", "searched"])
-    new_purchases = draft.append_unseen("bought", batch.counted_purchases, ["base_user_id", "buy"])
+    additions = [
+        ("searched", batch.searched_courses, ["base_user_id", "searched"]),
+        ("bought", batch.counted_purchases, ["base_user_id", "buy"]),
+    ]
+    new_searches, new_purchases = side_by_side(stored.sparkSession, lambda new: draft.append_unseen(*new), additions)
     gained = rates.pair_counts(new_searches, draft.read("bought")).unionByName(
         rates.pair_counts(old_searches, new_purchases)
     )

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.config import Config, Sources
-from offerloom.functions.lineage import new_folder
+from offerloom.functions.lineage import shared_folder
 from offerloom.plans.marketplace import Marketplace
 from offerloom.sources.files import Folder
 from offerloom.sources.readers import SourceTables
@@ -45,12 +45,12 @@ class Run:
         self.sources = SourceTables(spark, self.config.sources)
         self.market = Marketplace(self.sources)
         self.stamp = f"{self.config.run_time.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
-        self._attempt = f"{self.stamp}-{uuid.uuid4().hex[:8]}"
+        self._attempt = f"{self.stamp}-{uuid.uuid4().hex[:12]}"
 
-    @cached_property
+    @property
     def folder(self) -> str:
         """The folder for everything but the serving table."""
-        return (self.config.work_folder or new_folder(self.spark, "trial")).rstrip("/")
+        return (self.config.work_folder or f"{shared_folder(self.spark)}/trial-{self._attempt}").rstrip("/")
 
     @cached_property
     def serving(self) -> ServingTable:

@@ -10,7 +10,8 @@ WITH audiences AS (
     FROM audiences a JOIN audiences b ON a.base_user_id = b.base_user_id AND a.course != b.course
     GROUP BY a.course, b.course, a.n, b.n
 )
-SELECT canonical_course_id, CAST(row_number() OVER nearest_first AS INTEGER) AS slot, similar_course_id, n_shared, jaccard
+SELECT canonical_course_id, CAST(row_number() OVER nearest_first AS INTEGER) AS slot,
+       similar_course_id, n_shared, jaccard
 FROM shared
 WINDOW nearest_first AS (PARTITION BY canonical_course_id ORDER BY jaccard DESC, similar_course_id)
 QUALIFY slot <= 4

@@ -7,7 +7,8 @@ SELECT base_user_id, id_offer,
        coalesce(last_update_recommendation, latest) AS last_recommended
 FROM baseline_run
 FULL JOIN (
-    SELECT base_user_id, id_offer, min(last_update_recommendation) AS earliest, max(last_update_recommendation) AS latest
+    SELECT base_user_id, id_offer,
+           min(last_update_recommendation) AS earliest, max(last_update_recommendation) AS latest
     FROM past_recommendations
     WHERE model_version = '0.0'
     GROUP BY base_user_id, id_offer

@@ -45,7 +45,7 @@ def interaction_matrix(spark: SparkSession, source: Source) -> DataFrame:
 def holdout_split(spark: SparkSession, source: Source) -> DataFrame:
     """Split each user's wish pairs into train and test by seeded draws, for offline evaluation."""
     run = Run(spark, source)
-    split = holdout.split_all_users(wish_pairs(run), run.config.training.holdout_draws, run.config.seed)
+    split = split_pairs(run, wish_pairs(run))
     return split.pairs.selectExpr(*USER_COURSE, "if(held_out, 'test', 'train') AS split")
 
 
@@ -67,10 +67,9 @@ def wish_pairs(run: Run) -> DataFrame:
     return run.market.wish_interactions
 
 
-def configured_split(run: Run, pairs: DataFrame) -> holdout.Split:
-    """The split on which the configuration wants models tuned: of all users, or of a sample."""
-    training, seed = run.config.training, run.config.seed
-    if not training.holdout_fraction:
-        return holdout.split_all_users(pairs, training.holdout_draws, seed)
-    drawn = holdout.draw_eligible_users(pairs, training.holdout_fraction, training.holdout_draws, seed)
-    return holdout.split_drawn_users(pairs, drawn)
+def split_pairs(run: Run, pairs: DataFrame, fraction: float | None = None) -> holdout.Split:
+    """Hold out pairs with the configured draws and seed: from all users, or from a `fraction` of them."""
+    draws, seed = run.config.training.holdout_draws, run.config.seed
+    if not fraction:
+        return holdout.split_all_users(pairs, draws, seed)
+    return holdout.split_drawn_users(pairs, holdout.draw_eligible_users(pairs, fraction, draws, seed))

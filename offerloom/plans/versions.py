@@ -230,7 +230,8 @@ def _model_of_run(run: Run, signal: Signal) -> FactorModel:
     if saved.notes.get("model", {}).get("tuned_for") == run.stamp:
         return FactorModel.read(saved)
     history = getattr(run.market, signal.table)
-    run.report(f"{signal.model}_pairs", interactions.interaction_report({signal.table: history}).first().asDict())
+    sizes = interactions.interaction_report({signal.table: history}).drop("origin")
+    run.report(f"{signal.model}_pairs", sizes.first().asDict())
     pairs = materialize(history.select(*USER_COURSE).distinct())
     tuning = models.tune(run, signal.model, pairs, [run.config.training.model])
     return tuning.model.save(models.model_tables(run, signal.model), tuned_for=run.stamp)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Results are the same without them."""
+"""Spark sessions with the settings that suit these jobs. Results are the same without them."""
 
 from __future__ import annotations
 
@@ -10,12 +10,29 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Room for the rates and the cheapest offers, so that rows of users need not be shuffled to meet them.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Join by hashing instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Room for the rates and the cheapest offers, so that recommendations need not be shuffled to meet them.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # This encoding carries statistics, so that filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On one machine a job is hundreds of short stages, so what counts is the fixed cost of each.
+LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and whatever spark-submit was given win over the defaults."""
@@ -25,3 +42,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for trial runs and tests."""
+    return build_session("offerloom", {"spark.master": f"local[{cores}]", **LOCAL_DEFAULTS, **(settings or {})})

@@ -14,8 +14,8 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 

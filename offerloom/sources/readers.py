@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.config import ConfigError, Sources
+from offerloom.config import ConfigError, Sources, Streaming
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.sources import jdbc
 from offerloom.sources.files import Folder
@@ -50,14 +50,15 @@ class SourceTables(dict[str, DataFrame]):
         names = list(names)
         return dict(zip(names, side_by_side(self._spark, self.__getitem__, names)))
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A Parquet table as a stream of the files that arrive in it."""
-        if not self._sources.folder:
-            raise ConfigError(f"only Parquet sources can be streamed; land {name} in a folder first")
-        schema, address = READABLE_SCHEMAS[name], self._sources.address(name)
+    def stream(self, name: str, streaming: Streaming) -> DataFrame:
+        """A table as a stream of the Parquet files that arrive for it."""
+        if name not in streaming.inboxes and not self._sources.folder:
+            raise ConfigError(f"only files can be streamed; name a folder for {name} in [streaming.inboxes]")
+        schema, address = READABLE_SCHEMAS[name], streaming.inboxes.get(name) or self._sources.address(name)
         if self._spark.read.schema(schema).parquet(address).inputFiles():
-            self.open([name])
+            conform(self._spark.read.parquet(address), schema, name)
         if Folder(self._spark, address).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
             address = re.sub(r"[^/]+$", r"{\g<0>}", address)
-        return self._spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(address)
+        reader = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", streaming.files_per_batch)
+        return reader.parquet(address)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -74,6 +74,12 @@ SERVING_SCHEMA = columns(
 READABLE_SCHEMAS: Mapping[str, StructType] = {**SOURCE_SCHEMAS, "past_recommendations": SERVING_SCHEMA}
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).where("false").selectExpr(*nulls)
+
+
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """The declared columns of `rows`, in the declared order and types.
 
@@ -89,7 +95,7 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
         elif actual.simpleString() == declared:
             selected.append(name)
         elif isinstance(actual, TimestampNTZType) and field.dataType == TIME:
-            selected.append(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name}))")
+            selected.append(f"timestamp_seconds(CAST({name} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)))")
         elif _widens(actual, field.dataType):
             selected.append(f"CAST({name} AS {declared})")
         else:

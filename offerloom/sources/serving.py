@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerloom.config import Database, Serving
 from offerloom.functions.lineage import materialize
 from offerloom.sources import jdbc
-from offerloom.sources.schemas import SERVING_SCHEMA, SchemaError, conform
+from offerloom.sources.schemas import SERVING_SCHEMA, SchemaError, conform, no_rows
 from offerloom.sources.tables import Layout, TableSet
 
 OPTIONAL_COLUMNS = ("city", "canonical_course_id", "searched", "prob")
@@ -103,6 +103,7 @@ class DatabaseServingTable:
     """
 
     _COLUMNS = ", ".join(f'"{name}"' for name in SERVING_SCHEMA.names)
+    _SHORT_TEXTS = "model_version VARCHAR(1000), channel VARCHAR(1000)"
 
     def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
         self._spark = spark
@@ -111,6 +112,9 @@ class DatabaseServingTable:
         self._record = f"{table}_runs"
 
     def read(self) -> DataFrame:
+        with jdbc.transaction(self._spark, self._database) as statements:
+            if not statements.has_table(self._table):
+                return no_rows(self._spark, SERVING_SCHEMA)
         rows = jdbc.read_table(self._spark, self._database, self._table, split_column="contact_id")
         return conform(rows, SERVING_SCHEMA, self._table)
 
@@ -135,7 +139,7 @@ class DatabaseServingTable:
     def _inserting(self, rows: DataFrame, publications: Collection[str]) -> Iterator[jdbc.Transaction]:
         """Stage `rows`; then, in one transaction, run the block, insert them and record `publications`."""
         with (
-            jdbc.staged(self._storable(rows), self._database, self._table, "model_version VARCHAR(1000)") as staging,
+            jdbc.staged(self._storable(rows), self._database, self._table, self._SHORT_TEXTS) as staging,
             jdbc.transaction(self._spark, self._database) as statements,
         ):
             yield statements

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offerloom.functions.joins import null_safe_join
-from offerloom.functions.lineage import side_by_side
+from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.functions.summaries import union_all
 from offerloom.sources.files import Folder
-from offerloom.sources.schemas import COUNT, FLAG, conform
+from offerloom.sources.schemas import COUNT, FLAG, conform, no_rows
 
 MAX_FOLDERS = 16
 _PLAIN_NAME = r"\A[a-z0-9.-]{1,40}"
@@ -92,7 +92,7 @@ class TableSet:
 
     def _version(self, number: int) -> Version:
         if number < 1:
-            return Version(self, number=0, folders={}, revisions={}, marks={}, notes={})
+            return Version(self)
         return Version(self, **self._commits.read_json(_commit_name(number)))
 
 
@@ -105,11 +105,12 @@ class Version:
     """
 
     tables: TableSet
-    number: int
-    folders: dict[str, list[str]]
-    revisions: dict[str, list[str]]
-    marks: dict[str, int]
-    notes: dict[str, Any]
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    revisions: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def has(self, name: str) -> bool:
         """Whether anything has been written to a table."""
@@ -131,6 +132,7 @@ class Version:
         """Make `rows` the whole table, and return them as stored."""
         self.folders[name] = self._write(name, self._conformed(name, rows))
         self.revisions.pop(name, None)
+        self.appends.pop(name, None)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -140,14 +142,23 @@ class Version:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without a key, and return them as stored."""
-        self._compact_if_scattered(name)
+        layout = self.tables.layouts[name]
         written = self._write(name, self._conformed(name, rows))
         self.folders[name] = [*self.folders.get(name, []), *written]
-        return self._scan(written, self.tables.layouts[name].schema)
+        if layout.split_by is None:
+            self._merge_recent_appends(name)
+        return self._scan(written, layout.schema)
 
     def append_unseen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Add those of `rows` whose `identity` columns match no stored row, and return them as stored."""
-        return self.append(name, null_safe_join(rows, self.read(name).select(*identity), identity, "left_anti"))
+        """Add those of `rows` whose `identity` columns match no stored row, and return them as stored.
+
+        The table is first cut down to its matches, so it is scanned but not shuffled when `rows` are few.
+        """
+        if self.has(name):
+            rows = materialize(rows)
+            seen = null_safe_join(self.read(name).select(*identity), rows.select(*identity), identity, "left_semi")
+            rows = null_safe_join(rows, seen, identity, "left_anti")
+        return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Let `rows` replace all stored rows that share their key, and delete the other keys in `removed`.
@@ -157,7 +168,8 @@ class Version:
         if not self.has(name):
             self.replace(name, rows)
             return
-        self._compact_if_scattered(name)
+        if len(self.revisions.get(name, [])) + 1 >= MAX_FOLDERS:
+            self.replace(name, self.read(name))
         changes = [self._conformed(name, rows).withColumn("_removed", F.lit(False))]
         if removed is not None:
             changes.append(removed.selectExpr(*self.tables.layouts[name].key, "true AS _removed"))
@@ -170,10 +182,13 @@ class Version:
         part = value if re.fullmatch(_PLAIN_NAME, value) else hashlib.sha256(value.encode()).hexdigest()
         self.folders[name] = [folder for folder in self.folders.get(name, []) if not folder.endswith(f"/part={part}")]
 
-    def _compact_if_scattered(self, name: str) -> None:
-        scattered = len(self.folders.get(name, [])) + len(self.revisions.get(name, [])) >= MAX_FOLDERS
-        if scattered and self.tables.layouts[name].split_by is None:
-            self.replace(name, self.read(name))
+    def _merge_recent_appends(self, name: str) -> None:
+        """Merge every `MAX_FOLDERS` appends, every so many of those merges, and so on, so old rows rarely move."""
+        count = self.appends[name] = self.appends.get(name, 0) + 1
+        while count % MAX_FOLDERS == 0:
+            recent = self._scan(self.folders[name][-MAX_FOLDERS:], self.tables.layouts[name].schema)
+            self.folders[name][-MAX_FOLDERS:] = self._write(name, recent)
+            count //= MAX_FOLDERS
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         return conform(rows, self.tables.layouts[name].schema, name)
@@ -191,8 +206,7 @@ class Version:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.tables.spark
         if not folders:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-            return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(*(f"{self.tables.folder}/{folder}" for folder in folders))
 
 

@@ -25,9 +25,10 @@ def stream_user_contacts(spark: SparkSession, source: Source) -> DataFrame:
     users = run.sources["users"].where("base_user_id IS NOT NULL")
 
     def hand_over(batch: DataFrame, draft: Version) -> None:
-        former = draft.read("owners").withColumnRenamed("base_user_id", "former_owner")
-        claims = contacts.channel_contacts(users, batch).join(former, contacts.CONTACT, "left")
-        won = materialize(claims.where("former_owner IS NULL OR base_user_id < former_owner"))
+        claims = materialize(contacts.channel_contacts(users, batch))
+        held = draft.read("owners").join(claims, contacts.CONTACT, "left_semi")
+        contested = claims.join(held.withColumnRenamed("base_user_id", "former_owner"), contacts.CONTACT, "left")
+        won = materialize(contested.where("former_owner IS NULL OR base_user_id < former_owner"))
         draft.upsert("owners", won)
         both_owners = "explode(array_compact(array(base_user_id, former_owner))) AS base_user_id"
         affected = won.selectExpr(both_owners).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerloom.functions.lineage import scratch_space
 from offerloom.functions.summaries import union_all
 from offerloom.plans.run import Run
 from offerloom.sources.tables import Layout, Version
@@ -17,7 +18,7 @@ _BATCH_MARK = "micro-batch"
 
 def arrivals(run: Run, table: str) -> DataFrame:
     """A source table as a stream."""
-    return run.sources.stream(table, run.config.streaming.files_per_batch)
+    return run.sources.stream(table, run.config.streaming)
 
 
 def joint_arrivals(run: Run, *tables: str) -> DataFrame:
@@ -30,11 +31,10 @@ def rows_of(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(f"{table} IS NOT NULL").select(f"{table}.*")
 
 
-def append_to_files(run: Run, name: str, stream: DataFrame, *partition_by: str) -> DataFrame:
+def append_to_files(run: Run, name: str, stream: DataFrame) -> DataFrame:
     """Append a stream to a Parquet table through Spark's file sink, which logs each batch, and read it back."""
     folder = f"{run.folder}/{name}"
-    writer = stream.writeStream.format("parquet").option("path", f"{folder}/rows").partitionBy(*partition_by)
-    _follow(run, writer, folder)
+    _follow(run, stream.writeStream.format("parquet").option("path", f"{folder}/rows"), folder)
     return run.spark.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
@@ -50,7 +50,7 @@ def maintain(
 
     def commit(batch: DataFrame, number: int) -> None:
         if not tables.is_done(_BATCH_MARK, number):
-            with tables.change(_BATCH_MARK, number) as draft:
+            with scratch_space(run.spark), tables.change(_BATCH_MARK, number) as draft:
                 apply(batch, draft)
 
     _follow(run, stream.writeStream.foreachBatch(commit), tables.folder)

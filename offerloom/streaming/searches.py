@@ -27,11 +27,14 @@ DEMAND_TABLES = {
 
 
 def stream_search_ingest(spark: SparkSession, source: Source) -> DataFrame:
-    """Store valid searches as they arrive, quarantine the others with a reason, and return both together."""
+    """Store valid searches as they arrive, quarantine the others with a reason, and return both together.
+
+    Other jobs can take the stored searches as their `interests` table.
+    """
     run = Run(spark, source)
     judged = searches.with_status(arrivals(run, "interests"), run.sources["canonical_courses"])
-    routed = judged.withColumn("destination", F.expr("if(status = 'valid', 'searches', 'quarantine')"))
-    return append_to_files(run, "search_ingest", routed, "destination").drop("destination")
+    routes = {"searches": judged.where("status = 'valid'"), "search_quarantine": judged.where("status != 'valid'")}
+    return union_all(side_by_side(spark, lambda name: append_to_files(run, name, routes[name]), routes))
 
 
 def stream_search_offers(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,13 +54,13 @@ def stream_top_searches(spark: SparkSession, source: Source) -> DataFrame:
     New searches can only push others down, so the stored rows, with the places that each fills, are all the state.
     """
     run = Run(spark, source)
-    run.market.keep("user_contacts")
+    user_contacts = materialize(run.market.user_contacts)
 
     def each_search(leading: DataFrame) -> DataFrame:
         return leading.selectExpr(*searches.COMBINATION, "explode(sequence(1, places))")
 
     def rerank(batch: DataFrame, draft: Version) -> None:
-        arrived = searches.leading_searches(batch).join(run.market.user_contacts, "base_user_id", "left_semi")
+        arrived = materialize(searches.leading_searches(batch).join(user_contacts, "base_user_id", "left_semi"))
         stored = draft.read("top_searches").join(arrived, "base_user_id", "left_semi")
         draft.upsert("top_searches", searches.leading_searches(each_search(stored.unionByName(arrived))))
 

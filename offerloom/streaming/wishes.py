@@ -12,13 +12,15 @@ from offerloom.operators.searches import USER_COURSE
 from offerloom.plans.models import WISH_MODEL, model_tables
 from offerloom.plans.run import Run, Source
 from offerloom.plans.versions import RECIPES
-from offerloom.sources.schemas import COUNT, ID, SERVING_SCHEMA, TEXT, columns
+from offerloom.sources.schemas import COUNT, ID, REAL, SERVING_SCHEMA, TEXT, columns
 from offerloom.sources.tables import Layout, Version
-from offerloom.streaming.runner import append_to_files, arrivals, maintain
+from offerloom.streaming.runner import arrivals, maintain
 
 WISH_VERSION = "3.0"
 PUBLISHED_KEY = ["base_user_id", "id_offer", "searched"]
 
+PAIR_TABLES = {"pairs": Layout(columns(base_user_id=ID, canonical_course_id=ID, rating=REAL))}
+
 _WISH = columns(base_user_id=ID, canonical_course_id=ID, city=TEXT)
 _PUBLISHED = [SERVING_SCHEMA[name] for name in (*recommendations.RECOMMENDATION, "model_version")]
 REFRESH_TABLES = {
@@ -29,12 +31,15 @@ REFRESH_TABLES = {
 
 
 def stream_wish_interactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Grow the wish model's training pairs as wishes arrive. Spark's state store lets each pair through once."""
+    """Grow the wish model's training pairs as wishes arrive, storing each pair once."""
     run = Run(spark, source)
     run.market.keep("reachable_identities")
-    wished = arrivals(run, "wishes").where("canonical_course_id IS NOT NULL")
-    pairs = wished.join(run.market.reachable_identities, "global_user_id").select(*USER_COURSE).dropDuplicates()
-    return append_to_files(run, "wish_interactions", interactions.rated(pairs))
+
+    def grow(batch: DataFrame, draft: Version) -> None:
+        pairs = wishes.wished_courses(batch, run.market.reachable_identities)
+        draft.append_unseen("pairs", interactions.rated(pairs), USER_COURSE)
+
+    return maintain(run, "wish_interactions", PAIR_TABLES, arrivals(run, "wishes"), grow).read("pairs")
 
 
 def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
