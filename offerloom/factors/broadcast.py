@@ -4,13 +4,14 @@ The pairs are shuffled once into baskets, the sets of courses that users have, a
 same basket have the same vector, so a basket is kept once with a count. In a round each task solves the vectors of its
 baskets and sums their moments per course. Only these sums are shuffled, to the tasks that solve the course vectors,
 so a course that everybody wants costs no more than any other.
+
+That makes a round so short that scheduling it is much of its cost, so models that are needed together share passes.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,31 +19,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType
 
 from offerloom.config import ModelSettings
-from offerloom.factors import algebra
-from offerloom.factors.model import LIST_LENGTH, VECTORS, CurvePoint, FactorModel, Grid
+from offerloom.factors import algebra, tasks
+from offerloom.factors.model import LIST_LENGTH, VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
+from offerloom.factors.tasks import BLOCK_ROWS, Track, solve_courses, sum_per_course
 from offerloom.functions.lineage import checkpoint
-from offerloom.sources.schemas import REAL, columns
 
 # The most that a task may hold of a catalogue: broadcast vectors, or sums of moments.
-MAX_CATALOGUE_BYTES = 64 << 20
-MIN_PAIRS_PER_TASK = 20_000
+MAX_CATALOGUE_BYTES = 32 << 20
+MIN_PAIRS_PER_TASK = 15_000
 MAX_PAIRS_PER_TASK = 4_000_000
 TASKS_PER_SOLVER = 4
 
-_BLOCKS = columns(block=IntegerType(), model=IntegerType(), numbers=BinaryType())
-_TALLIES = ("train_hits", "test_hits", "train_error", "test_error", "weight")
-_TALLY_ROWS = columns(snapshot=IntegerType(), **dict.fromkeys(_TALLIES, REAL))
-
-Batches = Iterator[pa.RecordBatch]
-
 
 class _Snapshot(NamedTuple):
     """A model after a round. Its user vectors are not kept: they follow from the course vectors `before` it."""
 
-    settings: ModelSettings
+    track: Track
     rounds: int
     before: np.ndarray
     courses: np.ndarray
@@ -63,15 +57,8 @@ def collect_courses(courses: DataFrame, num_factors: int) -> tuple[np.ndarray, n
 def solve_users(pairs: DataFrame, course_ids: np.ndarray, courses: np.ndarray, settings: ModelSettings) -> DataFrame:
     """The vector of each user, given the vectors of all courses. The pairs must name no other course."""
     shared = pairs.sparkSession.sparkContext.broadcast((course_ids, courses))
-
-    def solve(batches: Batches) -> Batches:
-        ids, vectors = shared.value
-        course_moments = algebra.moments(vectors)
-        for piece in algebra.pieces(batches, settings.num_factors):
-            cells = algebra.as_cells(piece["basket"], ids)
-            yield algebra.as_batch(piece["base_user_id"], _users(cells, piece.num_rows, course_moments, settings))
-
-    return pairs.groupBy("base_user_id").agg(_basket().alias("basket")).mapInArrow(solve, VECTORS)
+    baskets = pairs.groupBy("base_user_id").agg(_basket("true").alias("basket"))
+    return baskets.mapInArrow(lambda batches: tasks.solve_users(batches, *shared.value, settings), VECTORS)
 
 
 class BroadcastTrainer:
@@ -81,62 +68,95 @@ class BroadcastTrainer:
         self._spark = pairs.sparkSession
         self._pairs = pairs
         self._course_ids = np.sort(pairs.select("canonical_course_id").distinct().toArrow()[0].to_numpy())
-        busy = min(self._spark.sparkContext.defaultParallelism, math.ceil(n_pairs / MIN_PAIRS_PER_TASK))
+        self._cores = self._spark.sparkContext.defaultParallelism
+        busy = min(self._cores, math.ceil(n_pairs / MIN_PAIRS_PER_TASK))
         self._tasks = max(1, busy, math.ceil(n_pairs / MAX_PAIRS_PER_TASK))
-        self._solvers = min(len(self._course_ids), math.ceil(self._tasks / TASKS_PER_SOLVER))
 
     def fit(self, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None) -> FactorModel:
         """Train on all pairs."""
-        courses = algebra.start_vectors(self._course_ids, settings.num_factors, seed)
-        if start is not None:
-            wanted = self._spark.createDataFrame(pa.table({"id": self._course_ids}))
-            ids, vectors = collect_courses(start.join(wanted, "id", "left_semi"), settings.num_factors)
-            courses[np.searchsorted(self._course_ids, ids)] = vectors
-        (last,) = self._train(self._pairs, [settings], [courses], [rounds])
-        users = solve_users(self._pairs, self._course_ids, last.before, settings)
-        catalogue = pa.Table.from_batches([algebra.as_batch(self._course_ids, last.courses)])
-        return FactorModel(users, self._spark.createDataFrame(catalogue), settings, rounds)
+        (last,) = self._train([Track(settings, whole=True)], [rounds], seed, start)
+        return self._model(last)
 
     def curves(self, grid: Grid, checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
-        """Given the pairs of a `Split`, train all models in the same passes and measure them at each checkpoint."""
-        starts = [algebra.start_vectors(self._course_ids, settings.num_factors, seed) for settings in grid]
-        per_pass = max(1, MAX_CATALOGUE_BYTES // max(1, *(2 * start.nbytes for start in starts)))
-        snapshots = self._train(self._pairs.where("NOT held_out"), grid, starts, checkpoints)
-        return [point for group in itertools.batched(snapshots, per_pass) for point in self._measure(group)]
+        """Given the pairs of a `Split`, train each model and measure it at each checkpoint."""
+        return self._measure(self._train([Track(settings, whole=False) for settings in grid], checkpoints, seed))
+
+    def tune(self, grid: Grid, checkpoints: Sequence[int], seed: int) -> Tuning:
+        """Take the best point of the curves, and fit it to all pairs.
+
+        If only the round count is open, that fit shares the passes of the curve and is taken at the chosen round.
+        """
+        if len(grid) > 1:
+            points = self.curves(grid, checkpoints, seed)
+            chosen = best_point(points)
+            return Tuning(points, chosen, self.fit(chosen.settings, chosen.rounds, seed))
+        snapshots = self._train([Track(grid[0], whole=False), Track(grid[0], whole=True)], checkpoints, seed)
+        points = self._measure([snapshot for snapshot in snapshots if not snapshot.track.whole])
+        chosen = best_point(points)
+        refits = {snapshot.rounds: snapshot for snapshot in snapshots if snapshot.track.whole}
+        return Tuning(points, chosen, self._model(refits[chosen.rounds]))
 
     def _train(
-        self, pairs: DataFrame, grid: Grid, courses: list[np.ndarray], checkpoints: Sequence[int]
-    ) -> Iterator[_Snapshot]:
-        counted = pairs.groupBy("base_user_id").agg(_basket().alias("basket")).groupBy("basket").count()
-        baskets = checkpoint(counted.repartition(self._tasks)).persist()
+        self, tracks: Sequence[Track], checkpoints: Sequence[int], seed: int, start: DataFrame | None = None
+    ) -> list[_Snapshot]:
+        courses = [self._start(track.settings.num_factors, seed, start) for track in tracks]
+        baskets, snapshots = checkpoint(self._baskets(tracks)).persist(), []
         try:
             for rounds in range(1, max(checkpoints) + 1):
                 before = courses
-                courses = self._round(baskets, grid, before) if len(self._course_ids) else before
+                courses = self._round(baskets, tracks, before) if len(self._course_ids) else before
                 if rounds in checkpoints:
-                    yield from map(_Snapshot, grid, itertools.repeat(rounds), before, courses)
+                    snapshots += map(_Snapshot, tracks, itertools.repeat(rounds), before, courses)
         finally:
             baskets.unpersist()
+        return snapshots
 
-    def _round(self, baskets: DataFrame, grid: Grid, courses: list[np.ndarray]) -> list[np.ndarray]:
-        """The course vectors of each model after one more round."""
-        solvers = self._solvers
+    def _start(self, num_factors: int, seed: int, given: DataFrame | None) -> np.ndarray:
+        courses = algebra.start_vectors(self._course_ids, num_factors, seed)
+        if given is not None:
+            wanted = self._spark.createDataFrame(pa.table({"id": self._course_ids}))
+            ids, vectors = collect_courses(given.join(wanted, "id", "left_semi"), num_factors)
+            courses[np.searchsorted(self._course_ids, ids)] = vectors
+        return courses
+
+    def _baskets(self, tracks: Sequence[Track]) -> DataFrame:
+        """The distinct baskets that the tracks see, `whole` or not, with their `count` of users."""
+        kinds = [
+            F.struct(F.lit(whole).alias("whole"), _basket("true" if whole else "NOT held_out").alias("basket"))
+            for whole in {track.whole for track in tracks}
+        ]
+        per_user = self._pairs.groupBy("base_user_id").agg(F.array(*kinds).alias("kinds")).select(F.inline("kinds"))
+        return per_user.groupBy("whole", "basket").count().repartition(self._tasks)
+
+    def _round(self, baskets: DataFrame, tracks: Sequence[Track], courses: list[np.ndarray]) -> list[np.ndarray]:
+        """The course vectors of each track after one more round."""
+        blocks = min(len(self._course_ids), math.ceil(self._tasks / TASKS_PER_SOLVER))
         shared = self._spark.sparkContext.broadcast((self._course_ids, courses))
         solved = (
-            baskets.mapInArrow(lambda batches: _sum_per_course(batches, *shared.value, grid, solvers), _BLOCKS)
-            .repartitionById(solvers, "block")
-            .mapInArrow(lambda batches: _solve_courses(batches, grid), _BLOCKS)
+            baskets.mapInArrow(lambda batches: sum_per_course(batches, *shared.value, tracks, blocks), BLOCK_ROWS)
+            .repartitionById(blocks, "block")
+            .mapInArrow(lambda batches: solve_courses(batches, tracks), BLOCK_ROWS)
             .toArrow()
         )
         shared.destroy()
         updated = [np.zeros_like(vectors) for vectors in courses]
         for row in solved.to_pylist():
-            vectors = updated[row["model"]]
-            vectors[row["block"] :: solvers] = np.frombuffer(row["numbers"]).reshape(-1, vectors.shape[1])
+            vectors = updated[row["track"]]
+            vectors[row["block"] :: blocks] = np.frombuffer(row["numbers"]).reshape(-1, vectors.shape[1])
         return updated
 
-    def _measure(self, snapshots: Sequence[_Snapshot]) -> Iterator[CurvePoint]:
-        grid = [snapshot.settings for snapshot in snapshots]
+    def _model(self, snapshot: _Snapshot) -> FactorModel:
+        settings = snapshot.track.settings
+        users = solve_users(self._pairs, self._course_ids, snapshot.before, settings)
+        courses = pa.Table.from_batches([algebra.as_batch(self._course_ids, snapshot.courses)])
+        return FactorModel(users, self._spark.createDataFrame(courses), settings, snapshot.rounds)
+
+    def _measure(self, snapshots: Sequence[_Snapshot]) -> list[CurvePoint]:
+        per_pass = max(1, MAX_CATALOGUE_BYTES // max(1, *(2 * snapshot.courses.nbytes for snapshot in snapshots)))
+        return [point for group in itertools.batched(snapshots, per_pass) for point in self._measure_together(group)]
+
+    def _measure_together(self, snapshots: Sequence[_Snapshot]) -> Iterator[CurvePoint]:
+        grid = [snapshot.track.settings for snapshot in snapshots]
         vectors = [(snapshot.before, snapshot.courses) for snapshot in snapshots]
         shared = self._spark.sparkContext.broadcast((self._course_ids, vectors))
         tallies = (
@@ -145,76 +165,17 @@ class BroadcastTrainer:
             .agg(_basket("NOT held_out").alias("train"), _basket("held_out").alias("test"))
             .groupBy("train", "test")
             .agg(F.sum("weight").alias("weight"))
-            .repartition(max(self._tasks, self._spark.sparkContext.defaultParallelism))
-            .mapInArrow(lambda batches: _tally(batches, *shared.value, grid), _TALLY_ROWS)
+            .repartition(max(self._tasks, self._cores))
+            .mapInArrow(lambda batches: tasks.tally(batches, *shared.value, grid), tasks.TALLY_ROWS)
         )
-        totals = {number: sums for number, *sums in tallies.groupBy("snapshot").sum(*_TALLIES).collect()}
+        totals = {number: sums for number, *sums in tallies.groupBy("snapshot").sum(*tasks.TALLIES).collect()}
         shared.destroy()
         for number, snapshot in enumerate(snapshots):
-            train_hits, test_hits, train_error, test_error, users = totals.get(number, [0.0] * len(_TALLIES))
+            train_hits, test_hits, train_error, test_error, users = totals.get(number, [0.0] * len(tasks.TALLIES))
             slots, cells = max(1, users * LIST_LENGTH), max(1, users * len(self._course_ids))
             precisions, errors = (train_hits / slots, test_hits / slots), (train_error / cells, test_error / cells)
-            yield CurvePoint(snapshot.settings, snapshot.rounds, *precisions, *errors)
+            yield CurvePoint(grid[number], snapshot.rounds, *precisions, *errors)
 
 
-def _basket(condition: str = "true") -> Column:
+def _basket(condition: str) -> Column:
     return F.expr(f"sort_array(collect_list(if({condition}, canonical_course_id, NULL)))")
-
-
-def _users(cells: algebra.Cells, count: int, course_moments: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    users, courses = cells
-    sums = algebra.partner_sums(course_moments, courses, users, count)
-    return algebra.minimisers(sums, course_moments.sum(axis=1), settings)
-
-
-def _sum_per_course(batches: Batches, ids: np.ndarray, vectors: list[np.ndarray], grid: Grid, solvers: int) -> Batches:
-    """One task's share of a round: per model and block of courses, its users' total moments and their sums."""
-    course_moments = [algebra.moments(courses) for courses in vectors]
-    sums = [np.zeros_like(moments) for moments in course_moments]
-    totals = [np.zeros(len(moments)) for moments in course_moments]
-    for piece in algebra.pieces(batches, max(settings.num_factors for settings in grid)):
-        cells = algebra.as_cells(piece["basket"], ids)
-        for model, settings in enumerate(grid):
-            users = _users(cells, piece.num_rows, course_moments[model], settings)
-            user_moments = algebra.moments(users) * piece["count"].to_numpy()
-            sums[model] += algebra.partner_sums(user_moments, *cells, len(ids))
-            totals[model] += user_moments.sum(axis=1)
-    for model in range(len(grid)):
-        numbers = [np.column_stack([totals[model], sums[model][:, block::solvers]]) for block in range(solvers)]
-        yield _blocks(range(solvers), [model] * solvers, numbers)
-
-
-def _solve_courses(batches: Batches, grid: Grid) -> Batches:
-    sums = defaultdict(float)
-    for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        sums[row["block"], row["model"]] += np.frombuffer(row["numbers"])
-    for (block, model), numbers in sums.items():
-        table = numbers.reshape(algebra.moment_count(grid[model].num_factors), -1)
-        yield _blocks([block], [model], [algebra.minimisers(table[:, 1:], table[:, 0], grid[model])])
-
-
-def _blocks(blocks: Sequence[int], models: Sequence[int], numbers: Sequence[np.ndarray]) -> pa.RecordBatch:
-    packed = [matrix.tobytes() for matrix in numbers]
-    return pa.record_batch({"block": np.int32(blocks), "model": np.int32(models), "numbers": packed})
-
-
-def _tally(batches: Batches, ids: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], grid: Grid) -> Batches:
-    """One task's weighted hits and squared errors per snapshot, as `metrics` defines them.
-
-    A user or course without train pairs has a vector of zeros, and is never part of a hit.
-    """
-    totals = np.zeros((len(grid), len(_TALLIES)))
-    for piece in algebra.pieces(batches, max(settings.num_factors for settings in grid)):
-        sides = [algebra.as_cells(piece[side], ids) for side in ("train", "test")]
-        weight = piece["weight"].to_numpy().astype(float)
-        for total, settings, (before, courses) in zip(totals, grid, vectors):
-            users = _users(sides[0], piece.num_rows, algebra.moments(before), settings)
-            trained = users.any(axis=1)
-            best, _ = algebra.best_courses(users[trained], courses, LIST_LENGTH)
-            lists = np.full((len(users), best.shape[1]), -1)
-            lists[trained] = np.where(courses.any(axis=1)[best], best, -1)
-            squares = weight @ np.vecdot(users @ (courses.T @ courses), users)
-            hits = [weight[user] @ (lists[user] == course[:, None]).any(axis=1) for user, course in sides]
-            errors = [weight[user] @ (1 - 2 * np.vecdot(users[user], courses[course])) for user, course in sides]
-            total += [*hits, *(squares + error for error in errors), weight.sum()]
-    yield pa.record_batch({"snapshot": np.arange(len(grid), dtype=np.int32), **dict(zip(_TALLIES, totals.T))})

@@ -64,3 +64,16 @@ class CurvePoint(NamedTuple):
     test_precision: float
     train_mse: float
     test_mse: float
+
+
+class Tuning(NamedTuple):
+    """The learning curves of a grid, their best point, and the model refitted on all pairs at that point."""
+
+    points: list[CurvePoint]
+    chosen: CurvePoint
+    model: FactorModel
+
+
+def best_point(points: Sequence[CurvePoint]) -> CurvePoint:
+    """The point of highest test precision. Ties go to fewer factors, then lower alpha, then fewer rounds."""
+    return min(points, key=lambda at: (-at.test_precision, at.settings.num_factors, at.settings.alpha, at.rounds))

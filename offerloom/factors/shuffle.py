@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra, metrics
-from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid
+from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
 from offerloom.factors.moments import sum_moments, total_moments
 from offerloom.functions.lineage import materialize
 from offerloom.operators.holdout import Split
@@ -61,6 +61,12 @@ class ShuffleTrainer:
             points += [self._measure(model) for model in reached if model.rounds in checkpoints]
         return points
 
+    def tune(self, grid: Grid, checkpoints: Sequence[int], seed: int) -> Tuning:
+        """Take the best point of the curves, and fit it to all pairs."""
+        points = self.curves(grid, checkpoints, seed)
+        chosen = best_point(points)
+        return Tuning(points, chosen, self.fit(chosen.settings, chosen.rounds, seed))
+
     def _random_courses(self, settings: ModelSettings, seed: int) -> DataFrame:
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids in (batch["id"].to_numpy() for batch in batches):

@@ -8,27 +8,18 @@ then all course vectors.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import broadcast, shuffle
-from offerloom.factors.model import CurvePoint, FactorModel, Grid
+from offerloom.factors.model import CurvePoint, FactorModel, Grid, Tuning
 from offerloom.operators.holdout import Split
 from offerloom.sources.tables import TableSet
 
 
-@dataclass(frozen=True)
-class Tuning:
-    """The learning curves of a grid, their best point, and the model refitted on all pairs at that point."""
-
-    points: list[CurvePoint]
-    chosen: CurvePoint
-    model: FactorModel
-
-
 def fit(
     pairs: DataFrame, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None
 ) -> FactorModel:
@@ -67,17 +58,10 @@ def learning_curves(split: Split, grid: Grid, checkpoints: Sequence[int], seed:
     return _trainer(split.pairs, grid).curves(grid, checkpoints, seed)
 
 
-def best_point(points: Sequence[CurvePoint]) -> CurvePoint:
-    """The point of highest test precision. Ties go to fewer factors, then lower alpha, then fewer rounds."""
-    return min(points, key=lambda at: (-at.test_precision, at.settings.num_factors, at.settings.alpha, at.rounds))
-
-
 def tune(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int) -> Tuning:
     """Choose settings and a round count by their learning curves, then refit on train and test pairs together."""
-    trainer = _trainer(split.pairs, grid)
-    points = trainer.curves(grid, checkpoints, seed)
-    chosen = best_point(points)
-    return Tuning(points, chosen, trainer.fit(chosen.settings, chosen.rounds, seed))
+    with_refit = [*grid, grid[0]]
+    return _trainer(split.pairs, with_refit).tune(grid, checkpoints, seed)
 
 
 def _trainer(pairs: DataFrame, grid: Grid) -> broadcast.BroadcastTrainer | shuffle.ShuffleTrainer:

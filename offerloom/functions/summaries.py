@@ -21,9 +21,11 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_every_label(report: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
-    """The report with a row for each of `names`. Added rows have 0 in the `n_` columns and null elsewhere."""
+    """A report of one row per label, filled up to all `names`: with 0 in the `n_` columns and null elsewhere."""
     expected = report.sparkSession.createDataFrame(pa.table({label: pa.array(list(names), pa.string())}))
-    return expected.join(report, label, "left").fillna(0, [name for name in report.columns if name.startswith("n_")])
+    figures = report.drop(label).columns
+    filled = union_all([report, expected]).groupBy(label).agg(*(F.max(name).alias(name) for name in figures))
+    return filled.fillna(0, [name for name in figures if name.startswith("n_")])
 
 
 def user_shares(users: DataFrame, label: str) -> DataFrame:

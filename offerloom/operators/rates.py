@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.joins import skew_join
 from offerloom.functions.ranking import top_by_mean_rank
+from offerloom.functions.summaries import union_all
 
 # The probability stated for a pair of courses that nobody has searched and bought yet.
 DEFAULT_PROB = 0.01
@@ -36,8 +37,15 @@ def buy_rates(interest: DataFrame, counted_purchases: DataFrame, signal: str = "
 
 def changed_rates(rates: DataFrame, gained: DataFrame) -> DataFrame:
     """All rates of the searched courses in the `gained` pair counts, with those counts added."""
-    affected = rates.join(gained.select("searched").distinct(), "searched", "left_semi").select(*gained.columns)
-    return with_shares(affected.unionByName(gained).groupBy("searched", "buy").agg(F.sum("qtd").alias("qtd")))
+    return (
+        union_all([rates.select("searched", "buy", "qtd"), gained.withColumn("changed", F.lit(True))])
+        .groupBy("searched", "buy")
+        .agg(F.sum("qtd").alias("qtd"), F.bool_or("changed").alias("changed"))
+        .withColumn("changed", F.bool_or("changed").over(Window.partitionBy("searched")))
+        .where("changed")
+        .drop("changed")
+        .transform(with_shares)
+    )
 
 
 def top_copurchased(rates: DataFrame, limit: int = TOP_COURSES) -> DataFrame:

@@ -27,10 +27,14 @@ def baseline_candidates(first_search: DataFrame, top_copurchased: DataFrame) ->
     return proposed.select(*RECIPIENT, "city", "searched", "buy", "mean_rank", "prob").fillna({"prob": DEFAULT_PROB})
 
 
-def baseline_offers(candidates: DataFrame, cheapest: DataFrame) -> DataFrame:
-    """The cheapest offers of the candidates in the searched city. A null course gets the offers of unknown course."""
+def baseline_offers(candidates: DataFrame, cheapest: DataFrame, match_null_course: bool = True) -> DataFrame:
+    """The cheapest offers of the candidates in the searched city.
+
+    A user without a candidate gets that city's offers of unknown course, unless `match_null_course` is off.
+    """
     wanted = candidates.where("city IS NOT NULL").withColumnRenamed("buy", "canonical_course_id")
-    return null_safe_join(wanted, cheapest, MARKET).select(*RECOMMENDATION)
+    join = null_safe_join if match_null_course else skew_join
+    return join(wanted, cheapest, MARKET).select(*RECOMMENDATION)
 
 
 def offers_for_searchers(proposed: DataFrame, top: DataFrame, cheapest: DataFrame, rates: DataFrame) -> DataFrame:

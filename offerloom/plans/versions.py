@@ -109,10 +109,12 @@ def own_wish_offers(spark: SparkSession, source: Source) -> DataFrame:
 def baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     """Publish version 0.0: the cheapest local offers of what people with the same first search bought most."""
     run = Run(spark, source)
-    if not is_published(run, BASELINE):
+    if is_published(run, BASELINE):
+        rows = published_rows(run, BASELINE)
+    else:
         _open_sources(run, SEARCH_SOURCES)
-        publish(run, BASELINE, baseline_rows(run.market))
-    return published_rows(run, BASELINE).select(*BASELINE_COLUMNS, "last_update_recommendation")
+        rows = publish(run, BASELINE, baseline_rows(run.market))
+    return rows.select(*BASELINE_COLUMNS, "last_update_recommendation")
 
 
 def search_model_job(spark: SparkSession, source: Source) -> DataFrame:
@@ -176,14 +178,13 @@ def is_published(run: Run, version: str) -> bool:
     return publication_name(version, run.config.run_time) in run.serving.publications()
 
 
-def publish(run: Run, version: str, rows: DataFrame) -> None:
-    """Stamp a version's rows and write them to the serving table, together with the record that they are there."""
+def publish(run: Run, version: str, rows: DataFrame) -> DataFrame:
+    """Stamp a version's rows, write them to the serving table with the record that they are there, and return them."""
     stamped = recommendations.stamped(rows, version, run.config.run_time)
     name = publication_name(version, run.config.run_time)
     if version == REPLACING_VERSION:
-        run.serving.replace(stamped, [name])
-    else:
-        run.serving.append(stamped, name)
+        return run.serving.replace(stamped, [name])
+    return run.serving.append(stamped, name)
 
 
 def published_rows(run: Run, version: str) -> DataFrame:
@@ -198,13 +199,13 @@ def _own_offers(market: Marketplace, signal: Signal) -> DataFrame:
 
 
 def _model_job(run: Run, version: str, train: bool = True) -> DataFrame:
+    if is_published(run, version):
+        return published_rows(run, version)
     recipe = RECIPES[version]
-    if not is_published(run, version):
-        _open_sources(run, SEARCH_SOURCES if recipe.signal is SEARCHES else list(SOURCE_SCHEMAS))
-        run.market.keep(recipe.signal.table, "cheapest_offers", "search_buy_rates")
-        model = _model_of_run(run, recipe.signal) if train else models.saved_model(run, recipe.signal.model)
-        publish(run, version, recipe.recommend(run.market, model))
-    return published_rows(run, version)
+    saved = None if train else models.saved_model(run, recipe.signal.model)
+    _open_sources(run, SEARCH_SOURCES if recipe.signal is SEARCHES else list(SOURCE_SCHEMAS))
+    run.market.keep(recipe.signal.table, "cheapest_offers", "search_buy_rates")
+    return publish(run, version, recipe.recommend(run.market, saved or _model_of_run(run, recipe.signal)))
 
 
 def _open_sources(run: Run, names: list[str]) -> None:

@@ -15,19 +15,20 @@ ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
 
-def read_table(spark: SparkSession, database: Database, table: str, split_column: str) -> DataFrame:
-    """Read a table over several connections, each taking a range of the whole-number `split_column`."""
+def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """Read a whole table over several connections.
+
+    Rows are dealt out by the remainder of their `id`, or of all their whole numbers if they have none. Ranges would
+    leave nearly everything to one connection as soon as a few ids lie far out, or one value is hot.
+    """
     properties = {**database.properties(), "fetchsize": str(ROWS_PER_TRIP), "preferTimestampNTZ": "true"}
-    whole = spark.read.jdbc(database.url, table, properties=properties)
-    whole_numbers = {name.lower(): name for name, kind in whole.dtypes if kind in ("smallint", "int", "bigint")}
-    if split_column not in whole_numbers:
-        return whole
-    column = whole_numbers[split_column]
-    bounds = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}) bounds'
-    lowest, highest = spark.read.jdbc(database.url, bounds, properties=properties).first()
-    if lowest is None:
-        return whole
-    return spark.read.jdbc(database.url, table, column, lowest, highest, database.connections, properties=properties)
+    types = spark.read.jdbc(database.url, table, properties=properties).dtypes
+    numbers = [name for name, kind in types if kind in ("smallint", "int", "bigint")]
+    keys = [name for name in numbers if name.lower() == "id"] or numbers
+    hands = database.connections
+    total = " + ".join(["0", *(f'MOD(COALESCE("{key}", 0), {hands})' for key in keys)])
+    shares = [f"MOD(ABS({total}), {hands}) = {hand}" for hand in range(hands)]
+    return spark.read.jdbc(database.url, table, predicates=shares, properties=properties)
 
 
 class Transaction:

@@ -15,6 +15,8 @@ from offerloom.sources.schemas import READABLE_SCHEMAS, SOURCE_SCHEMAS, conform
 from offerloom.sources.tables import Layout, TableSet
 
 SNAPSHOT_TABLES = {name: Layout(schema) for name, schema in SOURCE_SCHEMAS.items()}
+# By default a file stream silently skips a file that was written a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 class SourceTables(dict[str, DataFrame]):
@@ -33,7 +35,7 @@ class SourceTables(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         schema, address = READABLE_SCHEMAS[name], self._sources.address(name)
         if self._sources.database:
-            remote = jdbc.read_table(self._spark, self._sources.database, address, split_column=schema.names[0])
+            remote = jdbc.read_table(self._spark, self._sources.database, address)
             self[name] = materialize(conform(remote, schema, name))
         elif self._sources.snapshot:
             if not self._snapshot.has(name):
@@ -60,5 +62,5 @@ class SourceTables(dict[str, DataFrame]):
         if Folder(self._spark, address).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
             address = re.sub(r"[^/]+$", r"{\g<0>}", address)
-        reader = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", streaming.files_per_batch)
-        return reader.parquet(address)
+        reader = self._spark.readStream.options(maxFilesPerTrigger=streaming.files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return reader.schema(schema).parquet(address).select(*schema.names)

@@ -25,7 +25,7 @@ SERVING_LAYOUT = Layout(SERVING_SCHEMA, split_by="model_version")
 
 
 class ServingTable(Protocol):
-    """What jobs need from a serving table."""
+    """What jobs need from a serving table. Both kinds of write return the rows that they stored."""
 
     def read(self) -> DataFrame:
         """All rows, in the serving schema."""
@@ -33,10 +33,10 @@ class ServingTable(Protocol):
     def publications(self) -> set[str]:
         """The names recorded since the table was last replaced."""
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
         """Make `rows` the whole table and `publications` its whole record."""
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> None:
+    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
         """Add and record `rows`, taking out all earlier rows of the model version `superseding`, if given."""
 
 
@@ -83,16 +83,16 @@ class ParquetServingTable:
     def publications(self) -> set[str]:
         return set(self._tables.current().marks)
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> None:
+    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
         with self._tables.change() as draft:
-            draft.replace(self._NAME, as_serving_rows(rows))
             draft.marks = dict.fromkeys(publications, 0)
+            return draft.replace(self._NAME, as_serving_rows(rows))
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> None:
+    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
         with self._tables.change(publication) as draft:
             if superseding is not None:
                 draft.drop_part(self._NAME, superseding)
-            draft.append(self._NAME, as_serving_rows(rows))
+            return draft.append(self._NAME, as_serving_rows(rows))
 
 
 class DatabaseServingTable:
@@ -115,7 +115,7 @@ class DatabaseServingTable:
         with jdbc.transaction(self._spark, self._database) as statements:
             if not statements.has_table(self._table):
                 return no_rows(self._spark, SERVING_SCHEMA)
-        rows = jdbc.read_table(self._spark, self._database, self._table, split_column="contact_id")
+        rows = jdbc.read_table(self._spark, self._database, self._table)
         return conform(rows, SERVING_SCHEMA, self._table)
 
     def publications(self) -> set[str]:
@@ -124,22 +124,26 @@ class DatabaseServingTable:
                 return set()
             return set(statements.column(f"SELECT publication FROM {self._record}"))
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> None:
-        with self._inserting(rows, publications) as statements:
+    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+        stored = self._storable(rows)
+        with self._inserting(stored, publications) as statements:
             for table in filter(statements.has_table, (self._table, self._record)):
                 statements.execute(f"DROP TABLE {table}")
+        return conform(stored, SERVING_SCHEMA, self._table)
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> None:
-        with self._inserting(rows, [publication]) as statements:
+    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+        stored = self._storable(rows)
+        with self._inserting(stored, [publication]) as statements:
             if superseding is not None and statements.has_table(self._table):
                 # Some databases ignore trailing spaces when they compare text, hence the closing mark.
                 statements.execute(f"""DELETE FROM {self._table} WHERE "model_version" || '|' = ?""", f"{superseding}|")
+        return conform(stored, SERVING_SCHEMA, self._table)
 
     @contextmanager
     def _inserting(self, rows: DataFrame, publications: Collection[str]) -> Iterator[jdbc.Transaction]:
         """Stage `rows`; then, in one transaction, run the block, insert them and record `publications`."""
         with (
-            jdbc.staged(self._storable(rows), self._database, self._table, self._SHORT_TEXTS) as staging,
+            jdbc.staged(rows, self._database, self._table, self._SHORT_TEXTS) as staging,
             jdbc.transaction(self._spark, self._database) as statements,
         ):
             yield statements

@@ -8,7 +8,7 @@ import pytest
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra, broadcast, metrics, scoring, training
-from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel
+from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel, best_point
 from offerloom.operators.holdout import Split
 from offerloom.sources.tables import TableSet
 from tests import dense
@@ -130,12 +130,13 @@ def dense_point(settings, rounds, train, test, weights):
     return CurvePoint(settings, rounds, *(pytest.approx(np.average(figure, weights=weights)) for figure in per_user))
 
 
-def test_tuning_measures_each_checkpoint_and_refits_on_all_pairs(spark, strategy):
+@pytest.mark.parametrize("grid", [[SETTINGS], [SETTINGS, ModelSettings(num_factors=2, alpha=40)]])
+def test_tuning_measures_each_checkpoint_and_refits_on_all_pairs(spark, strategy, grid):
     held_out = {*random.Random(1).sample(PAIRS, 50), (99, 77)}
     weights = {user: 1 if user == 99 else user % 3 for user in MATRIX.users}
     rows = [(*pair, pair in held_out, weights[pair[0]]) for pair in PAIRS]
     split = Split(frame(spark, "base_user_id canonical_course_id held_out weight", rows))
-    grid, checkpoints = [SETTINGS, ModelSettings(num_factors=2, alpha=40)], [1, 2]
+    checkpoints = [1, 2]
 
     tuning = training.tune(split, grid, checkpoints, SEED)
 
@@ -153,7 +154,7 @@ def test_equal_precision_goes_to_the_smaller_model_and_the_earlier_round():
 
     best = point(0.3, 5, 10, 6)
     rivals = [point(0.2, 1, 1, 1), point(0.3, 10, 1, 2), point(0.3, 5, 40, 2), point(0.3, 5, 10, 8)]
-    assert training.best_point([*rivals, best]) is best
+    assert best_point([*rivals, best]) is best
 
 
 def test_fewer_users_and_courses_than_factors_still_fit(spark):

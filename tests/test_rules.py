@@ -76,8 +76,11 @@ def test_a_user_without_candidates_gets_offers_of_unknown_course(spark):
     )
     model = frame(spark, "searched buy mean_rank prob", [(5, 9, 1.0, 0.5)])
     cheapest = frame(spark, "id_offer city canonical_course_id", [(100, "Town", 9), (200, "Town", None)])
-    served = recommendations.baseline_offers(recommendations.baseline_candidates(first, model), cheapest)
+    candidates = recommendations.baseline_candidates(first, model)
+    served = recommendations.baseline_offers(candidates, cheapest)
     assert rows_of(served, "base_user_id", "id_offer", "prob") == [(1, 100, 0.5), (2, 200, rates.DEFAULT_PROB)]
+    strictly = recommendations.baseline_offers(candidates, cheapest, match_null_course=False)
+    assert rows_of(strictly, "base_user_id", "id_offer") == [(1, 100)]
 
 
 @pytest.mark.parametrize(

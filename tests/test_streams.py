@@ -1,5 +1,6 @@
 """Streams end where the batch queries do, whatever the order of arrival, the batches and the stops."""
 
+import os
 import random
 from dataclasses import replace
 from pathlib import Path
@@ -136,6 +137,15 @@ def test_the_wish_model_trains_on_and_only_changes_are_republished(spark, config
     assert {(row[:-1] in before, row[-1]) for row in rows_of(published)} == {(True, 1), (False, 2)}
 
 
+def test_a_file_written_long_ago_is_still_taken_in(spark, config, messy, tmp_path):
+    inbox = Inbox(config, tmp_path, ["offers"])
+    inbox.deliver_share(0, shares=2)
+    offers.stream_cheapest_offers(spark, inbox.config)
+    inbox.deliver_share(1, shares=2)
+    os.utime(tmp_path / "offers" / "1.parquet", (1_000_000_000, 1_000_000_000))
+    assert_same_rows(offers.stream_cheapest_offers(spark, inbox.config), defined(messy, "cheapest_offers"))
+
+
 def test_a_lone_file_can_be_streamed(spark, messy):
     assert_same_rows(offers.stream_cheapest_offers(spark, messy), defined(messy, "cheapest_offers"))
 
