@@ -21,12 +21,6 @@ from offerloom.plans.run import trial_config
 from offerloom.session import build_session
 from offerloom.sources.schemas import SchemaError
 
-# Options that only some jobs take, under the name of the job's parameter.
-TIME_OPTIONS = {
-    "since": "incremental_rates_job: the start of the new batch",
-    "cut": "baseline_backtest: the time as of which the baseline is replayed",
-}
-
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All functions in `plans` and `streaming` that take a session and a source, by name."""
@@ -48,11 +42,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = available_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job = jobs[options.job]
-    extras = {name: getattr(options, name) for name in TIME_OPTIONS if getattr(options, name)}
-    for name in extras.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{options.job} takes no --{name}")
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerloom").setLevel(logging.INFO)
     try:
@@ -62,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.getLogger(__name__).info("%s with --run-time %s", options.job, config.run_time.isoformat())
         spark = build_session(f"offerloom {options.job}")
         with scratch_space(spark):
-            result = job(spark, config, **extras)
+            result = jobs[options.job](spark, config)
             if options.output:
                 result.write.parquet(options.output)
             else:
@@ -84,14 +73,5 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     source.add_argument("--config", metavar="FILE", help="TOML file naming the sources, serving table and settings")
     source.add_argument("--tables", metavar="FOLDER", help="folder of Parquet tables, for a trial run")
     parser.add_argument("--output", metavar="FOLDER", help="new folder for the result; by default a sample is shown")
-    parser.add_argument("--run-time", type=_moment, metavar="TIME", help="give the same time again to restart a run")
-    for name, meaning in TIME_OPTIONS.items():
-        parser.add_argument(f"--{name}", type=_moment, metavar="TIME", help=meaning)
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="give the same time again to restart a run")
     return parser
-
-
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    if moment.tzinfo is None:
-        raise argparse.ArgumentTypeError("give a time with its zone, as in 2025-01-06T00:00:00Z")
-    return moment

@@ -7,7 +7,7 @@ import os
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 
@@ -140,20 +140,29 @@ class Config:
 
     `work_folder` keeps models, reports, exports and stream state between runs; without it each run gets a new
     folder. Without `serving`, jobs publish to a copy of the `past_recommendations` source table. `run_time`
-    identifies a publication, so a restart must be given the run time of the attempt that stopped.
+    identifies a publication, so a restart must be given the run time of the attempt that stopped. `merge_since` is
+    where the new batch of an incremental merge starts, and `backtest_cut` where a backtest parts past from future.
     """
 
     sources: Sources
     serving: Serving | None = None
     work_folder: str | None = None
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
+    merge_since: datetime | None = None
+    backtest_cut: datetime | None = None
     seed: int = 0
     training: Training = Training()
     streaming: Streaming = Streaming()
 
     def __post_init__(self) -> None:
-        if not isinstance(self.run_time, datetime) or self.run_time.tzinfo is None:
-            raise ConfigError("run_time needs a time zone, as in 2025-01-06T00:00:00Z")
+        for moment in filter(None, (self.run_time, self.merge_since, self.backtest_cut)):
+            if not isinstance(moment, datetime) or moment.tzinfo is None:
+                raise ConfigError(f"{moment} must be a time with a time zone, as in 2025-01-06T00:00:00Z")
+
+    @property
+    def month_before_run(self) -> datetime:
+        """The default of `merge_since` and `backtest_cut`."""
+        return self.run_time - timedelta(days=30)
 
 
 _SECTIONS = {

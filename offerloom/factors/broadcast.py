@@ -29,8 +29,7 @@ from offerloom.functions.lineage import checkpoint
 # The most that a task may hold of a catalogue: broadcast vectors, or sums of moments.
 MAX_CATALOGUE_BYTES = 32 << 20
 MIN_PAIRS_PER_TASK = 15_000
-MAX_PAIRS_PER_TASK = 4_000_000
-TASKS_PER_SOLVER = 4
+MAX_PAIRS_PER_TASK = 10_000_000
 
 
 class _Snapshot(NamedTuple):
@@ -129,8 +128,8 @@ class BroadcastTrainer:
         return per_user.groupBy("whole", "basket").count().repartition(self._tasks)
 
     def _round(self, baskets: DataFrame, tracks: Sequence[Track], courses: list[np.ndarray]) -> list[np.ndarray]:
-        """The course vectors of each track after one more round."""
-        blocks = min(len(self._course_ids), math.ceil(self._tasks / TASKS_PER_SOLVER))
+        """The course vectors of each track after one more round. The sums of n tasks go to sqrt(n) solvers."""
+        blocks = min(len(self._course_ids), math.isqrt(self._tasks))
         shared = self._spark.sparkContext.broadcast((self._course_ids, courses))
         solved = (
             baskets.mapInArrow(lambda batches: sum_per_course(batches, *shared.value, tracks, blocks), BLOCK_ROWS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import skew_join
+from offerloom.functions.lineage import materialize
 from offerloom.functions.summaries import union_all
 from offerloom.operators.contacts import CONTACT
 from offerloom.operators.offers import MARKET
@@ -175,4 +176,5 @@ def history_changes(history: DataFrame, new_run: DataFrame, run_time: datetime)
 
 
 def _newest(served: DataFrame) -> DataFrame:
-    return served.groupBy("model_version").agg(F.max("last_update_recommendation").alias("last_update_recommendation"))
+    """The newest runs, computed ahead so that Spark sees how few they are and does not shuffle the table by run."""
+    return materialize(served.groupBy("model_version").agg(F.max("last_update_recommendation")).toDF(*RUN))

@@ -35,7 +35,7 @@ def course_places(courses: DataFrame, campuses: DataFrame, cities: DataFrame) ->
     entries = cities.groupBy(F.expr("name AS city"), "state").agg(F.count("*").alias("city_entries"))
     places = campuses.selectExpr("id AS campus_id", "city", "state", "true AS has_campus")
     taught = courses.selectExpr("id AS course_id", "campus_id", "canonical_course_id", "true AS has_course")
-    return taught.join(places, "campus_id", "left").join(entries, ["city", "state"], "left").drop("campus_id")
+    return taught.join(places.join(entries, ["city", "state"], "left"), "campus_id", "left").drop("campus_id")
 
 
 def active_offers(offers: DataFrame, places: DataFrame) -> DataFrame:

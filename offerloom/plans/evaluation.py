@@ -1,9 +1,6 @@
 """Queries that judge the model versions: whom they reach, and what those users buy."""
 
-from collections import ChainMap
-from datetime import UTC, datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.factors import training
@@ -11,33 +8,36 @@ from offerloom.factors.model import LIST_LENGTH, FactorModel
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import outcomes
 from offerloom.operators.searches import USER_COURSE, anchor_courses
-from offerloom.plans.marketplace import Marketplace
+from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
-from offerloom.plans.versions import RECIPES, SEARCHES, WISHES
-
-BACKTEST_CUT = datetime(2024, 7, 15, tzinfo=UTC)
+from offerloom.plans.versions import BASELINE_LOOKUPS, RECIPES, SEARCHES, WISHES
 
 
 def baseline_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Show where users drop out of the baseline job, from a missing contact to a missing local offer."""
     run = Run(spark, source)
     market, users = run.market, run.sources["users"]
-    return outcomes.baseline_funnel(users, market.user_contacts, market.baseline_candidates, market.active_offers)
+    market.keep("user_contacts", *BASELINE_LOOKUPS)
+    return outcomes.baseline_funnel(users, market.user_contacts, market.baseline_candidates, market.cheapest_offers)
 
 
 def baseline_offer_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Count the users that the baseline sends to each cheapest offer, and the purchases to expect from them."""
     market = Run(spark, source).market
+    market.keep("user_contacts", *BASELINE_LOOKUPS)
     return outcomes.offer_exposure(market.cheapest_offers, market.baseline_candidates)
 
 
-def baseline_backtest(spark: SparkSession, source: Source, cut: datetime = BACKTEST_CUT) -> DataFrame:
-    """Replay the baseline as of `cut` and test its courses against later purchases, beside the best sellers."""
+def baseline_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay the baseline as of `backtest_cut` and test its courses on later purchases, beside the best sellers."""
     run = Run(spark, source)
-    before, after = _during(run, F.col("created_at") < cut), _during(run, F.col("created_at") >= cut)
-    before.keep("counted_purchases", "first_search")
-    later = materialize(_bought_pairs(after))
-    judged = before.first_search.select("base_user_id").join(later, "base_user_id", "left_semi")
+    run.market.keep(*PURCHASE_LOOKUPS)
+    is_early = F.col("created_at") < (run.config.backtest_cut or run.config.month_before_run)
+    before, after = (run.market.during(period) for period in (is_early, ~is_early))
+    side_by_side(spark, lambda market: market.keep("counted_purchases"), [before, after])
+    later = _bought_pairs(after)
+    before.use({"first_search": materialize(before.first_search.join(later, "base_user_id", "left_semi"))})
+    judged = before.first_search.select("base_user_id")
     proposed = before.baseline_candidates.where("buy IS NOT NULL").withColumnRenamed("buy", "canonical_course_id")
     methods = {"baseline": proposed, "popular": outcomes.most_popular(_bought_pairs(before), judged, LIST_LENGTH)}
     hits = outcomes.proposal_hits(methods, judged, later)
@@ -86,11 +86,5 @@ def probability_calibration(spark: SparkSession, source: Source) -> DataFrame:
     return outcomes.probability_calibration(run.served, run.market.paid_orders, run.sources["line_items"])
 
 
-def _during(run: Run, period: Column) -> Marketplace:
-    """The marketplace with only the searches and orders of a period."""
-    dated = {name: run.sources[name].where(period) for name in ("interests", "course_orders")}
-    return Marketplace(ChainMap(dated, run.sources))
-
-
 def _bought_pairs(market: Marketplace) -> DataFrame:
     return market.counted_purchases.select("base_user_id", "buy").toDF(*USER_COURSE)

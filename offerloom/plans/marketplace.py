@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import contacts, interactions, offers, purchases, rates, recommendations, searches, wishes
 
+# The tables that turn orders into purchases, and that do not depend on the orders themselves.
+PURCHASE_LOOKUPS = ("offer_courses", "identity_counts")
+
 
 class Marketplace:
     """The derived tables over one set of sources. Each is a lazy plan that opens only the sources it needs."""
 
     def __init__(self, sources: Mapping[str, DataFrame]) -> None:
         self.sources = sources
+        self._computed: set[str] = set()
 
     def keep(self, *names: str) -> None:
-        """Compute the named tables now, side by side, so that everything built afterwards reads the results."""
-        plans = [getattr(self, name) for name in names]
-        self.use(dict(zip(names, side_by_side(plans[0].sparkSession, materialize, plans))))
+        """Compute the named tables now, side by side, so that everything built afterwards reads the results.
+
+        That pays for a table that is used several times, and for a small one that a large one is joined with: only
+        once its size is known can Spark broadcast it without first shuffling the large one.
+        """
+        spark = getattr(self, names[0]).sparkSession
+        plans = {name: getattr(self, name) for name in names if name not in self._computed}
+        self.use(dict(zip(plans, side_by_side(spark, materialize, plans.values()))))
 
     def use(self, tables: Mapping[str, DataFrame]) -> None:
         """Let tables that were computed earlier stand in for their plans."""
         for name, table in tables.items():
             setattr(self, name, table)
+        self._computed.update(tables)
+
+    def with_activity(self, interests: DataFrame, course_orders: DataFrame) -> Marketplace:
+        """The same marketplace with other searches and orders. It shares the `PURCHASE_LOOKUPS` of this one."""
+        other = Marketplace(ChainMap({"interests": interests, "course_orders": course_orders}, self.sources))
+        other.use({name: getattr(self, name) for name in PURCHASE_LOOKUPS})
+        return other
+
+    def during(self, period: Column) -> Marketplace:
+        """The same marketplace with only the searches and orders that meet a condition on `created_at`."""
+        return self.with_activity(self.sources["interests"].where(period), self.sources["course_orders"].where(period))
 
     @cached_property
     def channel_contacts(self) -> DataFrame:

@@ -1,28 +1,21 @@
 """Queries and jobs on purchase probabilities."""
 
-from collections import ChainMap
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.lineage import side_by_side
 from offerloom.operators import purchases, rates
-from offerloom.plans.marketplace import Marketplace
+from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, REAL, columns
 from offerloom.sources.tables import Layout, Version
 
-NEW_BATCH_START = datetime(2024, 10, 1, tzinfo=UTC)
-
 # The stored rates, and the searches and purchases that they already count.
 RATE_TABLES = {
     "searched": Layout(columns(base_user_id=ID, searched=ID)),
     "bought": Layout(columns(base_user_id=ID, buy=ID, n_identities=COUNT)),
     "rates": Layout(columns(searched=ID, buy=ID, qtd=COUNT, qtd_full=COUNT, prob=REAL), key=["searched"]),
 }
-# The derived tables that a merge needs and that no batch changes.
-MERGE_LOOKUPS = ("offer_courses", "identity_counts")
 
 
 def search_buy_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,40 +41,36 @@ def wish_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     return rates.wish_buy_rates(market.wished_courses, market.counted_purchases, market.search_buy_rates)
 
 
-def incremental_rates_job(spark: SparkSession, source: Source, since: datetime = NEW_BATCH_START) -> DataFrame:
-    """Merge the searches and orders from `since` on into the stored rates, and show each pair's count before.
+def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge the searches and orders from `merge_since` on into the stored rates, and show each pair's count before.
 
     If no rates are stored yet, they are first built from the earlier rows. Rows that were merged before add nothing,
-    so `since` may reach back as far as rows can be late, and undated rows are looked at every time.
+    so the batch may reach back as far as rows can be late, and undated rows are looked at every time.
     """
     run = Run(spark, source)
-    run.market.keep(*MERGE_LOOKUPS)
+    run.market.keep(*PURCHASE_LOOKUPS)
     tables = run.outputs("incremental_rates", RATE_TABLES)
-    interests, orders = run.sources["interests"], run.sources["course_orders"]
-    undated = F.isnull("created_at")
+    since, undated = run.config.merge_since or run.config.month_before_run, F.isnull("created_at")
     is_old, is_new = undated | (F.col("created_at") < since), undated | (F.col("created_at") >= since)
 
     if not tables.current().has("rates"):
         with tables.change() as draft:
-            merge_rates(draft, run.market, interests.where(is_old), orders.where(is_old))
-    batch = f"{since.isoformat()} as of {run.stamp}"
-    if not tables.is_done(batch):
-        with tables.change(batch) as draft:
-            merge_rates(draft, run.market, interests.where(is_new), orders.where(is_new))
+            merge_rates(draft, run.market.during(is_old))
+    if not tables.is_done(run.stamp):
+        with tables.change(run.stamp) as draft:
+            merge_rates(draft, run.market.during(is_new))
 
     before = tables.previous().read("rates").selectExpr("searched", "buy", "qtd AS qtd_before")
     merged = tables.read("rates").join(before, ["searched", "buy"], "left").fillna({"qtd_before": 0})
     return merged.select("searched", "buy", "qtd_before", "qtd", "qtd_full", "prob")
 
 
-def merge_rates(draft: Version, market: Marketplace, interests: DataFrame, orders: DataFrame) -> None:
-    """Add a batch of searches and orders to a version of `RATE_TABLES`.
+def merge_rates(draft: Version, batch: Marketplace) -> None:
+    """Add the searches and orders of a batch to a version of `RATE_TABLES`.
 
     Only courses new to their user count, so merging rows a second time changes nothing. New searches pair with all
     purchases and earlier searches with new purchases; only the searched courses that gain pairs are rewritten.
     """
-    batch = Marketplace(ChainMap({"interests": interests, "course_orders": orders}, market.sources))
-    batch.use({name: getattr(market, name) for name in MERGE_LOOKUPS})
     old_searches, stored = draft.read("searched"), draft.read("rates")
     additions = [
         ("searched", batch.searched_courses, ["base_user_id", "searched"]),

@@ -22,8 +22,12 @@ from offerloom.sources.tables import Layout, TableSet
 
 log = logging.getLogger(__name__)
 
-# Trial runs all carry the same run time, so that their results can be compared.
-TRIAL_RUN_TIME = datetime(2025, 1, 6, tzinfo=UTC)
+# Trial runs all use the same times, so that their results can be compared.
+TRIAL_TIMES = {
+    "run_time": datetime(2025, 1, 6, tzinfo=UTC),
+    "merge_since": datetime(2024, 10, 1, tzinfo=UTC),
+    "backtest_cut": datetime(2024, 7, 15, tzinfo=UTC),
+}
 
 Source = Config | str | os.PathLike[str]
 
@@ -33,7 +37,7 @@ def trial_config(folder: str | os.PathLike[str]) -> Config:
 
     All output goes to a new folder in shared storage, with a copy of `past_recommendations` as the serving table.
     """
-    return Config(Sources(folder=os.fspath(folder)), run_time=TRIAL_RUN_TIME)
+    return Config(Sources(folder=os.fspath(folder)), **TRIAL_TIMES)
 
 
 class Run:

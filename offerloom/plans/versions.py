@@ -11,7 +11,7 @@
 A version is published whole or not at all, and only once per run time, so a stopped job is simply started again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,9 @@ REFRESH_ORDER = ("1.0", "0.0", "2.0", "3.0")
 BASELINE_COLUMNS = ("channel", "model_version", "contact_id", "base_user_id", "id_offer", "prob")
 CONTEXT_COLUMNS = ("city", "canonical_course_id", "searched")
 SEARCH_SOURCES = [name for name in SOURCE_SCHEMAS if name != "wishes"]
+# The small tables that the rows of users are joined with.
+BASELINE_LOOKUPS = ("cheapest_offers", "top_copurchased")
+MODEL_LOOKUPS = ("cheapest_offers", "search_buy_rates")
 
 _RECIPIENT = {"base_user_id": ID, "contact_id": ID, "channel": TEXT}
 # All that training and serving need from the sources. A refresh stores it, so that its restart sees the same rows.
@@ -93,7 +96,9 @@ RECIPES = {
 
 def baseline_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """List the courses that the baseline proposes to each reachable user, before offers are looked up."""
-    return Run(spark, source).market.baseline_candidates.drop("prob")
+    market = Run(spark, source).market
+    market.keep("user_contacts", "top_copurchased")
+    return market.baseline_candidates.drop("prob")
 
 
 def own_search_offers(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,7 +117,7 @@ def baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     if is_published(run, BASELINE):
         rows = published_rows(run, BASELINE)
     else:
-        _open_sources(run, SEARCH_SOURCES)
+        _prepare(run, SEARCH_SOURCES, BASELINE_LOOKUPS)
         rows = publish(run, BASELINE, baseline_rows(run.market))
     return rows.select(*BASELINE_COLUMNS, "last_update_recommendation")
 
@@ -170,6 +175,7 @@ def all_versions_refresh_job(spark: SparkSession, source: Source) -> DataFrame:
 
 def baseline_rows(market: Marketplace) -> DataFrame:
     """The baseline's recommendations as they are published: without city, course and searched course."""
+    market.keep(*BASELINE_LOOKUPS)
     return market.baseline_offers.drop(*CONTEXT_COLUMNS)
 
 
@@ -194,7 +200,7 @@ def published_rows(run: Run, version: str) -> DataFrame:
 
 
 def _own_offers(market: Marketplace, signal: Signal) -> DataFrame:
-    market.keep(signal.table, "cheapest_offers", "search_buy_rates")
+    market.keep(signal.table, *MODEL_LOOKUPS)
     return Recipe(signal, with_own=True, learned=0).recommend(market)
 
 
@@ -203,21 +209,22 @@ def _model_job(run: Run, version: str, train: bool = True) -> DataFrame:
         return published_rows(run, version)
     recipe = RECIPES[version]
     saved = None if train else models.saved_model(run, recipe.signal.model)
-    _open_sources(run, SEARCH_SOURCES if recipe.signal is SEARCHES else list(SOURCE_SCHEMAS))
-    run.market.keep(recipe.signal.table, "cheapest_offers", "search_buy_rates")
+    _prepare(run, SEARCH_SOURCES if recipe.signal is SEARCHES else SOURCE_SCHEMAS, MODEL_LOOKUPS)
+    run.market.keep(recipe.signal.table)
     return publish(run, version, recipe.recommend(run.market, saved or _model_of_run(run, recipe.signal)))
 
 
-def _open_sources(run: Run, names: list[str]) -> None:
-    run.sources.open(names)
-    run.market.keep("user_contacts")
+def _prepare(run: Run, sources: Iterable[str], lookups: Iterable[str] = ()) -> None:
+    """Check the sources, compute the contacts and the given lookups, and report how many users are reachable."""
+    run.sources.open(sources)
+    run.market.keep("user_contacts", *lookups)
     run.report("reach", {"reachable_users": run.market.user_contacts.count()})
 
 
 def _use_stored_inputs(run: Run) -> None:
     inputs = run.outputs("refresh_inputs", REFRESH_INPUTS)
     if inputs.current().notes.get("run_time") != run.stamp:
-        _open_sources(run, list(SOURCE_SCHEMAS))
+        _prepare(run, SOURCE_SCHEMAS)
         with inputs.change() as draft:
             draft.replace_all({name: getattr(run.market, name) for name in REFRESH_INPUTS})
             draft.notes["run_time"] = run.stamp

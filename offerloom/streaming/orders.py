@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from offerloom.functions.joins import skew_join
 from offerloom.functions.lineage import materialize
 from offerloom.operators import attribution, purchases, searches
-from offerloom.plans.rates import MERGE_LOOKUPS, RATE_TABLES, merge_rates
+from offerloom.plans.marketplace import PURCHASE_LOOKUPS
+from offerloom.plans.rates import RATE_TABLES, merge_rates
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import ID, TIME, columns
 from offerloom.sources.tables import Layout, Version
@@ -23,10 +24,10 @@ ATTRIBUTION_TABLES = {
 def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the search-to-purchase rates current as searches and orders arrive, in either order."""
     run = Run(spark, source)
-    run.market.keep(*MERGE_LOOKUPS)
+    run.market.keep(*PURCHASE_LOOKUPS)
 
     def merge(batch: DataFrame, draft: Version) -> None:
-        merge_rates(draft, run.market, rows_of(batch, "interests"), rows_of(batch, "course_orders"))
+        merge_rates(draft, run.market.with_activity(rows_of(batch, "interests"), rows_of(batch, "course_orders")))
 
     stream = joint_arrivals(run, "interests", "course_orders")
     return maintain(run, "search_buy_rates", RATE_TABLES, stream, merge).read("rates")

@@ -11,7 +11,7 @@ from offerloom.operators import interactions, recommendations, wishes
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans.models import WISH_MODEL, model_tables
 from offerloom.plans.run import Run, Source
-from offerloom.plans.versions import RECIPES
+from offerloom.plans.versions import MODEL_LOOKUPS, RECIPES
 from offerloom.sources.schemas import COUNT, ID, REAL, SERVING_SCHEMA, TEXT, columns
 from offerloom.sources.tables import Layout, Version
 from offerloom.streaming.runner import arrivals, maintain
@@ -51,8 +51,8 @@ def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """
     run = Run(spark, source)
     market, cities = run.market, run.sources["cities"]
-    market.keep("user_contacts")
-    market.keep("reachable_identities", "cheapest_offers", "search_buy_rates")
+    market.keep("user_contacts", *MODEL_LOOKUPS)
+    market.keep("reachable_identities")
 
     def refresh(batch: DataFrame, draft: Version) -> None:
         arrived = wishes.with_city_names(wishes.counted_wishes(batch, market.reachable_identities), cities)

@@ -1,10 +1,11 @@
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from offerloom.config import Config, Sources, Training
-from offerloom.plans.run import TRIAL_RUN_TIME
+from offerloom.config import Training
+from offerloom.plans.run import trial_config
 from offerloom.session import local_session
 from tests.messy import messy_tables
 from tests.support import write_tables
@@ -37,4 +38,4 @@ def empty(tmp_path_factory):
 def config(messy, tmp_path):
     """The messy tables, a work folder that outlasts a run, and short training."""
     training = Training(rounds=2, checkpoints=(1, 2))
-    return Config(Sources(str(messy)), work_folder=str(tmp_path / "work"), run_time=TRIAL_RUN_TIME, training=training)
+    return replace(trial_config(messy), work_folder=str(tmp_path / "work"), training=training)

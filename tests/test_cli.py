@@ -84,7 +84,7 @@ def test_help_describes_every_job(capsys):
     assert all(f"  {name}\n" in listing for name in cli.available_jobs())
 
 
-def test_an_option_of_another_job_is_refused(capsys):
+def test_a_run_time_without_a_zone_is_refused(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["baseline_job", "--tables", "anywhere", "--cut", "2024-07-15T00:00:00Z"])
-    assert "baseline_job takes no --cut" in capsys.readouterr().err
+        cli.main(["baseline_job", "--tables", "anywhere", "--run-time", "2025-01-06T00:00:00"])
+    assert "must be a time with a time zone" in capsys.readouterr().err
