@@ -178,11 +178,11 @@ _SECTIONS = {
 
 def load_config(path: str | os.PathLike[str]) -> Config:
     """Read a TOML file whose sections and keys are named after the fields of `Config`."""
-    with open(path, "rb") as file:
-        try:
+    try:
+        with open(path, "rb") as file:
             return Config(**_with_sections(tomllib.load(file)))
-        except (TypeError, tomllib.TOMLDecodeError) as error:
-            raise ConfigError(f"{path}: {error}") from error
+    except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"{path}: {error}") from error
 
 
 def _with_sections(values: Mapping[str, Any]) -> dict[str, Any]:

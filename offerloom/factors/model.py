@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from offerloom.config import ModelSettings
 from offerloom.sources.schemas import ID, VECTOR, columns
-from offerloom.sources.tables import Layout, TableSet, Version
+from offerloom.sources.tables import Commit, Draft, Layout, TableSet
 
 # The length of a user's list, both when it is served and when its precision is measured.
 LIST_LENGTH = 4
@@ -39,20 +39,20 @@ class FactorModel:
         with tables.change() as draft:
             return self.write(draft, **facts)
 
-    def write(self, draft: Version, **facts: str) -> FactorModel:
+    def write(self, draft: Draft, **facts: str) -> FactorModel:
         """Write the model as part of a larger change, and return it as stored."""
         draft.replace_all({"user_vectors": self.users, "course_vectors": self.courses})
         draft.notes["model"] = {"settings": asdict(self.settings), "rounds": self.rounds, **facts}
         return self.read(draft)
 
     @classmethod
-    def read(cls, version: Version) -> FactorModel | None:
-        """The model stored in a version of a table set, if there is one."""
-        facts = version.notes.get("model")
+    def read(cls, commit: Commit) -> FactorModel | None:
+        """The model stored in a table set as of a commit, if there is one."""
+        facts = commit.notes.get("model")
         if facts is None:
             return None
         settings = ModelSettings(**facts["settings"])
-        return cls(version.read("user_vectors"), version.read("course_vectors"), settings, facts["rounds"])
+        return cls(commit.read("user_vectors"), commit.read("course_vectors"), settings, facts["rounds"])
 
 
 class CurvePoint(NamedTuple):

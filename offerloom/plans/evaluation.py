@@ -8,9 +8,9 @@ from offerloom.factors.model import LIST_LENGTH, FactorModel
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import outcomes
 from offerloom.operators.searches import USER_COURSE, anchor_courses
-from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
+from offerloom.plans.marketplace import BASELINE_LOOKUPS, PURCHASE_LOOKUPS, Marketplace
+from offerloom.plans.recipes import RECIPES, SEARCHES, WISHES
 from offerloom.plans.run import Run, Source
-from offerloom.plans.versions import BASELINE_LOOKUPS, RECIPES, SEARCHES, WISHES
 
 
 def baseline_funnel(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,6 +13,9 @@ from offerloom.operators import contacts, interactions, offers, purchases, rates
 
 # The tables that turn orders into purchases, and that do not depend on the orders themselves.
 PURCHASE_LOOKUPS = ("offer_courses", "identity_counts")
+# The small tables with which the rows of users are joined, in the baseline and in the learned versions.
+BASELINE_LOOKUPS = ("cheapest_offers", "top_copurchased")
+MODEL_LOOKUPS = ("cheapest_offers", "search_buy_rates")
 
 
 class Marketplace:

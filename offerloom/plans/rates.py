@@ -8,7 +8,7 @@ from offerloom.operators import purchases, rates
 from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, REAL, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 
 # The stored rates, and the searches and purchases that they already count.
 RATE_TABLES = {
@@ -65,8 +65,8 @@ def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
     return merged.select("searched", "buy", "qtd_before", "qtd", "qtd_full", "prob")
 
 
-def merge_rates(draft: Version, batch: Marketplace) -> None:
-    """Add the searches and orders of a batch to a version of `RATE_TABLES`.
+def merge_rates(draft: Draft, batch: Marketplace) -> None:
+    """Add the searches and orders of a batch to a draft of the `RATE_TABLES`.
 
     Only courses new to their user count, so merging rows a second time changes nothing. New searches pair with all
     purchases and earlier searches with new purchases; only the searched courses that gain pairs are rewritten.

@@ -11,21 +11,19 @@
 A version is published whole or not at all, and only once per run time, so a stopped job is simply started again.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.factors.model import LIST_LENGTH, FactorModel
-from offerloom.factors.scoring import top_courses
+from offerloom.factors.model import FactorModel
 from offerloom.functions.lineage import materialize, side_by_side
-from offerloom.functions.summaries import union_all
 from offerloom.operators import interactions, recommendations, searches
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans import models
-from offerloom.plans.marketplace import Marketplace
+from offerloom.plans.marketplace import BASELINE_LOOKUPS, MODEL_LOOKUPS, Marketplace
 from offerloom.plans.rates import RATE_TABLES
+from offerloom.plans.recipes import RECIPES, SEARCHES, WISHES, Recipe, Signal
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, PRICE, SOURCE_SCHEMAS, TEXT, columns
 from offerloom.sources.serving import publication_name
@@ -39,9 +37,6 @@ REFRESH_ORDER = ("1.0", "0.0", "2.0", "3.0")
 BASELINE_COLUMNS = ("channel", "model_version", "contact_id", "base_user_id", "id_offer", "prob")
 CONTEXT_COLUMNS = ("city", "canonical_course_id", "searched")
 SEARCH_SOURCES = [name for name in SOURCE_SCHEMAS if name != "wishes"]
-# The small tables that the rows of users are joined with.
-BASELINE_LOOKUPS = ("cheapest_offers", "top_copurchased")
-MODEL_LOOKUPS = ("cheapest_offers", "search_buy_rates")
 
 _RECIPIENT = {"base_user_id": ID, "contact_id": ID, "channel": TEXT}
 # All that training and serving need from the sources. A refresh stores it, so that its restart sees the same rows.
@@ -53,47 +48,6 @@ REFRESH_INPUTS = {
 }
 
 
-@dataclass(frozen=True)
-class Signal:
-    """What a model learns from: a derived `table`, the courses in it that are a user's `own`, and how to `offer`."""
-
-    model: str
-    table: str
-    own: Callable[[DataFrame], DataFrame]
-    offer: Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """Which courses a user is offered: perhaps their own, and some that a model learned from the same signal."""
-
-    signal: Signal
-    with_own: bool
-    learned: int
-
-    def propose(self, history: DataFrame, model: FactorModel | None = None) -> DataFrame:
-        """Those courses as user-course pairs, given the signal's table. One that is both own and learned repeats."""
-        origins = [self.signal.own(history)] if self.with_own else []
-        if self.learned:
-            origins.append(top_courses(model, self.learned))
-        return union_all(origin.select(*USER_COURSE) for origin in origins)
-
-    def recommend(self, market: Marketplace, model: FactorModel | None = None) -> DataFrame:
-        """The cheapest local offers of those courses, with their probabilities."""
-        history = getattr(market, self.signal.table)
-        proposed = self.propose(history, model)
-        return self.signal.offer(proposed, history, market.cheapest_offers, market.search_buy_rates)
-
-
-SEARCHES = Signal(models.SEARCH_MODEL, "top_searches", searches.first_search, recommendations.offers_for_searchers)
-WISHES = Signal(models.WISH_MODEL, "wish_lists", lambda wishes: wishes, recommendations.offers_for_wishers)
-RECIPES = {
-    "1.0": Recipe(SEARCHES, with_own=False, learned=LIST_LENGTH),
-    "2.0": Recipe(SEARCHES, with_own=True, learned=LIST_LENGTH - 1),
-    "3.0": Recipe(WISHES, with_own=True, learned=LIST_LENGTH - 1),
-}
-
-
 def baseline_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """List the courses that the baseline proposes to each reachable user, before offers are looked up."""
     market = Run(spark, source).market

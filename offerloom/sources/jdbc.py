@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,10 +108,11 @@ def staged(rows: DataFrame, database: Database, beside: str, column_types: str)
     raise RuntimeError(f"could not load exactly {expected} rows for {beside} in {STAGING_ATTEMPTS} attempts")
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """An in-memory Derby database, which ships with Spark. Only a session that runs in one process can see it."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ConfigError("executors on a cluster cannot see an embedded database; configure [serving.database]")
+def embedded_database(spark: SparkSession, folder: str) -> Database:
+    """A Derby database in a new local folder. Derby ships with Spark, but only one process can have it open."""
+    location = urlparse(folder)
+    if spark.sparkContext.master.partition("[")[0] != "local" or location.scheme not in ("", "file"):
+        raise ConfigError("an embedded database needs a local session and folder; configure [serving.database]")
     system = spark.sparkContext._jvm.java.lang.System.getProperties()
     system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database("jdbc:derby:memory:offerloom;create=true", connections=4)
+    return Database(f"jdbc:derby:{location.path};create=true", connections=4)

@@ -75,21 +75,21 @@ class ParquetServingTable:
     _NAME = "recommendations"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._tables = TableSet(spark, folder, {self._NAME: SERVING_LAYOUT})
+        self.tables = TableSet(spark, folder, {self._NAME: SERVING_LAYOUT})
 
     def read(self) -> DataFrame:
-        return self._tables.read(self._NAME)
+        return self.tables.read(self._NAME)
 
     def publications(self) -> set[str]:
-        return set(self._tables.current().marks)
+        return set(self.tables.current().marks)
 
     def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
-        with self._tables.change() as draft:
+        with self.tables.change() as draft:
             draft.marks = dict.fromkeys(publications, 0)
             return draft.replace(self._NAME, as_serving_rows(rows))
 
     def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
-        with self._tables.change(publication) as draft:
+        with self.tables.change(publication) as draft:
             if superseding is not None:
                 draft.drop_part(self._NAME, superseding)
             return draft.append(self._NAME, as_serving_rows(rows))

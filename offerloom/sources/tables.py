@@ -49,14 +49,14 @@ class TableSet:
         self.layouts = layouts
         self._commits = Folder(spark, f"{self.folder}/_commits")
 
-    def current(self) -> Version:
+    def current(self) -> Commit:
         """All tables as of the newest commit."""
         newest = self._commits.last_name("*.json")
-        return self._version(int(newest.removesuffix(".json")) if newest else 0)
+        return self._commit(int(newest.removesuffix(".json")) if newest else 0)
 
-    def previous(self) -> Version:
+    def previous(self) -> Commit:
         """All tables as they were before the newest commit."""
-        return self._version(self.current().number - 1)
+        return self._commit(self.current().number - 1)
 
     def read(self, name: str) -> DataFrame:
         """One table as of the newest commit; empty if it was never written."""
@@ -67,9 +67,9 @@ class TableSet:
         return self.current().marks.get(mark, -1) >= step
 
     @contextmanager
-    def change(self, mark: str | None = None, step: int = 0) -> Iterator[Version]:
-        """Draft the next version. It is committed when the block ends, unless the block raises."""
-        draft = self.current()
+    def change(self, mark: str | None = None, step: int = 0) -> Iterator[Draft]:
+        """Draft the next commit. It takes effect when the block ends, unless the block raises."""
+        draft = Draft(**vars(self.current()))
         draft.number += 1
         yield draft
         if mark is not None:
@@ -81,8 +81,8 @@ class TableSet:
         """Data folders that the two newest commits do not name, for a retention job to remove between runs."""
         used = {
             folder.split("/part=")[0]
-            for version in (self.current(), self.previous())
-            for folders in (*version.folders.values(), *version.revisions.values())
+            for commit in (self.current(), self.previous())
+            for folders in (*commit.folders.values(), *commit.revisions.values())
             for folder in folders
         }
         stored = (
@@ -90,18 +90,18 @@ class TableSet:
         )
         return [f"{self.folder}/{folder}" for folder in stored if folder not in used]
 
-    def _version(self, number: int) -> Version:
+    def _commit(self, number: int) -> Commit:
         if number < 1:
-            return Version(self)
-        return Version(self, **self._commits.read_json(_commit_name(number)))
+            return Commit(self)
+        return Commit(self, **self._commits.read_json(_commit_name(number)))
 
 
 @dataclass
-class Version:
+class Commit:
     """One state of a table set.
 
-    Per table it names the `folders` of its rows and the `revisions` upserted over them. `notes` are small facts that
-    must change together with the tables, such as how long a model has been trained.
+    Per table it names the `folders` of its rows and the `revisions` upserted over them, and counts its `appends`.
+    `notes` are small facts that must change together with the tables, such as how long a model has been trained.
     """
 
     tables: TableSet
@@ -117,7 +117,7 @@ class Version:
         return bool(self.folders.get(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands in this version. Later writes do not change the returned rows."""
+        """A table as it stands in this commit. Later writes do not change the returned rows."""
         layout = self.tables.layouts[name]
         rows = self._scan(self.folders.get(name, []), layout.schema)
         if not self.revisions.get(name):
@@ -128,6 +128,16 @@ class Version:
         untouched = rows.join(revised.select(*layout.key), list(layout.key), "left_anti")
         return newest.select(*layout.schema.names).unionByName(untouched)
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        spark = self.tables.spark
+        if not folders:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(*(f"{self.tables.folder}/{folder}" for folder in folders))
+
+
+class Draft(Commit):
+    """A commit in the making. It reads its own writes; nobody else sees them until it is committed."""
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self.folders[name] = self._write(name, self._conformed(name, rows))
@@ -203,12 +213,6 @@ class Version:
         rows.withColumn("part", _part_name(split_by)).write.partitionBy("part").parquet(path)
         return [f"{folder}/{part}" for part in Folder(self.tables.spark, path).names("part=*")]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        spark = self.tables.spark
-        if not folders:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(f"{self.tables.folder}/{folder}" for folder in folders))
-
 
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -7,7 +7,7 @@ from offerloom.functions.lineage import materialize
 from offerloom.operators import contacts
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import ID, TEXT, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import arrivals, maintain
 
 CONTACT_TABLES = {
@@ -24,7 +24,7 @@ def stream_user_contacts(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     users = run.sources["users"].where("base_user_id IS NOT NULL")
 
-    def hand_over(batch: DataFrame, draft: Version) -> None:
+    def hand_over(batch: DataFrame, draft: Draft) -> None:
         claims = materialize(contacts.channel_contacts(users, batch))
         held = draft.read("owners").join(claims, contacts.CONTACT, "left_semi")
         contested = claims.join(held.withColumnRenamed("base_user_id", "former_owner"), contacts.CONTACT, "left")

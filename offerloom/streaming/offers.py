@@ -7,7 +7,7 @@ from offerloom.functions.lineage import materialize
 from offerloom.operators import offers
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import ID, PRICE, TEXT, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import arrivals, maintain
 
 OFFER_TABLES = {
@@ -23,7 +23,7 @@ def stream_cheapest_offers(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     active = offers.active_offers(arrivals(run, "offers"), run.market.course_places).select(*offers.OFFER)
 
-    def compete(batch: DataFrame, draft: Version) -> None:
+    def compete(batch: DataFrame, draft: Draft) -> None:
         arrived = materialize(batch)
         markets = arrived.select(*offers.MARKET).distinct()
         rivals = null_safe_join(draft.read("cheapest"), markets, offers.MARKET, "left_semi")

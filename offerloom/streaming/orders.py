@@ -10,7 +10,7 @@ from offerloom.plans.marketplace import PURCHASE_LOOKUPS
 from offerloom.plans.rates import RATE_TABLES, merge_rates
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import ID, TIME, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import joint_arrivals, maintain, rows_of
 
 ATTRIBUTION_TABLES = {
@@ -26,7 +26,7 @@ def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     run.market.keep(*PURCHASE_LOOKUPS)
 
-    def merge(batch: DataFrame, draft: Version) -> None:
+    def merge(batch: DataFrame, draft: Draft) -> None:
         merge_rates(draft, run.market.with_activity(rows_of(batch, "interests"), rows_of(batch, "course_orders")))
 
     stream = joint_arrivals(run, "interests", "course_orders")
@@ -38,7 +38,7 @@ def stream_search_to_order(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     catalogue = run.sources["canonical_courses"]
 
-    def attribute(batch: DataFrame, draft: Version) -> None:
+    def attribute(batch: DataFrame, draft: Draft) -> None:
         valid = searches.valid_searches(rows_of(batch, "interests"), catalogue)
         arrived = draft.append("searches", valid.where("created_at IS NOT NULL"))
         placed = purchases.paid_orders(rows_of(batch, "course_orders")).where("created_at IS NOT NULL")

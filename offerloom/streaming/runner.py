@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerloom.functions.lineage import scratch_space
 from offerloom.functions.summaries import union_all
 from offerloom.plans.run import Run
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Commit, Draft, Layout
 
 _BATCH_MARK = "micro-batch"
 
@@ -39,8 +39,8 @@ def append_to_files(run: Run, name: str, stream: DataFrame) -> DataFrame:
 
 
 def maintain(
-    run: Run, name: str, layouts: Mapping[str, Layout], stream: DataFrame, apply: Callable[[DataFrame, Version], None]
-) -> Version:
+    run: Run, name: str, layouts: Mapping[str, Layout], stream: DataFrame, apply: Callable[[DataFrame, Draft], None]
+) -> Commit:
     """Let `apply` fold each batch into a table set, and return the tables as they stand when the stream stops.
 
     All that a batch changes is committed together with its number. A batch that Spark repeats after a stop has

@@ -9,7 +9,7 @@ from offerloom.operators import demand, recommendations, searches
 from offerloom.operators.offers import MARKET
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, DATE, ID, TEXT, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import append_to_files, arrivals, maintain
 
 TOP_SEARCH_TABLES = {
@@ -59,7 +59,7 @@ def stream_top_searches(spark: SparkSession, source: Source) -> DataFrame:
     def each_search(leading: DataFrame) -> DataFrame:
         return leading.selectExpr(*searches.COMBINATION, "explode(sequence(1, places))")
 
-    def rerank(batch: DataFrame, draft: Version) -> None:
+    def rerank(batch: DataFrame, draft: Draft) -> None:
         arrived = materialize(searches.leading_searches(batch).join(user_contacts, "base_user_id", "left_semi"))
         stored = draft.read("top_searches").join(arrived, "base_user_id", "left_semi")
         draft.upsert("top_searches", searches.leading_searches(each_search(stored.unionByName(arrived))))
@@ -72,7 +72,7 @@ def stream_daily_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Count searches and distinct users per course and UTC day as searches arrive, however late."""
     run = Run(spark, source)
 
-    def count(batch: DataFrame, draft: Version) -> None:
+    def count(batch: DataFrame, draft: Draft) -> None:
         visits = materialize(demand.daily_visits(batch))
         of_these_days = F.col("search_day").between(*visits.agg(F.min("search_day"), F.max("search_day")).first())
         seen = draft.read("visitors").where(of_these_days)

@@ -9,11 +9,12 @@ from offerloom.factors.model import MODEL_TABLES, FactorModel
 from offerloom.functions.lineage import materialize
 from offerloom.operators import interactions, recommendations, wishes
 from offerloom.operators.searches import USER_COURSE
+from offerloom.plans.marketplace import MODEL_LOOKUPS
 from offerloom.plans.models import WISH_MODEL, model_tables
+from offerloom.plans.recipes import RECIPES
 from offerloom.plans.run import Run, Source
-from offerloom.plans.versions import MODEL_LOOKUPS, RECIPES
 from offerloom.sources.schemas import COUNT, ID, REAL, SERVING_SCHEMA, TEXT, columns
-from offerloom.sources.tables import Layout, Version
+from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import arrivals, maintain
 
 WISH_VERSION = "3.0"
@@ -35,7 +36,7 @@ def stream_wish_interactions(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     run.market.keep("reachable_identities")
 
-    def grow(batch: DataFrame, draft: Version) -> None:
+    def grow(batch: DataFrame, draft: Draft) -> None:
         pairs = wishes.wished_courses(batch, run.market.reachable_identities)
         draft.append_unseen("pairs", interactions.rated(pairs), USER_COURSE)
 
@@ -54,7 +55,7 @@ def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
     market.keep("user_contacts", *MODEL_LOOKUPS)
     market.keep("reachable_identities")
 
-    def refresh(batch: DataFrame, draft: Version) -> None:
+    def refresh(batch: DataFrame, draft: Draft) -> None:
         arrived = wishes.with_city_names(wishes.counted_wishes(batch, market.reachable_identities), cities)
         if draft.append_unseen("wish_lists", arrived.select(*_WISH.names).distinct(), _WISH.names).isEmpty():
             return
@@ -66,7 +67,7 @@ def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
     return maintain(run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), refresh).read("recommendations")
 
 
-def _trained_further(run: Run, draft: Version, pairs: DataFrame) -> FactorModel:
+def _trained_further(run: Run, draft: Draft, pairs: DataFrame) -> FactorModel:
     settings, seed = run.config.training, run.config.seed
     saved = FactorModel.read(draft) or FactorModel.read(model_tables(run, WISH_MODEL).current())
     if saved is None:
@@ -74,7 +75,7 @@ def _trained_further(run: Run, draft: Version, pairs: DataFrame) -> FactorModel:
     return training.fit_further(pairs, saved, settings.refresh_rounds, seed)
 
 
-def _republish(draft: Version, current: DataFrame) -> None:
+def _republish(draft: Draft, current: DataFrame) -> None:
     """Write only the rows that differ from those published, and withdraw the published rows that are gone."""
     published = draft.read("recommendations")
     stamps = {"model_version": F.lit(WISH_VERSION), "revision": F.lit(draft.number)}

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from offerloom.config import ConfigError, ModelSettings
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans import evaluation, models
 from offerloom.plans.run import Run
 from tests import dense
-from tests.support import defined, rows_of
+from tests.support import defined, frame, rows_of
 
 
 def wish_matrix(folder):
@@ -36,6 +37,16 @@ def test_ten_rounds_converge_and_beat_popularity(spark, sample):
     assert hits > np.sort(wishers)[-4:].sum()
 
 
+def test_the_loss_is_as_low_as_that_of_mllib(spark, sample):
+    matrix, settings, vectors = wish_matrix(sample), ModelSettings(), models.als_factors(spark, sample)
+    cells = frame(spark, "user item rating", [(*cell, 1.0) for cell in np.argwhere(matrix.ratings).tolist()])
+    mllib = ALS(rank=10, maxIter=10, regParam=settings.regularization, alpha=10, implicitPrefs=True, seed=0).fit(cells)
+    theirs = (dense.vectors_of(side.toDF("id", "factors")) for side in (mllib.userFactors, mllib.itemFactors))
+    ours = (dense.vectors_of(vectors.where(f"side = '{side}'")) for side in ("user", "course"))
+    losses = [dense.loss(matrix.ratings, *sides, settings) for sides in (ours, theirs)]
+    assert losses[0] == pytest.approx(losses[1], rel=0.01)
+
+
 def test_similar_courses_share_more_users_than_others(spark, sample):
     matrix = wish_matrix(sample)
     units = matrix.ratings / np.linalg.norm(matrix.ratings, axis=0)

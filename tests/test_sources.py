@@ -1,6 +1,5 @@
 """Schema checks, the kinds of source, and both kinds of serving table."""
 
-import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -23,8 +22,8 @@ FIRST_SEARCH_SOURCES = ("users", "leads", "interests", "canonical_courses")
 
 
 @pytest.fixture
-def database(spark):
-    return replace(jdbc.embedded_database(spark), url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+def database(spark, tmp_path):
+    return jdbc.embedded_database(spark, f"{tmp_path}/database")
 
 
 @pytest.fixture(params=["parquet", "database"])

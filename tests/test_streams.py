@@ -13,8 +13,8 @@ from offerloom.config import ConfigError, Sources, Streaming
 from offerloom.factors import algebra
 from offerloom.factors.model import FactorModel
 from offerloom.operators.searches import USER_COURSE
+from offerloom.plans.recipes import RECIPES
 from offerloom.plans.run import Run
-from offerloom.plans.versions import RECIPES
 from offerloom.sources import tables as table_sets
 from offerloom.sources.schemas import SOURCE_SCHEMAS
 from offerloom.streaming import contacts, offers, orders, searches, wishes
