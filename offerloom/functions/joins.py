@@ -32,6 +32,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that adaptive execution may not merge as too small."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
     """A many-to-many inner join for results that are far larger than their inputs.
 
@@ -39,7 +44,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     into millions. Here such a key's rows are cut into stripes on both sides, and each tile, a left stripe with a
     right stripe, is shuffled on its own. Both inputs are read twice.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(left)
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
     stripes = (f"least(ceil({side} / {stripe_rows}), {partitions}) AS {side}_stripes" for side in ("_left", "_right"))
     crowded = materialize(
@@ -60,7 +65,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
                 F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_stripes, 1)")).alias(own),
                 F.expr(f"explode(sequence(0L, coalesce({other}_stripes, 1) - 1)) AS {other}"),
             )
-            .repartition(partitions, *tile)
+            .transform(spread, *tile)
         )
 
     return into_tiles(left, "_left", "_right").join(into_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import skew_join
+from offerloom.functions.joins import skew_join, spread
 from offerloom.functions.ranking import first_rows
 from offerloom.functions.summaries import labelled
 from offerloom.functions.text import folded
@@ -14,6 +14,7 @@ from offerloom.operators.offers import MARKET
 from offerloom.operators.searches import USER_COURSE
 
 NEIGHBOURS = 4
+COURSES_PER_STRIPE = 16
 COURSE_DAY = ["search_day", "canonical_course_id"]
 
 
@@ -76,14 +77,17 @@ def course_conversion(
 def cosearched_courses(valid: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """For each course, the `count` others whose searchers overlap most with its own, by Jaccard index.
 
-    The catalogue bounds a user's set of courses. Each pair in a set is counted once, in the task that holds the set,
-    so only counts per pair of courses are shuffled.
+    The catalogue bounds a user's set of courses, and a large set is cut into stripes that go to different tasks. Pairs
+    are counted where they arise, so only counts per pair of courses are shuffled.
     """
     baskets = valid.groupBy("base_user_id").agg(F.sort_array(F.collect_set("canonical_course_id")).alias("courses"))
     audiences = baskets.select(F.explode("courses").alias("course")).groupBy("course").count()
     overlaps = (
-        baskets.selectExpr("courses", "posexplode(courses) AS (place, low)")
-        .selectExpr("low", "explode(slice(courses, place + 2, size(courses))) AS high")
+        baskets.where("size(courses) > 1")
+        .withColumn("stripe", F.expr(f"explode(sequence(1, size(courses) - 1, {COURSES_PER_STRIPE}))"))
+        .transform(spread, "base_user_id", "stripe")
+        .selectExpr("courses", "stripe", f"posexplode(slice(courses, stripe, {COURSES_PER_STRIPE})) AS (place, low)")
+        .selectExpr("low", "explode(slice(courses, stripe + place + 1, size(courses))) AS high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("n_shared"))
         .join(audiences.toDF("low", "n_low"), "low")

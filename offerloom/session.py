@@ -22,8 +22,10 @@ SQL_DEFAULTS = {
 LOCAL_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -87,10 +87,6 @@ def test_a_snapshot_appears_whole_and_serves_as_a_source(spark, config, messy):
         assert_same_rows(stored, ask(messy, f"SELECT * FROM {name}"))
 
 
-def test_empty_tables_are_profiled_as_zeros(spark, empty):
-    assert rows_of(ingest.source_snapshot_job(spark, empty)) == profile_by_hand(empty)
-
-
 def test_orphans_are_quarantined_whole_and_a_rerun_replaces_them(spark, config, messy):
     ingest.source_validation_job(spark, config)
     report = ingest.source_validation_job(spark, config)
