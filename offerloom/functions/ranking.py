@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.functions.joins import null_safe_join
 from offerloom.functions.lineage import materialize
 
 Order = Sequence[str | Column]
@@ -23,10 +24,23 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int,
     return rows.withColumn(position, number).where(f"{position} <= {count}")
 
 
-def sum_before(weight: str, group: Sequence[str], order: Order) -> Column:
-    """The total `weight` of the earlier rows of the group. Meant for rows already aggregated by `order`."""
-    running = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(weight).over(running) - F.col(weight)
+def weighted_rank(rows: DataFrame, group: Sequence[str], order: Order, weight: str, rank: str) -> DataFrame:
+    """Replace `weight` by `rank`: 1 plus the weight of the group's earlier rows, in an `order` that has no ties.
+
+    Rows are cut into even ranges, so a large group spans several. Each range is ranked on its own, and the one group
+    per range that began in earlier ranges then adds what it weighed there.
+    """
+
+    def before(within: Sequence[str], by: Order) -> Column:
+        frame = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(frame) - F.col(weight)
+
+    piece = [*group, "_range"]
+    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    pieces = ranges.groupBy(*piece).agg(F.sum(weight).alias(weight))
+    carried = materialize(pieces.select(*piece, before(group, ["_range"]).alias("_carried")).where("_carried > 0"))
+    ranked = null_safe_join(ranges.withColumn("_in_range", before(piece, order)), carried, piece, "left")
+    return ranked.selectExpr(*rows.drop(weight).columns, f"1 + _in_range + coalesce(_carried, 0) AS {rank}")
 
 
 def top_by_mean_rank(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3_600_000_000
-DAY = 24 * HOUR
+MINUTE = 60_000_000
+DAY = 24 * 60 * MINUTE
 
 
 def period_of(timestamp: str, length: int) -> Column:

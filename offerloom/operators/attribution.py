@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.joins import skew_join
 from offerloom.functions.summaries import union_all
-from offerloom.functions.times import HOUR, period_of
+from offerloom.functions.times import DAY, MINUTE, period_of
 
-LOOKBACK = 168 * HOUR
-USER_HOUR = ["base_user_id", "hour"]
+LOOKBACK = 7 * DAY
+USER_MINUTE = ["base_user_id", "minute"]
 
 
 def attribute_orders(orders: DataFrame, searches: DataFrame) -> DataFrame:
     """Dated orders with the `search_id` and course (`searched`) of their search, or nulls. Ties go to the higher id.
 
-    Orders are never paired with all searches of their user. An order's search is either in the order's own hour, or
-    the last of some earlier hour, so a busy account is handled hour by hour plus one summary row per hour.
+    Orders are never paired with all searches of their user. An order's search is either in the order's own minute, or
+    the last of some earlier minute, so a busy account is handled minute by minute plus one summary row for each.
     """
-    hour = period_of("created_at", HOUR).alias("hour")
-    moments = orders.select("base_user_id", hour, "created_at", F.lit(True).alias("ordered"))
+    minute = period_of("created_at", MINUTE).alias("minute")
+    moments = orders.select("base_user_id", minute, "created_at", F.lit(True).alias("ordered"))
     dated = searches.where("created_at IS NOT NULL").select(
-        "base_user_id", hour, "created_at", F.struct("created_at", "id", "canonical_course_id").alias("search")
+        "base_user_id", minute, "created_at", F.struct("created_at", "id", "canonical_course_id").alias("search")
     )
 
-    handed_on = dated.selectExpr("base_user_id", "hour + 1 AS hour", "search")
-    before_the_hour = _latest_search([handed_on, moments.drop("created_at")], ["base_user_id"], "hour")
-    within_the_hour = skew_join(dated, moments.select(*USER_HOUR).distinct(), USER_HOUR, "left_semi")
-    latest = _latest_search([before_the_hour, within_the_hour, moments], USER_HOUR, "created_at")
+    def with_an_order(keys: list[str]) -> DataFrame:
+        return skew_join(dated, moments.select(*keys).distinct(), keys, "left_semi")
+
+    handed_on = with_an_order(["base_user_id"]).selectExpr("base_user_id", "minute + 1 AS minute", "search")
+    before_the_minute = _latest_search([handed_on, moments.drop("created_at")], ["base_user_id"], "minute")
+    latest = _latest_search([before_the_minute, with_an_order(USER_MINUTE), moments], USER_MINUTE, "created_at")
 
     recent = latest.where(f"unix_micros(created_at) - unix_micros(search.created_at) <= {LOOKBACK}").selectExpr(
         "base_user_id", "created_at", "search.id AS search_id", "search.canonical_course_id AS searched"

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import null_safe_join
-from offerloom.functions.ranking import sum_before
+from offerloom.functions.ranking import weighted_rank
 
 MARKET = ["city", "canonical_course_id"]
 OFFER = ["id_offer", "city", "canonical_course_id", "offered_price"]
-PRICE_BAND = 100
 
 # Why an offer is not active; the first reason that applies counts.
 EXCLUSIONS = {
@@ -57,22 +56,10 @@ def cheapest_offers(active: DataFrame) -> DataFrame:
 def ranked_offers(active: DataFrame) -> DataFrame:
     """Active offers with their `price_rank`: 1 plus the cheaper offers of the market, each once per city entry.
 
-    Only distinct prices are ranked, first by band and then within each band, so no task sorts a whole market.
+    Only distinct prices are ranked, so any number of tied offers costs one row.
     """
-    prices = (
-        active.groupBy(*MARKET, "offered_price")
-        .agg(F.sum("city_entries").alias("weight"))
-        .withColumn("band", F.expr(f"floor(offered_price / {PRICE_BAND})"))
-    )
-    bands = (
-        prices.groupBy(*MARKET, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .select(*MARKET, "band", sum_before("weight", MARKET, [F.asc_nulls_last("band")]).alias("in_lower_bands"))
-    )
-    in_band = prices.withColumn("in_band", sum_before("weight", [*MARKET, "band"], ["offered_price"]))
-    ranks = null_safe_join(in_band, bands, [*MARKET, "band"]).selectExpr(
-        *MARKET, "offered_price", "1 + in_lower_bands + in_band AS price_rank"
-    )
+    prices = active.groupBy(*MARKET, "offered_price").agg(F.sum("city_entries").alias("n_entries"))
+    ranks = weighted_rank(prices, MARKET, [F.asc_nulls_last("offered_price")], "n_entries", "price_rank")
     return null_safe_join(active.select(*OFFER), ranks, [*MARKET, "offered_price"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import skew_join
-from offerloom.functions.ranking import first_rows, sum_before
+from offerloom.functions.ranking import Order, first_rows, weighted_rank
 
 TOP_RANKS = 5
 USER_COURSE = ["base_user_id", "canonical_course_id"]
@@ -48,20 +48,11 @@ def searched_courses(valid: DataFrame) -> DataFrame:
 
 
 def ranked_searches(valid: DataFrame) -> DataFrame:
-    """Each user's distinct course and city combinations with their `search_rank` and the user's newest search id.
-
-    Courses are ranked within a user and cities within a course, so no task sorts all of a user's combinations.
-    """
-    in_lower_courses = sum_before("n_searches", ["base_user_id"], ["canonical_course_id"])
-    courses = _per_course(valid).select(*USER_COURSE, "id", in_lower_courses.alias("in_lower_courses"))
-    cities = (
-        valid.groupBy(*COMBINATION)
-        .agg(F.count("*").alias("n_searches"))
-        .withColumn("in_course", sum_before("n_searches", USER_COURSE, [F.asc_nulls_last("city")]))
-    )
-    return cities.join(courses, USER_COURSE).selectExpr(
-        *COMBINATION, "id", "1 + in_lower_courses + in_course AS search_rank"
-    )
+    """Each user's distinct course and city combinations with their `search_rank` and the user's newest search id."""
+    counted = valid.groupBy(*COMBINATION).agg(F.count("*").alias("n_searches"))
+    ranked = weighted_rank(counted, ["base_user_id"], _search_order(), "n_searches", "search_rank")
+    newest = valid.groupBy("base_user_id").agg(F.expr(f"max({_RECENCY}).id AS id"))
+    return skew_join(ranked, newest, "base_user_id").select(*COMBINATION, "id", "search_rank")
 
 
 def leading_searches(valid: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
@@ -69,9 +60,8 @@ def leading_searches(valid: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
 
     A combination's rank is the position of its first search, so a user's first `ranks` searches decide everything.
     """
-    order = ["canonical_course_id", F.asc_nulls_last("city")]
     return (
-        first_rows(valid.select(*COMBINATION), ["base_user_id"], order, ranks, "position")
+        first_rows(valid.select(*COMBINATION), ["base_user_id"], _search_order(), ranks, "position")
         .groupBy(*COMBINATION)
         .agg(F.expr("bigint(min(position)) AS search_rank"), F.count("*").alias("places"))
     )
@@ -98,7 +88,8 @@ def newest_search(valid: DataFrame) -> DataFrame:
 def search_history(interests: DataFrame, canonical_courses: DataFrame) -> DataFrame:
     """Each user's distinct searched courses with their newest search id. Anonymous searches count as one user."""
     searches = listed(interests.where("course_level IS NOT NULL"), canonical_courses)
-    return _per_course(searches).selectExpr("base_user_id", "canonical_course_id AS searched", "id")
+    newest = F.max("recency").over(Window.partitionBy("base_user_id"))
+    return _counted(searches).select(*USER_COURSE, newest["id"]).toDF("base_user_id", "searched", "id")
 
 
 def anchor_courses(valid: DataFrame) -> DataFrame:
@@ -120,10 +111,9 @@ def of_reachable_users(searches: DataFrame, user_contacts: DataFrame) -> DataFra
 
 
 def _counted(searches: DataFrame) -> DataFrame:
+    """One row per user and course, so that the catalogue bounds the rows of a user."""
     return searches.groupBy(*USER_COURSE).agg(F.count("*").alias("n_searches"), F.expr(f"max({_RECENCY}) AS recency"))
 
 
-def _per_course(searches: DataFrame) -> DataFrame:
-    """Searches counted by user and course, with the `id` of the user's newest. The catalogue bounds the window."""
-    newest = F.max("recency").over(Window.partitionBy("base_user_id"))
-    return _counted(searches).select(*USER_COURSE, "n_searches", newest["id"].alias("id"))
+def _search_order() -> Order:
+    return ["canonical_course_id", F.asc_nulls_last("city")]

@@ -159,14 +159,18 @@ class Draft(Commit):
             self._merge_recent_appends(name)
         return self._scan(written, layout.schema)
 
-    def append_unseen(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def append_unseen(
+        self, name: str, rows: DataFrame, identity: Sequence[str], among: Column | str = "true"
+    ) -> DataFrame:
         """Add those of `rows` whose `identity` columns match no stored row, and return them as stored.
 
-        The table is first cut down to its matches, so it is scanned but not shuffled when `rows` are few.
+        The table is first cut down to its matches, so it is scanned but not shuffled when `rows` are few. A
+        condition that all matches are known to be `among` lets the scan skip files.
         """
         if self.has(name):
             rows = materialize(rows)
-            seen = null_safe_join(self.read(name).select(*identity), rows.select(*identity), identity, "left_semi")
+            stored = self.read(name).where(among).select(*identity)
+            seen = null_safe_join(stored, rows.select(*identity), identity, "left_semi")
             rows = null_safe_join(rows, seen, identity, "left_anti")
         return self.append(name, rows)
 

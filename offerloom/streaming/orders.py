@@ -42,22 +42,22 @@ def stream_search_to_order(spark: SparkSession, source: Source) -> DataFrame:
         valid = searches.valid_searches(rows_of(batch, "interests"), catalogue)
         arrived = draft.append("searches", valid.where("created_at IS NOT NULL"))
         placed = purchases.paid_orders(rows_of(batch, "course_orders")).where("created_at IS NOT NULL")
-        reopened = _near(draft.read("orders"), arrived, after=attribution.LOOKBACK).select(*placed.columns)
-        orders = materialize(placed.unionByName(reopened))
-        candidates = _near(draft.read("searches"), orders, before=attribution.LOOKBACK)
+        in_reach = _during(draft.read("orders"), arrived, after=attribution.LOOKBACK)
+        reopened = skew_join(in_reach, arrived.select("base_user_id").distinct(), "base_user_id", "left_semi")
+        orders = materialize(placed.unionByName(reopened.select(*placed.columns)))
+        candidates = _during(draft.read("searches"), orders, before=attribution.LOOKBACK)
         draft.upsert("orders", attribution.attribute_orders(orders, candidates))
 
     stream = joint_arrivals(run, "interests", "course_orders")
     return maintain(run, "attribution", ATTRIBUTION_TABLES, stream, attribute).read("orders").drop("created_at")
 
 
-def _near(stored: DataFrame, events: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The stored rows of the events' users, within the events' span of time widened by so many microseconds.
+def _during(stored: DataFrame, events: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The stored rows within the events' span of time, widened by so many microseconds.
 
     The span is fetched first and filtered on as constants, so that files of other times are skipped.
     """
     first, last = events.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
     if first is None:
         return stored.where(F.lit(False))
-    during = stored.where(f"created_at BETWEEN timestamp_micros({first - before}) AND timestamp_micros({last + after})")
-    return skew_join(during, events.select("base_user_id").distinct(), "base_user_id", "left_semi")
+    return stored.where(f"created_at BETWEEN timestamp_micros({first - before}) AND timestamp_micros({last + after})")

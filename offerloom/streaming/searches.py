@@ -75,8 +75,7 @@ def stream_daily_demand(spark: SparkSession, source: Source) -> DataFrame:
     def count(batch: DataFrame, draft: Draft) -> None:
         visits = materialize(demand.daily_visits(batch))
         of_these_days = F.col("search_day").between(*visits.agg(F.min("search_day"), F.max("search_day")).first())
-        seen = draft.read("visitors").where(of_these_days)
-        newcomers = draft.append("visitors", visits.join(seen, seen.columns, "left_anti"))
+        newcomers = draft.append_unseen("visitors", visits, [*demand.COURSE_DAY, "base_user_id"], among=of_these_days)
         touched = visits.select(*demand.COURSE_DAY).distinct()
         counts = [
             draft.read("demand").where(of_these_days).join(touched, demand.COURSE_DAY, "left_semi"),

@@ -12,7 +12,7 @@ from offerloom.functions import graph
 from offerloom.functions.draws import draw_index
 from offerloom.functions.joins import null_safe_join, skew_join, tiled_join
 from offerloom.functions.lineage import materialize, scratch_space, shared_folder, side_by_side
-from offerloom.functions.ranking import numbered, top_by_mean_rank
+from offerloom.functions.ranking import numbered, top_by_mean_rank, weighted_rank
 from offerloom.functions.text import folded
 from offerloom.functions.times import utc_date
 from tests.support import frame, rows_of, session_settings
@@ -34,6 +34,15 @@ def test_a_tie_is_kept_or_dropped_whole(spark, counts, mean_ranks):
     assert [rank for (rank,) in rows_of(top_by_mean_rank(rows, ["g"], [F.desc("n")], 4), "mean_rank")] == mean_ranks
 
 
+def test_weighted_ranks_carry_over_the_ranges_of_a_large_group(spark):
+    rng = random.Random(0)
+    rows = [(rng.choice([None, None, 1, 1, 1, n]), n, rng.randrange(1, 4)) for n in range(300)]
+    with session_settings(spark, UNCOALESCED):
+        ranked = weighted_rank(frame(spark, "g n weight", rows), ["g"], [F.desc("n")], "weight", "rank")
+    expected = [(n, 1 + sum(other[2] for other in rows[n + 1 :] if other[0] == group)) for group, n, _ in rows]
+    assert rows_of(ranked, "n", "rank") == expected
+
+
 def test_numbering_is_dense_and_ordered_across_ranges(spark):
     values = random.Random(0).sample(range(-(2**40), 2**40), 500)
     with session_settings(spark, UNCOALESCED):

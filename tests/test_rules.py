@@ -102,10 +102,12 @@ def test_the_conversion_window_includes_its_start_but_not_its_end(spark, delay,
         ([timedelta(hours=168), -TICK], 0),
         ([timedelta(0), timedelta(0), TICK], 1),
         ([timedelta(minutes=31), timedelta(minutes=29), timedelta(hours=5)], 1),
+        ([timedelta(seconds=31), timedelta(seconds=29), timedelta(seconds=-29)], 1),
+        ([timedelta(seconds=31), timedelta(seconds=-29)], 0),
     ],
 )
 def test_an_order_goes_to_the_last_search_of_its_week(spark, ages, winner):
-    ordered_at = NOON + timedelta(minutes=30)
+    ordered_at = NOON + timedelta(minutes=30, seconds=30)
     orders = frame(spark, "order_id base_user_id created_at", [(1, 1, ordered_at)])
     log = source_frame(spark, "interests", [(n, 1, 5, None, ordered_at - age, "") for n, age in enumerate(ages)])
     assert rows_of(attribution.attribute_orders(orders, log), "search_id") == [(winner,)]
