@@ -58,34 +58,19 @@ def shared_contacts(users: DataFrame, leads: DataFrame, user_contacts: DataFrame
     """
     reachable = user_contacts.selectExpr("base_user_id", "true AS reachable")
     members = materialize(skew_join(accounts(users), reachable, "base_user_id", "left"))
-    tally = [
-        F.min("base_user_id").alias("owner_id"),
-        F.count("*").alias("n_users"),
-        F.expr("count_if(reachable IS NULL) AS n_unreachable"),
-    ]
     given = _by_channel(leads)
-    largest = materialize(
-        skew_join(given, members.groupBy("global_user_id").agg(*tally), "global_user_id")
-        .groupBy(*CONTACT)
-        .agg(
-            F.expr("max(struct(n_users, global_user_id AS largest_identity, owner_id, n_unreachable)) AS top"),
-            F.expr("max(n_users) > 1 OR min(owner_id) < max(owner_id) AS is_shared"),
-        )
-        .where("is_shared")
-        .select(*CONTACT, "top.*")
-    )
-    other_users = (
+    largest = materialize(_largest_identities(given, members))
+    uncounted = (
         given.join(largest.select(*CONTACT, "largest_identity"), CONTACT)
         .where("global_user_id != largest_identity")
         .distinct()
         .join(members, "global_user_id")
         .selectExpr(*CONTACT, "largest_identity AS global_user_id", "base_user_id", "reachable")
         .distinct()
+        .join(members, ["global_user_id", "base_user_id"], "left_anti")
     )
-    uncounted = other_users.join(members, ["global_user_id", "base_user_id"], "left_anti")
     return (
-        largest.drop("largest_identity")
-        .unionByName(uncounted.groupBy(*CONTACT).agg(*tally))
+        union_all([largest, _tally_users(uncounted, CONTACT)])
         .groupBy(*CONTACT)
         .agg(
             F.min("owner_id").alias("owner_id"),
@@ -113,6 +98,28 @@ def identity_clusters(users: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def _largest_identities(given: DataFrame, members: DataFrame) -> DataFrame:
+    """For each contact with more than one user, the identity that brings most of them, and the tally of those."""
+    return (
+        skew_join(given, _tally_users(members, ["global_user_id"]), "global_user_id")
+        .groupBy(*CONTACT)
+        .agg(
+            F.expr("max(struct(n_users, global_user_id AS largest_identity, owner_id, n_unreachable)) AS largest"),
+            F.expr("max(n_users) > 1 OR min(owner_id) < max(owner_id) AS is_shared"),
+        )
+        .where("is_shared")
+        .select(*CONTACT, "largest.*")
+    )
+
+
+def _tally_users(members: DataFrame, group: list[str]) -> DataFrame:
+    return members.groupBy(*group).agg(
+        F.min("base_user_id").alias("owner_id"),
+        F.count("*").alias("n_users"),
+        F.expr("count_if(reachable IS NULL) AS n_unreachable"),
+    )
+
+
 def _lowest_claims(users: DataFrame, leads: DataFrame) -> DataFrame:
     """Each contact given, with the lowest user of the identity that gave it. No higher user could own it."""
     lowest = users.groupBy("global_user_id").agg(F.min("base_user_id").alias("base_user_id"))

@@ -21,7 +21,7 @@ class Folder:
 
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
-        return self._files.getFileStatus(self._root).isFile()
+        return self._files.isFile(self._root)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names that match a glob pattern; none if the folder does not exist."""

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -37,7 +39,8 @@ class Inbox:
 
     def deliver(self, name, rows):
         folder = self._folders[name]
-        pq.write_table(arrow_rows(SOURCE_SCHEMAS[name], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(arrow_rows(SOURCE_SCHEMAS[name], rows), folder / ".incoming")
+        (folder / ".incoming").rename(folder / f"{len(list(folder.glob('*.parquet')))}.parquet")
 
     def deliver_share(self, number, shares=3):
         """Deliver one share of the messy rows, picked without regard to their ids and times."""
@@ -146,6 +149,23 @@ def test_a_file_written_long_ago_is_still_taken_in(spark, config, messy, tmp_pat
     assert_same_rows(offers.stream_cheapest_offers(spark, inbox.config), defined(messy, "cheapest_offers"))
 
 
+def test_with_an_interval_a_stream_keeps_waiting_for_files(spark, config, messy, tmp_path):
+    inbox = Inbox(config, tmp_path, ["offers"])
+    waiting = replace(config, streaming=replace(inbox.config.streaming, interval="100 milliseconds"))
+    stored = Run(spark, config).outputs("cheapest_offers", offers.OFFER_TABLES)
+    with ThreadPoolExecutor() as pool:
+        stream = pool.submit(offers.stream_cheapest_offers, spark, waiting)
+        for share in range(2):
+            inbox.deliver_share(share, shares=2)
+            deadline = time.monotonic() + 120
+            while stored.current().number <= share and not stream.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert_same_rows(stream.result(), defined(messy, "cheapest_offers"))
+
+
 def test_a_lone_file_can_be_streamed(spark, messy):
     assert_same_rows(offers.stream_cheapest_offers(spark, messy), defined(messy, "cheapest_offers"))
 
