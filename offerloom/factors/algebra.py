@@ -16,7 +16,7 @@ from offerloom.config import ModelSettings
 
 # Work is cut into pieces of about this many numbers, which bounds a task's memory and keeps them in cache.
 PIECE_SIZE = 1 << 17
-MIN_PIECE_ROWS = 256
+MIN_PIECE_ROWS = 32
 
 Cells = tuple[np.ndarray, np.ndarray]
 
@@ -96,7 +96,7 @@ def best_courses(users: np.ndarray, courses: np.ndarray, count: int, barred: Cel
     """
     count = min(count, len(courses))
     positions, scores = np.empty((len(users), count), dtype=int), np.empty((len(users), count))
-    length = max(1, PIECE_SIZE // max(1, len(courses)))
+    length = max(MIN_PIECE_ROWS, PIECE_SIZE // max(1, len(courses)))
     for start in range(0, len(users), length):
         stop = min(start + length, len(users))
         table, rows = users[start:stop] @ courses.T, np.arange(stop - start)

@@ -18,7 +18,7 @@ from offerloom.functions.ranking import first_rows
 from offerloom.sources.schemas import ID, REAL, columns
 
 # A catalogue too large to broadcast is scored in tiles of about this many users by as many courses.
-TILE_ROWS = 100_000
+TILE_ROWS = 10_000
 
 _LISTS = columns(base_user_id=ID, slot=IntegerType(), canonical_course_id=ID, score=REAL)
 
