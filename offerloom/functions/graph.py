@@ -27,14 +27,34 @@ def edges_within(members: DataFrame, group: Sequence[str], node: str) -> DataFra
     return skew_join(members, lowest, group).selectExpr(f"{node} AS high", "low").where("high > low")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One edge from every node (`high`) to the lowest node of its component (`low`), except from that node."""
-    edges = _contracted(edges)
+def connected_components(edges: DataFrame, contract_in_tasks: bool = True) -> DataFrame:
+    """One edge from every node (`high`) to the lowest node of its component (`low`), except from that node.
+
+    With `contract_in_tasks`, NumPy turns the edges that share a task into stars, which saves whole passes. Without it
+    only Spark's own functions run, and nodes may be of any ordered type instead of `bigint`.
+    """
+
+    def stored(step: DataFrame) -> DataFrame:
+        step = step.distinct()
+        return materialize(step.mapInArrow(_contract_batches, "high bigint, low bigint") if contract_in_tasks else step)
+
+    edges = stored(edges)
     while not _is_settled(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
     return edges
 
 
+def united(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """`root`, the lowest node of each node's component, after adding the edges in the two rows of `ends`."""
+    root, ends = root.copy(), root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("parent"))
 
@@ -58,21 +78,9 @@ def _is_settled(edges: DataFrame) -> bool:
     return degrees.where("is_high AND degree > 1").isEmpty()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Turn the edges that already share a task into stars, which saves whole passes for the price of none."""
-    return materialize(edges.distinct().mapInArrow(_contract_batches, "high bigint, low bigint"))
-
-
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in itertools.batched(batches, BATCHES_PER_CONTRACTION):
         ids = np.concatenate([batch[end].to_numpy() for end in ("high", "low") for batch in group])
         nodes, positions = np.unique(ids, return_inverse=True)
-        ends = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        linked = nodes[root] != nodes
-        yield pa.record_batch({"high": nodes[linked], "low": nodes[root[linked]]})
+        lowest = nodes[united(np.arange(len(nodes)), positions.reshape(2, -1))]
+        yield pa.record_batch({"high": nodes[lowest != nodes], "low": lowest[lowest != nodes]})

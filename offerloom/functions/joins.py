@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from offerloom.functions.lineage import materialize
 
 STRIPE_ROWS = 256
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialized table of flat columns for broadcast if its measured size is within `BROADCAST_BYTES`.
+
+    Adaptive execution would find that out only after shuffling the other side of the join, which may be all texts.
+    """
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    size = table.selectExpr(f"sum({' + '.join([str(8 + 8 * len(table.columns)), *lengths])})").first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +45,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, into partitions that adaptive execution may not merge as too small."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
@@ -44,7 +55,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     into millions. Here such a key's rows are cut into stripes on both sides, and each tile, a left stripe with a
     right stripe, is shuffled on its own. Both inputs are read twice.
     """
-    partitions = _shuffle_partitions(left)
+    partitions = shuffle_partitions(left)
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
     stripes = (f"least(ceil({side} / {stripe_rows}), {partitions}) AS {side}_stripes" for side in ("_left", "_right"))
     crowded = materialize(
@@ -71,5 +82,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     return into_tiles(left, "_left", "_right").join(into_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -41,12 +41,16 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the current scratch space or, outside any, in the shared folder."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table, whose known size lets Spark decide whether to broadcast it."""
-    spark = rows.sparkSession
-    folder = f"{_scratch_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -39,11 +39,15 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Add a document, which appears whole or not at all. An existing one is never overwritten."""
-        draft = self._path_class(self._root, f".draft-{uuid.uuid4().hex}")
-        target = self._path_class(self._root, name)
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f".draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._path_class(self._root, draft), False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not yet taken."""
+        target = self._path_class(self._root, new_name)
+        if self._files.exists(target) or not self._files.rename(self._path_class(self._root, name), target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
     def _entries(self, pattern: str) -> Any:
