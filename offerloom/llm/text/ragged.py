@@ -90,10 +90,15 @@ class Ragged(NamedTuple):
 
     def as_sets(self) -> Ragged:
         """Each row in ascending order and without repeats."""
+        return self.counted()[0]
+
+    def counted(self) -> tuple[Ragged, np.ndarray]:
+        """The rows `as_sets`, and how often each of their values stood in its row."""
         values = self.values.copy()
         for start, end in itertools.pairwise(self.offsets.tolist()):
             values[start:end].sort()
-        is_new = np.ones(len(values), bool)
-        is_new[1:] = values[1:] != values[:-1]
-        is_new[self.offsets[:-1][self.lengths > 0]] = True
-        return self.holding(values).where(is_new)
+        is_new = np.ones(len(values) + 1, bool)
+        is_new[1:-1] = values[1:] != values[:-1]
+        is_new[self.offsets] = True
+        starts = np.flatnonzero(is_new)
+        return Ragged(values[starts[:-1]], np.searchsorted(starts, self.offsets)), np.diff(starts)

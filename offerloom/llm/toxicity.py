@@ -1,8 +1,8 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled ones, with no confirmed clean text.
 
 The risk estimator is that of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). The
-classifier is linear in the presence of words and of character n-grams within words. Its weights are never negative,
-so no amount of harmless text around an insult can outweigh it.
+classifier is linear in the words of a text and the character n-grams within them, each valued at 1 plus the logarithm
+of its count. Its weights are never negative, so no amount of harmless text around an insult can outweigh it.
 
 Spark samples the examples, counts their features and keeps those that are clearly more frequent in toxic texts. Only
 these features of the sampled texts are collected for the fit. Scoring is one pass over the texts, without a shuffle.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,35 @@ from offerloom.functions.lineage import checkpoint
 from offerloom.llm.selection import sample_texts
 from offerloom.llm.text.columns import per_text, valid_text
 from offerloom.llm.text.ragged import Ragged
-from offerloom.llm.text.words import CHUNK_BYTES, Words, chunks, ngrams, plain_words, positions_in
+from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positions_in
 
 CHARACTER_NGRAM = 5
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Settings of the fit. At most 2 x `max_examples` lists of at most `max_features` numbers are collected."""
+    """Settings of the fit. At most 2 x `max_examples` lists of at most `max_features` counts are collected."""
 
     max_examples: int = 20_000  # of each kind, toxic and unlabelled, drawn at random
     max_features: int = 2_000
     min_lift: float = 2.0  # how many times as frequent a feature must be in toxic texts as in the other ones
-    min_evidence: float = 16.0  # the G statistic that this difference must reach
+    min_evidence: float = 10.83  # the G statistic that this difference must reach; chance does so once in 1,000
     steps: int = 300
     learning_rate: float = 0.05
-    weight_decay: float = 1e-5
+    miss_cost: float = 7 / 3  # relative to a false alarm; this one makes a text toxic from a probability of 0.3
+    weight_decay: float = 0.2  # relative to the loss of one toxic example
     seed: int = 0
 
 
+class Examples(NamedTuple):
+    """The features `present` in each text with their `values`, and the samples that it is in, which may be both."""
+
+    present: Ragged
+    values: np.ndarray
+    toxic: np.ndarray
+    unlabelled: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ascending hashes of the features that count, their weights, and the bias."""
@@ -55,8 +66,7 @@ class ToxicityModel:
         return per_text(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        present = _present_features(texts, self.features)
-        return pa.array(_sigmoid(self.bias + present.holding(self.weights[present.values]).sums()))
+        return pa.array(_predict(*_feature_values(texts, self.features), self.weights, self.bias))
 
 
 def train_toxicity(
@@ -73,69 +83,72 @@ def train_toxicity(
         sample_texts(texts, settings.max_examples, settings.seed).select(valid_text(), F.lit(kind).alias("toxic"))
         for texts, kind in ((toxic, True), (unlabelled, False))
     )
-    examples = checkpoint(spread(toxic.union(unlabelled).distinct(), "text"))
-    n_toxic, n_unlabelled = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    if not (n_toxic and n_unlabelled and 0 < prior < 1):
+    roles = F.expr("bool_or(toxic) AS toxic"), F.expr("bool_or(NOT toxic) AS unlabelled")
+    examples = checkpoint(spread(toxic.union(unlabelled).groupBy("text").agg(*roles), "text"))
+    n_toxic, n_others = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    if not (n_toxic and n_others and 0 < prior < 1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    features = _telling_features(examples, n_toxic, n_unlabelled, prior, settings)
+    features = _telling_features(examples, n_toxic, n_others, settings)
 
-    def present(texts: pa.Array) -> pa.Array:
-        return _present_features(texts, features).to_arrow()
+    def describe(texts: pa.Array) -> pa.Array:
+        present, values = _feature_values(texts, features)
+        return pa.StructArray.from_arrays([present.to_arrow(), present.holding(values).to_arrow()], ["at", "values"])
 
-    table = examples.select("toxic", per_text("text", present, "array<int>").alias("present")).toArrow()
-    is_toxic = table["toxic"].to_numpy()
-    return ToxicityModel(
-        features, *minimize_risk(Ragged.from_arrow(table["present"]), is_toxic, len(features), prior, settings)
-    )
+    described = per_text("text", describe, "struct<at: array<int>, values: array<float>>").alias("features")
+    table = examples.select("toxic", "unlabelled", described).toArrow().flatten()
+    present, values = (Ragged.from_arrow(table[f"features.{part}"]) for part in ("at", "values"))
+    kinds = (table[kind].to_numpy() for kind in ("toxic", "unlabelled"))
+    return ToxicityModel(features, *minimize_risk(Examples(present, values.values, *kinds), prior, settings))
 
 
-def minimize_risk(
-    present: Ragged, is_toxic: np.ndarray, n_features: int, prior: float, settings: ToxicityTraining
-) -> tuple[np.ndarray, float]:
+def minimize_risk(examples: Examples, prior: float, settings: ToxicityTraining) -> tuple[np.ndarray, float]:
     """The weights and bias that minimize the non-negative risk under the sigmoid loss, by projected Adam steps.
 
-    The risk is `prior` times the loss of missing toxic texts, plus the loss of flagging clean ones. Clean texts are
+    The risk is `prior` times the cost of missing toxic texts, plus the loss of flagging clean ones. Clean texts are
     never seen, so the latter is the loss of flagging unlabelled texts less `prior` times that of flagging toxic ones.
     Where that estimate falls below zero the model is overfitting, and the step only raises it again.
     """
-    toxic_mass = prior * is_toxic / is_toxic.sum()
-    clean_mass = ~is_toxic / (~is_toxic).sum() - toxic_mass
+    present, values, toxic, unlabelled = examples
+    n_features = present.values.max(initial=-1) + 1
+    toxic_mass = prior * toxic / toxic.sum()
+    clean_mass = unlabelled / unlabelled.sum() - toxic_mass
     parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
-    momentum, spread_of_steps = np.zeros_like(parameters), np.zeros_like(parameters)
-    weights = parameters[:-1]
+    weights, mean_gradient, mean_square = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, settings.steps + 1):
-        scores = _sigmoid(parameters[-1] + present.holding(weights[present.values]).sums())
-        mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
+        scores = _predict(present, values, weights, parameters[-1])
+        mass = clean_mass - settings.miss_cost * toxic_mass if clean_mass @ scores >= 0 else -clean_mass
         slopes = mass * scores * (1 - scores)
-        by_feature = np.bincount(present.values, np.repeat(slopes, present.lengths), n_features)
-        gradient = np.append(by_feature + settings.weight_decay * weights, slopes.sum())
-        momentum += 0.1 * (gradient - momentum)
-        spread_of_steps += 0.01 * (gradient**2 - spread_of_steps)
-        scale = np.sqrt(spread_of_steps / (1 - 0.99**step)) + 1e-8
-        parameters -= settings.learning_rate * momentum / (1 - 0.9**step) / scale
+        by_feature = np.bincount(present.values, np.repeat(slopes, present.lengths) * values, n_features)
+        gradient = np.append(by_feature + settings.weight_decay * toxic_mass.max() * weights, slopes.sum())
+        mean_gradient += 0.1 * (gradient - mean_gradient)
+        mean_square += 0.01 * (gradient**2 - mean_square)
+        scale = np.sqrt(mean_square / (1 - 0.99**step)) + 1e-8
+        parameters -= settings.learning_rate * mean_gradient / (1 - 0.9**step) / scale
         weights.clip(min=0, out=weights)
     return weights, float(parameters[-1])
 
 
-def _telling_features(
-    examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, settings: ToxicityTraining
-) -> np.ndarray:
-    """The features with the strongest evidence of being more frequent in toxic texts than in clean ones."""
+def _predict(present: Ragged, values: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    logits = bias + present.holding(weights[present.values] * values).sums()
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
+def _telling_features(examples: DataFrame, n_toxic: int, n_others: int, settings: ToxicityTraining) -> np.ndarray:
+    """The features with the strongest evidence of being more frequent in the toxic examples than in the others."""
     counts = (
-        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, unlabelled bigint")
+        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, others bigint")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
     )
-    toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
+    toxic, others = F.col("toxic"), F.col("others")
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    apart = log_likelihood(toxic, n_toxic) + log_likelihood(unlabelled, n_unlabelled)
-    evidence = 2 * (apart - log_likelihood(toxic + unlabelled, n_toxic + n_unlabelled))
-    clean_rate = (unlabelled / n_unlabelled - prior * toxic / n_toxic) / (1 - prior)
+    apart = log_likelihood(toxic, n_toxic) + log_likelihood(others, n_others)
+    evidence = 2 * (apart - log_likelihood(toxic + others, n_toxic + n_others))
     best = (
-        counts.where((toxic / n_toxic >= settings.min_lift * clean_rate) & (evidence >= settings.min_evidence))
+        counts.where((toxic / n_toxic >= settings.min_lift * others / n_others) & (evidence >= settings.min_evidence))
         .orderBy(evidence.desc(), "feature")
         .limit(settings.max_features)
     )
@@ -143,18 +156,16 @@ def _telling_features(
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many unlabelled texts each feature occurs."""
+    """In how many toxic and how many other texts each feature occurs."""
     for batch in batches:
-        for rows in chunks(batch["text"], CHUNK_BYTES // 2):
+        for rows in chunks(batch["text"]):
             words = plain_words(batch["text"][rows])
             by_word = _word_features(words)
             features, numbers = np.unique(by_word.values, return_inverse=True)
             present = words.texts.as_sets().expand(by_word.holding(numbers)).as_sets()
             in_toxic = np.repeat(batch["toxic"][rows].to_numpy(zero_copy_only=False), present.lengths)
-            toxic, unlabelled = (
-                np.bincount(present.values[kind], minlength=len(features)) for kind in (in_toxic, ~in_toxic)
-            )
-            yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "unlabelled": unlabelled})
+            toxic, others = (np.bincount(present.values[kind], None, len(features)) for kind in (in_toxic, ~in_toxic))
+            yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "others": others})
 
 
 def _word_features(words: Words) -> Ragged:
@@ -165,13 +176,10 @@ def _word_features(words: Words) -> Ragged:
     )
 
 
-def _present_features(texts: pa.Array, features: np.ndarray) -> Ragged:
-    """For each text, the positions in `features` of those that it has."""
+def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """For each text the positions in `features` of those that it has, and their values."""
     words = plain_words(texts)
     by_word = _word_features(words)
     positions = positions_in(features, by_word.values).astype(np.int32)
-    return words.texts.expand(by_word.holding(positions).where(positions >= 0)).as_sets()
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+    present, counts = words.texts.expand(by_word.holding(positions).where(positions >= 0)).counted()
+    return present, 1 + np.log(counts, dtype=np.float32)
