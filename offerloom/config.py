@@ -41,8 +41,9 @@ class Database:
 class Sources:
     """Where the source tables are.
 
-    They are Parquet under `folder`, or in the `snapshot` folder that the snapshot job wrote, or in `database`, or
-    else in the Spark catalog. `tables` gives the path or qualified name of any table with an unusual one.
+    They are Parquet under `folder`, or in the `snapshot` folder that the snapshot or extract job wrote, or in
+    `database`, or else in the Spark catalog. `tables` gives the path or qualified name of any table with an unusual
+    one.
     """
 
     folder: str | None = None
@@ -97,28 +98,36 @@ def settings_grid(**choices: Sequence[float]) -> tuple[ModelSettings, ...]:
     return tuple(ModelSettings(**dict(zip(choices, point))) for point in itertools.product(*choices.values()))
 
 
+DEFAULT_GRID = settings_grid(num_factors=(5, 10), alpha=(10, 40))
+
+
 @dataclass(frozen=True)
 class Training:
     """How factor models are trained and tuned.
 
-    `rounds` applies where nothing is tuned, and `refresh_rounds` each time a stream continues a saved model.
-    Tuning holds out `holdout_draws` draws of every user, or only of a sample if `holdout_fraction` is set, and
-    compares the round counts in `checkpoints`. Only the grid search looks at `grid`.
+    `rounds` applies where nothing is tuned. A stream continues the saved model by `refresh_rounds` rounds, in its first
+    batch with new wishes and then in one of every `retrain_every`. Tuning holds out `holdout_draws` draws of every
+    user, or only of a sample if `holdout_fraction` is set, and compares the points of `grid` at the round counts in
+    `checkpoints` by the precision of their best `precision_at` courses. Without a `grid`, the versions' own jobs try
+    only `model`, and the grid searches try `DEFAULT_GRID`.
     """
 
     model: ModelSettings = ModelSettings()
     rounds: int = 10
     refresh_rounds: int = 2
+    retrain_every: int = 24
     checkpoints: Sequence[int] = tuple(range(2, 40, 2))
-    grid: Sequence[ModelSettings] = settings_grid(num_factors=(5, 10), alpha=(10, 40))
+    grid: Sequence[ModelSettings] | None = None
+    precision_at: int = 4
     holdout_draws: int = 4
     holdout_fraction: float | None = None
 
     def __post_init__(self) -> None:
-        if not self.checkpoints or not self.grid:
+        if not self.checkpoints or not (self.grid is None or self.grid):
             raise ConfigError("tuning needs at least one checkpoint and one grid point")
-        if min(self.rounds, self.refresh_rounds, self.holdout_draws, *self.checkpoints) < 1:
-            raise ConfigError("round counts and hold-out draws must be positive")
+        counts = self.rounds, self.refresh_rounds, self.retrain_every, self.precision_at, self.holdout_draws
+        if min(*counts, *self.checkpoints) < 1:
+            raise ConfigError("counts of rounds, batches, courses and hold-out draws must be positive")
 
 
 @dataclass(frozen=True)
@@ -126,11 +135,13 @@ class Streaming:
     """How streams are fed and paced.
 
     `inboxes` names the folder in which a table's Parquet files arrive, where that is not the source table itself.
-    Without an `interval`, a stream takes in what has arrived and stops.
+    Without an `interval`, a stream takes in what has arrived and stops. With `clean_up`, it removes what it has written
+    since its start and no longer needs; readers of its tables must then be done within one batch.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    clean_up: bool = False
     inboxes: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -140,8 +151,8 @@ class Config:
 
     `work_folder` keeps models, reports, exports and stream state between runs; without it each run gets a new
     folder. Without `serving`, jobs publish to a copy of the `past_recommendations` source table. `run_time`
-    identifies a publication, so a restart must be given the run time of the attempt that stopped. `merge_since` is
-    where the new batch of an incremental merge starts, and `backtest_cut` where a backtest parts past from future.
+    identifies a publication, so a restart must be given the run time of the attempt that stopped. `merge_since`, if
+    set, is where the new batch of an incremental merge starts. `backtest_cut` parts a backtest's past from its future.
     """
 
     sources: Sources
@@ -161,7 +172,7 @@ class Config:
 
     @property
     def month_before_run(self) -> datetime:
-        """The default of `merge_since` and `backtest_cut`."""
+        """The default of `backtest_cut`."""
         return self.run_time - timedelta(days=30)
 
 

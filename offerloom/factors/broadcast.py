@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra, tasks
-from offerloom.factors.model import LIST_LENGTH, VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
+from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
 from offerloom.factors.tasks import BLOCK_ROWS, Track, solve_courses, sum_per_course
 from offerloom.functions.lineage import checkpoint
 
@@ -41,10 +41,14 @@ class _Snapshot(NamedTuple):
     courses: np.ndarray
 
 
+def max_courses(grid: Grid) -> int:
+    """Of how many courses a task can hold the moments for all these models at once."""
+    return MAX_CATALOGUE_BYTES // (8 * sum(algebra.moment_count(settings.num_factors) for settings in grid))
+
+
 def fits_broadcast(n_courses: int, grid: Grid) -> bool:
-    """Whether a task can hold the moments of so many courses for all these models at once."""
-    numbers = n_courses * sum(algebra.moment_count(settings.num_factors) for settings in grid)
-    return 8 * numbers <= MAX_CATALOGUE_BYTES
+    """Whether a catalogue is within `max_courses`."""
+    return n_courses <= max_courses(grid)
 
 
 def collect_courses(courses: DataFrame, num_factors: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,12 +65,13 @@ def solve_users(pairs: DataFrame, course_ids: np.ndarray, courses: np.ndarray, s
 
 
 class BroadcastTrainer:
-    """Trains on `n_pairs` distinct pairs whose courses have passed `fits_broadcast`, which also bounds a basket."""
+    """Trains on `n_pairs` distinct pairs whose sorted `course_ids` have passed `fits_broadcast`; measures at `k`."""
 
-    def __init__(self, pairs: DataFrame, n_pairs: int) -> None:
+    def __init__(self, pairs: DataFrame, course_ids: np.ndarray, n_pairs: int, k: int) -> None:
         self._spark = pairs.sparkSession
         self._pairs = pairs
-        self._course_ids = np.sort(pairs.select("canonical_course_id").distinct().toArrow()[0].to_numpy())
+        self._course_ids = course_ids
+        self._k = k
         self._cores = self._spark.sparkContext.defaultParallelism
         busy = min(self._cores, math.ceil(n_pairs / MIN_PAIRS_PER_TASK))
         self._tasks = max(1, busy, math.ceil(n_pairs / MAX_PAIRS_PER_TASK))
@@ -155,7 +160,7 @@ class BroadcastTrainer:
         return [point for group in itertools.batched(snapshots, per_pass) for point in self._measure_together(group)]
 
     def _measure_together(self, snapshots: Sequence[_Snapshot]) -> Iterator[CurvePoint]:
-        grid = [snapshot.track.settings for snapshot in snapshots]
+        grid, k = [snapshot.track.settings for snapshot in snapshots], self._k
         vectors = [(snapshot.before, snapshot.courses) for snapshot in snapshots]
         shared = self._spark.sparkContext.broadcast((self._course_ids, vectors))
         tallies = (
@@ -165,13 +170,13 @@ class BroadcastTrainer:
             .groupBy("train", "test")
             .agg(F.sum("weight").alias("weight"))
             .repartition(max(self._tasks, self._cores))
-            .mapInArrow(lambda batches: tasks.tally(batches, *shared.value, grid), tasks.TALLY_ROWS)
+            .mapInArrow(lambda batches: tasks.tally(batches, *shared.value, grid, k), tasks.TALLY_ROWS)
         )
         totals = {number: sums for number, *sums in tallies.groupBy("snapshot").sum(*tasks.TALLIES).collect()}
         shared.destroy()
         for number, snapshot in enumerate(snapshots):
             train_hits, test_hits, train_error, test_error, users = totals.get(number, [0.0] * len(tasks.TALLIES))
-            slots, cells = max(1, users * LIST_LENGTH), max(1, users * len(self._course_ids))
+            slots, cells = max(1, users * k), max(1, users * len(self._course_ids))
             precisions, errors = (train_hits / slots, test_hits / slots), (train_error / cells, test_error / cells)
             yield CurvePoint(grid[number], snapshot.rounds, *precisions, *errors)
 

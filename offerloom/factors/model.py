@@ -12,13 +12,13 @@ from offerloom.config import ModelSettings
 from offerloom.sources.schemas import ID, VECTOR, columns
 from offerloom.sources.tables import Commit, Draft, Layout, TableSet
 
-# The length of a user's list, both when it is served and when its precision is measured.
+# The length of a user's list when it is served, and by default when its precision is measured.
 LIST_LENGTH = 4
 
 Grid = Sequence[ModelSettings]
 
 VECTORS = columns(id=ID, factors=VECTOR)
-MODEL_TABLES = {"user_vectors": Layout(VECTORS), "course_vectors": Layout(VECTORS)}
+MODEL_TABLES = {"user_vectors": Layout(VECTORS, key=["id"]), "course_vectors": Layout(VECTORS)}
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,12 @@ class FactorModel:
         """The model with only these users, so that nobody else is scored."""
         return replace(self, users=self.users.join(users.selectExpr("base_user_id AS id"), "id", "left_semi"))
 
-    def save(self, tables: TableSet, **facts: str) -> FactorModel:
+    def save(self, tables: TableSet, **facts: str | float) -> FactorModel:
         """Commit the model, with any `facts` about it, to a table set of `MODEL_TABLES`, and return it as stored."""
         with tables.change() as draft:
             return self.write(draft, **facts)
 
-    def write(self, draft: Draft, **facts: str) -> FactorModel:
+    def write(self, draft: Draft, **facts: str | float) -> FactorModel:
         """Write the model as part of a larger change, and return it as stored."""
         draft.replace_all({"user_vectors": self.users, "course_vectors": self.courses})
         draft.notes["model"] = {"settings": asdict(self.settings), "rounds": self.rounds, **facts}

@@ -38,10 +38,11 @@ def solve_side(pairs: DataFrame, side: str, partners: DataFrame, settings: Model
 
 
 class ShuffleTrainer:
-    """Trains on distinct pairs."""
+    """Trains on distinct pairs, and measures precision at `k`."""
 
-    def __init__(self, pairs: DataFrame) -> None:
+    def __init__(self, pairs: DataFrame, k: int) -> None:
         self._pairs = pairs
+        self._k = k
         self._course_ids = materialize(pairs.selectExpr(f"{COURSE} AS id").distinct())
 
     def fit(self, settings: ModelSettings, rounds: int, seed: int, start: DataFrame | None = None) -> FactorModel:
@@ -84,7 +85,7 @@ class ShuffleTrainer:
         split = Split(self._pairs)
         sides = (split.train, split.test)
         figures = [
-            *(metrics.precision(whole, side.join(trained, COURSE, "left_semi"), cohort) for side in sides),
+            *(metrics.precision(whole, side.join(trained, COURSE, "left_semi"), cohort, self._k) for side in sides),
             *(metrics.full_matrix_mse(whole, side, cohort) for side in sides),
         ]
         return CurvePoint(model.settings, model.rounds, *(figure.first()[-1] or 0.0 for figure in figures))

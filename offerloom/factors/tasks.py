@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, IntegerType
 
 from offerloom.config import ModelSettings
 from offerloom.factors import algebra
-from offerloom.factors.model import LIST_LENGTH, Grid
+from offerloom.factors.model import Grid
 from offerloom.sources.schemas import REAL, columns
 
 BLOCK_ROWS = columns(block=IntegerType(), track=IntegerType(), numbers=BinaryType())
@@ -70,7 +70,9 @@ def solve_courses(batches: Batches, tracks: Sequence[Track]) -> Batches:
         yield _block_rows([block], track, [algebra.minimisers(table[:, 1:], table[:, 0], settings)])
 
 
-def tally(batches: Batches, ids: np.ndarray, vectors: Sequence[tuple[np.ndarray, np.ndarray]], grid: Grid) -> Batches:
+def tally(
+    batches: Batches, ids: np.ndarray, vectors: Sequence[tuple[np.ndarray, np.ndarray]], grid: Grid, k: int
+) -> Batches:
     """Weighted hits and squared errors, as `metrics` defines them, per pair of course vectors before and after a round.
 
     A user or course without train pairs has a vector of zeros, and is never part of a hit.
@@ -82,7 +84,7 @@ def tally(batches: Batches, ids: np.ndarray, vectors: Sequence[tuple[np.ndarray,
         for total, settings, (before, courses) in zip(totals, grid, vectors):
             users = _users(sides[0], piece.num_rows, algebra.moments(before), settings)
             trained = users.any(axis=1)
-            best, _ = algebra.best_courses(users[trained], courses, LIST_LENGTH)
+            best, _ = algebra.best_courses(users[trained], courses, k)
             lists = np.full((len(users), best.shape[1]), -1)
             lists[trained] = np.where(courses.any(axis=1)[best], best, -1)
             squares = weight @ np.vecdot(users @ (courses.T @ courses), users)

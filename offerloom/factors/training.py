@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
 from offerloom.factors import broadcast, shuffle
-from offerloom.factors.model import CurvePoint, FactorModel, Grid, Tuning
+from offerloom.factors.model import LIST_LENGTH, CurvePoint, FactorModel, Grid, Tuning
 from offerloom.operators.holdout import Split
 from offerloom.sources.tables import TableSet
 
@@ -53,19 +52,23 @@ def fold_in(pairs: DataFrame, model: FactorModel) -> FactorModel:
     return replace(model, users=broadcast.solve_users(known, *catalogue, model.settings))
 
 
-def learning_curves(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int) -> list[CurvePoint]:
-    """Train one fresh model per grid point on the train pairs, and measure it after each count of rounds."""
-    return _trainer(split.pairs, grid).curves(grid, checkpoints, seed)
+def learning_curves(
+    split: Split, grid: Grid, checkpoints: Sequence[int], seed: int, k: int = LIST_LENGTH
+) -> list[CurvePoint]:
+    """Train one fresh model per grid point on the train pairs, and measure it at `k` after each count of rounds."""
+    return _trainer(split.pairs, grid, k).curves(grid, checkpoints, seed)
 
 
-def tune(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int) -> Tuning:
-    """Choose settings and a round count by their learning curves, then refit on train and test pairs together."""
+def tune(split: Split, grid: Grid, checkpoints: Sequence[int], seed: int, k: int = LIST_LENGTH) -> Tuning:
+    """Choose settings and a round count by their precision at `k`, then refit on train and test pairs together."""
     with_refit = [*grid, grid[0]]
-    return _trainer(split.pairs, with_refit).tune(grid, checkpoints, seed)
+    return _trainer(split.pairs, with_refit, k).tune(grid, checkpoints, seed)
 
 
-def _trainer(pairs: DataFrame, grid: Grid) -> broadcast.BroadcastTrainer | shuffle.ShuffleTrainer:
-    n_pairs, n_courses = pairs.agg(F.count("*"), F.count_distinct("canonical_course_id")).first()
-    if broadcast.fits_broadcast(n_courses, grid):
-        return broadcast.BroadcastTrainer(pairs, n_pairs)
-    return shuffle.ShuffleTrainer(pairs)
+def _trainer(pairs: DataFrame, grid: Grid, k: int = LIST_LENGTH) -> broadcast.BroadcastTrainer | shuffle.ShuffleTrainer:
+    """One pass fetches at most one course more than can be broadcast, and so either decides or has the catalogue."""
+    per_course = pairs.groupBy("canonical_course_id").count().orderBy("canonical_course_id")
+    course_ids, counts = per_course.limit(broadcast.max_courses(grid) + 1).toArrow().columns
+    if broadcast.fits_broadcast(len(course_ids), grid):
+        return broadcast.BroadcastTrainer(pairs, course_ids.to_numpy(), int(counts.to_numpy().sum()), k)
+    return shuffle.ShuffleTrainer(pairs, k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from offerloom.functions.lineage import materialize
 
 STRIPE_ROWS = 256
+MAX_FAN_OUT = 8
 BROADCAST_BYTES = 32 << 20
 
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a materialized table of flat columns for broadcast if its measured size is within `BROADCAST_BYTES`.
@@ -45,21 +48,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, into partitions that adaptive execution may not merge as too small."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = STRIPE_ROWS) -> DataFrame:
     """A many-to-many inner join for results that are far larger than their inputs.
 
     Adaptive execution judges skew by input size, so it misses a key whose few thousand rows per side multiply
-    into millions. Here such a key's rows are cut into stripes on both sides, and each tile, a left stripe with a
-    right stripe, is shuffled on its own. Both inputs are read twice.
+    into millions. Here such a key's rows, even identical ones, are dealt into stripes on both sides, and each tile, a
+    left stripe with a right stripe, is shuffled on its own. Both inputs are read up to three times.
     """
-    partitions = shuffle_partitions(left)
+    partitions = _shuffle_partitions(left)
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
     stripes = (f"least(ceil({side} / {stripe_rows}), {partitions}) AS {side}_stripes" for side in ("_left", "_right"))
     crowded = materialize(
-        sides.groupBy(key)
+        sides.where(f"{key} IS NOT NULL")
+        .groupBy(key)
         .agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
         .where(f"double(_left) * _right > {stripe_rows**2}")
         .selectExpr(key, *stripes)
@@ -69,19 +73,25 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     tile = [key, "_left", "_right"]
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, key, "left")
-            .select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_stripes, 1)")).alias(own),
-                F.expr(f"explode(sequence(0L, coalesce({other}_stripes, 1) - 1)) AS {other}"),
-            )
-            .transform(spread, *tile)
+        # The deal is stored, so that a task which runs again cannot put a row in another stripe.
+        stripe = F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {own}_stripes)")
+        dealt = materialize(rows.join(crowded, key).withColumn(own, stripe))
+        return spread(
+            dealt.selectExpr(*rows.columns, own, f"explode(sequence(0L, {other}_stripes - 1)) AS {other}"), *tile
         )
 
-    return into_tiles(left, "_left", "_right").join(into_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+    tiled = into_tiles(left, "_left", "_right").join(into_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+    return left.join(crowded, key, "left_anti").join(right, key).unionByName(tiled)
+
+
+def join_for(rows: DataFrame, key: str) -> Join:
+    """The inner join to use with `rows` or any part of them: tiled, unless no key has enough of them to multiply.
+
+    That spares `tiled_join` its count of the other side, which may be far dearer to compute.
+    """
+    wide = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {MAX_FAN_OUT}")
+    return skew_join if wide.isEmpty() else tiled_join
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

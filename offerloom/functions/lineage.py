@@ -41,9 +41,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder of the current `scratch_space` or, outside any, the shared folder."""
+    return _scratch_folder.get() or shared_folder(spark)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the current scratch space or, outside any, in the shared folder."""
-    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the `scratch_folder`."""
+    return f"{scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,3 +17,8 @@ def period_of(timestamp: str, length: int) -> Column:
 def utc_date(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(period_of(timestamp, DAY))
+
+
+def without_zone(timestamp: str) -> Column:
+    """A timestamp as the time that clocks in UTC show, for databases that store no zone."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')")

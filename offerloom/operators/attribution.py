@@ -9,7 +9,8 @@ from offerloom.functions.joins import skew_join
 from offerloom.functions.summaries import union_all
 from offerloom.functions.times import DAY, MINUTE, period_of
 
-LOOKBACK = 7 * DAY
+LOOKBACK_DAYS = 7
+LOOKBACK = LOOKBACK_DAYS * DAY
 USER_MINUTE = ["base_user_id", "minute"]
 
 

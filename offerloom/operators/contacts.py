@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.graph import connected_components, edges_within
-from offerloom.functions.joins import skew_join
+from offerloom.functions.joins import join_for, skew_join
 from offerloom.functions.lineage import materialize
 from offerloom.functions.summaries import union_all, user_shares
 
@@ -64,7 +64,7 @@ def shared_contacts(users: DataFrame, leads: DataFrame, user_contacts: DataFrame
         given.join(largest.select(*CONTACT, "largest_identity"), CONTACT)
         .where("global_user_id != largest_identity")
         .distinct()
-        .join(members, "global_user_id")
+        .transform(join_for(members, "global_user_id"), members, "global_user_id")
         .selectExpr(*CONTACT, "largest_identity AS global_user_id", "base_user_id", "reachable")
         .distinct()
         .join(members, ["global_user_id", "base_user_id"], "left_anti")

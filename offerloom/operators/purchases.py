@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import tiled_join
+from offerloom.functions.joins import join_for, tiled_join
 from offerloom.operators.contacts import accounts
 from offerloom.operators.searches import listed
 
@@ -29,7 +29,8 @@ def bought_courses(paid: DataFrame, line_items: DataFrame, sold: DataFrame) -> D
 
 def purchases(bought: DataFrame, users: DataFrame) -> DataFrame:
     """Each bought course once per identity of its buyer."""
-    return bought.join(accounts(users), "base_user_id").select("global_user_id", "base_user_id", "buy")
+    join = join_for(users, "base_user_id")
+    return join(bought, accounts(users), "base_user_id").select("global_user_id", "base_user_id", "buy")
 
 
 def identity_counts(users: DataFrame) -> DataFrame:
@@ -42,6 +43,23 @@ def counted_purchases(bought: DataFrame, identities: DataFrame) -> DataFrame:
     return bought.join(identities, "base_user_id")
 
 
+def weight_changes(counted: DataFrame, bought: DataFrame, identities: DataFrame) -> DataFrame:
+    """The rows that bring earlier `counted_purchases`, and their own earlier changes, up to date.
+
+    A newly `bought` course enters with its buyer's number of identities, even if that is 0. A course whose buyer has
+    since gained or lost identities gets the difference, which may be negative.
+    """
+    today = identities.withColumnRenamed("n_identities", "today")
+    return (
+        counted.unionByName(bought, allowMissingColumns=True)
+        .groupBy("base_user_id", "buy")
+        .agg(F.sum("n_identities").alias("so_far"))
+        .join(today, "base_user_id", "left")
+        .where("NOT so_far <=> coalesce(today, 0)")
+        .selectExpr("base_user_id", "buy", "coalesce(today, 0) - coalesce(so_far, 0) AS n_identities")
+    )
+
+
 def search_buy_pairs(purchased: DataFrame, searched: DataFrame) -> DataFrame:
     """Each row of `purchases` with each course that its user searched. Rates are counted without listing these."""
     return tiled_join(purchased, searched, "base_user_id").select("global_user_id", "base_user_id", "searched", "buy")

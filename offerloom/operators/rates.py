@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import skew_join
+from offerloom.functions.joins import Join, skew_join, tiled_join
 from offerloom.functions.ranking import top_by_mean_rank
-from offerloom.functions.summaries import union_all
 
 # The probability stated for a pair of courses that nobody has searched and bought yet.
 DEFAULT_PROB = 0.01
 TOP_COURSES = 4
 
 
-def pair_counts(interest: DataFrame, counted_purchases: DataFrame, signal: str = "searched") -> DataFrame:
+def pair_counts(
+    interest: DataFrame, counted_purchases: DataFrame, signal: str = "searched", join: Join = skew_join
+) -> DataFrame:
     """`qtd`, the identities of the users who showed interest in the course `signal` and bought the course `buy`."""
-    paired = interest.join(counted_purchases, "base_user_id")
+    paired = join(interest, counted_purchases, "base_user_id")
     return paired.groupBy(signal, "buy").agg(F.sum("n_identities").alias("qtd"))
 
 
@@ -30,22 +31,16 @@ def with_shares(counts: DataFrame, signal: str = "searched") -> DataFrame:
     return counts.withColumn("qtd_full", total).withColumn("prob", F.expr("qtd / qtd_full"))
 
 
-def buy_rates(interest: DataFrame, counted_purchases: DataFrame, signal: str = "searched") -> DataFrame:
-    """The probability of buying each course, given interest in the course `signal`."""
-    return with_shares(pair_counts(interest, counted_purchases, signal), signal)
+def buy_rates(searched: DataFrame, counted_purchases: DataFrame) -> DataFrame:
+    """The probability of buying each course, given a searched one."""
+    return with_shares(pair_counts(searched, counted_purchases))
 
 
-def changed_rates(rates: DataFrame, gained: DataFrame) -> DataFrame:
-    """All rates of the searched courses in the `gained` pair counts, with those counts added."""
-    return (
-        union_all([rates.select("searched", "buy", "qtd"), gained.withColumn("changed", F.lit(True))])
-        .groupBy("searched", "buy")
-        .agg(F.sum("qtd").alias("qtd"), F.bool_or("changed").alias("changed"))
-        .withColumn("changed", F.bool_or("changed").over(Window.partitionBy("searched")))
-        .where("changed")
-        .drop("changed")
-        .transform(with_shares)
-    )
+def changed_rates(rates: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rates of the searched courses in `changes`, with these signed pair counts added. Pairs that reach 0 go."""
+    touched = rates.join(changes.select("searched").distinct(), "searched", "left_semi").select(*changes.columns)
+    counts = touched.union(changes).groupBy("searched", "buy").agg(F.sum("qtd").alias("qtd"))
+    return with_shares(counts.where("qtd > 0"))
 
 
 def top_copurchased(rates: DataFrame, limit: int = TOP_COURSES) -> DataFrame:
@@ -61,6 +56,11 @@ def with_probability(rows: DataFrame, rates: DataFrame, searched: str, buy: str,
 
 
 def wish_buy_rates(wished: DataFrame, counted_purchases: DataFrame, search_rates: DataFrame) -> DataFrame:
-    """Rates given a wish, each beside the `search_prob` that is published in its place."""
-    rates = buy_rates(wished.withColumnRenamed("canonical_course_id", "wished"), counted_purchases, "wished")
-    return with_probability(rates, search_rates, "wished", "buy", "search_prob")
+    """Rates given a wish, each beside the `search_prob` that is published in its place.
+
+    Wishes may name unlisted courses, so the catalogue does not bound one user's pairs, and their join is tiled.
+    """
+    counts = pair_counts(
+        wished.withColumnRenamed("canonical_course_id", "wished"), counted_purchases, "wished", tiled_join
+    )
+    return with_probability(with_shares(counts, "wished"), search_rates, "wished", "buy", "search_prob")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.draws import draw_index
 from offerloom.functions.joins import null_safe_join, skew_join, tiled_join
-from offerloom.functions.lineage import materialize
+from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.functions.ranking import numbered
 from offerloom.operators.offers import MARKET
 from offerloom.operators.rates import DEFAULT_PROB, with_probability
@@ -59,11 +59,16 @@ def offers_for_wishers(proposed: DataFrame, wishes: DataFrame, cheapest: DataFra
     """The cheapest offers of the proposed courses in all cities that the user wished.
 
     Each offer comes once per wished course, with the probability that rests on that wish. A long wish list thus
-    multiplies, so that last step is tiled.
+    multiplies twice, its cities by its courses and its offers by its wishes, so both steps are tiled. Cities and
+    courses without any offer are dropped first.
     """
-    cities = wishes.where("city IS NOT NULL").select(*RECIPIENT, "city").distinct()
-    wanted = cities.join(proposed.select(*USER_COURSE).distinct(), "base_user_id")
-    offered = materialize(wanted.join(cheapest.select(*MARKET, "id_offer"), MARKET))
+    places = wishes.join(cheapest.select("city").distinct(), "city", "left_semi").select(*RECIPIENT, "city")
+    taught = cheapest.select("canonical_course_id").distinct()
+    subjects = proposed.join(taught, "canonical_course_id", "left_semi").select(*USER_COURSE)
+    cities, courses = side_by_side(wishes.sparkSession, materialize, [places.distinct(), subjects.distinct()])
+    offered = materialize(
+        tiled_join(cities, courses, "base_user_id").join(cheapest.select(*MARKET, "id_offer"), MARKET)
+    )
     wished = wishes.selectExpr("base_user_id", "canonical_course_id AS searched").distinct()
     return _rated(tiled_join(offered, wished, "base_user_id"), rates)
 

@@ -47,10 +47,19 @@ def searched_courses(valid: DataFrame) -> DataFrame:
     return valid.selectExpr("base_user_id", "canonical_course_id AS searched").distinct()
 
 
+def counted_searches(valid: DataFrame) -> DataFrame:
+    """Each user's distinct course and city combinations with their `n_searches`."""
+    return valid.groupBy(*COMBINATION).agg(F.count("*").alias("n_searches"))
+
+
+def telling_searches(counted: DataFrame) -> DataFrame:
+    """A stand-in for the log that gives the same top searches: each combination as often as it can take a top rank."""
+    return counted.select(*COMBINATION, F.expr(f"explode(sequence(1, least(n_searches, {TOP_RANKS})))")).drop("col")
+
+
 def ranked_searches(valid: DataFrame) -> DataFrame:
     """Each user's distinct course and city combinations with their `search_rank` and the user's newest search id."""
-    counted = valid.groupBy(*COMBINATION).agg(F.count("*").alias("n_searches"))
-    ranked = weighted_rank(counted, ["base_user_id"], _search_order(), "n_searches", "search_rank")
+    ranked = weighted_rank(counted_searches(valid), ["base_user_id"], _search_order(), "n_searches", "search_rank")
     newest = valid.groupBy("base_user_id").agg(F.expr(f"max({_RECENCY}).id AS id"))
     return skew_join(ranked, newest, "base_user_id").select(*COMBINATION, "id", "search_rank")
 

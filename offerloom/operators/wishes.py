@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import skew_join
+from offerloom.functions.joins import Join, join_for, skew_join, tiled_join
 
 RECIPIENT = ["base_user_id", "contact_id", "channel"]
 
@@ -18,23 +18,23 @@ def reachable_identities(users: DataFrame, user_contacts: DataFrame) -> DataFram
 
 def user_wishes(wishes: DataFrame, users: DataFrame, user_contacts: DataFrame, cities: DataFrame) -> DataFrame:
     """Every wish for a course once per users row of a reachable user, with the name of its city if that is known."""
-    recipients = skew_join(users, user_contacts, "base_user_id")
-    resolved = with_city_names(_for_a_course(wishes), cities).join(recipients, "global_user_id")
+    recipients, join = skew_join(users, user_contacts, "base_user_id"), join_for(users, "global_user_id")
+    resolved = join(with_city_names(_for_a_course(wishes), cities), recipients, "global_user_id")
     return resolved.select(*RECIPIENT, "canonical_course_id", "university_id", "city")
 
 
-def counted_wishes(wishes: DataFrame, identities: DataFrame) -> DataFrame:
+def counted_wishes(wishes: DataFrame, identities: DataFrame, join: Join = tiled_join) -> DataFrame:
     """The rows of `user_wishes` counted by user, course and city id, without ever multiplying out their repeats."""
     wished = ["canonical_course_id", "city_id"]
     counts = _for_a_course(wishes).groupBy("global_user_id", *wished).agg(F.count("*").alias("n_wishes"))
-    resolved = skew_join(counts, identities, "global_user_id")
+    resolved = join(counts, identities, "global_user_id")
     return resolved.groupBy(*RECIPIENT, *wished).agg(F.expr("sum(n_wishes * n_links) AS n_rows"))
 
 
-def wished_courses(wishes: DataFrame, identities: DataFrame) -> DataFrame:
+def wished_courses(wishes: DataFrame, identities: DataFrame, join: Join = tiled_join) -> DataFrame:
     """The distinct courses that each user wished under any of the given identities."""
     wished = _for_a_course(wishes).select("global_user_id", "canonical_course_id").distinct()
-    return wished.join(identities, "global_user_id").select("base_user_id", "canonical_course_id").distinct()
+    return join(wished, identities, "global_user_id").select("base_user_id", "canonical_course_id").distinct()
 
 
 def with_city_names(wishes: DataFrame, cities: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
+from offerloom.functions.joins import Join, join_for
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import contacts, interactions, offers, purchases, rates, recommendations, searches, wishes
 
@@ -41,6 +42,12 @@ class Marketplace:
             setattr(self, name, table)
         self._computed.update(tables)
 
+    def keep_searches(self, *names: str) -> None:
+        """Read the search log once, beside the named tables, for the rates and top searches built afterwards."""
+        self.keep("counted_searches", "user_contacts", *names)
+        self.searched_courses = searches.searched_courses(self.counted_searches)
+        self.top_searches = searches.top_searches(searches.telling_searches(self.counted_searches), self.user_contacts)
+
     def with_activity(self, interests: DataFrame, course_orders: DataFrame) -> Marketplace:
         """The same marketplace with other searches and orders. It shares the `PURCHASE_LOOKUPS` of this one."""
         other = Marketplace(ChainMap({"interests": interests, "course_orders": course_orders}, self.sources))
@@ -79,6 +86,10 @@ class Marketplace:
     def valid_searches(self) -> DataFrame:
         return searches.valid_searches(self.sources["interests"], self.sources["canonical_courses"])
 
+    @cached_property
+    def counted_searches(self) -> DataFrame:
+        return searches.counted_searches(self.valid_searches)
+
     @cached_property
     def searched_courses(self) -> DataFrame:
         return searches.searched_courses(self.valid_searches)
@@ -99,9 +110,13 @@ class Marketplace:
     def reachable_identities(self) -> DataFrame:
         return wishes.reachable_identities(self.sources["users"], self.user_contacts)
 
+    @cached_property
+    def identity_join(self) -> Join:
+        return join_for(self.sources["users"], "global_user_id")
+
     @cached_property
     def counted_wishes(self) -> DataFrame:
-        return wishes.counted_wishes(self.sources["wishes"], self.reachable_identities)
+        return wishes.counted_wishes(self.sources["wishes"], self.reachable_identities, self.identity_join)
 
     @cached_property
     def wish_lists(self) -> DataFrame:
@@ -109,11 +124,13 @@ class Marketplace:
 
     @cached_property
     def wish_interactions(self) -> DataFrame:
-        return interactions.rated(wishes.wished_courses(self.sources["wishes"], self.reachable_identities))
+        pairs = wishes.wished_courses(self.sources["wishes"], self.reachable_identities, self.identity_join)
+        return interactions.rated(pairs)
 
     @cached_property
     def wished_courses(self) -> DataFrame:
-        return wishes.wished_courses(self.sources["wishes"], contacts.accounts(self.sources["users"]))
+        accounts = contacts.accounts(self.sources["users"])
+        return wishes.wished_courses(self.sources["wishes"], accounts, self.identity_join)
 
     @cached_property
     def paid_orders(self) -> DataFrame:

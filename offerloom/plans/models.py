@@ -6,7 +6,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.config import ConfigError
+from offerloom.config import DEFAULT_GRID, ConfigError
 from offerloom.factors import metrics, scoring, training
 from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel, Grid
 from offerloom.functions.summaries import labelled
@@ -66,7 +66,7 @@ def search_learning_curve(spark: SparkSession, source: Source) -> DataFrame:
 def als_grid_search(spark: SparkSession, source: Source) -> DataFrame:
     """Compare settings of the wish model by their learning curves, then refit and save the best."""
     run = Run(spark, source)
-    tuning = tune(run, WISH_MODEL, wish_pairs(run), run.config.training.grid)
+    tuning = tune(run, WISH_MODEL, wish_pairs(run), run.config.training.grid or DEFAULT_GRID)
     tuning.model.save(model_tables(run, WISH_MODEL))
     rows = [{**_figures(point), "chosen": point is tuning.chosen} for point in tuning.points]
     whole_numbers = [f"int({name}) AS {name}" for name in ("num_factors", "alpha", "rounds")]
@@ -93,7 +93,9 @@ def saved_model_report(spark: SparkSession, source: Source) -> DataFrame:
     pairs, model = wish_pairs(run), saved_model(run, WISH_MODEL)
     cohorts = user_cohorts(run, pairs)
     errors = metrics.full_matrix_mse(model, pairs, cohorts)
-    return metrics.precision(model, pairs, cohorts).join(errors, ["cohort", "n_users"])
+    return metrics.precision(
+        model, pairs, cohorts, run.config.training.precision_at
+    ).join(errors, ["cohort", "n_users"])
 
 
 def model_tables(run: Run, name: str) -> TableSet:
@@ -123,8 +125,9 @@ def continued_model(run: Run, pairs: DataFrame, rounds: int, start: DataFrame |
 
 def tune(run: Run, name: str, pairs: DataFrame, grid: Grid) -> training.Tuning:
     """Tune a model on held-out pairs, report its curves and the choice, and refit it on all pairs."""
-    split = split_pairs(run, pairs, run.config.training.holdout_fraction)
-    tuning = training.tune(split, grid, run.config.training.checkpoints, run.config.seed)
+    settings = run.config.training
+    split = split_pairs(run, pairs, settings.holdout_fraction)
+    tuning = training.tune(split, grid, settings.checkpoints, run.config.seed, settings.precision_at)
     run.report(f"{name}_curves", [_figures(point) for point in tuning.points])
     run.report(f"{name}_choice", _figures(tuning.chosen))
     return tuning
@@ -144,7 +147,9 @@ def course_weights(model: FactorModel) -> DataFrame:
 
 def _learning_curve(run: Run, pairs: DataFrame, fraction: float | None) -> DataFrame:
     settings, split = run.config.training, split_pairs(run, pairs, fraction)
-    points = training.learning_curves(split, [settings.model], settings.checkpoints, run.config.seed)
+    points = training.learning_curves(
+        split, [settings.model], settings.checkpoints, run.config.seed, settings.precision_at
+    )
     curve = run.spark.createDataFrame(pa.Table.from_pylist([_figures(point) for point in points]))
     return curve.selectExpr("int(rounds) AS rounds", "train_precision", "test_precision", "train_mse", "test_mse")
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.lineage import side_by_side
+from offerloom.functions.lineage import materialize, side_by_side
+from offerloom.functions.summaries import union_all
 from offerloom.operators import purchases, rates
 from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, REAL, columns
-from offerloom.sources.tables import Draft, Layout
+from offerloom.sources.tables import Commit, Draft, Layout
 
-# The stored rates, and the searches and purchases that they already count.
+# The stored rates, and the searches and purchases that they already count. The weight of a purchase is the sum of
+# `n_identities` over its rows.
 RATE_TABLES = {
     "searched": Layout(columns(base_user_id=ID, searched=ID)),
     "bought": Layout(columns(base_user_id=ID, buy=ID, n_identities=COUNT)),
@@ -38,46 +40,67 @@ def top_copurchased(spark: SparkSession, source: Source) -> DataFrame:
 def wish_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate purchase probabilities from wishes, beside the search-based ones that the wish model publishes."""
     market = Run(spark, source).market
+    market.keep("wished_courses", "counted_purchases")
     return rates.wish_buy_rates(market.wished_courses, market.counted_purchases, market.search_buy_rates)
 
 
 def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the searches and orders from `merge_since` on into the stored rates, and show each pair's count before.
+    """Merge new searches, orders and identities into the stored rates, and show each pair's count before.
 
-    If no rates are stored yet, they are first built from the earlier rows. Rows that were merged before add nothing,
-    so the batch may reach back as far as rows can be late, and undated rows are looked at every time.
+    Rows that were merged before add nothing, so all rows are looked at, and neither a pause nor a late row loses
+    anything. Setting `merge_since` promises that all dated rows before it have been merged, and spares reading them; if
+    no rates are stored yet, they are first built from those rows.
     """
     run = Run(spark, source)
-    run.market.keep(*PURCHASE_LOOKUPS)
-    tables = run.outputs("incremental_rates", RATE_TABLES)
-    since, undated = run.config.merge_since or run.config.month_before_run, F.isnull("created_at")
-    is_old, is_new = undated | (F.col("created_at") < since), undated | (F.col("created_at") >= since)
-
-    if not tables.current().has("rates"):
-        with tables.change() as draft:
-            merge_rates(draft, run.market.during(is_old))
+    tables, since = run.outputs("incremental_rates", RATE_TABLES), run.config.merge_since
     if not tables.is_done(run.stamp):
+        is_stored = tables.current().has("rates")
+        market = Marketplace(run.sources.narrowed(since if is_stored else None))
+        market.keep(*PURCHASE_LOOKUPS)
+        undated, created_at = F.isnull("created_at"), F.col("created_at")
+        if since and not is_stored:
+            with tables.change() as draft:
+                merge_rates(draft, market.during(undated | (created_at < since)))
         with tables.change(run.stamp) as draft:
-            merge_rates(draft, run.market.during(is_new))
+            batch = market.during(undated | (created_at >= since)) if since else market
+            merge_rates(draft, batch, reweighed_buyers(draft, market))
 
     before = tables.previous().read("rates").selectExpr("searched", "buy", "qtd AS qtd_before")
     merged = tables.read("rates").join(before, ["searched", "buy"], "left").fillna({"qtd_before": 0})
     return merged.select("searched", "buy", "qtd_before", "qtd", "qtd_full", "prob")
 
 
-def merge_rates(draft: Draft, batch: Marketplace) -> None:
-    """Add the searches and orders of a batch to a draft of the `RATE_TABLES`.
+def reweighed_buyers(stored: Commit, market: Marketplace) -> DataFrame:
+    """The users whose stored purchases count another number of identities than they have now."""
+    counted = stored.read("bought")
+    return purchases.weight_changes(counted, counted.limit(0), market.identity_counts).select("base_user_id")
 
-    Only courses new to their user count, so merging rows a second time changes nothing. New searches pair with all
-    purchases and earlier searches with new purchases; only the searched courses that gain pairs are rewritten.
+
+def merge_rates(draft: Draft, batch: Marketplace, *further_users: DataFrame) -> None:
+    """Add the searches and orders of a batch to a draft of the `RATE_TABLES`. Purchases are never taken back.
+
+    Only courses new to their user count, so merging rows a second time changes nothing. The purchases of the batch's
+    users and of any `further_users` are also brought to today's number of identities. The stored rows are cut down to
+    these users in one scan, and only the searched courses whose pairs change are rewritten.
     """
-    old_searches, stored = draft.read("searched"), draft.read("rates")
-    additions = [
-        ("searched", batch.searched_courses, ["base_user_id", "searched"]),
-        ("bought", batch.counted_purchases, ["base_user_id", "buy"]),
-    ]
-    new_searches, new_purchases = side_by_side(stored.sparkSession, lambda new: draft.append_unseen(*new), additions)
-    gained = rates.pair_counts(new_searches, draft.read("bought")).unionByName(
-        rates.pair_counts(old_searches, new_purchases)
+    spark, arrived = draft.tables.spark, [batch.searched_courses, batch.bought_courses]
+    known = [draft.read("searched"), draft.read("bought")]
+    is_first = not draft.has("rates")
+    if not is_first:
+        arrived = side_by_side(spark, materialize, arrived)
+        users = materialize(union_all(rows.select("base_user_id") for rows in (*arrived, *further_users)).distinct())
+        known = side_by_side(spark, lambda rows: materialize(rows.join(users, "base_user_id", "left_semi")), known)
+    (searched, bought), (old_searches, old_weights) = arrived, known
+    additions = {
+        "searched": searched.join(old_searches, searched.columns, "left_anti"),
+        "bought": purchases.weight_changes(old_weights, bought, batch.identity_counts),
+    }
+    new_searches, new_weights = side_by_side(spark, lambda name: draft.append(name, additions[name]), additions)
+    changes = rates.pair_counts(new_searches, old_weights.union(new_weights)).union(
+        rates.pair_counts(old_searches, new_weights)
+    )
+    if not is_first:
+        changes = materialize(changes)
+    draft.upsert(
+        "rates", rates.changed_rates(draft.read("rates"), changes), removed=changes.select("searched").distinct()
     )
-    draft.upsert("rates", rates.changed_rates(stored, gained))

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.config import Config, Sources
-from offerloom.functions.lineage import shared_folder
+from offerloom.functions.lineage import scratch_folder
 from offerloom.plans.marketplace import Marketplace
 from offerloom.sources.files import Folder
 from offerloom.sources.readers import SourceTables
@@ -47,14 +47,14 @@ class Run:
         self.spark = spark
         self.config = source if isinstance(source, Config) else trial_config(source)
         self.sources = SourceTables(spark, self.config.sources)
-        self.market = Marketplace(self.sources)
+        self.market = Marketplace(self.sources.narrowed())
         self.stamp = f"{self.config.run_time.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
         self._attempt = f"{self.stamp}-{uuid.uuid4().hex[:12]}"
 
-    @property
+    @cached_property
     def folder(self) -> str:
-        """The folder for everything but the serving table."""
-        return (self.config.work_folder or f"{shared_folder(self.spark)}/trial-{self._attempt}").rstrip("/")
+        """The folder for everything but the serving table. Unless it is configured, a `scratch_space` removes it."""
+        return (self.config.work_folder or f"{scratch_folder(self.spark)}/trial-{self._attempt}").rstrip("/")
 
     @cached_property
     def serving(self) -> ServingTable:

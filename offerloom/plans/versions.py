@@ -11,12 +11,14 @@
 A version is published whole or not at all, and only once per run time, so a stopped job is simply started again.
 """
 
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.factors.model import FactorModel
+from offerloom.config import DEFAULT_GRID
+from offerloom.factors.model import FactorModel, Grid
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import interactions, recommendations, searches
 from offerloom.operators.searches import USER_COURSE
@@ -81,6 +83,21 @@ def search_model_job(spark: SparkSession, source: Source) -> DataFrame:
     return _model_job(Run(spark, source), "1.0")
 
 
+def grid_winner_serving_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish version 1.0 from the best settings of a grid, and show those settings and their test precision."""
+    run = Run(spark, source)
+    grid = run.config.training.grid or DEFAULT_GRID
+    rows = _model_job(run, REPLACING_VERSION, grid=grid)
+    winner = _model_of_run(run, SEARCHES, grid)
+    figures = {
+        "num_factors": winner.settings.num_factors,
+        "alpha": winner.settings.alpha,
+        "rounds": winner.rounds,
+        "test_precision": models.model_tables(run, SEARCHES.model).current().notes["model"]["test_precision"],
+    }
+    return rows.withColumns({name: F.lit(value) for name, value in figures.items()})
+
+
 def search_model_plus_own_job(spark: SparkSession, source: Source) -> DataFrame:
     """Publish version 2.0: offers of each user's first search and of three courses learned from searches."""
     return _model_job(Run(spark, source), "2.0")
@@ -158,20 +175,30 @@ def _own_offers(market: Marketplace, signal: Signal) -> DataFrame:
     return Recipe(signal, with_own=True, learned=0).recommend(market)
 
 
-def _model_job(run: Run, version: str, train: bool = True) -> DataFrame:
+def _model_job(run: Run, version: str, train: bool = True, grid: Grid | None = None) -> DataFrame:
     if is_published(run, version):
         return published_rows(run, version)
-    recipe = RECIPES[version]
+    market, recipe = run.market, RECIPES[version]
     saved = None if train else models.saved_model(run, recipe.signal.model)
-    _prepare(run, SEARCH_SOURCES if recipe.signal is SEARCHES else SOURCE_SCHEMAS, MODEL_LOOKUPS)
-    run.market.keep(recipe.signal.table)
-    return publish(run, version, recipe.recommend(run.market, saved or _model_of_run(run, recipe.signal)))
+    if recipe.signal is SEARCHES:
+        market.sources.open(SEARCH_SOURCES)
+        market.keep_searches("cheapest_offers", "counted_purchases")
+    else:
+        market.sources.open(SOURCE_SCHEMAS)
+        market.keep("user_contacts", "cheapest_offers", "counted_purchases")
+    market.keep(recipe.signal.table, *MODEL_LOOKUPS)
+    _report_reach(run)
+    return publish(run, version, recipe.recommend(market, saved or _model_of_run(run, recipe.signal, grid)))
 
 
 def _prepare(run: Run, sources: Iterable[str], lookups: Iterable[str] = ()) -> None:
     """Check the sources, compute the contacts and the given lookups, and report how many users are reachable."""
-    run.sources.open(sources)
+    run.market.sources.open(sources)
     run.market.keep("user_contacts", *lookups)
+    _report_reach(run)
+
+
+def _report_reach(run: Run) -> None:
     run.report("reach", {"reachable_users": run.market.user_contacts.count()})
 
 
@@ -186,14 +213,16 @@ def _use_stored_inputs(run: Run) -> None:
     run.market.use({**stored, "first_search": searches.first_search(stored["top_searches"])})
 
 
-def _model_of_run(run: Run, signal: Signal) -> FactorModel:
+def _model_of_run(run: Run, signal: Signal, grid: Grid | None = None) -> FactorModel:
     """The model tuned for this run time. Versions on one signal share it, and a restart does not train it again."""
-    saved = models.model_tables(run, signal.model).current()
+    tables, settings = models.model_tables(run, signal.model), run.config.training
+    saved = tables.current()
     if saved.notes.get("model", {}).get("tuned_for") == run.stamp:
         return FactorModel.read(saved)
     history = getattr(run.market, signal.table)
     sizes = interactions.interaction_report({signal.table: history}).drop("origin")
-    run.report(f"{signal.model}_pairs", sizes.first().asDict())
-    pairs = materialize(history.select(*USER_COURSE).distinct())
-    tuning = models.tune(run, signal.model, pairs, [run.config.training.model])
-    return tuning.model.save(models.model_tables(run, signal.model), tuned_for=run.stamp)
+    steps = [sizes.first, lambda: materialize(history.select(*USER_COURSE).distinct())]
+    figures, pairs = side_by_side(run.spark, operator.call, steps)
+    run.report(f"{signal.model}_pairs", figures.asDict())
+    tuning = models.tune(run, signal.model, pairs, grid or settings.grid or [settings.model])
+    return tuning.model.save(tables, tuned_for=run.stamp, test_precision=tuning.chosen.test_precision)

@@ -50,5 +50,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._path_class(self._root, name), target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller itself has made."""
+        self._files.delete(self._path_class(self._root, name), True)
+
     def _entries(self, pattern: str) -> Any:
         return self._files.globStatus(self._path_class(self._root, pattern)) or []

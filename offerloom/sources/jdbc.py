@@ -16,20 +16,51 @@ ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
 
-def read_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Read a whole table over several connections.
+def read_table(spark: SparkSession, database: Database, table: str, condition: str = "1 = 1") -> DataFrame:
+    """Read the rows that meet a `condition`, which the database applies, over several connections.
 
-    Rows are dealt out by the remainder of their `id`, or of all their whole numbers if they have none. Ranges would
-    leave nearly everything to one connection as soon as a few ids lie far out, or one value is hot.
+    The condition is standard SQL with lower-case column names in braces. Each connection reads one range of `id`, or
+    else of the first whole number, which an index can serve. The ranges lie between the column's quantiles, so a few
+    ids far out do not leave nearly everything to one connection. Rows with a null there are a share of their own.
     """
-    properties = {**database.properties(), "fetchsize": str(ROWS_PER_TRIP), "preferTimestampNTZ": "true"}
-    types = spark.read.jdbc(database.url, table, properties=properties).dtypes
-    numbers = [name for name, kind in types if kind in ("smallint", "int", "bigint")]
-    keys = [name for name in numbers if name.lower() == "id"] or numbers
-    hands = database.connections
-    total = " + ".join(["0", *(f'MOD(COALESCE("{key}", 0), {hands})' for key in keys)])
-    shares = [f"MOD(ABS({total}), {hands}) = {hand}" for hand in range(hands)]
-    return spark.read.jdbc(database.url, table, predicates=shares, properties=properties)
+    types = describe_table(spark, database, table).dtypes
+    quoted = {name.lower(): f'"{name}"' for name, _ in types}
+    numbers = [name.lower() for name, kind in types if kind in ("smallint", "int", "bigint")]
+    shares = ["1 = 1"]
+    if numbers:
+        shares = _key_ranges(spark, database, table, quoted["id" if "id" in numbers else numbers[0]])
+    predicates = [f"{share} AND ({condition.format_map(quoted)})" for share in shares]
+    return spark.read.jdbc(database.url, table, predicates=predicates, properties=_read_properties(database))
+
+
+def describe_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """A table's columns, without any rows."""
+    return spark.read.jdbc(database.url, table, properties=_read_properties(database)).limit(0)
+
+
+def count_rows(spark: SparkSession, database: Database, table: str) -> int:
+    """The size of a table, counted by the database."""
+    with transaction(spark, database) as statements:
+        return int(statements.column(f"SELECT COUNT(*) FROM {table}")[0])
+
+
+def _read_properties(database: Database) -> dict[str, str]:
+    return {**database.properties(), "fetchsize": str(ROWS_PER_TRIP), "preferTimestampNTZ": "true"}
+
+
+def _key_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str]:
+    """Conditions of which each row meets one. Each quantile is sought from the one before, so an index is read once."""
+    shares, rest = [f"{key} IS NULL"], f"{key} IS NOT NULL"
+    with transaction(spark, database) as statements:
+        step = int(statements.column(f"SELECT COUNT({key}) FROM {table}")[0]) // database.connections
+        while len(shares) < database.connections:
+            onwards = f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key}"
+            found = statements.column(f"{onwards} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY")
+            if not found:
+                break
+            shares.append(f"{rest} AND {key} <= {int(found[0])}")
+            rest = f"{key} > {int(found[0])}"
+    return [*shares, rest]
 
 
 class Transaction:
@@ -96,9 +127,7 @@ def staged(rows: DataFrame, database: Database, beside: str, column_types: str)
         try:
             writer = rows.repartition(database.connections).write.options(**options)
             writer.jdbc(database.url, table, properties=database.properties())
-            with transaction(spark, database) as statements:
-                (loaded,) = statements.column(f"SELECT COUNT(*) FROM {table}")
-            if int(loaded) == expected:
+            if count_rows(spark, database, table) == expected:
                 yield table
                 return
         finally:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,25 +19,38 @@ SNAPSHOT_TABLES = {name: Layout(schema) for name, schema in SOURCE_SCHEMAS.items
 # By default a file stream silently skips a file that was written a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# The rows that recommendations can depend on, in SQL that Spark and databases share, with column names in braces. LIKE
+# stands for equality because some databases ignore trailing spaces when they compare text.
+USED_ROWS = {
+    "leads": "{phone_id} IS NOT NULL OR {email_address_id} IS NOT NULL",
+    "interests": "{canonical_course_id} IS NOT NULL AND {course_level} IS NOT NULL",
+    "wishes": "{canonical_course_id} IS NOT NULL",
+    "course_orders": "{checkout_step} LIKE 'paid' AND {dirty} = FALSE",
+}
+ACTIVE_OFFERS = "{enabled} = TRUE AND {visible} = TRUE AND {restricted} = FALSE"
+
 
 class SourceTables(dict[str, DataFrame]):
     """Source tables by name, each opened when it is first asked for.
 
     Opening fixes a table's list of files, or extracts it from the database once, so all steps of a run see the
-    same rows and the operational database is queried only once per table.
+    same rows. Of a table that has one of the `conditions`, a database hands over only the rows that meet it.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sources) -> None:
+    def __init__(self, spark: SparkSession, sources: Sources, conditions: Mapping[str, str] | None = None) -> None:
         super().__init__()
         self._spark = spark
         self._sources = sources
+        self._conditions = conditions or {}
+        self._whole = self
         self._snapshot = TableSet(spark, sources.snapshot, SNAPSHOT_TABLES).current() if sources.snapshot else None
 
     def __missing__(self, name: str) -> DataFrame:
         schema, address = READABLE_SCHEMAS[name], self._sources.address(name)
-        if self._sources.database:
-            remote = jdbc.read_table(self._spark, self._sources.database, address)
-            self[name] = materialize(conform(remote, schema, name))
+        if self._whole is not self and name not in self._conditions:
+            self[name] = self._whole[name]
+        elif self._sources.database:
+            self[name] = materialize(self.extract(name, self._conditions.get(name, "1 = 1")))
         elif self._sources.snapshot:
             if not self._snapshot.has(name):
                 raise ConfigError(f"there is no table {name} in the snapshot {self._sources.snapshot}")
@@ -47,6 +61,29 @@ class SourceTables(dict[str, DataFrame]):
             self[name] = conform(self._spark.read.table(address), schema, name)
         return self[name]
 
+    def narrowed(self, since: datetime | None = None) -> SourceTables:
+        """These tables, less rows that a database need not send: all but `USED_ROWS`, and activity long before `since`.
+
+        Other sources are returned as they are, since Spark itself pushes filters into their scans.
+        """
+        if not self._sources.database:
+            return self
+        conditions = dict(USED_ROWS)
+        if since:
+            # A day early, so that it does not matter in which zone the database reads the time.
+            start = f"CAST('{since.astimezone(UTC) - timedelta(days=1):%Y-%m-%d %H:%M:%S}' AS TIMESTAMP)"
+            for name in ("interests", "course_orders"):
+                conditions[name] += f" AND ({{created_at}} IS NULL OR {{created_at}} >= {start})"
+        narrowed = SourceTables(self._spark, self._sources, conditions)
+        narrowed._whole = self
+        return narrowed
+
+    def extract(self, name: str, condition: str) -> DataFrame:
+        """The rows of a table in the database that meet a condition like those of `USED_ROWS`, not yet transferred."""
+        database, schema, address = self._sources.database, READABLE_SCHEMAS[name], self._sources.address(name)
+        conform(jdbc.describe_table(self._spark, database, address), schema, name)
+        return conform(jdbc.read_table(self._spark, database, address, condition), schema, name)
+
     def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables now, so that a job stops on a bad column before it has done any work."""
         names = list(names)

@@ -71,7 +71,13 @@ SERVING_SCHEMA = columns(
     last_update_recommendation=TIME,
 )
 
-READABLE_SCHEMAS: Mapping[str, StructType] = {**SOURCE_SCHEMAS, "past_recommendations": SERVING_SCHEMA}
+READABLE_SCHEMAS: Mapping[str, StructType] = {
+    **SOURCE_SCHEMAS,
+    "past_recommendations": SERVING_SCHEMA,
+    "offer_changes": columns(
+        id=ID, offer_id=ID, offered_price=PRICE, enabled=FLAG, visible=FLAG, restricted=FLAG, changed_at=TIME
+    ),
+}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from offerloom.config import Database, Serving
 from offerloom.functions.lineage import materialize
+from offerloom.functions.times import without_zone
 from offerloom.sources import jdbc
 from offerloom.sources.schemas import SERVING_SCHEMA, SchemaError, conform, no_rows
 from offerloom.sources.tables import Layout, TableSet
@@ -52,6 +53,12 @@ def publication_name(version: str, run_time: datetime) -> str:
     return f"{version}@{run_time.astimezone(UTC).isoformat()}"
 
 
+def published_runs(publications: Collection[str], version: str) -> list[tuple[datetime, str]]:
+    """The run times among a version's recorded names, each with any remark that follows it after a space."""
+    own = (name.removeprefix(f"{version}@").partition(" ") for name in publications if name.startswith(f"{version}@"))
+    return [(datetime.fromisoformat(run_time), remark) for run_time, _, remark in own]
+
+
 def as_serving_rows(rows: DataFrame) -> DataFrame:
     """Check rows against the serving schema and fill in the optional columns that they lack.
 
@@ -158,6 +165,5 @@ class DatabaseServingTable:
     @staticmethod
     def _storable(rows: DataFrame) -> DataFrame:
         finite = "if(abs(prob) < double('Infinity'), prob, NULL)"
-        in_utc = "timestampadd(MICROSECOND, unix_micros(last_update_recommendation), TIMESTAMP_NTZ '1970-01-01')"
-        converted = {"prob": F.expr(finite), "last_update_recommendation": F.expr(in_utc)}
+        converted = {"prob": F.expr(finite), "last_update_recommendation": without_zone("last_update_recommendation")}
         return materialize(as_serving_rows(rows).withColumns(converted))

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes before it writes, and its append shows files as they land. So every write here goes to
 a new folder, and a small numbered commit file then names the folders that make up each table. A stopped job leaves
 only folders that nobody reads. A commit also carries marks, by which a restarted job sees what is already done.
-Nothing is ever deleted. There must be one writer at a time.
+Nothing is deleted unless `clean_up` is called. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ class TableSet:
         self.folder = folder.rstrip("/")
         self.layouts = layouts
         self._commits = Folder(spark, f"{self.folder}/_commits")
+        self._own_folders: set[str] = set()
+        self._own_commits: list[int] = []
 
     def current(self) -> Commit:
         """All tables as of the newest commit."""
@@ -76,20 +78,39 @@ class TableSet:
             draft.marks[mark] = step
         content = {name: value for name, value in vars(draft).items() if name != "tables"}
         self._commits.create_json(_commit_name(draft.number), content)
+        self._own_commits.append(draft.number)
+
+    def new_folder(self, name: str, number: int) -> str:
+        """An unused folder, relative to the table set's, for rows of a table in the commit of that number."""
+        folder = f"{name}/{number:06d}-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
 
     def unused_folders(self) -> list[str]:
         """Data folders that the two newest commits do not name, for a retention job to remove between runs."""
-        used = {
-            folder.split("/part=")[0]
-            for commit in (self.current(), self.previous())
-            for folders in (*commit.folders.values(), *commit.revisions.values())
-            for folder in folders
-        }
+        used = self._used_folders()
         stored = (
             f"{name}/{entry}" for name in self.layouts for entry in Folder(self.spark, f"{self.folder}/{name}").names()
         )
         return [f"{self.folder}/{folder}" for folder in stored if folder not in used]
 
+    def clean_up(self) -> None:
+        """Remove the commits and folders that this very object wrote and that the two newest commits do not need."""
+        for folder in self._own_folders - self._used_folders():
+            Folder(self.spark, self.folder).remove(folder)
+            self._own_folders.remove(folder)
+        while len(self._own_commits) > 2:
+            self._commits.remove(_commit_name(self._own_commits.pop(0)))
+
+    def _used_folders(self) -> set[str]:
+        current = self.current()
+        return {
+            folder.split("/part=")[0]
+            for commit in (current, self._commit(current.number - 1))
+            for folders in (*commit.folders.values(), *commit.revisions.values())
+            for folder in folders
+        }
+
     def _commit(self, number: int) -> Commit:
         if number < 1:
             return Commit(self)
@@ -128,6 +149,11 @@ class Commit:
         untouched = rows.join(revised.select(*layout.key), list(layout.key), "left_anti")
         return newest.select(*layout.schema.names).unionByName(untouched)
 
+    def read_since(self, name: str, number: int) -> DataFrame:
+        """The rows of a split table that the commit of that number, or a later one, appended."""
+        recent = [folder for folder in self.folders.get(name, []) if int(re.search(r"/(\d+)-", folder)[1]) >= number]
+        return self._scan(recent, self.tables.layouts[name].schema)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.tables.spark
         if not folders:
@@ -208,7 +234,7 @@ class Draft(Commit):
         return conform(rows, self.tables.layouts[name].schema, name)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        folder = f"{name}/{self.number:06d}-{uuid.uuid4().hex}"
+        folder = self.tables.new_folder(name, self.number)
         path = f"{self.tables.folder}/{folder}"
         split_by = self.tables.layouts[name].split_by
         if split_by is None:

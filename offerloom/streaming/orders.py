@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import skew_join
 from offerloom.functions.lineage import materialize
+from offerloom.functions.times import DAY, period_of
 from offerloom.operators import attribution, purchases, searches
 from offerloom.plans.marketplace import PURCHASE_LOOKUPS
-from offerloom.plans.rates import RATE_TABLES, merge_rates
+from offerloom.plans.rates import RATE_TABLES, merge_rates, reweighed_buyers
 from offerloom.plans.run import Run, Source
-from offerloom.sources.schemas import ID, TIME, columns
+from offerloom.sources.schemas import ID, SOURCE_SCHEMAS, TIME, columns, no_rows
 from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import joint_arrivals, maintain, rows_of
 
+ACTIVITY = ("interests", "course_orders")
+MAX_NAMED_DAYS = 1000
+
 ATTRIBUTION_TABLES = {
     "searches": Layout(columns(id=ID, base_user_id=ID, canonical_course_id=ID, created_at=TIME)),
     "orders": Layout(
@@ -22,15 +25,27 @@ ATTRIBUTION_TABLES = {
 
 
 def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the search-to-purchase rates current as searches and orders arrive, in either order."""
+    """Keep the search-to-purchase rates current as searches and orders arrive, in either order.
+
+    Identities that buyers have gained or lost are taken into account each time the stream starts.
+    """
     run = Run(spark, source)
     run.market.keep(*PURCHASE_LOOKUPS)
+    tables = run.outputs("search_buy_rates", RATE_TABLES)
+    if tables.current().has("rates"):
+        buyers = materialize(reweighed_buyers(tables.current(), run.market))
+        if not buyers.isEmpty():
+            with tables.change() as draft:
+                merge_rates(
+                    draft,
+                    run.market.with_activity(*(no_rows(spark, SOURCE_SCHEMAS[name]) for name in ACTIVITY)),
+                    buyers,
+                )
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        merge_rates(draft, run.market.with_activity(rows_of(batch, "interests"), rows_of(batch, "course_orders")))
+        merge_rates(draft, run.market.with_activity(*(rows_of(batch, name) for name in ACTIVITY)))
 
-    stream = joint_arrivals(run, "interests", "course_orders")
-    return maintain(run, "search_buy_rates", RATE_TABLES, stream, merge).read("rates")
+    return maintain(run, "search_buy_rates", RATE_TABLES, joint_arrivals(run, *ACTIVITY), merge).read("rates")
 
 
 def stream_search_to_order(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,24 +55,31 @@ def stream_search_to_order(spark: SparkSession, source: Source) -> DataFrame:
 
     def attribute(batch: DataFrame, draft: Draft) -> None:
         valid = searches.valid_searches(rows_of(batch, "interests"), catalogue)
-        arrived = draft.append("searches", valid.where("created_at IS NOT NULL"))
+        arrived = draft.append("searches", valid.where("created_at IS NOT NULL").sortWithinPartitions("created_at"))
         placed = purchases.paid_orders(rows_of(batch, "course_orders")).where("created_at IS NOT NULL")
-        in_reach = _during(draft.read("orders"), arrived, after=attribution.LOOKBACK)
-        reopened = skew_join(in_reach, arrived.select("base_user_id").distinct(), "base_user_id", "left_semi")
+        reopened = _near(draft.read("orders"), arrived, after=attribution.LOOKBACK_DAYS)
         orders = materialize(placed.unionByName(reopened.select(*placed.columns)))
-        candidates = _during(draft.read("searches"), orders, before=attribution.LOOKBACK)
+        candidates = materialize(_near(draft.read("searches"), orders, before=attribution.LOOKBACK_DAYS))
         draft.upsert("orders", attribution.attribute_orders(orders, candidates))
 
-    stream = joint_arrivals(run, "interests", "course_orders")
+    stream = joint_arrivals(run, *ACTIVITY)
     return maintain(run, "attribution", ATTRIBUTION_TABLES, stream, attribute).read("orders").drop("created_at")
 
 
-def _during(stored: DataFrame, events: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The stored rows within the events' span of time, widened by so many microseconds.
+def _near(stored: DataFrame, events: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The stored rows from so many UTC days before to so many after an event of the same user.
 
-    The span is fetched first and filtered on as constants, so that files of other times are skipped.
+    Unless they are too many, those days are also filtered on as constants, so that files of other times are skipped.
     """
-    first, last = events.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
-    if first is None:
-        return stored.where(F.lit(False))
-    return stored.where(f"created_at BETWEEN timestamp_micros({first - before}) AND timestamp_micros({last + after})")
+    day = period_of("created_at", DAY)
+    reach = events.select("base_user_id", F.explode(F.sequence(day - before, day + after)).alias("day"))
+    wanted = materialize(reach.distinct())
+    days = {number for (number,) in wanted.select("day").distinct().take(MAX_NAMED_DAYS + 1)}
+    if len(days) <= MAX_NAMED_DAYS:
+        following = {number + 1 for number in days}
+        spans = (
+            f"created_at >= timestamp_micros({start * DAY}) AND created_at < timestamp_micros({end * DAY})"
+            for start, end in zip(sorted(days - following), sorted(following - days))
+        )
+        stored = stored.where(" OR ".join(spans) or "false")
+    return stored.withColumn("day", day).join(wanted, wanted.columns, "left_semi").select(*stored.columns)

@@ -47,11 +47,14 @@ def maintain(
     therefore either left no trace, or is recognised and skipped.
     """
     tables = run.outputs(name, layouts)
+    last_before_start = tables.current().marks.get(_BATCH_MARK, -1)
 
     def commit(batch: DataFrame, number: int) -> None:
-        if not tables.is_done(_BATCH_MARK, number):
+        if number > last_before_start:
             with scratch_space(run.spark), tables.change(_BATCH_MARK, number) as draft:
                 apply(batch, draft)
+            if run.config.streaming.clean_up:
+                tables.clean_up()
 
     _follow(run, stream.writeStream.foreachBatch(commit), tables.folder)
     return tables.current()

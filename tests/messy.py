@@ -74,4 +74,16 @@ def messy_tables(seed=1):
         "line_items": [(rng.randrange(165), pick(range(rng.choice([12, 510])))) for _ in range(260)],
         "past_recommendations": [served() for _ in range(600)],
     }
+    keyed["offer_changes"] = [
+        (
+            n,
+            pick([5, rng.randrange(40), rng.randrange(510)]),
+            pick(PRICES, 0.2),
+            flag(True),
+            flag(True),
+            flag(False),
+            moment(),
+        )
+        for n in range(900)
+    ]
     return {**keyed, **{name: rows + rows[::7] for name, rows in unkeyed.items()}}

@@ -1,7 +1,8 @@
 """Helpers for building tables, asking DuckDB, comparing rows and stopping jobs."""
 
 import math
-from contextlib import contextmanager
+import re
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -9,6 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerloom.definitions import definition
@@ -89,6 +92,34 @@ def stopped_at_commit(folder, number=1, committed=False):
         yield
 
 
+class Plans(list):
+    def matching(self, pattern):
+        return [plan for plan in self if re.search(pattern, plan)]
+
+
+@contextmanager
+def recorded_plans():
+    """The physical plans of all that the block writes, checkpoints or fetches, intermediate tables included."""
+    plans = Plans()
+
+    def recording(owner, name):
+        action = getattr(owner, name)
+
+        def record(self, *arguments, **options):
+            rows = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, record)
+
+    with ExitStack() as patches:
+        patches.enter_context(recording(DataFrameWriter, "parquet"))
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patches.enter_context(recording(DataFrame, name))
+        yield plans
+    assert plans
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}

@@ -118,11 +118,11 @@ def test_metrics_weigh_repeated_users_and_allow_empty_cohorts(spark, pairs, give
     assert rows_of(metrics.full_matrix_mse(given, pairs, cohorts)) == [("none", 0, 14, None), ("some", 4, 14, mse)]
 
 
-def dense_point(settings, rounds, train, test, weights):
+def dense_point(settings, rounds, train, test, weights, k):
     start = algebra.start_vectors(np.array(MATRIX.courses), settings.num_factors, SEED)
     users, courses = dense.train(train, start, settings, rounds)
     scores, trained = users @ courses.T, np.outer(train.any(axis=1), train.any(axis=0))
-    lists = np.argsort(-scores, kind="stable")[:, :4]
+    lists = np.argsort(-scores, kind="stable")[:, :k]
     per_user = [
         *(np.take_along_axis(side * trained, lists, axis=1).mean(axis=1) for side in (train, test)),
         *(((side - scores) ** 2).mean(axis=1) for side in (train, test)),
@@ -130,18 +130,20 @@ def dense_point(settings, rounds, train, test, weights):
     return CurvePoint(settings, rounds, *(pytest.approx(np.average(figure, weights=weights)) for figure in per_user))
 
 
-@pytest.mark.parametrize("grid", [[SETTINGS], [SETTINGS, ModelSettings(num_factors=2, alpha=40)]])
-def test_tuning_measures_each_checkpoint_and_refits_on_all_pairs(spark, strategy, grid):
+@pytest.mark.parametrize(
+    ("grid", "k"), [([SETTINGS], 4), ([SETTINGS], 2), ([SETTINGS, ModelSettings(num_factors=2, alpha=40)], 4)]
+)
+def test_tuning_measures_each_checkpoint_and_refits_on_all_pairs(spark, strategy, grid, k):
     held_out = {*random.Random(1).sample(PAIRS, 50), (99, 77)}
     weights = {user: 1 if user == 99 else user % 3 for user in MATRIX.users}
     rows = [(*pair, pair in held_out, weights[pair[0]]) for pair in PAIRS]
     split = Split(frame(spark, "base_user_id canonical_course_id held_out weight", rows))
     checkpoints = [1, 2]
 
-    tuning = training.tune(split, grid, checkpoints, SEED)
+    tuning = training.tune(split, grid, checkpoints, SEED, k)
 
     sides = MATRIX.cells(set(PAIRS) - held_out), MATRIX.cells(held_out), list(weights.values())
-    expected = {(point, rounds): dense_point(point, rounds, *sides) for point in grid for rounds in checkpoints}
+    expected = {(point, rounds): dense_point(point, rounds, *sides, k) for point in grid for rounds in checkpoints}
     assert {point[:2]: point for point in tuning.points} == expected
     settings, rounds = tuning.chosen[:2]
     start = algebra.start_vectors(np.array(MATRIX.courses), settings.num_factors, SEED)

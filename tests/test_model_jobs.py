@@ -95,6 +95,11 @@ def test_the_grid_search_reports_and_saves_its_choice(spark, config):
     assert json.loads(report.read_text())["test_precision"] == chosen.test_precision
 
 
+def test_the_grid_search_chooses_a_precision_above_the_share_of_pairs(spark, sample):
+    chosen = models.als_grid_search(spark, sample).where("chosen").first()
+    assert chosen.test_precision > wish_matrix(sample).ratings.mean()
+
+
 def test_a_saved_model_is_continued_folded_into_and_measured(spark, config, messy):
     matrix, settings = wish_matrix(messy), config.training.model
     with pytest.raises(ConfigError, match="no wish_model is saved"):

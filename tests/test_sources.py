@@ -1,5 +1,6 @@
 """Schema checks, the kinds of source, and both kinds of serving table."""
 
+import re
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -7,14 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 
-from offerloom.config import Serving, Sources
-from offerloom.plans import activity, serving, versions
+from offerloom.config import ConfigError, Serving, Sources
+from offerloom.functions.times import without_zone
+from offerloom.plans import activity, ingest, serving, versions
+from offerloom.plans.run import Run
 from offerloom.sources import jdbc
-from offerloom.sources.schemas import ID, PRICE, TIME, SchemaError, columns, conform
+from offerloom.sources.schemas import ID, PRICE, SOURCE_SCHEMAS, TIME, SchemaError, columns, conform
 from offerloom.sources.serving import open_serving_table
-from tests.support import assert_same_rows, defined, frame, rows_of, session_settings
+from tests.messy import messy_tables
+from tests.support import ask, assert_same_rows, defined, frame, rows_of
 
 # This hour does not exist on the clocks of the test session's zone.
 MOMENT = datetime(2024, 3, 10, 2, 30, 0, 123456, UTC)
@@ -63,15 +67,69 @@ def test_sources_can_be_catalog_tables(spark, config, messy):
     assert_same_rows(found, defined(messy, "first_search"))
 
 
-def test_sources_can_be_tables_in_several_database_schemas(spark, config, messy, database):
+@pytest.fixture(scope="module")
+def filled(spark, messy, tmp_path_factory):
+    """The messy tables in two schemas of a database."""
+    database = jdbc.embedded_database(spark, f"{tmp_path_factory.mktemp('filled')}/database")
     sources = Sources(database=database, namespace="shop", tables={"users": "crm.accounts"})
-    for name in FIRST_SEARCH_SOURCES:
+    for name in SOURCE_SCHEMAS:
         rows = spark.read.parquet(f"{messy}/{name}.parquet")
-        zoneless = {column: rows[column].cast("timestamp_ntz") for column, kind in rows.dtypes if kind == "timestamp"}
-        with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-            rows.withColumns(zoneless).write.jdbc(database.url, sources.address(name))
+        zoneless = {column: without_zone(column) for column, kind in rows.dtypes if kind == "timestamp"}
+        rows.withColumns(zoneless).write.jdbc(database.url, sources.address(name))
+    return sources
+
+
+def test_sources_can_be_tables_in_several_database_schemas(spark, config, messy, filled):
     for query in (activity.first_search, activity.newest_search):
-        assert_same_rows(query(spark, replace(config, sources=sources)), defined(messy, query.__name__))
+        assert_same_rows(query(spark, replace(config, sources=filled)), defined(messy, query.__name__))
+
+
+def test_key_ranges_cover_each_row_once_and_are_even_despite_far_out_ids(spark, database, monkeypatch):
+    ids = [*range(400), None, None, -(2**63), 2**63 - 1, *[7] * 20]
+    rows = frame(spark, "number ID", enumerate(ids))
+    rows.write.jdbc(database.url, "numbers")
+    read, sent = DataFrameReader.jdbc, []
+
+    def watched(reader, *given, **options):
+        sent.extend(options.get("predicates", []))
+        return read(reader, *given, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", watched)
+    found = jdbc.read_table(spark, database, "numbers")
+    assert rows_of(found) == rows_of(rows)
+    assert all(re.fullmatch(r'("ID" (IS NULL|IS NOT NULL|(>|<=) -?\d+) AND )+\(1 = 1\)', share) for share in sent)
+    nulls, *sizes = (size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count()))
+    assert (nulls, len(sizes)) == (2, database.connections)
+    assert max(sizes) < 1.1 * min(sizes)
+
+
+def test_the_database_filters_what_jobs_and_merges_read(spark, config, messy, filled):
+    run, since = Run(spark, replace(config, sources=filled)), config.merge_since
+    paid = "SELECT * FROM course_orders WHERE checkout_step = 'paid' AND NOT dirty"
+    assert_same_rows(run.market.sources["course_orders"], ask(messy, paid))
+    recent = f"{paid} AND (created_at IS NULL OR created_at >= TIMESTAMPTZ '{since}' - INTERVAL 1 DAY)"
+    assert_same_rows(run.sources.narrowed(since)["course_orders"], ask(messy, recent))
+    assert "course_orders" not in run.sources
+
+
+def test_extracts_are_replaced_by_a_rerun_and_serve_as_a_source(spark, config, messy, filled):
+    with pytest.raises(ConfigError, match="sources.database"):
+        ingest.database_extract_job(spark, config)
+    for _ in range(2):
+        report = {
+            name: figures
+            for name, *figures in rows_of(ingest.database_extract_job(spark, replace(config, sources=filled)))
+        }
+    offers = messy_tables()["offers"]
+    active = [offer for offer in offers if offer[3:] == (True, True, False)]
+    assert len(report) == 12
+    assert report["active_offers"] == [
+        len(offers), len(active), len({row[1:] for row in active}), sum(row[0] for row in active)
+    ]
+    extracts = Sources(snapshot=f"{config.work_folder}/extracts")
+    assert_same_rows(
+        versions.own_wish_offers(spark, replace(config, sources=extracts)), defined(messy, "own_wish_offers")
+    )
 
 
 def test_appending_superseding_and_replacing(spark, table):

@@ -3,16 +3,19 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from offerloom.config import ConfigError, Sources
+from offerloom.functions.lineage import scratch_space, shared_folder
 from offerloom.plans import contacts, ingest, rates, serving
 from offerloom.plans.run import Run
 from offerloom.sources.schemas import SOURCE_SCHEMAS
-from tests.support import ask, assert_same_rows, defined, rows_of, stopped_at_commit
+from tests.messy import BUSY_USER, LANDMARKS, messy_tables
+from tests.support import ask, assert_same_rows, defined, rows_of, stopped_at_commit, write_tables
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,28 @@ def test_merging_the_same_rows_in_a_later_run_adds_nothing(spark, config, messy)
     assert_same_rows(again.drop("qtd_before"), defined(messy, "search_buy_rates"))
 
 
+def test_default_merges_follow_pauses_late_rows_and_changing_identities(spark, config, tmp_path):
+    tables, folder = messy_tables(), tmp_path / "tables"
+    config = replace(config, sources=Sources(str(folder)), merge_since=None)
+
+    def activity(has_arrived):
+        return {name: [row for row in tables[name] if has_arrived(row)] for name in ("interests", "course_orders")}
+
+    states = [
+        activity(lambda row: row[0] % 2 and row[4] and row[4] < LANDMARKS[1]),
+        activity(lambda row: row[0] % 2),
+        {"users": tables["users"][20:]},
+        {"users": [*tables["users"], (900, BUSY_USER)]},
+        {"users": [(900, 5)]},
+    ]
+    for number, state in enumerate(states):
+        write_tables(folder, {**tables, **state})
+        merged = rates.incremental_rates_job(
+            spark, replace(config, run_time=LANDMARKS[1] + timedelta(days=97 * number))
+        )
+        assert_same_rows(merged.drop("qtd_before"), defined(folder, "search_buy_rates"))
+
+
 def test_the_next_baseline_run_updates_what_the_last_inserted(spark, config):
     serving.serving_upsert(spark, config)
     tomorrow = config.run_time + timedelta(days=1)
@@ -57,6 +82,31 @@ def test_compaction_archives_every_older_row_once(spark, config, messy):
         assert_same_rows(archive.read("runs"), ask(messy, older))
 
 
+@pytest.mark.parametrize("stop", [{"folder": "archive", "committed": True}, {"folder": "archive", "number": 2}])
+def test_rows_appended_to_an_archived_run_are_archived_with_their_repeats(spark, config, stop):
+    serving.serving_latest_runs(spark, config)
+    run = Run(spark, config)
+    archive = run.outputs("archive", serving.ARCHIVE_TABLES)
+    archived, kept = archive.read("runs"), run.serving.read()
+    late = archived.where("base_user_id = 1")
+    run.serving.append(late.union(late.withColumn("contact_id", F.lit(2**40))), "late")
+    with stopped_at_commit(**stop):
+        serving.serving_latest_runs(spark, config)
+    run.serving.append(late, "later still")
+
+    assert_same_rows(serving.serving_latest_runs(spark, config), kept)
+    assert archive.read("runs").count() == archived.count() + 3 * late.count() > archived.count()
+    assert_same_rows(archive.read("runs").where(f"contact_id < {2**40}"), archived.union(late).union(late))
+
+
+def test_a_scratch_space_takes_all_of_a_trial_run_with_it(spark, messy):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    with scratch_space(spark):
+        assert rates.incremental_rates_job(spark, messy).count() > 0
+    assert set(shared.iterdir()) <= before
+
+
 def test_the_export_has_a_folder_per_channel_and_a_rerun_replaces_it(spark, config, messy):
     serving.serving_contact_export(spark, config)
     export = serving.serving_contact_export(spark, config)
