@@ -14,6 +14,7 @@ from offerloom.functions.ranking import weighted_rank
 
 MARKET = ["city", "canonical_course_id"]
 OFFER = ["id_offer", "city", "canonical_course_id", "offered_price"]
+IS_ACTIVE = "enabled AND visible AND NOT restricted"
 
 # Why an offer is not active; the first reason that applies counts.
 EXCLUSIONS = {
@@ -40,7 +41,7 @@ def course_places(courses: DataFrame, campuses: DataFrame, cities: DataFrame) ->
 def active_offers(offers: DataFrame, places: DataFrame) -> DataFrame:
     """Offers that are enabled, visible and unrestricted, on a course of `course_places` in a known city."""
     return (
-        offers.where("enabled AND visible AND NOT restricted")
+        offers.where(IS_ACTIVE)
         .join(places.where("city_entries IS NOT NULL"), "course_id")
         .withColumnRenamed("id", "id_offer")
         .select(*OFFER, "state", "city_entries")

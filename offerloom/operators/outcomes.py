@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.joins import null_safe_join, skew_join
@@ -94,6 +94,37 @@ def probability_calibration(served: DataFrame, paid: DataFrame, line_items: Data
     )
 
 
+def recommendable_purchases(
+    paid: DataFrame, line_items: DataFrame, user_contacts: DataFrame, statuses: DataFrame, cities: Mapping[
+        str, DataFrame
+    ]
+) -> DataFrame:
+    """Per source of users' `cities`, the bought user-offer pairs by the first rule that would shut them out, if any."""
+    reachable = user_contacts.selectExpr("base_user_id", "true AS reachable")
+    places = labelled("city_source", {name: rows.select("base_user_id", "city") for name, rows in cities.items()})
+    local = places.where("city IS NOT NULL").withColumn("is_local", F.lit(True)).distinct()
+    located = local.selectExpr("city_source", "base_user_id", "true AS located").distinct()
+    outcome = """CASE WHEN reachable IS NULL THEN 'unreachable'
+                      WHEN located IS NULL THEN 'no_city'
+                      WHEN (status IN ('cheapest', 'undercut')) IS NOT TRUE THEN 'inactive'
+                      WHEN is_local IS NULL THEN 'other_city'
+                      ELSE if(status = 'cheapest', 'recommendable', 'dearer') END AS outcome"""
+    return (
+        _paid_offers(paid, line_items)
+        .where("id_offer IS NOT NULL")
+        .select(*USER_OFFER)
+        .distinct()
+        .join(statuses, "id_offer", "left")
+        .transform(skew_join, reachable, "base_user_id", "left")
+        .withColumn("city_source", F.explode(F.lit(list(cities))))
+        .transform(skew_join, located, ["city_source", "base_user_id"], "left")
+        .transform(skew_join, local, ["city_source", "base_user_id", "city"], "left")
+        .groupBy("city_source", F.expr(outcome))
+        .agg(F.count("*").alias("n_pairs"))
+        .withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("city_source")))
+    )
+
+
 def most_popular(pairs: DataFrame, users: DataFrame, count: int) -> DataFrame:
     """Propose to each of `users` the `count` courses with the most distinct `pairs`, the lower id on ties."""
     top = pairs.groupBy("canonical_course_id").count().orderBy(F.desc("count"), "canonical_course_id").take(count)

@@ -7,7 +7,7 @@ from offerloom.factors import training
 from offerloom.factors.model import LIST_LENGTH, FactorModel
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.operators import outcomes
-from offerloom.operators.searches import USER_COURSE, anchor_courses
+from offerloom.operators.searches import USER_COURSE, anchor_courses, first_search
 from offerloom.plans.marketplace import BASELINE_LOOKUPS, PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.recipes import RECIPES, SEARCHES, WISHES
 from offerloom.plans.run import Run, Source
@@ -68,6 +68,19 @@ def model_purchase_comparison(spark: SparkSession, source: Source) -> DataFrame:
     return hits.withColumn("hit_rate", F.expr("try_divide(n_hits, n_candidates)"))
 
 
+def recommendable_purchases(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the bought offers that any model could recommend, and those that contact, city or price rules shut out."""
+    run = Run(spark, source)
+    market = run.market
+    market.keep("user_contacts", "offer_statuses")
+    market.keep("top_searches", "wish_lists")
+    top, lines = market.top_searches, run.sources["line_items"]
+    cities = {"first_search": first_search(top), "top_searches": top, "user_wishes": market.wish_lists}
+    return outcomes.recommendable_purchases(
+        market.paid_orders, lines, market.user_contacts, market.offer_statuses, cities
+    )
+
+
 def anchor_search_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Test the first search, which is merely the lowest course id, against other anchors as a sign of a purchase."""
     market = Run(spark, source).market

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.operators import estimates, offers
+from offerloom.operators import estimates, offer_changes, offers
 from offerloom.plans.run import Run, Source
 
 
@@ -18,6 +18,12 @@ def cheapest_offers(spark: SparkSession, source: Source) -> DataFrame:
     return Run(spark, source).market.cheapest_offers
 
 
+def cheapest_offer_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Rebuild from the log of changes when, and at what price, each offer was among the cheapest."""
+    run = Run(spark, source)
+    return offer_changes.cheapest_periods(run.sources["offers"], run.sources["offer_changes"], run.market.course_places)
+
+
 def offer_exclusion_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count offers by what keeps them from being recommended, from switched-off flags to unknown cities."""
     return offers.exclusion_report(Run(spark, source).market.offer_statuses)

@@ -1,18 +1,23 @@
-"""The stream of new offers."""
+"""Streams of new and of changed offers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from offerloom.functions.joins import null_safe_join
 from offerloom.functions.lineage import materialize
-from offerloom.operators import offers
+from offerloom.operators import offer_changes, offers
 from offerloom.plans.run import Run, Source
-from offerloom.sources.schemas import ID, PRICE, TEXT, columns
+from offerloom.sources.schemas import ID, PRICE, SOURCE_SCHEMAS, TEXT, TIME, columns
 from offerloom.sources.tables import Draft, Layout
-from offerloom.streaming.runner import arrivals, maintain
+from offerloom.streaming.runner import arrivals, joint_arrivals, maintain, rows_of
 
 OFFER_TABLES = {
     "cheapest": Layout(columns(id_offer=ID, city=TEXT, canonical_course_id=ID, offered_price=PRICE), key=["id_offer"])
 }
+CHANGE_TABLES = {
+    **OFFER_TABLES,
+    "offers": Layout(StructType([*SOURCE_SCHEMAS["offers"], *columns(changed_at=TIME, change_id=ID)]), key=["id"]),
+}
 
 
 def stream_cheapest_offers(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,3 +35,29 @@ def stream_cheapest_offers(spark: SparkSession, source: Source) -> DataFrame:
         draft.upsert("cheapest", offers.cheapest_offers(rivals.unionByName(arrived)), removed=rivals)
 
     return maintain(run, "cheapest_offers", OFFER_TABLES, active, compete).read("cheapest")
+
+
+def stream_offer_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Keep the cheapest offers current as offers arrive, are repriced, and are switched off and on.
+
+    The state is the latest version of every offer, or the latest change of one that has not arrived yet, so the order
+    of arrival does not matter and an undercut offer can return. Only the markets that a batch touches are decided anew.
+    """
+    run = Run(spark, source)
+    run.market.keep("course_places")
+    places = run.market.course_places
+
+    def revise(batch: DataFrame, draft: Draft) -> None:
+        versions = offer_changes.offer_versions(rows_of(batch, "offers"), rows_of(batch, "offer_changes"))
+        arrived = materialize(offer_changes.latest_versions(versions))
+        before = draft.read("offers").join(arrived, "id", "left_semi")
+        revised = materialize(offer_changes.latest_versions(before.unionByName(arrived)))
+        draft.upsert("offers", revised)
+        markets = materialize(places.join(revised, "course_id", "left_semi").select(*offers.MARKET).distinct())
+        contested = materialize(null_safe_join(places, markets, offers.MARKET, "left_semi"))
+        contenders = materialize(offers.active_offers(draft.read("offers"), contested))
+        rivals = null_safe_join(draft.read("cheapest"), markets, offers.MARKET, "left_semi")
+        draft.upsert("cheapest", offers.cheapest_offers(contenders), removed=rivals)
+
+    stream = joint_arrivals(run, "offers", "offer_changes")
+    return maintain(run, "offer_changes", CHANGE_TABLES, stream, revise).read("cheapest")

@@ -1,11 +1,14 @@
 """Streams over the wish lists."""
 
+import hashlib
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offerloom.factors import training
-from offerloom.factors.model import MODEL_TABLES, FactorModel
+from offerloom.factors.model import FactorModel
 from offerloom.functions.lineage import materialize
 from offerloom.operators import interactions, recommendations, wishes
 from offerloom.operators.searches import USER_COURSE
@@ -14,6 +17,7 @@ from offerloom.plans.models import WISH_MODEL, model_tables
 from offerloom.plans.recipes import RECIPES
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, REAL, SERVING_SCHEMA, TEXT, columns
+from offerloom.sources.serving import publication_name, published_runs
 from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import arrivals, maintain
 
@@ -25,7 +29,6 @@ PAIR_TABLES = {"pairs": Layout(columns(base_user_id=ID, canonical_course_id=ID,
 _WISH = columns(base_user_id=ID, canonical_course_id=ID, city=TEXT)
 _PUBLISHED = [SERVING_SCHEMA[name] for name in (*recommendations.RECOMMENDATION, "model_version")]
 REFRESH_TABLES = {
-    **MODEL_TABLES,
     "wish_lists": Layout(_WISH),
     "recommendations": Layout(StructType([*_PUBLISHED, StructField("revision", COUNT)]), key=PUBLISHED_KEY),
 }
@@ -37,47 +40,105 @@ def stream_wish_interactions(spark: SparkSession, source: Source) -> DataFrame:
     run.market.keep("reachable_identities")
 
     def grow(batch: DataFrame, draft: Draft) -> None:
-        pairs = wishes.wished_courses(batch, run.market.reachable_identities)
+        pairs = wishes.wished_courses(batch, run.market.reachable_identities, run.market.identity_join)
         draft.append_unseen("pairs", interactions.rated(pairs), USER_COURSE)
 
     return maintain(run, "wish_interactions", PAIR_TABLES, arrivals(run, "wishes"), grow).read("pairs")
 
 
 def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep training the wish model as wishes arrive, and republish the version 3.0 recommendations that change.
+    """Keep training the saved wish model as wishes arrive, and republish the version 3.0 recommendations that change.
+
+    The first batch with new wishes, and then one in every `retrain_every`, continues the saved model on the wishes
+    table and all that has arrived, and publishes a complete run. The batches in between only fold their own users into
+    the model, score those, and add their new rows to that run. A course that the model lacks is offered to its wishers
+    at once and learned at the next retraining, which is also when withdrawn rows leave the serving table's newest run.
 
-    Training continues from the stream's own model, or else from the one that a batch job saved, and takes in new
-    users and courses. Wishes, model and recommendations are committed together. A row's `revision` tells in which
-    commit it last changed, so a sender can pick up only what is new to it.
+    The result is the exact current list. A row's `revision` tells in which commit it last changed.
     """
     run = Run(spark, source)
-    market, cities = run.market, run.sources["cities"]
-    market.keep("user_contacts", *MODEL_LOOKUPS)
-    market.keep("reachable_identities")
-
-    def refresh(batch: DataFrame, draft: Draft) -> None:
-        arrived = wishes.with_city_names(wishes.counted_wishes(batch, market.reachable_identities), cities)
-        if draft.append_unseen("wish_lists", arrived.select(*_WISH.names).distinct(), _WISH.names).isEmpty():
-            return
-        wish_lists = draft.read("wish_lists")
-        model = _trained_further(run, draft, materialize(wish_lists.select(*USER_COURSE).distinct())).write(draft)
-        market.use({"wish_lists": wish_lists.join(market.user_contacts, "base_user_id")})
-        _republish(draft, materialize(RECIPES[WISH_VERSION].recommend(market, model)))
-
-    return maintain(run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), refresh).read("recommendations")
+    run.market.keep("user_contacts", *MODEL_LOOKUPS)
+    run.market.keep("reachable_identities")
+    refresh = _ModelRefresh(run)
+    return maintain(
+        run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), refresh.apply
+    ).read("recommendations")
 
 
-def _trained_further(run: Run, draft: Draft, pairs: DataFrame) -> FactorModel:
-    settings, seed = run.config.training, run.config.seed
-    saved = FactorModel.read(draft) or FactorModel.read(model_tables(run, WISH_MODEL).current())
-    if saved is None:
-        return training.fit(pairs, settings.model, settings.rounds, seed)
-    return training.fit_further(pairs, saved, settings.refresh_rounds, seed)
+class _ModelRefresh:
+    """What a batch of wishes does to the saved model, the serving table and the stream's own tables.
 
+    The first two are changed first, each under the name of the coming revision. A batch that is repeated after a stop
+    finds there what it has already done.
+    """
 
-def _republish(draft: Draft, current: DataFrame) -> None:
-    """Write only the rows that differ from those published, and withdraw the published rows that are gone."""
-    published = draft.read("recommendations")
-    stamps = {"model_version": F.lit(WISH_VERSION), "revision": F.lit(draft.number)}
-    changed = current.join(published, current.columns, "left_anti").withColumns(stamps)
-    draft.upsert("recommendations", changed, removed=published.join(current, PUBLISHED_KEY, "left_anti"))
+    def __init__(self, run: Run) -> None:
+        self._run = run
+        self._saved = model_tables(run, WISH_MODEL)
+        self._name = f"refresh-{hashlib.sha256(run.folder.encode()).hexdigest()[:12]}"
+        self._first_published: datetime | None = None
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        market, config = self._run.market, self._run.config
+        n_refreshes = draft.notes.get("refreshes", 0)
+        news = self._take_in(batch, draft)
+        if n_refreshes and news.isEmpty():
+            return
+        draft.notes["refreshes"] = n_refreshes + 1
+        retrain = n_refreshes % config.training.retrain_every == 0
+        if retrain:
+            self._take_in(market.sources["wishes"], draft)
+        wish_lists, published = draft.read("wish_lists"), draft.read("recommendations")
+        if not retrain:
+            wish_lists, published = (
+                materialize(rows.join(news, "base_user_id", "left_semi")) for rows in (wish_lists, published)
+            )
+        model = self._advanced_model(wish_lists.select(*USER_COURSE).distinct(), retrain, draft.number)
+        market.use({"wish_lists": wish_lists.join(market.user_contacts, "base_user_id")})
+        current = materialize(RECIPES[WISH_VERSION].recommend(market, model if retrain else model.for_users(news)))
+        changed = current.join(published, current.columns, "left_anti")
+        stamps = {"model_version": F.lit(WISH_VERSION), "revision": F.lit(draft.number)}
+        withdrawn = published.join(current, PUBLISHED_KEY, "left_anti")
+        draft.upsert("recommendations", changed.withColumns(stamps), removed=withdrawn)
+        self._publish(draft, None if retrain else changed)
+        if config.streaming.clean_up:
+            self._saved.clean_up()
+
+    def _take_in(self, arrived: DataFrame, draft: Draft) -> DataFrame:
+        """Add wishes to the stored lists, and return the entries that are new."""
+        market = self._run.market
+        counted = wishes.counted_wishes(arrived, market.reachable_identities, market.identity_join)
+        entries = wishes.with_city_names(counted, market.sources["cities"]).select(*_WISH.names).distinct()
+        return draft.append_unseen("wish_lists", entries, _WISH.names)
+
+    def _advanced_model(self, pairs: DataFrame, retrain: bool, revision: int) -> FactorModel:
+        settings, seed = self._run.config.training, self._run.config.seed
+        if not self._saved.is_done(self._name, revision):
+            with self._saved.change(self._name, revision) as draft:
+                model, pairs = FactorModel.read(draft), materialize(pairs)
+                if model is None:
+                    training.fit(pairs, settings.model, settings.rounds, seed).write(draft)
+                elif retrain:
+                    training.fit_further(pairs, model, settings.refresh_rounds, seed).write(draft)
+                else:
+                    draft.upsert("user_vectors", training.fold_in(pairs, model).users)
+        return FactorModel.read(self._saved.current())
+
+    def _publish(self, draft: Draft, additions: DataFrame | None) -> None:
+        """Add rows to the version's newest run if that is this stream's, or else publish all rows as a new run."""
+        serving, label = self._run.serving, f"{self._name} {draft.number}"
+        runs = published_runs(serving.publications(), WISH_VERSION)
+        if any(remark == label for _, remark in runs):
+            return
+        run_time, remark = max(runs, default=(datetime.min.replace(tzinfo=UTC), ""))
+        if additions is None or not remark.startswith(self._name):
+            additions = draft.read("recommendations").select(*recommendations.RECOMMENDATION)
+            run_time = max(self._clock(), run_time + timedelta(microseconds=1))
+        rows = recommendations.stamped(additions, WISH_VERSION, run_time)
+        serving.append(rows, f"{publication_name(WISH_VERSION, run_time)} {label}")
+
+    def _clock(self) -> datetime:
+        """The configured run time, running on from when it is first asked for."""
+        now = datetime.now(UTC)
+        self._first_published = self._first_published or now
+        return self._run.config.run_time + (now - self._first_published)

@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from offerloom.functions import joins
 from offerloom.functions.joins import null_safe_join, skew_join
+from offerloom.operators import purchases, recommendations, wishes
+from offerloom.operators import rates as rate_operators
 from offerloom.plans import activity, demand, evaluation, offers, rates, serving, versions
-from tests.support import session_settings
+from offerloom.plans.marketplace import Marketplace
+from tests.support import recorded_plans, session_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,6 +58,9 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample, plan_of):
     [
         versions.baseline_candidates,
         offers.ranked_offers,
+        offers.cheapest_offer_history,
+        versions.own_wish_offers,
+        evaluation.recommendable_purchases,
         activity.ranked_searches,
         rates.wish_buy_rates,
         demand.cosearched_courses,
@@ -64,8 +71,72 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample, plan_of):
         serving.serving_run_churn,
     ],
 )
-def test_no_plan_needs_a_broadcast_a_cross_join_a_global_window_or_python(spark, sample, plan_of, query):
-    with session_settings(spark, NOTHING_IS_SMALL):
-        plan = plan_of(query(spark, sample))
-    assert not re.search("Broadcast|Cartesian|Python|InArrow", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+def test_no_plan_needs_a_broadcast_a_cross_join_a_global_window_or_python(spark, sample, query):
+    with session_settings(spark, NOTHING_IS_SMALL), recorded_plans() as plans:
+        query(spark, sample).toArrow()
+    assert not plans.matching("Broadcast|Cartesian|Python|InArrow")
+    assert not plans.matching(r"Sort .*\n.*Exchange SinglePartition")
+
+
+def test_a_search_model_job_scans_the_search_log_once(spark, config):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        versions.search_model_job(spark, config)
+    assert sum(plan.count("/interests.parquet") for plan in plans) == 1
+
+
+@pytest.fixture
+def hot(spark):
+    """Tables of 400 made-up rows that all belong to one user or identity."""
+    return lambda *columns: spark.range(400).selectExpr(*columns)
+
+
+@pytest.fixture
+def largest_share(spark, monkeypatch):
+    """The largest share that one task has of the output of the first tiled join in an operator."""
+
+    def measure(module, operator):
+        outputs, join = [], joins.tiled_join
+        monkeypatch.setattr(module, "tiled_join", lambda *given: outputs.append(join(*given)) or outputs[-1])
+        with session_settings(spark, NOTHING_IS_SMALL):
+            operator()
+            sizes = [size for _, size in outputs[0].groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 400 * 400
+        return max(sizes) / sum(sizes)
+
+    return measure
+
+
+def test_identical_wishes_of_an_identity_with_identical_users_rows_are_spread(hot, largest_share):
+    wished = hot("1L AS global_user_id", "1L AS canonical_course_id", "1L AS university_id", "1L AS city_id")
+    users, cities = hot("1L AS global_user_id", "1L AS base_user_id"), hot("id", "'' AS name")
+    contacts = hot("id AS base_user_id", "id AS contact_id", "'email' AS channel")
+    assert largest_share(joins, lambda: wishes.user_wishes(wished, users, contacts, cities)) < 0.6
+
+
+@pytest.mark.parametrize("table", ["counted_wishes", "wish_interactions", "wished_courses"])
+def test_the_wishes_of_an_identity_with_many_users_are_spread(hot, largest_share, table):
+    wished = hot("1L AS global_user_id", "id AS canonical_course_id", "1L AS city_id")
+    market = Marketplace({"wishes": wished, "users": hot("1L AS global_user_id", "id AS base_user_id")})
+    market.use({"user_contacts": hot("id AS base_user_id", "id AS contact_id", "'email' AS channel")})
+    assert largest_share(joins, lambda: getattr(market, table)) < 0.6
+
+
+def test_the_purchases_of_a_user_with_many_identities_are_spread(hot, largest_share):
+    bought, users = hot("1L AS base_user_id", "id AS buy"), hot("id AS global_user_id", "1L AS base_user_id")
+    assert largest_share(joins, lambda: purchases.purchases(bought, users)) < 0.6
+
+
+def test_the_cities_and_courses_of_a_long_wish_list_are_spread(hot, largest_share):
+    market = "string(id) AS city", "id AS canonical_course_id"
+    wished = hot("1L AS base_user_id", "1L AS contact_id", "'email' AS channel", *market)
+    cheapest, known = hot("id AS id_offer", *market), hot("id AS searched", "id AS buy", "1D AS prob")
+    assert largest_share(
+        recommendations, lambda: recommendations.offers_for_wishers(wished, wished, cheapest, known)
+    ) < 0.6
+
+
+def test_the_wishes_and_purchases_of_one_user_are_spread(hot, largest_share):
+    wished = hot("1L AS base_user_id", "id AS canonical_course_id")
+    bought = hot("1L AS base_user_id", "id AS buy", "1L AS n_identities")
+    known = hot("id AS searched", "id AS buy", "1D AS prob")
+    assert largest_share(rate_operators, lambda: rate_operators.wish_buy_rates(wished, bought, known)) < 0.6

@@ -5,6 +5,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,15 @@ import pytest
 from offerloom.config import ConfigError, Sources, Streaming
 from offerloom.factors import algebra
 from offerloom.factors.model import FactorModel
+from offerloom.operators.monitoring import latest_runs
 from offerloom.operators.searches import USER_COURSE
+from offerloom.plans import models, recipes
 from offerloom.plans.recipes import RECIPES
 from offerloom.plans.run import Run
 from offerloom.sources import tables as table_sets
-from offerloom.sources.schemas import SOURCE_SCHEMAS
+from offerloom.sources.schemas import READABLE_SCHEMAS
 from offerloom.streaming import contacts, offers, orders, searches, wishes
+from offerloom.streaming.runner import arrivals, maintain
 from tests import dense
 from tests.messy import messy_tables
 from tests.support import arrow_rows, assert_same_rows, defined, rows_of, stopped_at_commit, write_tables
@@ -39,7 +43,7 @@ class Inbox:
 
     def deliver(self, name, rows):
         folder = self._folders[name]
-        pq.write_table(arrow_rows(SOURCE_SCHEMAS[name], rows), folder / ".incoming")
+        pq.write_table(arrow_rows(READABLE_SCHEMAS[name], rows), folder / ".incoming")
         (folder / ".incoming").rename(folder / f"{len(list(folder.glob('*.parquet')))}.parquet")
 
     def deliver_share(self, number, shares=3):
@@ -57,6 +61,7 @@ class Inbox:
         (searches.stream_daily_demand, ["interests"], "daily_demand", "daily_demand"),
         (contacts.stream_user_contacts, ["leads"], "user_contacts", "user_contacts"),
         (offers.stream_cheapest_offers, ["offers"], "cheapest_offers", "cheapest_offers"),
+        (offers.stream_offer_changes, ["offers", "offer_changes"], "offer_changes", "cheapest_after_changes"),
         (orders.stream_search_buy_rates, BOTH, "search_buy_rates", "search_buy_rates"),
         (orders.stream_search_to_order, BOTH, "attribution", "order_attribution"),
         (wishes.stream_wish_interactions, ["wishes"], "wish_interactions", "wish_interactions"),
@@ -116,8 +121,10 @@ def test_a_contact_is_handed_over_and_its_former_owner_falls_back(spark, config,
 
 
 def test_the_wish_model_trains_on_and_only_changes_are_republished(spark, config, messy, tmp_path):
+    without_wishes = write_tables(tmp_path / "tables", {**messy_tables(), "wishes": []})
+    config = replace(config, sources=Sources(str(without_wishes)), training=replace(config.training, retrain_every=1))
     inbox = Inbox(config, tmp_path, ["wishes"])
-    state = Run(spark, config).outputs("model_refresh", wishes.REFRESH_TABLES)
+    state = models.model_tables(Run(spark, config), models.WISH_MODEL)
     all_wishes = messy_tables()["wishes"]
     inbox.deliver("wishes", [wish for wish in all_wishes if wish[0] < 30 and wish[1] != 5])
     before = set(rows_of(wishes.stream_model_refresh(spark, inbox.config).drop("revision")))
@@ -140,6 +147,99 @@ def test_the_wish_model_trains_on_and_only_changes_are_republished(spark, config
     assert {(row[:-1] in before, row[-1]) for row in rows_of(published)} == {(True, 1), (False, 2)}
 
 
+def test_a_few_wishes_extend_the_saved_model_and_reach_the_serving_table_once(spark, config, tmp_path, monkeypatch):
+    tables = messy_tables()
+    tables["users"] += [(500, 500), (501, 501)]
+    tables["leads"] += [(500, 500, None), (501, 501, None)]
+    inbox = Inbox(
+        replace(config, sources=Sources(str(write_tables(tmp_path / "tables", tables)))), tmp_path, ["wishes"]
+    )
+    run = Run(spark, inbox.config)
+    n_past = run.serving.read().count()
+    models.als_factors(spark, inbox.config)
+    before = models.saved_model(run, models.WISH_MODEL)
+
+    def refreshed():
+        for folder, committed in (("wish_model", True), ("serving", True), ("model_refresh", False)):
+            with stopped_at_commit(folder, committed=committed):
+                wishes.stream_model_refresh(spark, inbox.config)
+        current = wishes.stream_model_refresh(spark, inbox.config).drop("revision")
+        newest_run = latest_runs(run.serving.read()).where("model_version = '3.0'")
+        assert_same_rows(newest_run.select(*current.columns), current)
+        assert run.serving.read().count() == n_past + current.count()
+        return current, models.saved_model(run, models.WISH_MODEL)
+
+    inbox.deliver("wishes", [(500, 1, 1, 0), (500, 888, 1, 0)])
+    first, retrained = refreshed()
+    assert retrained.rounds == before.rounds + config.training.refresh_rounds
+    assert set(rows_of(retrained.users, "id")) == {*rows_of(before.users, "id"), (500,)}
+    assert set(rows_of(retrained.courses, "id")) == {*rows_of(before.courses, "id"), (888,)}
+
+    scored, top_courses = set(), recipes.top_courses
+    monkeypatch.setattr(
+        recipes, "top_courses", lambda model, n: scored.update(rows_of(model.users, "id")) or top_courses(model, n)
+    )
+    inbox.deliver("wishes", [(501, 2, 1, 6)])
+    second, folded = refreshed()
+    assert scored == set(rows_of(second.exceptAll(first), "base_user_id")) == {(501,)}
+    assert rows_of(folded.courses) == rows_of(retrained.courses)
+    assert [row for row in rows_of(folded.users) if row[0] != 501] == rows_of(retrained.users)
+
+
+def test_a_late_search_reopens_only_its_own_users_week(spark, config, tmp_path, monkeypatch):
+    def on(day):
+        return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=day)
+
+    inbox = Inbox(config, tmp_path, BOTH)
+    inbox.deliver("interests", [(1000 * user + day, user, 1, "", on(day), "") for user in (1, 2) for day in range(365)])
+    inbox.deliver(
+        "course_orders",
+        [(1000 * user + day, user, "paid", False, on(day + 0.5)) for user in (1, 2) for day in (10, 180, 364)],
+    )
+    expected = {order: search for order, _, search, _ in rows_of(orders.stream_search_to_order(spark, inbox.config))}
+    sizes, attribute = [], orders.attribution.attribute_orders
+
+    def watched(*sides):
+        sizes.append([side.count() for side in sides])
+        return attribute(*sides)
+
+    monkeypatch.setattr(orders.attribution, "attribute_orders", watched)
+    inbox.deliver("interests", [(5000, 1, 2, "", on(10.25), ""), (5001, 2, 2, "", on(364.25), "")])
+    attributed = rows_of(orders.stream_search_to_order(spark, inbox.config), "order_id", "search_id")
+    assert dict(attributed) == {**expected, 1010: 5000, 2364: 5001}
+    assert sizes == [[2, 2 * (8 + 1)]]
+
+
+def test_the_rates_stream_follows_identities_when_it_starts_again(spark, config, tmp_path):
+    tables = messy_tables()
+    folder = write_tables(tmp_path / "tables", {**tables, "users": tables["users"][10:]})
+    inbox = Inbox(replace(config, sources=Sources(str(folder))), tmp_path, BOTH)
+    inbox.deliver_share(0, shares=1)
+    orders.stream_search_buy_rates(spark, inbox.config)
+    write_tables(folder, {**tables, "users": tables["users"][:40]})
+    assert_same_rows(orders.stream_search_buy_rates(spark, inbox.config), defined(folder, "search_buy_rates"))
+
+
+def test_with_clean_up_forty_batches_leave_few_folders(spark, config, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_sets, "MAX_FOLDERS", 4)
+    inbox = Inbox(config, tmp_path, ["line_items"])
+    run = Run(spark, replace(config, streaming=replace(inbox.config.streaming, clean_up=True)))
+    not_its_own = Path(run.folder, "newest", "lines", "000000-from-another-run")
+    not_its_own.mkdir(parents=True)
+    for number in range(40):
+        inbox.deliver("line_items", [(number, number)])
+    layouts = {"lines": table_sets.Layout(READABLE_SCHEMAS["line_items"], key=["order_id"])}
+
+    stored = maintain(
+        run, "newest", layouts, arrivals(run, "line_items"), lambda batch, draft: draft.upsert("lines", batch)
+    )
+
+    assert rows_of(stored.read("lines")) == [(number, number) for number in range(40)]
+    assert len(list(not_its_own.parent.iterdir())) <= 2 * 4
+    assert len(list(Path(run.folder).glob("newest/_commits/*.json"))) == 2
+    assert not_its_own.exists()
+
+
 def test_a_file_written_long_ago_is_still_taken_in(spark, config, messy, tmp_path):
     inbox = Inbox(config, tmp_path, ["offers"])
     inbox.deliver_share(0, shares=2)
