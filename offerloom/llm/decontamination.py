@@ -2,7 +2,7 @@
 
 An item has leaked into a document that contains at least a `threshold` share of the item's word shingles. Their Jaccard
 similarity, which MinHash measures, vanishes as the document grows. So items are partitioned by size, as in Zhu et al.,
-"LSH Ensemble" (2016), and each partition meets the documents cut into windows no larger than its own items.
+"LSH Ensemble" (2016), and each partition meets a document's shingles in windows no larger than its own items.
 
 Take one hash function and an item of q shingles. Its lowest shingle is in the document with a probability of at least
 `threshold`, and is then also the lowest of its window of w shingles with a probability of at least q / (q + w - 1).

@@ -8,6 +8,7 @@ role, text). Further columns are ignored.
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from offerloom.llm.toxicity import ToxicityModel, train_toxicity
 from offerloom.llm.url_filter import judge_urls, rule_table
 from offerloom.llm.warc import PAGE_ID_FIELD, read_records, write_archives
 
+# Plain DuckDB SQL for the queries whose result it can state; see `offerloom.definitions`.
+SQL_FOLDERS = (Path(__file__).parent / "sql",)
+
 TOXIC_FROM = 0.3
 
 # Verdict, host and path of each rule.
