@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,15 @@ from offerloom.functions.lineage import checkpoint
 from offerloom.llm.selection import sample_texts
 from offerloom.llm.text.columns import per_text, valid_text
 from offerloom.llm.text.ragged import Ragged
-from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positions_in
+from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positions_in, scrambled
 
 CHARACTER_NGRAM = 5
+N_VIEWS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Settings of the fit. At most 2 x `max_examples` lists of at most `max_features` counts are collected."""
+    """Settings of the fit. What is collected for it is bounded by `max_examples` times `max_features`."""
 
     max_examples: int = 20_000  # of each kind, toxic and unlabelled, drawn at random
     max_features: int = 2_000
@@ -52,6 +54,13 @@ class Examples(NamedTuple):
     toxic: np.ndarray
     unlabelled: np.ndarray
 
+    @classmethod
+    def from_views(cls, table: pa.Table) -> Examples:
+        """One example for each of the `_views` of each row."""
+        present, values = map(pc.list_flatten, table["views"].flatten())
+        kinds = (np.repeat(table[kind].to_numpy(), N_VIEWS) for kind in ("toxic", "unlabelled"))
+        return cls(Ragged.from_arrow(present), values.to_numpy(), *kinds)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -66,7 +75,7 @@ class ToxicityModel:
         return per_text(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_predict(*_feature_values(texts, self.features), self.weights, self.bias))
+        return pa.array(_predict(*_feature_values(plain_words(texts), self.features), self.weights, self.bias))
 
 
 def train_toxicity(
@@ -90,15 +99,11 @@ def train_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     features = _telling_features(examples, n_toxic, n_others, settings)
 
-    def describe(texts: pa.Array) -> pa.Array:
-        present, values = _feature_values(texts, features)
-        return pa.StructArray.from_arrays([present.to_arrow(), present.holding(values).to_arrow()], ["at", "values"])
-
-    described = per_text("text", describe, "struct<at: array<int>, values: array<float>>").alias("features")
-    table = examples.select("toxic", "unlabelled", described).toArrow().flatten()
-    present, values = (Ragged.from_arrow(table[f"features.{part}"]) for part in ("at", "values"))
-    kinds = (table[kind].to_numpy() for kind in ("toxic", "unlabelled"))
-    return ToxicityModel(features, *minimize_risk(Examples(present, values.values, *kinds), prior, settings))
+    views = per_text(
+        "text", lambda texts: _views(texts, features), "struct<at: array<array<int>>, values: array<float>>"
+    )
+    table = examples.select("toxic", "unlabelled", views.alias("views")).toArrow()
+    return ToxicityModel(features, *minimize_risk(Examples.from_views(table), prior, settings))
 
 
 def minimize_risk(examples: Examples, prior: float, settings: ToxicityTraining) -> tuple[np.ndarray, float]:
@@ -176,10 +181,30 @@ def _word_features(words: Words) -> Ragged:
     )
 
 
-def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple[Ragged, np.ndarray]:
+def _feature_values(words: Words, features: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """For each text the positions in `features` of those that it has, and their values."""
-    words = plain_words(texts)
     by_word = _word_features(words)
     positions = positions_in(features, by_word.values).astype(np.int32)
     present, counts = words.texts.expand(by_word.holding(positions).where(positions >= 0)).counted()
     return present, 1 + np.log(counts, dtype=np.float32)
+
+
+def _views(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """The features of each whole text, and of two random halves of its distinct words.
+
+    The halves are a form of dropout: an insult that mostly comes with others must also weigh enough on its own.
+    Their values are scaled to the length that the vector of the whole text has.
+    """
+    words = plain_words(texts)
+    hashes, owners = words.vocabulary_hashes()[words.texts.values], words.texts.owners
+    half = (scrambled(hashes + words.texts.holding(hashes).sums()[owners]) % np.uint64(2)).astype(np.int64)
+    view = np.concatenate([N_VIEWS * owners, N_VIEWS * owners + 1 + half])
+    dealt = Ragged.of_lengths(
+        np.tile(words.texts.values, 2)[np.argsort(view)], np.bincount(view, None, N_VIEWS * len(texts))
+    )
+    present, values = _feature_values(words._replace(texts=dealt), features)
+    values[present.owners % N_VIEWS > 0] *= np.sqrt(2)
+    by_text = pa.ListArray.from_arrays(np.arange(0, present.n_rows + 1, N_VIEWS), present.to_arrow())
+    return pa.StructArray.from_arrays(
+        [by_text, Ragged(values, present.offsets[::N_VIEWS]).to_arrow()], ["at", "values"]
+    )
