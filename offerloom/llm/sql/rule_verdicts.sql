@@ -1,4 +1,4 @@
--- Each page's verdict by the longest rule that fits it, which is the whole verdict where no page declares an alias.
+-- Each page's verdict by the longest rule that fits it: the whole verdict where no page is the alias of a blocked one.
 WITH located AS (
     SELECT page_id,
            translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.graph import connected_components
 from offerloom.functions.joins import broadcast_if_small, skew_join
 from offerloom.functions.lineage import materialize
-from offerloom.llm.urls import address_of, declared_aliases, host_of, path_of, resolved_address
+from offerloom.llm.urls import address_of, declared_aliases, host_of, path_of, plain_address_of, resolved_address
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -34,24 +34,31 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     rule fits is allowed, unless it is an alias of a blocked address; `alias_of` is then the first of those in sorted
     order.
 
-    Edges come from the canonical links and refresh tags in `html`, and from `redirects` (`url`, `location`), as a
-    crawler logs them. They may form cycles and lead through addresses that are no pages. A URL that is null or has no
-    host fits no rule, has no alias and is allowed. Rules without a host or verdict are ignored, a null path in a rule
-    fits all paths, and a verdict other than `allow` and `block` is an error. Repeated rows get the same verdict.
+    Edges come from the canonical links and refresh tags in `html`, from `redirects` (`url`, `location`) as a crawler
+    logs them, and from every address to its `plain_address_of`. They may form cycles and lead through addresses that
+    are no pages. A URL that is null or has no host fits no rule, has no alias and is allowed. Rules without a host or
+    verdict are ignored, a null path in a rule fits all paths, and a verdict other than `allow` and `block` is an error.
+    Repeated rows get the same verdict.
     """
     url = F.col("url")
     pages = materialize(pages.select("page_id", url, declared_aliases(F.col("html")).alias("aliases")))
     links = pages.select(url, F.explode("aliases").alias("location"))
     if redirects is not None:
         links = links.union(redirects.select(url, "location"))
-    ends = links.select(address_of(url).alias("one"), resolved_address(url, F.col("location")).alias("other"))
-    edges = (
-        materialize(ends).where("one != other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    declared = materialize(
+        links.select(address_of(url).alias("one"), resolved_address(url, F.col("location")).alias("other"))
     )
     located = pages.select(
         "page_id", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")
     )
-    addresses = located.select("address").union(edges.selectExpr("explode(array(high, low))")).distinct()
+    named = located.select("address").union(declared.selectExpr("explode(array(one, other))")).distinct()
+    implied = materialize(named.select("address", plain_address_of(F.expr("'://' || address")).alias("plain")))
+    edges = (
+        declared.union(implied)
+        .where("one != other")
+        .selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    )
+    addresses = implied.selectExpr("explode(array(address, plain)) AS address").distinct()
     ruled = materialize(_deciding_rules(addresses, rules))
     judged = skew_join(skew_join(located, ruled, "address", "left"), _blocked_aliases(edges, ruled), "address", "left")
     return judged.selectExpr(

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 
+# What an address can carry without naming another page: a user, a final dot, a default port, and tracking parameters.
+HOST_TRIMMINGS = r"(?s)^.*@|\.?(?::80|:443)?\z"
+TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|gclid|fbclid)=[^&]*&?"
+
 # The inside of a link or meta tag. Comments and scripts match too, without the group, so that tags in them are skipped.
 LINK_OR_META_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
 CANONICAL_TARGET = r"""(?is)^link(?=.*\srel\s*=\s*["']?\s*canonical\b).*?\shref\s*=\s*["']?\s*([^\s"']+)"""
@@ -32,6 +36,13 @@ def address_of(url: Column) -> Column:
     return F.when(_part(url, 1) != "", F.concat(host_of(url), path_of(url), _part(url, 3)))
 
 
+def plain_address_of(url: Column) -> Column:
+    """The address that is canonical without saying so: no `HOST_TRIMMINGS`, no tracking, and at least the path `/`."""
+    host = F.regexp_replace(host_of(url), HOST_TRIMMINGS, "")
+    query = F.regexp_replace(F.regexp_replace(_part(url, 3), TRACKING_PARAMETER, ""), r"[?&]\z", "")
+    return F.when(host != "", F.concat(host, F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/")), query))
+
+
 def declared_aliases(html: Column) -> Column:
     """The targets of a page's canonical links and refresh redirects, as they are written."""
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(LINK_OR_META_TAG), 1), "")
@@ -40,14 +51,14 @@ def declared_aliases(html: Column) -> Column:
     return F.transform(F.array_remove(targets, ""), lambda target: F.replace(target, F.lit("&amp;"), F.lit("&")))
 
 
-def resolved_address(base: Column, reference: Column) -> Column:
-    """The address that `reference`, absolute or relative, names on the page at the URL `base`, or null."""
-    own_path, own_query = (F.regexp_extract(reference, r"^([^?#]*)([^#]*)", group) for group in (1, 2))
+def resolved_address(base: Column, link: Column) -> Column:
+    """The address that `link`, absolute or relative, names on the page at the URL `base`, or null."""
+    own_path, own_query = (F.regexp_extract(link, r"^([^?#]*)([^#]*)", group) for group in (1, 2))
     folder = F.concat(F.regexp_replace(path_of(base), r"/[^/]*\z", ""), F.lit("/"))
     path = _without_dots(F.when(own_path.startswith("/"), own_path).otherwise(F.concat(folder, own_path)))
     return (
-        F.when(reference.rlike(f"^(?:{SCHEME})?//"), address_of(F.concat(F.lit(":"), reference)))
-        .when(reference.rlike(f"^{SCHEME}") | (_part(base, 1) == ""), None)
+        F.when(link.rlike(f"^(?:{SCHEME})?//"), address_of(F.concat(F.lit(":"), link)))
+        .when(link.rlike(f"^{SCHEME}") | (_part(base, 1) == ""), None)
         .when(own_path != "", F.concat(host_of(base), path, own_query))
         .when(own_query != "", F.concat(host_of(base), path_of(base), own_query))
     )

@@ -28,7 +28,7 @@ def test_the_longest_fitting_rule_decides(spark, either_join):
         ("http://notexample.org/es/1", "notexample.org", "/es/1", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://example.org?/es/", "example.org", "", None, "allow"),
-        ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
+        ("http://example.org:81/es/", "example.org:81", "/es/", None, "allow"),
         ("http://É.net/to/http://example.org/es/\n", "É.net", "/to/http://example.org/es/\n", None, "allow"),
         ("x://any.test", "any.test", "", "any.test", "block"),
         ("http://a.tie/xy", "a.tie", "/xy", "tie/xy", "allow"),
@@ -68,6 +68,20 @@ def test_a_block_reaches_aliases_but_neither_an_allowed_page_nor_what_lies_behin
     assert not plans.matching("Python|Pandas|InArrow|ExistingRDD|Cartesian|NestedLoop")
 
 
+def test_other_spellings_of_a_blocked_address_are_its_aliases(spark):
+    spellings = [
+        "http://bad.test",
+        "http://me@bad.test.:80/",
+        "https://hop.test/?a=1&utm_source=x&gclid=y",
+        "http://hop.test/?utm_id=z&a=1",
+    ]
+    others = ["http://bad.test:8080/", "http://hop.test/?a=1&not_utm_id=z"]
+    pages = table(spark, PAGES, [(number, url, None) for number, url in enumerate(spellings + others)])
+    redirects = table(spark, REDIRECTS, [("http://hop.test/?a=1", "https://bad.test:443/")])
+    found = rows_of(judge_urls(pages, rule_table(spark, GOOD_AND_BAD), redirects), "page_id", "rule", "alias_of")
+    assert [row[1:] for row in found] == [(None, "bad.test/")] * len(spellings) + [(None, None)] * len(others)
+
+
 def test_verdicts_over_chains_cycles_and_a_hub_equal_brute_force(spark, either_join):
     rng = random.Random(0)
     hosts = rng.choices(["plain", "good", "bad"], [30, 2, 1], k=300)
@@ -87,11 +101,11 @@ def test_verdicts_over_chains_cycles_and_a_hub_equal_brute_force(spark, either_j
     assert 3 * hosts.count("bad") < sum(verdict == "block" for _, verdict in found) < 280
 
 
-def test_references_resolve_as_in_a_browser(spark):
-    references = [
+def test_links_resolve_as_in_a_browser(spark):
+    links = [
         "g", "./g", "g/", "/g", "//g/x", "?y", "g?y#s", ".", "..", "../", "../../../g", "/./g", "g/../h", "ftp://o/p"
     ]
-    pairs = [(base, reference) for base in ("http://a/b/c/d?q", "http://a") for reference in references]
+    pairs = [(base, link) for base in ("http://a/b/c/d?q", "http://a") for link in links]
     nowhere = [("http://a/b", "#top"), ("http://a/b", "mailto:x@y"), ("no host", "/g"), (None, "g")]
     found = table(spark, REDIRECTS, pairs + nowhere).select("*", resolved_address(F.col("url"), F.col("location")))
     expected = {(*pair, urljoin(*pair).partition("://")[2].partition("#")[0]) for pair in pairs}
