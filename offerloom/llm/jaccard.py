@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -39,6 +39,9 @@ SET_SCHEMA = "id bigint, n_shingles bigint, key binary, tokens array<bigint>, n_
 
 # A short set still costs a pass of the probing loop, so it takes up this much room in a stripe.
 MIN_SET_WEIGHT = 256
+# More stripes mean more copies of each set, so stripes are cut smaller, down to this share, only to keep cores busy.
+MIN_STRIPE_SHARE = 1 / 8
+TILES_PER_CORE = 4
 SUFFIX_PARTS = 8
 
 
@@ -48,8 +51,8 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    block_bytes: int = 16 << 20
-    stripe_tokens: int = 1 << 18
+    block_bytes: int = 8 << 20
+    stripe_tokens: int = 1 << 21
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -139,8 +142,8 @@ def _placements(classes: DataFrame, join: JaccardJoin) -> DataFrame:
     indexed = postings.where("indexed")
     homes = materialize(indexed.groupBy("key", "n_shingles").agg(F.expr("max(struct(demand, token)).token AS home")))
     weight = F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT))
-    # Blocks are half full on average, so that only those of large groups need several stripes.
-    n_blocks = math.ceil(2 * (homes.agg(F.sum(weight)).first()[0] or 1) / join.stripe_tokens)
+    # Blocks hold half of the smallest stripe on average, so that only those of large groups are cut.
+    n_blocks = math.ceil(2 * (homes.agg(F.sum(weight)).first()[0] or 1) / (MIN_STRIPE_SHARE * join.stripe_tokens))
     residents = homes.select("key", "n_shingles", F.pmod(F.xxhash64("home"), n_blocks).alias("block"))
     index = (
         indexed.join(residents.drop("n_shingles"), "key")
@@ -161,11 +164,16 @@ def _placements(classes: DataFrame, join: JaccardJoin) -> DataFrame:
 def _into_tiles(classes: DataFrame, placements: DataFrame, stripe_tokens: int) -> DataFrame:
     """Each placed class in one stripe of its own kind, once for every stripe of the other kind."""
     kinds = {"resident": "resident", "visitor": "NOT resident"}
-    counts = (
-        F.expr(f"ceil(sum(if({own}, weight, 0)) / {stripe_tokens}) AS {kind}_stripes") for kind, own in kinds.items()
-    )
+    for_all_cores = math.isqrt(TILES_PER_CORE * classes.sparkSession.sparkContext.defaultParallelism)
+
+    def count_stripes(own: str) -> Column:
+        full = F.expr(f"sum(if({own}, weight, 0))") / stripe_tokens
+        return F.ceil(F.greatest(full, F.least(full / MIN_STRIPE_SHARE, F.lit(for_all_cores))))
+
+    counts = (count_stripes(own).alias(f"{kind}_stripes") for kind, own in kinds.items())
     crowded = placements.groupBy("block").agg(*counts).where("resident_stripes * visitor_stripes > 1")
-    tiles = skew_join(classes.join(placements, "key"), broadcast_if_small(materialize(crowded)), "block", "left")
+    placed = classes.join(broadcast_if_small(placements), "key")
+    tiles = skew_join(placed, broadcast_if_small(materialize(crowded)), "block", "left")
     for kind, own in kinds.items():
         stripes = f"coalesce({kind}_stripes, 1)"
         numbers = f"if({own}, array(pmod(xxhash64(key), {stripes})), sequence(0L, {stripes} - 1))"
@@ -188,9 +196,8 @@ class PrefixIndex:
         self._ratio = ratio
         self._sizes, self._n_probed = tile["n_shingles"].to_numpy(), tile["n_probed"].to_numpy()
         # Only the later of two sets in this order probes for the other, so that each pair is verified once.
-        self._order = self._sizes * (len(tile) + 1) + pc.rank(
-            tile["key"], tiebreaker="dense"
-        ).to_numpy().astype(np.int64)
+        by_key = pc.rank(tile["key"], tiebreaker="dense").to_numpy().astype(np.int64)
+        self._order = self._sizes * (len(tile) + 1) + by_key
         tokens = Ragged.from_arrow(tile["tokens"])
         universe, codes = np.unique(tokens.values, return_inverse=True)
         self._sets, self._owners = tokens.holding(codes), tokens.owners

@@ -1,9 +1,9 @@
 """The shingle set of each document in one global order, rarest shingle first.
 
 A corpus has about one shingle per word, so a row for each would move many times its size. Instead the texts are dealt
-into blocks. Each block counts its own shingles and sends one packed array of 32-bit fingerprints to each bucket; each
-bucket adds up the counts of all blocks and answers with the fingerprints that more than one document has. However
-frequent a shingle is, it travels once per block. Shingles that happen to share a fingerprint merely seem more frequent.
+into blocks, one per task. Each block counts its own shingles and sends one packed array of 32-bit fingerprints to each
+bucket; each bucket adds up the counts of all blocks and answers with one byte per fingerprint. However frequent a
+shingle is, it travels once per block. Shingles that happen to share a fingerprint merely seem more frequent.
 
 A shared shingle is written as a *token*: its frequency class above 56 bits of its hash, so that tokens in ascending
 order are rare-first. Shingles of a single document come before all tokens and can match nothing; they are only counted.
@@ -12,20 +12,23 @@ order are rare-first. Shingles of a single document come before all tokens and c
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offerloom.llm.selection import row_key
 from offerloom.llm.text.columns import valid_text
 from offerloom.llm.text.ragged import Ragged
-from offerloom.llm.text.words import chunks, positions_in, spaced_words
+from offerloom.llm.text.words import chunks, spaced_words
 
 MIN_BLOCK_BYTES = 1 << 20
-BLOCKS_PER_CORE = 16
+BLOCKS_PER_CORE = 4
+# Every block writes to every bucket. So that each array still stands for this much text, the blocks of a corpus of
+# terabytes grow with its square root: to 80 MB at 100 TB.
+MIN_BYTES_PER_ARRAY = 64
 HASH_BITS = 56
 
 # Given some rows of documents, all their shingles and their tokens, the rows to keep of them.
@@ -35,43 +38,47 @@ Summary = Callable[[pa.Table, Ragged, Ragged], pa.Table]
 def rare_first_sets(
     docs: DataFrame, shingle_words: int, block_bytes: int, summarize: Summary, schema: str
 ) -> DataFrame:
-    """What `summarize` makes of all `docs` (`doc_id`, `text`), in blocks of at most about `block_bytes` of text."""
+    """What `summarize` makes of all `docs` (`doc_id`, `text`), in blocks of about `block_bytes` of text."""
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    for_all_cores = BLOCKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(size / block_bytes), min(math.ceil(size / MIN_BLOCK_BYTES), for_all_cores))
+    n_blocks = _count_blocks(texts, block_bytes)
+
+    def one_task_per(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_blocks, number).groupBy(number)
+
     # Both passes over the blocks read the same shuffle files.
-    blocks = texts.withColumn("block", F.pmod(row_key(), n_blocks)).groupBy("block")
-    answers = (
-        blocks.applyInArrow(
-            lambda block: _count_block(block, shingle_words, n_blocks),
-            "asker bigint, bucket bigint, prints binary, counts binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_answer_bucket, "asker bigint, bucket bigint, prints binary, classes binary")
+    blocks = one_task_per(texts.withColumn("block", F.pmod(row_key(), n_blocks).cast("int")), "block")
+    questions = blocks.applyInArrow(
+        lambda block: _count_block(
+            block, shingle_words, n_blocks
+        ), "asker int, bucket int, prints binary, counts binary"
     )
+    answers = one_task_per(questions, "bucket").applyInArrow(_answer_bucket, "asker int, bucket int, classes binary")
 
     def order_block(block: pa.Table, answered: pa.Table) -> pa.Table:
-        answered = answered.sort_by("bucket")
-        prints, classes = Ragged.from_binary(
-            answered["prints"], np.uint32
-        ), Ragged.from_binary(answered["classes"], np.uint8).values
-        shared = answered["bucket"].to_numpy()[prints.owners] << 32 | prints.values
-        summaries = []
-        for rows, shingles in _shingle_sets(block, shingle_words):
-            found = positions_in(shared, _counting_keys(shingles.values, n_blocks))
-            kept = shingles.where(found >= 0)
-            hashes = (kept.values >> np.uint64(64 - HASH_BITS)).view(np.int64)
-            tokens = kept.holding(classes[found[found >= 0]].astype(np.int64) << HASH_BITS | hashes).as_sets()
-            summaries.append(summarize(rows, shingles, tokens))
-        return pa.concat_tables(summaries)
+        shingles = _shingle_sets(block, shingle_words)
+        asked = np.unique(_counting_keys(shingles.values, n_blocks), return_inverse=True)[1]
+        classes = Ragged.from_binary(answered.sort_by("bucket")["classes"], np.uint8).values[asked]
+        shared = shingles.where(classes > 0)
+        hashes = (shared.values >> np.uint64(64 - HASH_BITS)).view(np.int64)
+        tokens = shared.holding(classes[classes > 0].astype(np.int64) << HASH_BITS | hashes)
+        return summarize(block, shingles, tokens.as_sets())
+
+    return blocks.cogroup(one_task_per(answers, "asker")).applyInArrow(order_block, schema)
 
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(order_block, schema)
 
+def _count_blocks(texts: DataFrame, block_bytes: int) -> int:
+    size = texts.selectExpr("sum(16 + coalesce(octet_length(text), 0))").first()[0] or 1
+    for_all_cores = BLOCKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    wanted = max(size / block_bytes, min(size / MIN_BLOCK_BYTES, for_all_cores))
+    return math.ceil(min(wanted, math.sqrt(size / MIN_BYTES_PER_ARRAY)))
 
-def _shingle_sets(block: pa.Table, shingle_words: int) -> Iterator[tuple[pa.Table, Ragged]]:
-    for rows in chunks(block["text"]):
-        yield block[rows], spaced_words(block["text"][rows].combine_chunks()).shingles(shingle_words).as_sets()
+
+def _shingle_sets(block: pa.Table, shingle_words: int) -> Ragged:
+    texts = block["text"]
+    parts = [spaced_words(texts[rows].combine_chunks()).shingles(shingle_words).as_sets() for rows in chunks(texts)]
+    return Ragged.of_lengths(
+        np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts])
+    )
 
 
 def _counting_keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -81,9 +88,8 @@ def _counting_keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _count_block(block: pa.Table, shingle_words: int, n_buckets: int) -> pa.Table:
-    keys = np.concatenate([_counting_keys(sets.values, n_buckets) for _, sets in _shingle_sets(block, shingle_words)])
-    keys, counts = np.unique(keys, return_counts=True)
-    buckets, lengths = np.unique(keys >> 32, return_counts=True)
+    keys, counts = np.unique(_counting_keys(_shingle_sets(block, shingle_words).values, n_buckets), return_counts=True)
+    buckets, lengths = np.unique((keys >> 32).astype(np.int32), return_counts=True)
     prints, counts = (Ragged.of_lengths(values.astype(np.uint32), lengths).to_binary() for values in (keys, counts))
     return pa.table(
         {"asker": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, "prints": prints, "counts": counts}
@@ -91,11 +97,9 @@ def _count_block(block: pa.Table, shingle_words: int, n_buckets: int) -> pa.Tabl
 
 
 def _answer_bucket(asked: pa.Table) -> pa.Table:
+    """The class of each fingerprint: 0 if one document has it, and four more to each doubling as far as bits allow."""
     prints = Ragged.from_binary(asked["prints"], np.uint32)
     numbers = np.unique(prints.values, return_inverse=True)[1]
-    frequencies = np.bincount(numbers, Ragged.from_binary(asked["counts"], np.uint32).values)[numbers]
-    shared = prints.where(frequencies > 1)
-    # Four classes to each doubling of the frequency, as far as the bits above the hash allow.
-    classes = np.minimum(4 * np.log2(frequencies[frequencies > 1]), (1 << 63 - HASH_BITS) - 1).astype(np.uint8)
-    answers = {"prints": shared.to_binary(), "classes": shared.holding(classes).to_binary()}
-    return pa.table({"asker": asked["asker"], "bucket": asked["bucket"], **answers})
+    frequencies = np.bincount(numbers, Ragged.from_binary(asked["counts"], np.uint32).values)
+    classes = np.minimum(4 * np.log2(frequencies), (1 << 63 - HASH_BITS) - 1).astype(np.uint8)
+    return asked.select(["asker", "bucket"]).append_column("classes", prints.holding(classes[numbers]).to_binary())

@@ -5,6 +5,7 @@ import pytest
 
 from offerloom.llm import jaccard
 from offerloom.llm.jaccard import JaccardJoin, jaccard_groups, remove_near_duplicates
+from offerloom.llm.rare_first import rare_first_sets
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, edited, links_and_components, prose, table
 from tests.support import rows_of
 
@@ -65,6 +66,16 @@ def test_a_large_group_of_near_copies_is_cut_into_bounded_tiles(spark, monkeypat
     assert max(sizes.values()) < 70
 
 
+def test_the_texts_are_shuffled_once_for_both_passes(spark, capsys):
+    sets = rare_first_sets(
+        table(spark, DOCUMENTS, mixed_corpus()), 3, 20_000, lambda docs, *_: docs.select(["doc_id"]), "doc_id bigint"
+    )
+    assert len(sets.collect()) == len(mixed_corpus())
+    sets.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert (final_plan.count("- Exchange"), final_plan.count("- ReusedExchange")) == (3, 1)
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark, long_text):
     half = long_text[: len(long_text) // 2]
     rows = [(1, long_text), (2, f"a new start {long_text}"), (3, f"{half} {half[::-1]}")]
