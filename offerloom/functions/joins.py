@@ -76,9 +76,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
         # The deal is stored, so that a task which runs again cannot put a row in another stripe.
         stripe = F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {own}_stripes)")
         dealt = materialize(rows.join(crowded, key).withColumn(own, stripe))
-        return spread(
-            dealt.selectExpr(*rows.columns, own, f"explode(sequence(0L, {other}_stripes - 1)) AS {other}"), *tile
-        )
+        every_other = f"explode(sequence(0L, {other}_stripes - 1)) AS {other}"
+        return spread(dealt.selectExpr(*rows.columns, own, every_other), *tile)
 
     tiled = into_tiles(left, "_left", "_right").join(into_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
     return left.join(crowded, key, "left_anti").join(right, key).unionByName(tiled)

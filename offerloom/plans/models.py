@@ -93,9 +93,8 @@ def saved_model_report(spark: SparkSession, source: Source) -> DataFrame:
     pairs, model = wish_pairs(run), saved_model(run, WISH_MODEL)
     cohorts = user_cohorts(run, pairs)
     errors = metrics.full_matrix_mse(model, pairs, cohorts)
-    return metrics.precision(
-        model, pairs, cohorts, run.config.training.precision_at
-    ).join(errors, ["cohort", "n_users"])
+    hits = metrics.precision(model, pairs, cohorts, run.config.training.precision_at)
+    return hits.join(errors, ["cohort", "n_users"])
 
 
 def model_tables(run: Run, name: str) -> TableSet:

@@ -84,23 +84,22 @@ def merge_rates(draft: Draft, batch: Marketplace, *further_users: DataFrame) ->
     these users in one scan, and only the searched courses whose pairs change are rewritten.
     """
     spark, arrived = draft.tables.spark, [batch.searched_courses, batch.bought_courses]
-    known = [draft.read("searched"), draft.read("bought")]
+    known = [draft.read("searched"), draft.read("bought"), batch.identity_counts]
     is_first = not draft.has("rates")
     if not is_first:
         arrived = side_by_side(spark, materialize, arrived)
         users = materialize(union_all(rows.select("base_user_id") for rows in (*arrived, *further_users)).distinct())
         known = side_by_side(spark, lambda rows: materialize(rows.join(users, "base_user_id", "left_semi")), known)
-    (searched, bought), (old_searches, old_weights) = arrived, known
+    (searched, bought), (old_searches, old_weights, identities) = arrived, known
     additions = {
         "searched": searched.join(old_searches, searched.columns, "left_anti"),
-        "bought": purchases.weight_changes(old_weights, bought, batch.identity_counts),
+        "bought": purchases.weight_changes(old_weights, bought, identities),
     }
     new_searches, new_weights = side_by_side(spark, lambda name: draft.append(name, additions[name]), additions)
-    changes = rates.pair_counts(new_searches, old_weights.union(new_weights)).union(
-        rates.pair_counts(old_searches, new_weights)
-    )
-    if not is_first:
-        changes = materialize(changes)
-    draft.upsert(
-        "rates", rates.changed_rates(draft.read("rates"), changes), removed=changes.select("searched").distinct()
-    )
+    by_new_searches = rates.pair_counts(new_searches, old_weights.union(new_weights))
+    if is_first:
+        draft.replace("rates", rates.with_shares(by_new_searches.where("qtd > 0")))
+        return
+    changes = materialize(by_new_searches.union(rates.pair_counts(old_searches, new_weights)))
+    changed_courses = changes.select("searched").distinct()
+    draft.upsert("rates", rates.changed_rates(draft.read("rates"), changes), removed=changed_courses)

@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can write to."""
+"""Folders and small JSON documents on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._files.isFile(self._root)
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files under the path, and their bytes."""
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names that match a glob pattern; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]

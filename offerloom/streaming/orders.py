@@ -35,12 +35,9 @@ def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     if tables.current().has("rates"):
         buyers = materialize(reweighed_buyers(tables.current(), run.market))
         if not buyers.isEmpty():
+            quiet = run.market.with_activity(*(no_rows(spark, SOURCE_SCHEMAS[name]) for name in ACTIVITY))
             with tables.change() as draft:
-                merge_rates(
-                    draft,
-                    run.market.with_activity(*(no_rows(spark, SOURCE_SCHEMAS[name]) for name in ACTIVITY)),
-                    buyers,
-                )
+                merge_rates(draft, quiet, buyers)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         merge_rates(draft, run.market.with_activity(*(rows_of(batch, name) for name in ACTIVITY)))

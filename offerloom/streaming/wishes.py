@@ -59,10 +59,8 @@ def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     run.market.keep("user_contacts", *MODEL_LOOKUPS)
     run.market.keep("reachable_identities")
-    refresh = _ModelRefresh(run)
-    return maintain(
-        run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), refresh.apply
-    ).read("recommendations")
+    stored = maintain(run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), _ModelRefresh(run).apply)
+    return stored.read("recommendations")
 
 
 class _ModelRefresh:
