@@ -36,28 +36,23 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     responses = nested.where(F.col("record.record_type").isin(*RESPONSE_TYPES))
     companions = nested.where(F.col("record.record_type").isin(*COMPANION_COLUMNS))
     places = _capture_ids(responses, companions)
-    crowded = places.groupBy("capture_id").agg(F.ceil(F.count("*") / companions_per_row).alias("n_parts"))
-    placed = skew_join(
-        skew_join(companions, places, "id", "left"),
-        broadcast_if_small(materialize(crowded.where("n_parts > 1"))),
-        "capture_id",
-        "left",
-    )
+    parts = places.groupBy("capture_id").agg(F.ceil(F.count("*") / companions_per_row).alias("n_parts"))
+    crowded = broadcast_if_small(materialize(parts.where("n_parts > 1")))
     lists = (
         F.sort_array(F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record")))).alias(name)
         for kind, name in COMPANION_COLUMNS.items()
     )
+    part = "pmod(xxhash64(id), coalesce(n_parts, 1)) AS part"
     gathered = (
-        placed.selectExpr(
-            "coalesce(capture_id, id) AS capture_id", "pmod(xxhash64(id), coalesce(n_parts, 1)) AS part", "record"
-        )
+        skew_join(companions, places, "id", "left")
+        .transform(skew_join, crowded, "capture_id", "left")
+        .selectExpr("coalesce(capture_id, id) AS capture_id", part, "record")
         .distinct()
         .groupBy("capture_id", "part")
         .agg(*lists)
     )
-    captures = responses.selectExpr(
-        "id AS capture_id", "0L AS part", "record AS response"
-    ).join(gathered, ["capture_id", "part"], "full")
+    first_parts = responses.selectExpr("id AS capture_id", "0L AS part", "record AS response")
+    captures = first_parts.join(gathered, ["capture_id", "part"], "full")
     return captures.withColumns({name: F.coalesce(name, F.array()) for name in COMPANION_COLUMNS.values()})
 
 
@@ -68,14 +63,12 @@ def field(head: Column, name: str) -> Column:
 
 def _capture_ids(responses: DataFrame, companions: DataFrame) -> DataFrame:
     """The `capture_id` of each companion `id` that reaches a response. Each pass follows one more identifier."""
-    named_by = [
-        records.select("id", F.explode("record.concurrent_to").alias("other")) for records in (companions, responses)
-    ]
+    named = "id", F.explode("record.concurrent_to").alias("other")
+    forwards = companions.select(*named)
     # A companion can also be named by another record, without naming it in turn.
-    naming = (
-        reduce(DataFrame.union, named_by).selectExpr("other AS id", "id AS other").join(companions, "id", "left_semi")
-    )
-    links, reached, found = named_by[0].union(naming), responses.selectExpr("id", "id AS capture_id").distinct(), []
+    backwards = forwards.union(responses.select(*named)).selectExpr("other AS id", "id AS other")
+    links = forwards.union(backwards.join(companions, "id", "left_semi"))
+    reached, found = responses.selectExpr("id", "id AS capture_id").distinct(), []
     while True:
         followed = materialize(skew_join(links, reached.withColumnRenamed("id", "other"), "other", "left"))
         reached = followed.where("capture_id IS NOT NULL").groupBy("id").agg(F.min("capture_id").alias("capture_id"))

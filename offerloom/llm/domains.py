@@ -32,15 +32,12 @@ class DomainClassifier:
         The tokens of a text are far from independent, so their evidence is divided by the root of their number. Null
         and blank texts have no tokens and get the priors. Tokens are summed in the task that reads their text.
         """
-        tokens = docs.select("doc_id", row_key().alias("row_key"), "text").select(
-            "doc_id", "row_key", F.posexplode_outer(_tokens()).alias("place", "token")
-        )
-        bucketed = tokens.select(
-            "doc_id", "row_key", "place", F.when(F.isnotnull("place"), _bucket(self.n_buckets)).alias("bucket")
-        )
         columns = [f"domain_{number}" for number in range(len(self.domains))]
         sums = (
-            bucketed.join(broadcast_if_small(self.log_probabilities), "bucket", "left")
+            docs.select("doc_id", row_key().alias("row_key"), "text")
+            .select("doc_id", "row_key", F.posexplode_outer(_tokens()).alias("place", "token"))
+            .withColumn("bucket", F.when(F.isnotnull("token"), _bucket(self.n_buckets)))
+            .join(broadcast_if_small(self.log_probabilities), "bucket", "left")
             .groupBy("doc_id", "row_key")
             .agg(
                 F.expr("count_if(coalesce(place, 0) = 0) AS n_rows"),
@@ -50,15 +47,12 @@ class DomainClassifier:
             .withColumn("n_tokens", F.expr("n DIV n_rows"))
         )
         evidence = (F.expr(f"coalesce({name}, 0) / n_rows / sqrt(greatest(n_tokens, 1))") for name in columns)
+        scores = F.array(*(own + prior for own, prior in zip(evidence, self.log_priors))).cast("array<double>")
+        posteriors = "transform(odds, own -> own / aggregate(odds, 0D, (sum, each) -> sum + each)) AS posteriors"
         return (
-            sums.withColumn(
-                "scores", F.array(*(own + prior for own, prior in zip(evidence, self.log_priors))).cast("array<double>")
-            )
+            sums.withColumn("scores", scores)
             .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
-            .withColumn(
-                "posteriors", F.expr("transform(odds, own -> own / aggregate(odds, 0D, (sum, each) -> sum + each))")
-            )
-            .select("doc_id", "row_key", "n_rows", "n_tokens", "posteriors")
+            .selectExpr("doc_id", "row_key", "n_rows", "n_tokens", posteriors)
         )
 
 
@@ -70,10 +64,8 @@ def train_domains(
     `smoothing` is the share of each domain's model that is the model of all texts together, so a token that was never
     seen speaks for no domain. Without any example there are no domains.
     """
-    examples = sample_texts(
-        labelled.where("domain IS NOT NULL").selectExpr("text", "string(domain)"), max_examples, seed
-    )
-    examples = checkpoint(spread(examples.distinct(), "text"))
+    labelled = labelled.where("domain IS NOT NULL").selectExpr("text", "string(domain)")
+    examples = checkpoint(spread(sample_texts(labelled, max_examples, seed).distinct(), "text"))
     sizes = dict(examples.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"domain has more than {MAX_DOMAINS} different values")

@@ -28,10 +28,14 @@ from offerloom.llm.selection import among
 from offerloom.llm.toxicity import ToxicityModel, train_toxicity
 from offerloom.llm.url_filter import judge_urls, rule_table
 from offerloom.llm.warc import PAGE_ID_FIELD, read_records, write_archives
+from offerloom.sources.files import Folder
 
 # Plain DuckDB SQL for the queries whose result it can state; see `offerloom.definitions`.
 SQL_FOLDERS = (Path(__file__).parent / "sql",)
 
+# Spark reads a row group in one task. Less than this is done at once anyway, and more has several row groups.
+BYTES_WORTH_DEALING = range(8 << 20, 256 << 20)
+
 TOXIC_FROM = 0.3
 
 # Verdict, host and path of each rule.
@@ -52,7 +56,10 @@ CAPTURE_TIME = datetime(2025, 1, 6, tzinfo=UTC)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the folder. If it is only a few files of some megabytes, its rows are dealt out to all cores."""
+    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows, (n_files, n_bytes) = spark.read.parquet(path), Folder(spark, path).extent()
+    return rows.repartition(cores) if n_files < cores and n_bytes in BYTES_WORTH_DEALING else rows
 
 
 def held_out() -> Column:
@@ -63,7 +70,9 @@ def held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Learn from the documents labelled toxic and from all documents. Clean labels serve only to estimate the prior."""
     docs, labels = (read_table(spark, folder, name).where(~held_out()) for name in ("documents", "labels"))
-    prior = labels.selectExpr("coalesce(avg(double(toxic = 1)), 0)").first()[0]
+    by_text = docs.selectExpr("doc_id", "xxhash64(text) AS content").join(labels.select("doc_id", "toxic"), "doc_id")
+    verdicts = by_text.groupBy("content").agg(F.expr("bool_or(toxic = 1) AS toxic"))
+    prior = verdicts.selectExpr("coalesce(avg(double(toxic)), 0)").first()[0]
     return train_toxicity(among(docs, F.col("doc_id"), labels.where("toxic = 1").select("doc_id")), docs, prior)
 
 
@@ -104,9 +113,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain posteriors, and its rate and number of copies in `MIXTURE`."""
-    return mixing_rates(
-        read_table(spark, folder, "documents"), domain_classifier(spark, folder), MIXTURE
-    ).drop("row_key")
+    docs = read_table(spark, folder, "documents")
+    return mixing_rates(docs, domain_classifier(spark, folder), MIXTURE).drop("row_key")
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

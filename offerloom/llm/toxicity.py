@@ -29,6 +29,7 @@ from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positio
 
 CHARACTER_NGRAM = 5
 N_VIEWS = 3
+VIEWS_TYPE = "struct<at: array<array<int>>, values: array<float>>"
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the column `text` of both tables, where `prior` is the share of toxic texts in `unlabelled`.
 
-    Null texts are left out and repeated texts count once. Without examples of both kinds there is nothing to tell
-    apart, and the model scores every text 0.
+    Null texts are left out and repeated texts count once, in the prior too. Without examples of both kinds there is
+    nothing to tell apart, and the model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be from 0 to 1, not {prior}")
@@ -99,10 +100,9 @@ def train_toxicity(
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     features = _telling_features(examples, n_toxic, n_others, settings)
 
-    views = per_text(
-        "text", lambda texts: _views(texts, features), "struct<at: array<array<int>>, values: array<float>>"
-    )
-    table = examples.select("toxic", "unlabelled", views.alias("views")).toArrow()
+    views = per_text("text", lambda texts: _views(texts, features), VIEWS_TYPE).alias("views")
+    # In a fixed order, even the rounding of the fit is the same in every run.
+    table = examples.select("toxic", "unlabelled", views, F.xxhash64("text").alias("order")).toArrow().sort_by("order")
     return ToxicityModel(features, *minimize_risk(Examples.from_views(table), prior, settings))
 
 

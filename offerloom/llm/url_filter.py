@@ -21,9 +21,8 @@ from offerloom.llm.urls import address_of, declared_aliases, host_of, path_of, p
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A table of a few rules given as (`verdict`, `host`, `path`)."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(
-        F.inline(rows.cast("array<struct<verdict: string, host: string, path: string>>"))
-    )
+    named = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -93,11 +92,10 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     max_labels = hosts.selectExpr("coalesce(max(size(split(host, '[.]'))), 1)").first()[0]
     url = F.expr("'://' || address")
     endings = F.array_distinct(F.array(*(F.substring_index("own_host", ".", -n) for n in range(1, max_labels + 1))))
-    by_host = addresses.select("address", host_of(url).alias("own_host"), path_of(url).alias("own_path")).select(
-        "address", "own_path", F.explode(endings).alias("host")
-    )
     by_path = (
-        skew_join(by_host, broadcast_if_small(hosts), "host")
+        addresses.select("address", host_of(url).alias("own_host"), path_of(url).alias("own_path"))
+        .withColumn("host", F.explode(endings))
+        .transform(skew_join, broadcast_if_small(hosts), "host")
         .withColumn("length", F.explode(F.split("lengths", " ")))
         .selectExpr("address", "host", "left(own_path, int(length)) AS path")
     )

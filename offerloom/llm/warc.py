@@ -58,11 +58,9 @@ def write_archives(
         .where("n_pages > 1")
         .select("content", "original.*")
     )
-    captures = skew_join(
-        keyed, broadcast_if_small(originals.withColumn("shared", F.lit(True))), "content", "left"
-    ).selectExpr(
-        "page", "payload", "if(shared AND page != struct(page_id, url), struct(page_id, url), NULL) AS original"
-    )
+    shared = broadcast_if_small(originals.withColumn("shared", F.lit(True)))
+    original = "if(shared AND page != struct(page_id, url), struct(page_id, url), NULL) AS original"
+    captures = skew_join(keyed, shared, "content", "left").selectExpr("page", "payload", original)
     pack = partial(_pack_captures, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", compression_level)
     # The text writer passes bytes on as they are, and adds the zero byte that each row lacks.
     captures.mapInArrow(pack, "members binary").selectExpr("string(members)").write.text(folder, "none", "\0")

@@ -70,6 +70,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, corp
     assert sum(row[2] == "de" for row in mixed) > 1.1 * sum(row[2] == "de" for row in seen[-1])
 
 
+def test_a_toxic_text_in_half_of_all_rows_makes_no_clean_one_look_toxic(spark, tmp_path, corpus):
+    documents, labels, benchmark = corpus
+    spam, copies = next(row for row in documents if row[0] in TOXIC), range(1000, 1500)
+    folder = write_corpus(
+        tmp_path, [*documents, *((n, *spam[1:]) for n in copies)], [*labels, *((n, 1, 1) for n in copies)], benchmark
+    )
+    flagged = queries.toxicity_scores(spark, folder).where("predicted = 1")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in (*TOXIC, *copies)]
+
+
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "key", "score", "copy"], 0)
