@@ -8,6 +8,8 @@ names and nulls, and give no rows for no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.functions.lineage import new_folder, scratch_space
@@ -15,6 +17,7 @@ from offerloom.llm import queries
 from offerloom.llm.decontamination import remove_leaks
 from offerloom.llm.jaccard import JaccardJoin, remove_near_duplicates
 from offerloom.llm.mixing import mix, mixing_rates
+from offerloom.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -62,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and leave nothing behind but the mixture."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixture")
+    options = parser.parse_args()
+    spark = build_session("offerloom corpus pipeline")
+    with scratch_space(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
