@@ -156,6 +156,9 @@ class DatabaseServingTable:
             yield statements
             if not statements.has_table(self._table):
                 statements.execute(f"CREATE TABLE {self._table} AS SELECT * FROM {staging} WITH NO DATA")
+                # Reads go by ranges of this column.
+                index = f"{self._table.rpartition('.')[2]}_by_user"
+                statements.execute(f'CREATE INDEX {index} ON {self._table} ("base_user_id")')
             if not statements.has_table(self._record):
                 statements.execute(f"CREATE TABLE {self._record} (publication VARCHAR(1100))")
             statements.execute(f"INSERT INTO {self._table} ({self._COLUMNS}) SELECT {self._COLUMNS} FROM {staging}")
