@@ -86,12 +86,9 @@ def format_conversations(
     and the rows with a null `conv_id` are one conversation.
     """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = _segmented(
-        turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *filled), max_rows, max_bytes
-    )
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *filled)
     return (
-        rows.groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("rows"))
+        _collect_segments(rows, max_rows, max_bytes)
         .select("conv_id", "segment", _pieces(_merged(F.col("rows")), template).alias("pieces"))
         .select(
             "conv_id",
@@ -129,8 +126,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     )
 
 
-def _segmented(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Add `segment`. Only the rows of oversized conversations are ranked, and those range by range."""
+def _collect_segments(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The sorted `rows` of each `conv_id` and `segment`. Only oversized conversations are ranked, range by range."""
     size = F.octet_length("role").cast("bigint") + F.octet_length("text")
     oversized = materialize(
         rows.groupBy("conv_id")
@@ -138,16 +135,20 @@ def _segmented(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
         .where(f"n_rows > {max_rows} OR n_bytes > {max_bytes}")
         .selectExpr("conv_id", f"greatest(1, least({max_rows}, {max_bytes} DIV greatest(longest, 1))) AS per_segment")
     )
-    first_segment = F.lit(0).cast("bigint")
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("rows")
+
+    def whole(conversations: DataFrame) -> DataFrame:
+        return conversations.groupBy("conv_id").agg(F.expr("0L AS segment"), in_order)
+
     if oversized.isEmpty():
-        return rows.withColumn("segment", first_segment)
+        return whole(rows)
     marked = null_safe_join(rows, broadcast_if_small(oversized), ["conv_id"], "left")
-    to_cut = materialize(
-        marked.where("per_segment IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS serial", "1 AS one")
+    to_cut = marked.where("per_segment IS NOT NULL").selectExpr(
+        "*", "monotonically_increasing_id() AS serial", "1 AS one"
     )
-    ranked = weighted_rank(to_cut, ["conv_id"], [*TURN_ORDER, "serial"], "one", "place")
-    whole = marked.where("per_segment IS NULL").select(*rows.columns, first_segment.alias("segment"))
-    return whole.union(ranked.selectExpr(*rows.columns, "(place - 1) DIV per_segment"))
+    ranked = weighted_rank(materialize(to_cut), ["conv_id"], [*TURN_ORDER, "serial"], "one", "place")
+    cut = ranked.groupBy("conv_id", F.expr("(place - 1) DIV per_segment AS segment")).agg(in_order)
+    return whole(marked.where("per_segment IS NULL")).union(cut)
 
 
 def _merged(rows: Column) -> Column:
