@@ -88,6 +88,7 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("host", "path")
         .agg(F.bool_or("allows").alias("allows"))
     )
+    # The lengths are kept as text, whose size `broadcast_if_small` can measure.
     hosts = materialize(rules.groupBy("host").agg(F.expr("array_join(collect_set(length(path)), ' ') AS lengths")))
     max_labels = hosts.selectExpr("coalesce(max(size(split(host, '[.]'))), 1)").first()[0]
     url = F.expr("'://' || address")
