@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and leave nothing behind but the mixture."""
+    """Run the pipeline from the command line, and remove its intermediate tables once the mixture is written."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixture")
