@@ -9,6 +9,7 @@ from offerloom.functions import joins
 from offerloom.functions.joins import null_safe_join, skew_join
 from offerloom.operators import purchases, recommendations, wishes
 from offerloom.operators import rates as rate_operators
+from offerloom.operators.contacts import shared_contacts
 from offerloom.plans import activity, demand, evaluation, offers, rates, serving, versions
 from offerloom.plans.marketplace import Marketplace
 from tests.support import recorded_plans, session_settings
@@ -121,6 +122,14 @@ def test_the_wishes_of_an_identity_with_many_users_are_spread(hot, largest_share
     assert largest_share(joins, lambda: getattr(market, table)) < 0.6
 
 
+def test_the_contacts_of_an_identity_with_many_users_are_spread(hot, largest_share):
+    users, leads = (
+        hot("1L AS global_user_id", *columns).union(hot("2L AS global_user_id", *columns))
+        for columns in (["id AS base_user_id"], ["id AS phone_id", "bigint(NULL) AS email_address_id"])
+    )
+    assert largest_share(joins, lambda: shared_contacts(users, leads, hot("id AS base_user_id"))) < 0.6
+
+
 def test_the_purchases_of_a_user_with_many_identities_are_spread(hot, largest_share):
     bought, users = hot("1L AS base_user_id", "id AS buy"), hot("id AS global_user_id", "1L AS base_user_id")
     assert largest_share(joins, lambda: purchases.purchases(bought, users)) < 0.6
