@@ -10,7 +10,8 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 4. The residents and the visitors of a block are cut into stripes of bounded size. Each tile, a stripe of either kind,
    applies the length, positional and suffix filters and verifies what is left. A pair meets in one tile only.
 
-Links are counted where they are found and never become rows.
+Links are counted where they are found and never become rows. Where only the components are wanted, each large group of
+near copies is first connected as a crowd (see `offerloom.llm.crowds`) and gets blocks that only other classes visit.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from xxhash import xxh3_128_digest
 from offerloom.functions.joins import broadcast_if_small, skew_join, spread
 from offerloom.functions.lineage import materialize
 from offerloom.functions.ranking import first_rows
+from offerloom.llm.crowds import find_crowds
 from offerloom.llm.links import TALLY_SCHEMA, LinkTally, with_components
 from offerloom.llm.rare_first import rare_first_sets
 from offerloom.llm.selection import among, not_among, unused_name
@@ -63,6 +65,10 @@ class JaccardJoin:
         """The threshold as a fraction, so that a pair exactly on it is not lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
+    @property
+    def smallest_stripe(self) -> float:
+        return MIN_STRIPE_SHARE * self.stripe_tokens
+
 
 def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -72,19 +78,12 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     fewer words than a shingle is one shingle. Null and blank texts link with nothing, and so do rows with a null id,
     whose component is null. A repeated row is a copy like any other.
     """
-    sets = materialize(
-        rare_first_sets(docs, join.shingle_words, join.block_bytes, partial(_prefixed, join), SET_SCHEMA)
-    )
-    classes = materialize(
-        sets.where("key IS NOT NULL")
-        .groupBy(*sets.drop("id").columns)
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_members"))
-    )
-    tile = ["block", "resident_stripe", "visitor_stripe"]
-    tiles = spread(_into_tiles(classes, _placements(classes, join), join.stripe_tokens), *tile).groupBy(*tile)
-    tallies = tiles.applyInArrow(lambda sets: _link_tile(sets, join), TALLY_SCHEMA)
-    linked = with_components(sets.select("id", "n_shingles", "key"), classes, tallies)
-    return linked.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
+    return _self_join(docs, join, count_links=True)
+
+
+def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The rows of `jaccard_groups` without `n_links`, which spares it the pairs within large groups of near copies."""
+    return _self_join(docs, join, count_links=False)
 
 
 def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -92,7 +91,7 @@ def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
 
     Rows with a null id all stay. Of several rows with one id, that with the first text in sorted order stays.
     """
-    per_id = jaccard_groups(docs, join).where("doc_id IS NOT NULL").groupBy("doc_id")
+    per_id = jaccard_components(docs, join).where("doc_id IS NOT NULL").groupBy("doc_id")
     fates = per_id.agg(F.count("*").alias("n_rows"), F.expr("min(component_id) = doc_id AS leads"))
     fates = materialize(fates.where("n_rows > 1 OR NOT leads"))
     kept = not_among(docs, F.col("doc_id"), fates.select("doc_id"))
@@ -104,6 +103,28 @@ def remove_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
     return kept.union(once.drop(place))
 
 
+def _self_join(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    sets = materialize(
+        rare_first_sets(docs, join.shingle_words, join.block_bytes, partial(_prefixed, join), SET_SCHEMA)
+    )
+    classes = materialize(
+        sets.where("key IS NOT NULL")
+        .groupBy(*sets.drop("id").columns)
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_members"))
+    )
+    postings = _postings(classes)
+    homes = _homes(postings)
+    crowds = None if count_links else find_crowds(classes, postings, homes, join.ratio, join.smallest_stripe)
+    placements = _placements(postings, homes, crowds, join)
+    tile = ["block", "resident_stripe", "visitor_stripe"]
+    tiles = spread(_into_tiles(classes, placements, join.stripe_tokens), *tile).groupBy(*tile)
+    tallies = tiles.applyInArrow(lambda sets: _link_tile(sets, join), TALLY_SCHEMA)
+    if crowds is not None:
+        tallies = tallies.unionByName(crowds.selectExpr("key", "id", "crowd AS root_id", "0L AS n_links"))
+    linked = with_components(sets.select("id", "n_shingles", "key"), classes, tallies)
+    return linked.selectExpr("id AS doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
+
+
 def _overlap_needed(ratio: tuple[int, int], total_size: np.ndarray) -> np.ndarray:
     """How many shingles two linked sets share at least, given the sum of their sizes."""
     return -(-ratio[0] * total_size // sum(ratio))
@@ -131,34 +152,81 @@ def _prefixed(join: JaccardJoin, docs: pa.Table, shingles: Ragged, tokens: Ragge
     )
 
 
-def _placements(classes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The `block` in which each class is a `resident`, and those that it visits, with its `weight` there."""
-    prefixes = classes.selectExpr(
-        "key", "n_shingles", "n_indexed", "posexplode(slice(tokens, 1, n_probed)) AS (place, token)"
+def _postings(classes: DataFrame) -> DataFrame:
+    """Each `token` of each probe prefix that may lead to a link.
+
+    `n_left` counts the set's tokens from this one on, and `demand` the prefixes that have it.
+    """
+    places = "size(tokens) AS n_tokens", "posexplode(slice(tokens, 1, n_probed)) AS (place, token)"
+    postings = classes.selectExpr("key", "n_shingles", "n_indexed", *places).selectExpr(
+        "key", "n_shingles", "token", "n_tokens - place AS n_left", "place < n_indexed AS indexed"
     )
-    postings = prefixes.selectExpr("key", "n_shingles", "token", "place < n_indexed AS indexed")
     sought = postings.groupBy("token").agg(F.count("*").alias("demand"), F.bool_or("indexed").alias("findable"))
-    postings = materialize(skew_join(postings, sought.where("demand > 1 AND findable").drop("findable"), "token"))
-    indexed = postings.where("indexed")
-    homes = materialize(indexed.groupBy("key", "n_shingles").agg(F.expr("max(struct(demand, token)).token AS home")))
-    weight = F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT))
+    return materialize(skew_join(postings, sought.where("demand > 1 AND findable").drop("findable"), "token"))
+
+
+def _homes(postings: DataFrame) -> DataFrame:
+    """Each class's most sought index token as its `home`, and as its `typicality` the demand for all of them."""
+    per_class = postings.where("indexed").groupBy("key", "n_shingles")
+    home, typicality = F.expr("max(struct(demand, token)).token"), F.expr("sum(demand) / n_shingles")
+    return materialize(per_class.agg(home.alias("home"), typicality.alias("typicality")).select("*", _weight()))
+
+
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)).alias("weight")
+
+
+def _placements(postings: DataFrame, homes: DataFrame, crowds: DataFrame | None, join: JaccardJoin) -> DataFrame:
+    """The `block` in which each class is a `resident`, and those that it visits, with its `weight` there."""
     # Blocks hold half of the smallest stripe on average, so that only those of large groups are cut.
-    n_blocks = math.ceil(2 * (homes.agg(F.sum(weight)).first()[0] or 1) / (MIN_STRIPE_SHARE * join.stripe_tokens))
+    n_blocks = math.ceil(2 * (homes.agg(F.sum("weight")).first()[0] or 1) / join.smallest_stripe)
     residents = homes.select("key", "n_shingles", F.pmod(F.xxhash64("home"), n_blocks).alias("block"))
-    index = (
-        indexed.join(residents.drop("n_shingles"), "key")
-        .groupBy("token", "block")
-        .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
-    )
+    if crowds is None:
+        hits = skew_join(postings, _index(postings, residents), "token")
+    else:
+        residents = materialize(_with_crowd_blocks(residents, crowds, join.stripe_tokens))
+        hits = _hits_outside_own_crowd(postings, materialize(_index(postings, residents, "crowd")), crowds)
     above, below = join.ratio
     visitors = (
-        skew_join(postings, index, "token")
-        .where(f"smallest <= n_shingles AND {below} * largest >= {above} * n_shingles")
-        .select(*residents.columns)
+        hits.where(f"smallest <= n_shingles AND {below} * largest >= {above} * n_shingles")
+        .where(f"{above + below}L * n_left >= {above} * (n_shingles + smallest)")
+        .select("key", "block", F.lit(False).alias("resident"), _weight())
         .distinct()
     )
-    placed = residents.withColumn("resident", F.lit(True)).union(visitors.withColumn("resident", F.lit(False)))
-    return materialize(placed.select("key", "block", "resident", weight.alias("weight")))
+    return materialize(residents.select("key", "block", F.lit(True).alias("resident"), _weight()).union(visitors))
+
+
+def _index(postings: DataFrame, residents: DataFrame, *of_block: str) -> DataFrame:
+    """Per `token` and `block`, the sizes of the `smallest` and `largest` resident that has it in its index prefix."""
+    return (
+        postings.where("indexed")
+        .join(residents.drop("n_shingles"), "key")
+        .groupBy("token", "block", *of_block)
+        .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+    )
+
+
+def _with_crowd_blocks(residents: DataFrame, crowds: DataFrame, stripe_tokens: int) -> DataFrame:
+    """Add `crowd` to the residents, and deal each crowd into blocks of its own, which have negative numbers.
+
+    Members with different homes stay apart, so that a visitor to the edge of a crowd need not meet its core.
+    """
+    marked = residents.join(broadcast_if_small(crowds.drop("id")), "key", "left")
+    n_parts = F.ceil(2 * F.sum(_weight()) / stripe_tokens).alias("n_parts")
+    parts = marked.where("crowd IS NOT NULL").groupBy("crowd", "block").agg(n_parts)
+    own_block = "~shiftrightunsigned(xxhash64(crowd, block, pmod(hash(key), n_parts)), 1)"
+    return skew_join(marked, parts, ["crowd", "block"], "left").selectExpr(
+        "key", "n_shingles", "crowd", f"if(crowd IS NULL, block, {own_block}) AS block"
+    )
+
+
+def _hits_outside_own_crowd(postings: DataFrame, index: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Join postings with the index, a crowd at a time at first, so that no member meets all blocks of its own."""
+    offered = materialize(index.where("crowd IS NOT NULL").select("token", "crowd").distinct())
+    seekers = skew_join(postings, broadcast_if_small(offered), "token")
+    outsiders = seekers.join(broadcast_if_small(crowds.drop("id")), ["key", "crowd"], "left_anti")
+    in_crowds = skew_join(outsiders, index.where("crowd IS NOT NULL"), ["token", "crowd"])
+    return skew_join(postings, index.where("crowd IS NULL"), "token").unionByName(in_crowds)
 
 
 def _into_tiles(classes: DataFrame, placements: DataFrame, stripe_tokens: int) -> DataFrame:
@@ -168,7 +236,9 @@ def _into_tiles(classes: DataFrame, placements: DataFrame, stripe_tokens: int) -
 
     def count_stripes(own: str) -> Column:
         full = F.expr(f"sum(if({own}, weight, 0))") / stripe_tokens
-        return F.ceil(F.greatest(full, F.least(full / MIN_STRIPE_SHARE, F.lit(for_all_cores))))
+        # The many blocks of a crowd keep the cores busy as they are.
+        wanted = F.when(F.col("block") >= 0, for_all_cores).otherwise(1)
+        return F.ceil(F.greatest(full, F.least(full / MIN_STRIPE_SHARE, wanted)))
 
     counts = (count_stripes(own).alias(f"{kind}_stripes") for kind, own in kinds.items())
     crowded = placements.groupBy("block").agg(*counts).where("resident_stripes * visitor_stripes > 1")

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from offerloom.llm import jaccard
-from offerloom.llm.jaccard import JaccardJoin, jaccard_groups, remove_near_duplicates
+from offerloom.llm.jaccard import JaccardJoin, jaccard_components, jaccard_groups, remove_near_duplicates
 from offerloom.llm.rare_first import rare_first_sets
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, edited, links_and_components, prose, table
 from tests.support import rows_of
@@ -24,6 +24,18 @@ def brute_force(rows, size, percent):
     return Counter((row[0], len(own), lowest, n_links) for row, own, (n_links, lowest) in zip(rows, sets, answers))
 
 
+def brute_force_components(rows, size, percent):
+    return Counter(row[:3] for row in brute_force(rows, size, percent).elements())
+
+
+@pytest.fixture
+def tiles(monkeypatch):
+    """The tiles of each join that the test runs."""
+    into_tiles, seen = jaccard._into_tiles, []
+    monkeypatch.setattr(jaccard, "_into_tiles", lambda *given: seen.append(into_tiles(*given)) or seen[-1])
+    return seen
+
+
 def mixed_corpus():
     """Copies, near copies, a chain, templates, a passage that many share, texts of few words, and odd rows."""
     rng = random.Random(0)
@@ -54,11 +66,9 @@ def test_a_pair_exactly_on_the_threshold_is_linked_and_one_below_is_not(spark):
     assert rows_of(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_a_large_group_of_near_copies_is_cut_into_bounded_tiles(spark, monkeypatch):
-    rng, into_tiles, tiles = random.Random(1), jaccard._into_tiles, []
-    base = prose(rng, 150).split()
+def test_a_large_group_of_near_copies_is_cut_into_bounded_tiles(spark, tiles):
+    base = prose(random.Random(1), 150).split()
     rows = list(enumerate(" ".join(base[start : 150 - end]) for start in range(15) for end in range(15)))
-    monkeypatch.setattr(jaccard, "_into_tiles", lambda *given: tiles.append(into_tiles(*given)) or tiles[0])
     found = jaccard_groups(table(spark, DOCUMENTS, rows), JaccardJoin(stripe_tokens=20 * jaccard.MIN_SET_WEIGHT))
     assert Counter(rows_of(found)) == brute_force(rows, 5, 80)
     sizes = Counter(rows_of(tiles[0], "block", "resident_stripe", "visitor_stripe"))
@@ -66,6 +76,32 @@ def test_a_large_group_of_near_copies_is_cut_into_bounded_tiles(spark, monkeypat
     assert max(sizes.values()) < 70
 
 
+@pytest.mark.parametrize(("size", "percent"), [(5, 80), (2, 50)])
+def test_components_equal_brute_force_when_every_home_has_a_pivot(spark, size, percent):
+    rows, join = mixed_corpus(), JaccardJoin(size, percent / 100, stripe_tokens=2000)
+    found = jaccard_components(table(spark, DOCUMENTS, rows, CLASHING), join)
+    assert Counter(rows_of(found)) == brute_force_components(rows, size, percent)
+
+
+def test_crowds_stay_out_of_the_tiles_but_for_their_links_with_other_texts(spark, tiles, either_join):
+    rng = random.Random(2)
+    chain = [prose(rng, 150)]
+    for _ in range(8):
+        chain.append(edited(rng, chain[-1], 2))
+    # The chain is all that connects the first two crowds.
+    texts = [edited(rng, base, 1) for base in (chain[0], chain[-1], prose(rng, 150)) for _ in range(200)]
+    rows = list(enumerate(texts + chain))
+
+    join = JaccardJoin(stripe_tokens=20 * jaccard.MIN_SET_WEIGHT)
+    found = jaccard_components(table(spark, DOCUMENTS, rows), join)
+
+    assert Counter(rows_of(found)) == brute_force_components(rows, 5, 80)
+    assert set(rows_of(found, "component_id")) == {(0,), (400,)}
+    sides = Counter(rows_of(tiles[0], "block", "resident_stripe", "visitor_stripe", "resident"))
+    pairs_met = sum(count * sides[*tile, False] for (*tile, resident), count in sides.items() if resident)
+    assert pairs_met < 10 * len(rows)
+
+
 def test_the_texts_are_shuffled_once_for_both_passes(spark, capsys):
     sets = rare_first_sets(
         table(spark, DOCUMENTS, mixed_corpus()), 3, 20_000, lambda docs, *_: docs.select(["doc_id"]), "doc_id bigint"
