@@ -17,6 +17,7 @@ from offerloom.functions.joins import broadcast_if_small, skew_join
 from offerloom.functions.lineage import materialize, new_folder
 from offerloom.llm.captures import assemble_captures, field
 from offerloom.llm.chat import format_conversations
+from offerloom.llm.copies import copy_weights
 from offerloom.llm.decontamination import find_leaks
 from offerloom.llm.domains import DomainClassifier, train_domains
 from offerloom.llm.embeddings import embedding_groups
@@ -72,7 +73,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     docs, labels = (read_table(spark, folder, name).where(~held_out()) for name in ("documents", "labels"))
     by_text = docs.selectExpr("doc_id", "xxhash64(text) AS content").join(labels.select("doc_id", "toxic"), "doc_id")
     verdicts = by_text.groupBy("content").agg(F.expr("bool_or(toxic = 1) AS toxic"))
-    prior = verdicts.selectExpr("coalesce(avg(double(toxic)), 0)").first()[0]
+    weights = copy_weights(among(docs, F.col("doc_id"), labels.where("toxic IS NOT NULL").select("doc_id")))
+    prior = verdicts.join(weights, "content").selectExpr("sum(weight * int(toxic)) / sum(weight)").first()[0] or 0
     return train_toxicity(among(docs, F.col("doc_id"), labels.where("toxic = 1").select("doc_id")), docs, prior)
 
 

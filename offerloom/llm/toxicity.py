@@ -4,8 +4,9 @@ The risk estimator is that of Kiryo et al., "Positive-Unlabeled Learning with No
 classifier is linear in the words of a text and the character n-grams within them, each valued at 1 plus the logarithm
 of its count. Its weights are never negative, so no amount of harmless text around an insult can outweigh it.
 
-Spark samples the examples, counts their features and keeps those that are clearly more frequent in toxic texts. Only
-these features of the sampled texts are collected for the fit. Scoring is one pass over the texts, without a shuffle.
+Spark samples the examples, counts their features and keeps all that are clearly more frequent in toxic texts. These
+features of the sampled texts are collected for the fit if they are measured to be small; otherwise Spark sums the same
+gradients, one job a step. Scoring is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import spread
+from offerloom.functions.joins import broadcast_if_small, spread
 from offerloom.functions.lineage import checkpoint
+from offerloom.llm.copies import copy_weights
 from offerloom.llm.selection import sample_texts
 from offerloom.llm.text.columns import per_text, valid_text
 from offerloom.llm.text.ragged import Ragged
@@ -30,14 +32,15 @@ from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positio
 CHARACTER_NGRAM = 5
 N_VIEWS = 3
 VIEWS_TYPE = "struct<at: array<array<int>>, values: array<float>>"
+BYTES_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Settings of the fit. What is collected for it is bounded by `max_examples` times `max_features`."""
+    """Settings of the fit."""
 
     max_examples: int = 20_000  # of each kind, toxic and unlabelled, drawn at random
-    max_features: int = 2_000
+    collect_bytes: int = 64 << 20  # of the examples' features, at most; larger ones stay on Spark for the same fit
     min_lift: float = 2.0  # how many times as frequent a feature must be in toxic texts as in the other ones
     min_evidence: float = 10.83  # the G statistic that this difference must reach; chance does so once in 1,000
     steps: int = 300
@@ -48,7 +51,7 @@ class ToxicityTraining:
 
 
 class Examples(NamedTuple):
-    """The features `present` in each text with their `values`, and the samples that it is in, which may be both."""
+    """The features `present` in each text with their `values`, and its weight in each sample, 0 if not in it."""
 
     present: Ragged
     values: np.ndarray
@@ -62,6 +65,50 @@ class Examples(NamedTuple):
         kinds = (np.repeat(table[kind].to_numpy(), N_VIEWS) for kind in ("toxic", "unlabelled"))
         return cls(Ragged.from_arrow(present), values.to_numpy(), *kinds)
 
+    @property
+    def n_features(self) -> int:
+        return self.present.values.max(initial=-1) + 1
+
+    @property
+    def sample_sizes(self) -> np.ndarray:
+        return np.array([self.toxic.sum(), self.unlabelled.sum()])
+
+    def score_sums(self, parameters: np.ndarray) -> np.ndarray:
+        """A row for each sample: the gradient of its summed scores by the weights and the bias, and then that sum."""
+        present, weights = self.present, parameters[:-1]
+        scores = _predict(present, self.values, weights, parameters[-1])
+        rows = []
+        for sample in (self.toxic, self.unlabelled):
+            slopes = sample * scores * (1 - scores)
+            by_feature = np.bincount(present.values, np.repeat(slopes, present.lengths) * self.values, len(weights))
+            rows.append(np.append(by_feature, [slopes.sum(), (sample * scores).sum()]))
+        return np.stack(rows)
+
+
+class StoredExamples(NamedTuple):
+    """`Examples` that stay on Spark as `rows` of `_views`. Only sums of the model's own size are collected."""
+
+    rows: DataFrame
+    n_features: int
+    sample_sizes: np.ndarray
+
+    def score_sums(self, parameters: np.ndarray) -> np.ndarray:
+        """The `Examples.score_sums` of all rows."""
+        shape = 2, len(parameters) + 1
+
+        def non_zero_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for batch in batches:
+                sums += Examples.from_views(pa.table(batch)).score_sums(parameters)
+            cells = np.flatnonzero(sums)
+            yield pa.record_batch({"cell": cells, "part": sums.flat[cells]})
+
+        parts = self.rows.mapInArrow(non_zero_cells, "cell bigint, part double")
+        summed = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+        totals = np.zeros(shape)
+        totals.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+        return totals
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -84,8 +131,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the column `text` of both tables, where `prior` is the share of toxic texts in `unlabelled`.
 
-    Null texts are left out and repeated texts count once, in the prior too. Without examples of both kinds there is
-    nothing to tell apart, and the model scores every text 0.
+    Null texts are left out, repeated texts count once and near copies by their `copy_weights`, in the prior too, so
+    that the harmless words of a much copied text do not look toxic. Without examples of both kinds there is nothing
+    to tell apart, and the model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be from 0 to 1, not {prior}")
@@ -94,37 +142,44 @@ def train_toxicity(
         for texts, kind in ((toxic, True), (unlabelled, False))
     )
     roles = F.expr("bool_or(toxic) AS toxic"), F.expr("bool_or(NOT toxic) AS unlabelled")
-    examples = checkpoint(spread(toxic.union(unlabelled).groupBy("text").agg(*roles), "text"))
-    n_toxic, n_others = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    sampled = checkpoint(spread(toxic.union(unlabelled).groupBy("text").agg(*roles), "text"))
+    examples = sampled.withColumn("content", F.xxhash64("text")).join(
+        broadcast_if_small(copy_weights(sampled)), "content"
+    )
+    n_toxic, n_others = examples.selectExpr("sum(weight * int(toxic))", "sum(weight * int(NOT toxic))").first()
     if not (n_toxic and n_others and 0 < prior < 1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     features = _telling_features(examples, n_toxic, n_others, settings)
 
     views = per_text("text", lambda texts: _views(texts, features), VIEWS_TYPE).alias("views")
-    # In a fixed order, even the rounding of the fit is the same in every run.
-    table = examples.select("toxic", "unlabelled", views, F.xxhash64("text").alias("order")).toArrow().sort_by("order")
-    return ToxicityModel(features, *minimize_risk(Examples.from_views(table), prior, settings))
-
-
-def minimize_risk(examples: Examples, prior: float, settings: ToxicityTraining) -> tuple[np.ndarray, float]:
+    shares = (F.expr(f"double(weight) * int({kind}) AS {kind}") for kind in ("toxic", "unlabelled"))
+    rows = checkpoint(examples.select(*shares, views, "content"))
+    n_values, *sizes = rows.selectExpr("sum(size(views.values))", "sum(toxic)", "sum(unlabelled)").first()
+    if BYTES_PER_VALUE * n_values <= settings.collect_bytes:
+        # In a fixed order, even the rounding of the fit is the same in every run.
+        viewed = Examples.from_views(rows.toArrow().sort_by("content"))
+    else:
+        viewed = StoredExamples(rows, len(features), N_VIEWS * np.array(sizes))
+    return ToxicityModel(features, *minimize_risk(viewed, prior, settings))
+
+
+def minimize_risk(
+    examples: Examples | StoredExamples, prior: float, settings: ToxicityTraining
+) -> tuple[np.ndarray, float]:
     """The weights and bias that minimize the non-negative risk under the sigmoid loss, by projected Adam steps.
 
     The risk is `prior` times the cost of missing toxic texts, plus the loss of flagging clean ones. Clean texts are
     never seen, so the latter is the loss of flagging unlabelled texts less `prior` times that of flagging toxic ones.
     Where that estimate falls below zero the model is overfitting, and the step only raises it again.
     """
-    present, values, toxic, unlabelled = examples
-    n_features = present.values.max(initial=-1) + 1
-    toxic_mass = prior * toxic / toxic.sum()
-    clean_mass = unlabelled / unlabelled.sum() - toxic_mass
-    parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    sizes = examples.sample_sizes
+    parameters = np.append(np.zeros(examples.n_features), np.log(prior / (1 - prior)))
     weights, mean_gradient, mean_square = parameters[:-1], np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, settings.steps + 1):
-        scores = _predict(present, values, weights, parameters[-1])
-        mass = clean_mass - settings.miss_cost * toxic_mass if clean_mass @ scores >= 0 else -clean_mass
-        slopes = mass * scores * (1 - scores)
-        by_feature = np.bincount(present.values, np.repeat(slopes, present.lengths) * values, n_features)
-        gradient = np.append(by_feature + settings.weight_decay * toxic_mass.max() * weights, slopes.sum())
+        toxic, unlabelled = examples.score_sums(parameters) / sizes[:, None]
+        clean = unlabelled - prior * toxic
+        gradient = (clean - settings.miss_cost * prior * toxic if clean[-1] >= 0 else -clean)[:-1]
+        gradient[:-1] += settings.weight_decay * prior / sizes[0] * weights
         mean_gradient += 0.1 * (gradient - mean_gradient)
         mean_square += 0.01 * (gradient**2 - mean_square)
         scale = np.sqrt(mean_square / (1 - 0.99**step)) + 1e-8
@@ -138,30 +193,27 @@ def _predict(present: Ragged, values: np.ndarray, weights: np.ndarray, bias: flo
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _telling_features(examples: DataFrame, n_toxic: int, n_others: int, settings: ToxicityTraining) -> np.ndarray:
-    """The features with the strongest evidence of being more frequent in the toxic examples than in the others."""
+def _telling_features(examples: DataFrame, n_toxic: float, n_others: float, settings: ToxicityTraining) -> np.ndarray:
+    """All features with enough evidence of being more frequent in the toxic examples than in the others."""
     counts = (
-        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, others bigint")
+        examples.mapInArrow(_count_features, "feature bigint, toxic double, others double")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
     )
     toxic, others = F.col("toxic"), F.col("others")
 
-    def log_likelihood(hits: Column, trials: int) -> Column:
+    def log_likelihood(hits: Column, trials: float) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(others, n_others)
     evidence = 2 * (apart - log_likelihood(toxic + others, n_toxic + n_others))
-    best = (
-        counts.where((toxic / n_toxic >= settings.min_lift * others / n_others) & (evidence >= settings.min_evidence))
-        .orderBy(evidence.desc(), "feature")
-        .limit(settings.max_features)
-    )
-    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    lifted = toxic / n_toxic >= settings.min_lift * others / n_others
+    telling = counts.where(lifted & (evidence >= settings.min_evidence)).select("feature")
+    return np.sort(telling.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many other texts each feature occurs."""
+    """The summed weights of the toxic and of the other texts in which each feature occurs."""
     for batch in batches:
         for rows in chunks(batch["text"]):
             words = plain_words(batch["text"][rows])
@@ -169,7 +221,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             features, numbers = np.unique(by_word.values, return_inverse=True)
             present = words.texts.as_sets().expand(by_word.holding(numbers)).as_sets()
             in_toxic = np.repeat(batch["toxic"][rows].to_numpy(zero_copy_only=False), present.lengths)
-            toxic, others = (np.bincount(present.values[kind], None, len(features)) for kind in (in_toxic, ~in_toxic))
+            weights = np.repeat(batch["weight"][rows].to_numpy(), present.lengths)
+            toxic, others = (
+                np.bincount(present.values, weights * kind, len(features)).astype(float)
+                for kind in (in_toxic, ~in_toxic)
+            )
             yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "others": others})
 
 

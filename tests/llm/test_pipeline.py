@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from offerloom.llm import queries
-from tests.llm.corpus import BLANK_TEXTS, arrow_table, insulting, junk, prose
+from tests.llm.corpus import BLANK_TEXTS, arrow_table, edited, insulting, junk, prose
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, key string, score string"
@@ -80,6 +80,20 @@ def test_a_toxic_text_in_half_of_all_rows_makes_no_clean_one_look_toxic(spark, t
     assert rows_of(flagged, "doc_id") == [(n,) for n in (*TOXIC, *copies)]
 
 
+def test_near_copies_of_a_long_toxic_text_change_no_other_verdict(spark, tmp_path, corpus):
+    documents, labels, benchmark = corpus
+    rng, copies = random.Random(1), range(1000, 1300)
+    spam = insulting(rng, " ".join(prose(rng, 1000, lang) for lang in ("en", "de", "fr")))
+    folder = write_corpus(
+        tmp_path,
+        [*documents, *((n, edited(rng, spam, 5), "en", "key", None) for n in copies)],
+        [*labels, *((n, 1, 1) for n in copies[::2])],
+        benchmark,
+    )
+    flagged = queries.toxicity_scores(spark, folder).where("predicted = 1")
+    assert rows_of(flagged, "doc_id") == [(n,) for n in (*TOXIC, *copies)]
+
+
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "key", "score", "copy"], 0)
