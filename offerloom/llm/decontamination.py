@@ -9,6 +9,8 @@ Take one hash function and an item of q shingles. Its lowest shingle is in the d
 That holds however long the document is and wherever the pieces lie. It gives each partition the number of agreeing
 hash functions that makes an item a candidate, and each candidate is then verified against the whole document.
 
+An item with fewer words than a shingle is looked up exactly, among the document's n-grams of the item's own length.
+
 The index travels to the documents, which are never shuffled. A benchmark too large for one index is searched in parts.
 """
 
@@ -29,7 +31,7 @@ from offerloom.functions.lineage import materialize
 from offerloom.llm.selection import not_among, row_key
 from offerloom.llm.text.columns import valid_text
 from offerloom.llm.text.ragged import Ragged, ranges
-from offerloom.llm.text.words import chunks, plain_words, positions_in, scrambled
+from offerloom.llm.text.words import Words, chunks, plain_words, positions_in, scrambled
 
 LEAK_SCHEMA = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
 
@@ -66,8 +68,8 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row of `LEAK_SCHEMA` for each row of `docs` (`doc_id`, `text`) and item (`item_id`, `text`) leaked into it.
 
-    Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. A text with fewer words
-    than a shingle is one shingle: such an item is found only in a document of just those words. Null and empty texts
+    Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. An item with fewer words
+    than a shingle is one shingle, and is found in every document that has those words in a row. Null and empty texts
     match nothing, null ids are passed on, and repeated items count once.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
@@ -110,17 +112,33 @@ class SizePartition(NamedTuple):
     items: np.ndarray
 
 
+class ShortItems(NamedTuple):
+    """The items of `length` words, fewer than a shingle has: their ascending `hashes`, and the `items` of each."""
+
+    length: int
+    hashes: np.ndarray
+    items: Ragged
+
+
 class ItemIndex:
     """The shingles and MinHash signatures of some benchmark items."""
 
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self._search = search
         self._ids = items["item_id"].combine_chunks()
-        self._shingles = self._shingle_sets(items["text"].combine_chunks())
+        words = plain_words(items["text"].combine_chunks())
+        self._shingles = words.shingles(search.shingle_words).as_sets()
         self._multipliers = scrambled(np.arange(search.n_hashes)).astype(np.uint32) | np.uint32(1)
         self._screen = np.zeros(SCREEN_BYTES, bool)
         self._partitions = []
-        sizes = self._shingles.lengths
+        self._short_items = []
+        for length in range(1, search.shingle_words):
+            if len(members := np.flatnonzero(words.texts.lengths == length)):
+                own = self._shingles.take(members).values
+                hashes, counts = np.unique(own, return_counts=True)
+                by_hash = Ragged.of_lengths(members[np.argsort(own)], counts)
+                self._short_items.append(ShortItems(length, hashes, by_hash))
+        sizes = np.where(words.texts.lengths >= search.shingle_words, self._shingles.lengths, 0)
         for window in sorted({1 << (size.bit_length() - 1) for size in sizes.tolist() if size}):
             members = np.flatnonzero((sizes >= window) & (sizes < 2 * window)).astype(np.int32)
             own = self._shingles.take(members)
@@ -133,10 +151,12 @@ class ItemIndex:
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified leaks in batches of documents."""
         sizes = self._shingles.lengths
-        for batch in batches if self._partitions else ():
+        for batch in batches if self._partitions or self._short_items else ():
             for rows in chunks(batch["text"]):
-                docs = self._shingle_sets(batch["text"][rows])
-                for doc, items in self.candidates(docs):
+                words = plain_words(batch["text"][rows])
+                yield from self._short_leaks(batch["doc_id"][rows], words)
+                docs = words.shingles(self._search.shingle_words).as_sets()
+                for doc, items in self.candidates(docs) if self._partitions else ():
                     wanted = self._shingles.take(items)
                     n_shared = wanted.where(positions_in(docs.row(doc), wanted.values) >= 0).lengths
                     containment = n_shared / sizes[items]
@@ -169,8 +189,20 @@ class ItemIndex:
                 if (enough := counts >= partition.agreements_needed).any():
                     yield doc, items[enough]
 
-    def _shingle_sets(self, texts: pa.Array) -> Ragged:
-        return plain_words(texts).shingles(self._search.shingle_words).as_sets()
+    def _short_leaks(self, doc_ids: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+        for length, hashes, items in self._short_items:
+            ngrams = words.shingles(length)
+            positions = positions_in(hashes, ngrams.values)
+            found = ngrams.holding(positions).where(positions >= 0).as_sets().expand(items)
+            ones = np.ones(len(found.values), np.int64)
+            leaks = {
+                "doc_id": doc_ids.take(found.owners),
+                "item_id": self._ids.take(found.values),
+                "n_shared": ones,
+                "n_item_shingles": ones,
+                "containment": ones.astype(float),
+            }
+            yield pa.record_batch(leaks)
 
 
 class _Windows:

@@ -2,10 +2,13 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 
+from offerloom.definitions import definition
 from offerloom.llm.decontamination import ItemIndex, LeakSearch, find_leaks, remove_leaks
+from offerloom.llm.queries import SQL_FOLDERS
 from offerloom.llm.text.words import plain_words
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, arrow_table, edited, prose, table
 from tests.support import rows_of
@@ -19,6 +22,11 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
+def ngrams_up_to_a_shingle(text):
+    words = re.findall(r"\w+", (text or "").lower())
+    return {tuple(words[at : at + size]) for size in range(1, 6) for at in range(len(words) - size + 1)}
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(threshold=0.5, n_hashes=96, index_bytes=15_000)])
 def test_leaks_equal_brute_force(spark, search):
     rng = random.Random(0)
@@ -37,7 +45,8 @@ def test_leaks_equal_brute_force(spark, search):
 
     found = find_leaks(table(spark, DOCUMENTS, docs, CLASHING), table(spark, ITEMS, items, ["doc_id"]), search)
 
-    doc_sets, item_sets = ([(number, shingles(text)) for number, text in rows] for rows in (docs, set(items)))
+    doc_sets = [(number, ngrams_up_to_a_shingle(text)) for number, text in docs]
+    item_sets = [(number, shingles(text)) for number, text in set(items)]
     pairs = [
         (doc, item, len(has & wanted), len(wanted)) for doc, has in doc_sets for item, wanted in item_sets if wanted
     ]
@@ -53,6 +62,18 @@ def test_a_short_item_is_found_at_the_end_of_a_very_long_text(spark, long_text,
     assert rows_of(kept) == [(*row, *CLASHING) for row in [(2, "clean"), (3, None), (None, "clean too")]]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    # Items and documents made up for the test.
+    items = [(1, "zorp"), (2, "Blue zorp"), (3, "a blue zorp"), (4, "name a blue zorp"), (5, "blue, zorp!")]
+    docs = [(1, "now NAME a blue\nzorp or a blue zorp"), (2, "zorp is not a blue one"), (3, "a blue zorps"), (4, None)]
+    expected = [(doc, item, 1, 1, 1.0) for doc, item in [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 1)]]
+    assert rows_of(find_leaks(table(spark, DOCUMENTS, docs), table(spark, ITEMS, items))) == expected
+    with duckdb.connect() as database:
+        database.register("documents", arrow_table(DOCUMENTS, docs))
+        database.register("benchmark", arrow_table(ITEMS, items))
+        assert sorted(database.sql(definition("benchmark_leaks", SQL_FOLDERS)).fetchall()) == expected
+
+
 def test_a_phrase_that_all_items_share_makes_few_of_them_candidates(spark):
     rng, phrase = random.Random(0), "which of the following is"
     index = ItemIndex(arrow_table(ITEMS, [(n, f"{phrase} {prose(rng, 60)}") for n in range(500)]), LeakSearch())
