@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when documents belong to domains only in part, in Spark's own functions alone.
 
 A document with n tokens, posteriors p and rate r adds r n p[k] expected tokens to domain k. The rates minimize the sum
-over domains of (expected tokens - target)^2 / (tokens at rate 1), between 0 and a highest rate, by projected gradient
+over domains of (expected tokens - target)^2 / (tokens at rate 1), with no rate below 0, by projected gradient
 steps from all rates at 1. With distances between rates weighted by tokens, that sum has a curvature of at most 1, so
 a step of length 1 is always safe: it adds to each rate the domains' relative shortfalls, weighted by its posteriors.
 
@@ -11,6 +11,7 @@ The rates stay in a DataFrame. Each step is one aggregation, of which one number
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ class Mixture:
 
     weights: Mapping[str, float]
     total_tokens: float | None = None  # by default as many as the corpus has
-    max_rate: float = 4.0
+    max_rate: float = math.inf  # with a finite one, a scarce domain may miss its target
     tolerance: float = 1e-4  # as a share of all tokens
     max_steps: int = 100
     seed: int = 0

@@ -6,6 +6,7 @@ import pytest
 
 from offerloom.llm.domains import train_domains
 from offerloom.llm.mixing import Mixture, fit_rates, mix, mixing_rates
+from offerloom.llm.queries import MIXTURE
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, prose, table
 from tests.support import recorded_plans, rows_of
 
@@ -64,6 +65,15 @@ def test_soft_memberships_meet_the_targets_with_some_rates_at_zero(spark):
     assert rates.min() == 0
 
 
+@pytest.mark.parametrize("doubt", [0, 0.01])
+def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark, caplog, doubt):
+    domains = np.repeat(np.arange(5), [1 if name == "es" else 25 for name in MIXTURE.weights])
+    tokens, posteriors = np.full(len(domains), 100), (1 - doubt) * np.eye(5)[domains] + doubt / 5
+    rates = fitted(spark, tokens, posteriors, MIXTURE)
+    assert rates * tokens @ posteriors / tokens.sum() == pytest.approx(list(MIXTURE.weights.values()), abs=1e-4)
+    assert "misses its targets" not in caplog.text
+
+
 def test_unreachable_targets_get_the_least_squares_rates_and_a_warning(spark, caplog):
     tokens, posteriors = np.array([100, 100]), np.array([[0.8, 0.2], [0.4, 0.6]])
     rates = fitted(spark, tokens, posteriors, Mixture({"a": 1, "b": 0}))
