@@ -44,6 +44,9 @@ class Sources:
     They are Parquet under `folder`, or in the `snapshot` folder that the snapshot or extract job wrote, or in
     `database`, or else in the Spark catalog. `tables` gives the path or qualified name of any table with an unusual
     one.
+
+    With `log_copies`, jobs read searches and orders from the copies that the incremental extract keeps in that folder.
+    With `user_snapshot`, they take contacts, searches, wishes and purchases from what the user snapshot job put there.
     """
 
     folder: str | None = None
@@ -51,6 +54,8 @@ class Sources:
     database: Database | None = None
     namespace: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
+    log_copies: str | None = None
+    user_snapshot: str | None = None
 
     def __post_init__(self) -> None:
         if sum(map(bool, (self.folder, self.snapshot, self.database or self.namespace))) > 1:
@@ -67,30 +72,42 @@ class Sources:
 
 @dataclass(frozen=True)
 class Serving:
-    """Where recommendations are published: Parquet under `folder`, or `table` in `database`."""
+    """Where recommendations are published: Parquet under `folder`, `table` in `database`, or `table` in a `namespace`.
+
+    A namespace is one of the Spark catalog. The files of its table lie in `folder`, or else in the warehouse.
+    """
 
     folder: str | None = None
     database: Database | None = None
     table: str = "recommendations"
+    namespace: str | None = None
 
     def __post_init__(self) -> None:
-        if bool(self.folder) == bool(self.database):
-            raise ConfigError("the serving table needs either a folder or a database")
+        if bool(self.folder or self.namespace) == bool(self.database):
+            raise ConfigError("the serving table needs either a folder or a database, or else a catalog namespace")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """One factor model. A user-course pair weighs `1 + alpha` in the loss, any other cell 1."""
+    """One factor model. A user-course pair weighs `1 + alpha` in the loss, any other cell 1.
+
+    Vectors are solved exactly, at a cost in memory that grows with the square of the factors. With `gradient_steps`
+    they are found by conjugate gradients instead, of which the courses take that many steps per round; three are
+    plenty.
+    """
 
     num_factors: int = 10
     regularization: float = 0.00001
     alpha: int = 10
+    gradient_steps: int = 0
 
     def __post_init__(self) -> None:
         if self.num_factors < 1 or self.regularization <= 0:
             raise ConfigError("a model needs at least one factor and a positive regularization")
         if not isinstance(self.alpha, int) or self.alpha < 1:
             raise ConfigError("alpha must be a positive whole number")
+        if not isinstance(self.gradient_steps, int) or self.gradient_steps < 0:
+            raise ConfigError("gradient_steps must be a whole number, or 0 for the exact solver")
 
 
 def settings_grid(**choices: Sequence[float]) -> tuple[ModelSettings, ...]:
@@ -109,10 +126,11 @@ class Training:
     batch with new wishes and then in one of every `retrain_every`. Tuning holds out `holdout_draws` draws of every
     user, or only of a sample if `holdout_fraction` is set, and compares the points of `grid` at the round counts in
     `checkpoints` by the precision of their best `precision_at` courses. Without a `grid`, the versions' own jobs try
-    only `model`, and the grid searches try `DEFAULT_GRID`.
+    only `model`, and the grid searches try `DEFAULT_GRID`. `wide_model` is a second wish model with many factors.
     """
 
     model: ModelSettings = ModelSettings()
+    wide_model: ModelSettings = ModelSettings(num_factors=100, gradient_steps=3)
     rounds: int = 10
     refresh_rounds: int = 2
     retrain_every: int = 24
@@ -153,6 +171,7 @@ class Config:
     folder. Without `serving`, jobs publish to a copy of the `past_recommendations` source table. `run_time`
     identifies a publication, so a restart must be given the run time of the attempt that stopped. `merge_since`, if
     set, is where the new batch of an incremental merge starts. `backtest_cut` parts a backtest's past from its future.
+    A user snapshot has `user_buckets` buckets, by default as many as a shuffle has partitions.
     """
 
     sources: Sources
@@ -161,6 +180,7 @@ class Config:
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     merge_since: datetime | None = None
     backtest_cut: datetime | None = None
+    user_buckets: int | None = None
     seed: int = 0
     training: Training = Training()
     streaming: Streaming = Streaming()
@@ -169,6 +189,8 @@ class Config:
         for moment in filter(None, (self.run_time, self.merge_since, self.backtest_cut)):
             if not isinstance(moment, datetime) or moment.tzinfo is None:
                 raise ConfigError(f"{moment} must be a time with a time zone, as in 2025-01-06T00:00:00Z")
+        if self.user_buckets is not None and self.user_buckets < 1:
+            raise ConfigError("user_buckets must be positive")
 
     @property
     def month_before_run(self) -> datetime:
@@ -182,6 +204,7 @@ _SECTIONS = {
     "database": Database,
     "training": Training,
     "model": ModelSettings,
+    "wide_model": ModelSettings,
     "grid": settings_grid,
     "streaming": Streaming,
 }

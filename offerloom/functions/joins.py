@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.lineage import materialize
+from offerloom.functions.measures import measured
 
 STRIPE_ROWS = 256
 MAX_FAN_OUT = 8
@@ -21,9 +22,25 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out only after shuffling the other side of the join, which may be all texts.
     """
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
-    size = table.selectExpr(f"sum({' + '.join([str(8 + 8 * len(table.columns)), *lengths])})").first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table.agg(size_in_memory(table)).first()[0]) else table
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize rows and do as `broadcast_if_small` does, by the size that was measured during the write."""
+    table, figures = measured(rows, n_bytes=size_in_memory(rows))
+    return F.broadcast(table) if is_small(figures["n_bytes"]) else table
+
+
+def size_in_memory(rows: DataFrame) -> Column:
+    """An aggregate: the bytes of all rows, whose columns are flat or arrays of numbers."""
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [f"8L * coalesce(2 + array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    return F.expr(f"coalesce(sum({' + '.join([f'{8 + 8 * len(rows.columns)}L', *lengths, *arrays])}), 0)")
+
+
+def is_small(n_bytes: int) -> bool:
+    """Whether a table of that `size_in_memory` may be broadcast."""
+    return n_bytes <= BROADCAST_BYTES
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,14 +78,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, stripe_rows: int = S
     partitions = _shuffle_partitions(left)
     sides = left.selectExpr(key, "true AS is_left").unionByName(right.selectExpr(key, "false AS is_left"))
     stripes = (f"least(ceil({side} / {stripe_rows}), {partitions}) AS {side}_stripes" for side in ("_left", "_right"))
-    crowded = materialize(
+    crowded, figures = measured(
         sides.where(f"{key} IS NOT NULL")
         .groupBy(key)
         .agg(F.expr("count_if(is_left) AS _left"), F.expr("count_if(NOT is_left) AS _right"))
         .where(f"double(_left) * _right > {stripe_rows**2}")
         .selectExpr(key, *stripes)
     )
-    if crowded.isEmpty():
+    if not figures["n_rows"]:
         return left.join(right, key)
     tile = [key, "_left", "_right"]
 

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables holds, neither of which repeats a row."""
+    return before.unionByName(after).groupBy(*before.columns).count().where("count = 1").drop("count")
+
+
 def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all frames, each with the name of its frame in the first column, `label`."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

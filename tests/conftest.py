@@ -12,9 +12,10 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York"})
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York", **warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 

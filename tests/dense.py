@@ -27,7 +27,7 @@ class DenseMatrix:
 
 def solve(ratings, partners, settings):
     ridge = settings.regularization * np.eye(settings.num_factors)
-    weighted = [partners.T * (1 + settings.alpha * row) for row in ratings]
+    weighted = (partners.T * (1 + settings.alpha * row) for row in ratings)
     return np.array([np.linalg.solve(left @ partners + ridge, left @ row) for left, row in zip(weighted, ratings)])
 
 

@@ -45,8 +45,9 @@ def ask(folder, sql, **tables):
     """Run SQL in DuckDB over the source tables in a folder and any further Arrow tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in READABLE_SCHEMAS:
-            connection.register(name, pq.read_table(Path(folder) / f"{name}.parquet"))
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in READABLE_SCHEMAS:
+                connection.register(path.stem, pq.read_table(path))
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
