@@ -9,6 +9,8 @@ from offerloom.functions.joins import join_for, tiled_join
 from offerloom.operators.contacts import accounts
 from offerloom.operators.searches import listed
 
+ORDER_COURSE = ["order_id", "base_user_id", "buy"]
+
 
 def paid_orders(course_orders: DataFrame) -> DataFrame:
     """Orders of a user that are paid and not marked unreliable: `order_id`, `base_user_id` and `created_at`."""
@@ -43,20 +45,52 @@ def counted_purchases(bought: DataFrame, identities: DataFrame) -> DataFrame:
     return bought.join(identities, "base_user_id")
 
 
-def weight_changes(counted: DataFrame, bought: DataFrame, identities: DataFrame) -> DataFrame:
-    """The rows that bring earlier `counted_purchases`, and their own earlier changes, up to date.
+def order_courses(paid: DataFrame, line_items: DataFrame, sold: DataFrame) -> DataFrame:
+    """The `bought_courses` of each paid order by itself."""
+    return paid.join(line_items, "order_id").join(sold, "offer_id").select(*ORDER_COURSE).distinct()
+
+
+def settled_corrections(corrections: DataFrame) -> DataFrame:
+    """One row of orders per corrected id. Where corrections disagree on a column it is null, so the order is unpaid."""
+    agreed = (
+        F.expr(f"if(count({name}) = count(*) AND min({name}) = max({name}), min({name}), NULL) AS {name}")
+        for name in corrections.drop("id").columns
+    )
+    return corrections.where("id IS NOT NULL").groupBy("id").agg(*agreed)
+
+
+def support_changes(ledger: DataFrame, orders: DataFrame, current: DataFrame) -> DataFrame:
+    """The entries that bring a ledger of `order_courses` to the `current` courses of some `orders`.
+
+    An entry's `n_orders` is 1 where an order has come to support a purchase, and -1 where it no longer does. An order
+    that stands in the ledger as it is now gets no entry, so booking it again changes nothing.
+    """
+    booked = ledger.join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+    return (
+        current.selectExpr(*ORDER_COURSE, "1L AS n_orders")
+        .union(booked.selectExpr(*ORDER_COURSE, "-n_orders"))
+        .groupBy(*ORDER_COURSE)
+        .agg(F.sum("n_orders").alias("n_orders"))
+        .where("n_orders != 0")
+    )
+
+
+def weight_changes(counted: DataFrame, entries: DataFrame, identities: DataFrame) -> DataFrame:
+    """The signed rows that bring the sums of `n_orders` and `n_identities` in `counted` purchases up to date.
 
-    A newly `bought` course enters with its buyer's number of identities, even if that is 0. A course whose buyer has
-    since gained or lost identities gets the difference, which may be negative.
+    The orders change by the `entries` of `support_changes`. While any order supports a purchase, it weighs as many
+    identities as its buyer has today, and otherwise nothing.
     """
-    today = identities.withColumnRenamed("n_identities", "today")
+    arrived = entries.selectExpr("base_user_id", "buy", "n_orders", "n_orders AS gained", "0L AS n_identities")
+    weight = "if(n_orders > 0, coalesce(today, 0), 0)"
     return (
-        counted.unionByName(bought, allowMissingColumns=True)
+        counted.withColumn("gained", F.lit(0))
+        .unionByName(arrived)
         .groupBy("base_user_id", "buy")
-        .agg(F.sum("n_identities").alias("so_far"))
-        .join(today, "base_user_id", "left")
-        .where("NOT so_far <=> coalesce(today, 0)")
-        .selectExpr("base_user_id", "buy", "coalesce(today, 0) - coalesce(so_far, 0) AS n_identities")
+        .agg(*(F.sum(name).alias(name) for name in ("n_orders", "gained", "n_identities")))
+        .join(identities.withColumnRenamed("n_identities", "today"), "base_user_id", "left")
+        .selectExpr("base_user_id", "buy", "gained AS n_orders", f"{weight} - n_identities AS n_identities")
+        .where("n_orders != 0 OR n_identities != 0")
     )
 
 

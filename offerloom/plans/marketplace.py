@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
 from offerloom.functions.joins import Join, join_for
-from offerloom.functions.lineage import materialize, side_by_side
+from offerloom.functions.lineage import side_by_side
+from offerloom.functions.measures import Figures, counts_where, measured
 from offerloom.operators import contacts, interactions, offers, purchases, rates, recommendations, searches, wishes
 
 # The tables that turn orders into purchases, and that do not depend on the orders themselves.
@@ -17,6 +18,12 @@ PURCHASE_LOOKUPS = ("offer_courses", "identity_counts")
 # The small tables with which the rows of users are joined, in the baseline and in the learned versions.
 BASELINE_LOOKUPS = ("cheapest_offers", "top_copurchased")
 MODEL_LOOKUPS = ("cheapest_offers", "search_buy_rates")
+# The kinds of rows that are counted while a table is written.
+WATCHED_ROWS = {
+    "user_contacts": {f"n_{channel}": f"channel = '{channel}'" for channel in contacts.CHANNELS},
+    "cheapest_offers": {"n_unpriced": "offered_price IS NULL", "n_unknown_course": "canonical_course_id IS NULL"},
+    "top_copurchased": {"n_single_purchase": "qtd = 1", "n_same_course": "searched = buy"},
+}
 
 
 class Marketplace:
@@ -24,17 +31,28 @@ class Marketplace:
 
     def __init__(self, sources: Mapping[str, DataFrame]) -> None:
         self.sources = sources
+        self.figures: dict[str, Figures] = {}
         self._computed: set[str] = set()
 
+    def open(self, names: Iterable[str]) -> None:
+        """Open the named sources now, so that a job stops on a bad column before it has done any work."""
+        self.sources.open(names)
+
     def keep(self, *names: str) -> None:
         """Compute the named tables now, side by side, so that everything built afterwards reads the results.
 
         That pays for a table that is used several times, and for a small one that a large one is joined with: only
-        once its size is known can Spark broadcast it without first shuffling the large one.
+        once its size is known can Spark broadcast it without first shuffling the large one. The same writes leave
+        each table's count of rows, and of its `WATCHED_ROWS`, in `figures`.
         """
         spark = getattr(self, names[0]).sparkSession
         plans = {name: getattr(self, name) for name in names if name not in self._computed}
-        self.use(dict(zip(plans, side_by_side(spark, materialize, plans.values()))))
+
+        def compute(name: str) -> DataFrame:
+            table, self.figures[name] = measured(plans[name], **counts_where(WATCHED_ROWS.get(name, {})))
+            return table
+
+        self.use(dict(zip(plans, side_by_side(spark, compute, plans))))
 
     def use(self, tables: Mapping[str, DataFrame]) -> None:
         """Let tables that were computed earlier stand in for their plans."""
@@ -46,7 +64,9 @@ class Marketplace:
         """Read the search log once, beside the named tables, for the rates and top searches built afterwards."""
         self.keep("counted_searches", "user_contacts", *names)
         self.searched_courses = searches.searched_courses(self.counted_searches)
-        self.top_searches = searches.top_searches(searches.telling_searches(self.counted_searches), self.user_contacts)
+        telling = searches.telling_searches(self.counted_searches)
+        self.leading_searches = searches.leading_searches(telling)
+        self.top_searches = searches.top_searches(telling, self.user_contacts)
 
     def with_activity(self, interests: DataFrame, course_orders: DataFrame) -> Marketplace:
         """The same marketplace with other searches and orders. It shares the `PURCHASE_LOOKUPS` of this one."""
@@ -94,6 +114,10 @@ class Marketplace:
     def searched_courses(self) -> DataFrame:
         return searches.searched_courses(self.valid_searches)
 
+    @cached_property
+    def leading_searches(self) -> DataFrame:
+        return searches.leading_searches(self.valid_searches)
+
     @cached_property
     def top_searches(self) -> DataFrame:
         return searches.top_searches(self.valid_searches, self.user_contacts)
@@ -145,6 +169,10 @@ class Marketplace:
     def bought_courses(self) -> DataFrame:
         return purchases.bought_courses(self.paid_orders, self.sources["line_items"], self.offer_courses)
 
+    @cached_property
+    def order_courses(self) -> DataFrame:
+        return purchases.order_courses(self.paid_orders, self.sources["line_items"], self.offer_courses)
+
     @cached_property
     def identity_counts(self) -> DataFrame:
         return purchases.identity_counts(self.sources["users"])

@@ -1,21 +1,29 @@
 """Queries and jobs on purchase probabilities."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.config import ConfigError
 from offerloom.functions.lineage import materialize, side_by_side
+from offerloom.functions.measures import measured
 from offerloom.functions.summaries import union_all
 from offerloom.operators import purchases, rates
 from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
-from offerloom.sources.schemas import COUNT, ID, REAL, columns
-from offerloom.sources.tables import Commit, Draft, Layout
-
-# The stored rates, and the searches and purchases that they already count. The weight of a purchase is the sum of
-# `n_identities` over its rows.
+from offerloom.sources.increments import CORRECTIONS, LOGS
+from offerloom.sources.schemas import COUNT, ID, REAL, SOURCE_SCHEMAS, columns, no_rows
+from offerloom.sources.tables import Commit, Draft, Layout, TableSet
+
+# The three jobs that keep rates current share the table set of this name.
+STORED_RATES = "incremental_rates"
+# The stored rates, and the searches, orders and purchases that they already count. Orders and purchases are ledgers of
+# signed rows, whose sums say how many orders support a purchase and how many identities it weighs.
 RATE_TABLES = {
     "searched": Layout(columns(base_user_id=ID, searched=ID)),
-    "bought": Layout(columns(base_user_id=ID, buy=ID, n_identities=COUNT)),
+    "supports": Layout(columns(order_id=ID, base_user_id=ID, buy=ID, n_orders=COUNT)),
+    "bought": Layout(columns(base_user_id=ID, buy=ID, n_orders=COUNT, n_identities=COUNT)),
     "rates": Layout(columns(searched=ID, buy=ID, qtd=COUNT, qtd_full=COUNT, prob=REAL), key=["searched"]),
 }
 
@@ -52,7 +60,7 @@ def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
     no rates are stored yet, they are first built from those rows.
     """
     run = Run(spark, source)
-    tables, since = run.outputs("incremental_rates", RATE_TABLES), run.config.merge_since
+    tables, since = run.outputs(STORED_RATES, RATE_TABLES), run.config.merge_since
     if not tables.is_done(run.stamp):
         is_stored = tables.current().has("rates")
         market = Marketplace(run.sources.narrowed(since if is_stored else None))
@@ -64,42 +72,103 @@ def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
         with tables.change(run.stamp) as draft:
             batch = market.during(undated | (created_at >= since)) if since else market
             merge_rates(draft, batch, reweighed_buyers(draft, market))
+    return _last_change(tables).where("qtd > 0")
 
-    before = tables.previous().read("rates").selectExpr("searched", "buy", "qtd AS qtd_before")
-    merged = tables.read("rates").join(before, ["searched", "buy"], "left").fillna({"qtd_before": 0})
-    return merged.select("searched", "buy", "qtd_before", "qtd", "qtd_full", "prob")
+
+def rates_catch_up_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Merge into the stored rates only the searches and orders with ids above those of the last run.
+
+    The highest ids are committed with the rates, so a stop loses nothing, and rows with old dates are found like any
+    other. An order that changes after it was read must come through `purchase_retraction_job`.
+    """
+    run = Run(spark, source)
+    tables = run.outputs(STORED_RATES, RATE_TABLES)
+    if not tables.is_done(step := f"catch-up {run.stamp}"):
+        run.market.keep(*PURCHASE_LOOKUPS)
+        with tables.change(step) as draft:
+            marks = draft.notes.setdefault("marks", dict.fromkeys(LOGS))
+
+            def pull(name: str) -> DataFrame:
+                highest = F.greatest(F.max("id"), F.lit(marks[name]))
+                rows, figures = measured(run.market.sources.above(name, marks[name]), mark=highest)
+                marks[name] = figures["mark"]
+                run.report(f"{name}_merged", figures)
+                return rows
+
+            batch = run.market.with_activity(*side_by_side(spark, pull, LOGS))
+            merge_rates(draft, batch, reweighed_buyers(draft, run.market))
+    return _last_change(tables).where("qtd > 0")
+
+
+def purchase_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Take purchases back out of the stored rates when their orders have been refunded or marked unreliable.
+
+    Each row of `order_corrections` replaces the order with its id; neither the other orders nor any search is read from
+    the sources. A purchase goes only with the last paid order for it, and a correction may also bring one back. The
+    result shows every pair before and after; one that is no longer stored has `qtd` 0 and no probability.
+    """
+    run = Run(spark, source)
+    tables = run.outputs(STORED_RATES, RATE_TABLES)
+    if not tables.current().has("rates"):
+        raise ConfigError(f"no rates are stored in {run.folder}; run incremental_rates_job or rates_catch_up_job first")
+    if not tables.is_done(step := f"corrections {run.stamp}"):
+        corrections = materialize(purchases.settled_corrections(run.sources[CORRECTIONS]))
+        with tables.change(step) as draft:
+            merge_rates(draft, run.market.with_activity(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections))
+    return _last_change(tables)
 
 
 def reweighed_buyers(stored: Commit, market: Marketplace) -> DataFrame:
     """The users whose stored purchases count another number of identities than they have now."""
-    counted = stored.read("bought")
-    return purchases.weight_changes(counted, counted.limit(0), market.identity_counts).select("base_user_id")
+    no_entries = stored.read("supports").limit(0)
+    return purchases.weight_changes(stored.read("bought"), no_entries, market.identity_counts).select("base_user_id")
 
 
-def merge_rates(draft: Draft, batch: Marketplace, *further_users: DataFrame) -> None:
-    """Add the searches and orders of a batch to a draft of the `RATE_TABLES`. Purchases are never taken back.
+def merge_rates(draft: Draft, batch: Marketplace, *further_users: DataFrame) -> DataFrame:
+    """Merge a batch's searches and orders into a draft of `RATE_TABLES`, and return the `searched` courses it touches.
 
-    Only courses new to their user count, so merging rows a second time changes nothing. The purchases of the batch's
-    users and of any `further_users` are also brought to today's number of identities. The stored rows are cut down to
-    these users in one scan, and only the searched courses whose pairs change are rewritten.
+    A search counts if its course is new to the user, and an order replaces any earlier one of its id, so merging rows a
+    second time changes nothing. The purchases of the batch's users and of any `further_users` are also brought to
+    today's number of identities. The stored rows are cut down to these users in one scan, and only the searched courses
+    whose pairs change are rewritten.
     """
-    spark, arrived = draft.tables.spark, [batch.searched_courses, batch.bought_courses]
-    known = [draft.read("searched"), draft.read("bought"), batch.identity_counts]
-    is_first = not draft.has("rates")
-    if not is_first:
-        arrived = side_by_side(spark, materialize, arrived)
-        users = materialize(union_all(rows.select("base_user_id") for rows in (*arrived, *further_users)).distinct())
-        known = side_by_side(spark, lambda rows: materialize(rows.join(users, "base_user_id", "left_semi")), known)
-    (searched, bought), (old_searches, old_weights, identities) = arrived, known
+    if not draft.has("rates"):
+        return _store_first_rates(draft, batch).select("searched").distinct()
+    spark = draft.tables.spark
+    entries = purchases.support_changes(draft.read("supports"), batch.sources["course_orders"], batch.order_courses)
+    steps = [lambda: materialize(batch.searched_courses), lambda: draft.append("supports", entries)]
+    searched, entries = side_by_side(spark, operator.call, steps)
+    concerned = union_all(rows.select("base_user_id") for rows in (searched, entries, *further_users))
+    users = materialize(concerned.distinct())
+    sums = (F.sum(name).alias(name) for name in ("n_orders", "n_identities"))
+    old_searches, old_weights, identities = (
+        rows.join(users, "base_user_id", "left_semi")
+        for rows in (draft.read("searched"), draft.read("bought"), batch.identity_counts)
+    )
+    known = [old_searches, old_weights.groupBy("base_user_id", "buy").agg(*sums), identities]
+    old_searches, old_weights, identities = side_by_side(spark, materialize, known)
     additions = {
         "searched": searched.join(old_searches, searched.columns, "left_anti"),
-        "bought": purchases.weight_changes(old_weights, bought, identities),
+        "bought": purchases.weight_changes(old_weights, entries, identities),
     }
     new_searches, new_weights = side_by_side(spark, lambda name: draft.append(name, additions[name]), additions)
     by_new_searches = rates.pair_counts(new_searches, old_weights.union(new_weights))
-    if is_first:
-        draft.replace("rates", rates.with_shares(by_new_searches.where("qtd > 0")))
-        return
-    changes = materialize(by_new_searches.union(rates.pair_counts(old_searches, new_weights)))
+    changes = materialize(by_new_searches.union(rates.pair_counts(old_searches, new_weights)).where("qtd != 0"))
     changed_courses = changes.select("searched").distinct()
     draft.upsert("rates", rates.changed_rates(draft.read("rates"), changes), removed=changed_courses)
+    return changed_courses
+
+
+def _store_first_rates(draft: Draft, batch: Marketplace) -> DataFrame:
+    entries = batch.order_courses.withColumn("n_orders", F.lit(1))
+    stored = draft.replace_all({"searched": batch.searched_courses, "supports": entries})
+    weights = purchases.weight_changes(draft.read("bought"), stored["supports"], batch.identity_counts)
+    counts = rates.pair_counts(stored["searched"], draft.replace("bought", weights))
+    return draft.replace("rates", rates.with_shares(counts.where("qtd > 0")))
+
+
+def _last_change(tables: TableSet) -> DataFrame:
+    """Every pair of the rates before or after their newest commit."""
+    before = tables.previous().read("rates").selectExpr("searched", "buy", "qtd AS qtd_before")
+    both = tables.read("rates").join(before, ["searched", "buy"], "full").fillna(0, ["qtd_before", "qtd"])
+    return both.select("searched", "buy", "qtd_before", "qtd", "qtd_full", "prob")

@@ -16,19 +16,22 @@ ROWS_PER_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
 
-def read_table(spark: SparkSession, database: Database, table: str, condition: str = "1 = 1") -> DataFrame:
+def read_table(
+    spark: SparkSession, database: Database, table: str, condition: str = "1 = 1", above: int | None = None
+) -> DataFrame:
     """Read the rows that meet a `condition`, which the database applies, over several connections.
 
     The condition is standard SQL with lower-case column names in braces. Each connection reads one range of `id`, or
     else of the first whole number, which an index can serve. The ranges lie between the column's quantiles, so a few
     ids far out do not leave nearly everything to one connection. Rows with a null there are a share of their own.
+    Given `above`, only higher ids are read, and it is they that are shared out.
     """
     types = describe_table(spark, database, table).dtypes
     quoted = {name.lower(): f'"{name}"' for name, _ in types}
     numbers = [name.lower() for name, kind in types if kind in ("smallint", "int", "bigint")]
     shares = ["1 = 1"]
     if numbers:
-        shares = _key_ranges(spark, database, table, quoted["id" if "id" in numbers else numbers[0]])
+        shares = _key_ranges(spark, database, table, quoted["id" if "id" in numbers else numbers[0]], above)
     predicates = [f"{share} AND ({condition.format_map(quoted)})" for share in shares]
     return spark.read.jdbc(database.url, table, predicates=predicates, properties=_read_properties(database))
 
@@ -48,11 +51,11 @@ def _read_properties(database: Database) -> dict[str, str]:
     return {**database.properties(), "fetchsize": str(ROWS_PER_TRIP), "preferTimestampNTZ": "true"}
 
 
-def _key_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str]:
+def _key_ranges(spark: SparkSession, database: Database, table: str, key: str, above: int | None) -> list[str]:
     """Conditions of which each row meets one. Each quantile is sought from the one before, so an index is read once."""
-    shares, rest = [f"{key} IS NULL"], f"{key} IS NOT NULL"
+    shares, rest = ([f"{key} IS NULL"], f"{key} IS NOT NULL") if above is None else ([], f"{key} > {above}")
     with transaction(spark, database) as statements:
-        step = int(statements.column(f"SELECT COUNT({key}) FROM {table}")[0]) // database.connections
+        step = int(statements.column(f"SELECT COUNT(*) FROM {table} WHERE {rest}")[0]) // database.connections
         while len(shares) < database.connections:
             onwards = f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key}"
             found = statements.column(f"{onwards} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY")

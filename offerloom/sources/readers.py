@@ -7,11 +7,13 @@ from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerloom.config import ConfigError, Sources, Streaming
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.sources import jdbc
 from offerloom.sources.files import Folder
+from offerloom.sources.increments import COPY_TABLES, LOGS
 from offerloom.sources.schemas import READABLE_SCHEMAS, SOURCE_SCHEMAS, conform
 from offerloom.sources.tables import Layout, TableSet
 
@@ -44,13 +46,18 @@ class SourceTables(dict[str, DataFrame]):
         self._conditions = conditions or {}
         self._whole = self
         self._snapshot = TableSet(spark, sources.snapshot, SNAPSHOT_TABLES).current() if sources.snapshot else None
+        self._copies = TableSet(spark, sources.log_copies, COPY_TABLES).current() if sources.log_copies else None
 
     def __missing__(self, name: str) -> DataFrame:
         schema, address = READABLE_SCHEMAS[name], self._sources.address(name)
-        if self._whole is not self and name not in self._conditions:
+        if self._whole is not self and not (name in self._conditions and self._is_remote(name)):
             self[name] = self._whole[name]
-        elif self._sources.database:
-            self[name] = materialize(self.extract(name, self._conditions.get(name, "1 = 1")))
+        elif self._is_remote(name):
+            self[name] = materialize(self.above(name, None))
+        elif self._is_copied(name):
+            if not self._copies.number:
+                raise ConfigError(f"there are no copies in {self._sources.log_copies}; run incremental_extract_job")
+            self[name] = self._copies.read(name)
         elif self._sources.snapshot:
             if not self._snapshot.has(name):
                 raise ConfigError(f"there is no table {name} in the snapshot {self._sources.snapshot}")
@@ -72,17 +79,27 @@ class SourceTables(dict[str, DataFrame]):
         if since:
             # A day early, so that it does not matter in which zone the database reads the time.
             start = f"CAST('{since.astimezone(UTC) - timedelta(days=1):%Y-%m-%d %H:%M:%S}' AS TIMESTAMP)"
-            for name in ("interests", "course_orders"):
+            for name in LOGS:
                 conditions[name] += f" AND ({{created_at}} IS NULL OR {{created_at}} >= {start})"
         narrowed = SourceTables(self._spark, self._sources, conditions)
         narrowed._whole = self
         return narrowed
 
-    def extract(self, name: str, condition: str) -> DataFrame:
+    def above(self, name: str, mark: int | None) -> DataFrame:
+        """The rows of a table whose `id` is above a mark, or all rows without one.
+
+        A database is asked for just these, anew at each use of the result. Of files, Spark skips the row groups that
+        hold only lower ids.
+        """
+        if self._is_remote(name):
+            return self.extract(name, self._conditions.get(name, "1 = 1"), mark)
+        return self[name] if mark is None else self[name].where(F.col("id") > mark)
+
+    def extract(self, name: str, condition: str, above: int | None = None) -> DataFrame:
         """The rows of a table in the database that meet a condition like those of `USED_ROWS`, not yet transferred."""
         database, schema, address = self._sources.database, READABLE_SCHEMAS[name], self._sources.address(name)
         conform(jdbc.describe_table(self._spark, database, address), schema, name)
-        return conform(jdbc.read_table(self._spark, database, address, condition), schema, name)
+        return conform(jdbc.read_table(self._spark, database, address, condition, above), schema, name)
 
     def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables now, so that a job stops on a bad column before it has done any work."""
@@ -101,3 +118,9 @@ class SourceTables(dict[str, DataFrame]):
             address = re.sub(r"[^/]+$", r"{\g<0>}", address)
         reader = self._spark.readStream.options(maxFilesPerTrigger=streaming.files_per_batch, maxFileAge=ANY_FILE_AGE)
         return reader.schema(schema).parquet(address).select(*schema.names)
+
+    def _is_copied(self, name: str) -> bool:
+        return self._copies is not None and name in COPY_TABLES
+
+    def _is_remote(self, name: str) -> bool:
+        return self._sources.database is not None and not self._is_copied(name)

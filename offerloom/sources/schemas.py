@@ -74,6 +74,7 @@ SERVING_SCHEMA = columns(
 READABLE_SCHEMAS: Mapping[str, StructType] = {
     **SOURCE_SCHEMAS,
     "past_recommendations": SERVING_SCHEMA,
+    "order_corrections": SOURCE_SCHEMAS["course_orders"],
     "offer_changes": columns(
         id=ID, offer_id=ID, offered_price=PRICE, enabled=FLAG, visible=FLAG, restricted=FLAG, changed_at=TIME
     ),
