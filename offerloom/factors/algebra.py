@@ -21,9 +21,9 @@ MIN_PIECE_ROWS = 32
 Cells = tuple[np.ndarray, np.ndarray]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], num_factors: int) -> Iterator[pa.RecordBatch]:
-    """The rows in slices small enough to hold one linear system for each."""
-    length = max(MIN_PIECE_ROWS, PIECE_SIZE // moment_count(num_factors))
+def pieces(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices small enough to hold so many numbers for each."""
+    length = max(MIN_PIECE_ROWS, PIECE_SIZE // numbers_per_row)
     for batch in batches:
         for start in range(0, batch.num_rows, length):
             yield batch.slice(start, length)
@@ -58,6 +58,11 @@ def moment_count(num_factors: int) -> int:
     return num_factors * (num_factors + 3) // 2
 
 
+def numbers_per_vector(settings: ModelSettings) -> int:
+    """What a task holds for each vector that it helps to solve: its moments, or for gradients a probe and a sum."""
+    return 2 * settings.num_factors if settings.gradient_steps else moment_count(settings.num_factors)
+
+
 def moments(vectors: np.ndarray) -> np.ndarray:
     """The moments of each vector."""
     components = np.ascontiguousarray(vectors.T)

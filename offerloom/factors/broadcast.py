@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
-from offerloom.factors import algebra, tasks
+from offerloom.factors import algebra, tasks, wide
 from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
 from offerloom.factors.tasks import BLOCK_ROWS, Track, solve_courses, sum_per_course
 from offerloom.functions.lineage import checkpoint
@@ -42,8 +42,8 @@ class _Snapshot(NamedTuple):
 
 
 def max_courses(grid: Grid) -> int:
-    """Of how many courses a task can hold the moments for all these models at once."""
-    return MAX_CATALOGUE_BYTES // (8 * sum(algebra.moment_count(settings.num_factors) for settings in grid))
+    """Of how many courses a task can hold what it needs to train all these models at once."""
+    return MAX_CATALOGUE_BYTES // (8 * sum(map(algebra.numbers_per_vector, grid)))
 
 
 def fits_broadcast(n_courses: int, grid: Grid) -> bool:
@@ -51,8 +51,13 @@ def fits_broadcast(n_courses: int, grid: Grid) -> bool:
     return n_courses <= max_courses(grid)
 
 
+def vectors_fit(n_courses: int, num_factors: int) -> bool:
+    """Whether a task can hold a catalogue's ids and vectors, which is all that scoring needs."""
+    return 8 * n_courses * (num_factors + 1) <= MAX_CATALOGUE_BYTES
+
+
 def collect_courses(courses: DataFrame, num_factors: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted ids and the vectors of a catalogue that has passed `fits_broadcast`."""
+    """The sorted ids and the vectors of a catalogue that has passed `fits_broadcast` or `vectors_fit`."""
     table = courses.toArrow().sort_by("id")
     return table["id"].to_numpy(), algebra.as_matrix(table["factors"], num_factors)
 
@@ -133,7 +138,20 @@ class BroadcastTrainer:
         return per_user.groupBy("whole", "basket").count().repartition(self._tasks)
 
     def _round(self, baskets: DataFrame, tracks: Sequence[Track], courses: list[np.ndarray]) -> list[np.ndarray]:
-        """The course vectors of each track after one more round. The sums of n tasks go to sqrt(n) solvers."""
+        """The course vectors of each track after one more round. The tracks with exact solvers share one pass."""
+        exact = [(track, vectors) for track, vectors in zip(tracks, courses) if not track.settings.gradient_steps]
+        solved = iter(self._exact_round(baskets, *zip(*exact)) if exact else [])
+        return [
+            wide.next_courses(baskets.where(F.col("whole") == whole), self._tasks, self._course_ids, vectors, settings)
+            if settings.gradient_steps
+            else next(solved)
+            for (settings, whole), vectors in zip(tracks, courses)
+        ]
+
+    def _exact_round(
+        self, baskets: DataFrame, tracks: Sequence[Track], courses: Sequence[np.ndarray]
+    ) -> list[np.ndarray]:
+        """The sums of n tasks go to sqrt(n) solvers."""
         blocks = min(len(self._course_ids), math.isqrt(self._tasks))
         shared = self._spark.sparkContext.broadcast((self._course_ids, courses))
         solved = (

@@ -1,7 +1,7 @@
 """How well given vectors fit a set of user-course pairs.
 
-Both metrics take named cohorts of users and give one row per cohort. A user counts once per row in a cohort, or
-`weight` times if the cohort has that column. A user without a vector scores 0 and has no list.
+Precision and error take named cohorts of users and give one row per cohort. A user counts once per row in a cohort,
+or `weight` times if the cohort has that column. A user without a vector scores 0 and has no list.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.factors.model import LIST_LENGTH, FactorModel
-from offerloom.factors.moments import total_moments
+from offerloom.factors.moments import gram_matrix, per_vector
 from offerloom.factors.scoring import top_courses
 from offerloom.functions.summaries import labelled, with_every_label
 from offerloom.operators.searches import USER_COURSE
@@ -32,23 +32,35 @@ def full_matrix_mse(model: FactorModel, pairs: DataFrame, cohorts: Mapping[str,
     """The mean of `(r - score)^2` over all user-course cells, where r is 1 for `pairs` and 0 elsewhere.
 
     No empty cell is visited. A user's squared scores sum to a quadratic form in their vector, whose coefficients are
-    the courses' total moments, and each pair then adds `1 - 2 * score`.
+    the courses' Gram matrix, and each pair then adds `1 - 2 * score`.
     """
-    size = model.settings.num_factors
-    terms = zip(*np.triu_indices(size), total_moments(model.courses, size).tolist())
-    squares = " + ".join(f"{total * (1 if i == j else 2)!r}D * u[{i}] * u[{j}]" for i, j, total in terms)
-    score = " + ".join(f"u[{place}] * v[{place}]" for place in range(size))
-
-    users, courses = model.users.toDF("base_user_id", "u"), model.courses.toDF("canonical_course_id", "v")
-    scored = pairs.join(users, "base_user_id", "left").join(courses, "canonical_course_id")
-    errors = users.selectExpr("base_user_id", f"{squares} AS error").unionByName(
-        scored.selectExpr("base_user_id", f"1 - 2 * coalesce({score}, 0) AS error")
+    gram = gram_matrix(model.courses, model.settings.num_factors)
+    squares = per_vector(lambda users: np.vecdot(users @ gram, users), model.settings.num_factors)
+    errors = model.users.select(F.col("id").alias("base_user_id"), squares.alias("error")).unionByName(
+        _scored(model, pairs).selectExpr("base_user_id", "1 - 2 * score AS error")
     )
     n_courses = model.courses.count()
     mse = f"try_divide(coalesce(error, 0), n_users * {n_courses}D) AS mse"
     return _per_cohort(errors, "error", cohorts).selectExpr("cohort", "n_users", f"{n_courses}L AS n_courses", mse)
 
 
+def training_loss(model: FactorModel, pairs: DataFrame) -> float:
+    """The loss that `training` minimises. The squared scores of all cells follow from the two Gram matrices."""
+    settings = model.settings
+    users, courses = (gram_matrix(side, settings.num_factors) for side in (model.users, model.courses))
+    surplus = f"coalesce(sum({1 + settings.alpha} * pow(1 - score, 2) - pow(score, 2)), 0)"
+    (of_pairs,) = _scored(model, pairs).selectExpr(surplus).first()
+    return float(of_pairs + (users * courses).sum() + settings.regularization * np.trace(users + courses))
+
+
+def _scored(model: FactorModel, pairs: DataFrame) -> DataFrame:
+    """The user and the `score` of each pair whose course has a vector."""
+    users, courses = model.users.toDF("base_user_id", "u"), model.courses.toDF("canonical_course_id", "v")
+    score = "coalesce(aggregate(zip_with(u, v, (a, b) -> a * b), 0D, (sum, term) -> sum + term), 0) AS score"
+    paired = pairs.join(users, "base_user_id", "left").join(courses, "canonical_course_id")
+    return paired.selectExpr("base_user_id", score)
+
+
 def _per_cohort(amounts: DataFrame, amount: str, cohorts: Mapping[str, DataFrame]) -> DataFrame:
     """Each cohort's `n_users` and the sum of `amount` over the rows of those users."""
     members = {

@@ -1,13 +1,18 @@
-"""The moments of `algebra`, summed by Spark over a column of vectors."""
+"""Sums and functions of a column of vectors, such as the moments of `algebra`."""
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.factors.algebra import as_matrix
+from offerloom.functions.arrays import array_sum
+
 
 def sum_moments(num_factors: int) -> Column:
     """An aggregate: the summed moments of the column `factors`, as an array."""
@@ -20,3 +25,22 @@ def sum_moments(num_factors: int) -> Column:
 def total_moments(vectors: DataFrame, num_factors: int) -> np.ndarray:
     """The summed moments of all vectors."""
     return np.array(vectors.agg(sum_moments(num_factors)).first()[0])
+
+
+def gram_matrix(vectors: DataFrame, num_factors: int) -> np.ndarray:
+    """The summed outer products of all vectors, for any number of factors."""
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = as_matrix(batch["factors"], num_factors)
+        return matrix.T @ matrix
+
+    return array_sum(vectors.select("factors"), of_batch, (num_factors, num_factors))
+
+
+def per_vector(function: Callable[[np.ndarray], np.ndarray], num_factors: int) -> Column:
+    """A column with the number that `function` gives for each row of a matrix of the column `factors`."""
+
+    def of_batch(factors: pa.Array) -> pa.Array:
+        return pa.array(function(as_matrix(factors, num_factors)))
+
+    return F.arrow_udf(of_batch, "double")("factors")

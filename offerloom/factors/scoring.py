@@ -1,9 +1,8 @@
-"""Each user's best courses. Scores are exact, and only the winners ever become rows."""
+"""Each user's best courses. Scores are exact, most are never computed, and only the winners ever become rows."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -14,26 +13,38 @@ from pyspark.sql.types import IntegerType
 
 from offerloom.factors import algebra, broadcast
 from offerloom.factors.model import LIST_LENGTH, FactorModel
-from offerloom.functions.ranking import first_rows
-from offerloom.sources.schemas import ID, REAL, columns
+from offerloom.factors.moments import gram_matrix, per_vector
+from offerloom.factors.search import Basis, CourseIndex
+from offerloom.functions.joins import lookup_table, spread
+from offerloom.functions.lineage import materialize
+from offerloom.functions.ranking import first_rows, numbered
+from offerloom.sources.schemas import COUNT, ID, REAL, columns
 
 # A catalogue too large to broadcast is scored in tiles of about this many users by as many courses.
 TILE_ROWS = 10_000
 
-_LISTS = columns(base_user_id=ID, slot=IntegerType(), canonical_course_id=ID, score=REAL)
+_LISTS = columns(base_user_id=ID, slot=IntegerType(), canonical_course_id=ID, score=REAL, n_scored=COUNT)
 
 
 def top_courses(model: FactorModel, count: int = LIST_LENGTH, barred: DataFrame | None = None) -> DataFrame:
     """Each user's `count` highest-scored courses by `slot`, the lower id on ties, leaving out the `barred` pairs."""
+    return search_courses(model, count, barred).drop("n_scored", "skipped_share")
+
+
+def search_courses(model: FactorModel, count: int = LIST_LENGTH, barred: DataFrame | None = None) -> DataFrame:
+    """The `top_courses`, each with the `n_scored` courses that it took to find its user's, and the `skipped_share`."""
     n_courses, num_factors = model.courses.count(), model.settings.num_factors
-    if not broadcast.fits_broadcast(n_courses, [model.settings]):
-        return _top_courses_in_tiles(model, count, barred, math.ceil(n_courses / TILE_ROWS))
-    shared = model.users.sparkSession.sparkContext.broadcast(broadcast.collect_courses(model.courses, num_factors))
+    if broadcast.vectors_fit(n_courses, num_factors):
+        shared = model.users.sparkSession.sparkContext.broadcast(broadcast.collect_courses(model.courses, num_factors))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_lists(users, *shared.value, count) for users in batches)
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(_searcher(*shared.value, count), batches)
 
-    return _per_course_block(model, barred, 1).mapInArrow(score, _LISTS)
+        users = model.users.selectExpr("id AS base_user_id", "factors", "0 AS block")
+        lists = _with_barred(users, model.courses.selectExpr("id", "0 AS block"), barred).mapInArrow(score, _LISTS)
+    else:
+        lists = _search_in_tiles(model, count, barred)
+    return lists.withColumn("skipped_share", 1 - F.col("n_scored") / max(n_courses, 1))
 
 
 def similar_courses(model: FactorModel, count: int = LIST_LENGTH) -> DataFrame:
@@ -50,57 +61,87 @@ def similar_courses(model: FactorModel, count: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def _top_courses_in_tiles(model: FactorModel, count: int, barred: DataFrame | None, course_blocks: int) -> DataFrame:
-    num_factors = model.settings.num_factors
-    user_blocks = max(1, math.ceil(model.users.count() / TILE_ROWS))
-    users = _per_course_block(model, barred, course_blocks).selectExpr(
-        "*", f"int(pmod(xxhash64(base_user_id), {user_blocks})) AS user_block"
-    )
-    courses = model.courses.selectExpr(
+def _search_in_tiles(model: FactorModel, count: int, barred: DataFrame | None) -> DataFrame:
+    """Apply the bound of `search` across tasks too.
+
+    All users meet the block of the longest courses, and what they find there decides to how many of the further blocks
+    they are sent at all.
+    """
+    size = model.settings.num_factors
+    basis = Basis.balancing(gram_matrix(model.courses, size))
+    sized = materialize(model.courses.withColumn("shortness", -per_vector(basis.lengths, size)))
+    ranked, _ = numbered(sized, ["shortness", "id"], "place")
+    courses = materialize(ranked.selectExpr("id", "factors", "shortness", f"int(place DIV {TILE_ROWS}) AS block"))
+    bounds = np.sort(courses.groupBy("block").agg(F.min("shortness").alias("bound")).toArrow()["bound"].to_numpy())
+
+    @F.arrow_udf("int")
+    def last_block(needed: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, -needed.to_numpy(), side="right") - 1, pa.int32())
+
+    users = model.users.selectExpr("id AS base_user_id", "factors")
+    first = materialize(_score_tiles(users.withColumn("block", F.lit(0)), courses, size, count, barred))
+    to_beat = first.where(f"slot = {count}").select("base_user_id", "score")
+    needed_length = F.coalesce(F.try_divide("score", per_vector(basis.reaches, size)), F.lit(0.0))
+    unfinished = users.join(to_beat, "base_user_id", "left").withColumn("last", last_block(needed_length))
+    visits = materialize(unfinished.where("last > 0")).selectExpr(*users.columns, "explode(sequence(1, last)) AS block")
+    winners = first.union(materialize(_score_tiles(visits, courses, size, count, barred)))
+    effort = winners.where("slot = 1").groupBy("base_user_id").agg(F.sum("n_scored").alias("n_scored"))
+    order = [F.desc("score"), "canonical_course_id"]
+    lists = first_rows(winners.drop("n_scored"), ["base_user_id"], order, count, "slot")
+    return lists.join(effort, "base_user_id", "left")
+
+
+def _score_tiles(visits: DataFrame, courses: DataFrame, size: int, count: int, barred: DataFrame | None) -> DataFrame:
+    """Each user's list within each `block` that they visit. A block is copied once per stripe of its visitors."""
+    stripes = lookup_table(visits.groupBy("block").agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS n_stripes")))
+    users = _with_barred(visits, courses, barred).join(stripes, "block")
+    users = users.selectExpr("*", "int(pmod(xxhash64(base_user_id), n_stripes)) AS stripe")
+    copies = courses.join(stripes, "block").selectExpr(
         "id AS course_id",
         "factors AS course_factors",
-        _course_block("id", course_blocks),
-        f"explode(sequence(0, {user_blocks - 1})) AS user_block",
+        "block AS course_block",
+        "explode(sequence(0, n_stripes - 1)) AS course_stripe",
     )
 
     def score(tile_users: pa.Table, tile_courses: pa.Table) -> pa.Table:
         ordered = tile_courses.sort_by("course_id")
-        vectors = algebra.as_matrix(ordered["course_factors"], num_factors)
-        return pa.Table.from_batches([_lists(tile_users, ordered["course_id"].to_numpy(), vectors, count)])
+        search = _searcher(ordered["course_id"].to_numpy(), algebra.as_matrix(ordered["course_factors"], size), count)
+        return pa.table(search(tile_users))
 
-    tile = ["user_block", "course_block"]
-    winners = users.groupBy(*tile).cogroup(courses.groupBy(*tile)).applyInArrow(score, _LISTS)
-    return first_rows(winners, ["base_user_id"], [F.desc("score"), "canonical_course_id"], count, "slot")
+    user_tiles = spread(users, "block", "stripe").groupBy("block", "stripe")
+    course_tiles = spread(copies, "course_block", "course_stripe").groupBy("course_block", "course_stripe")
+    return user_tiles.cogroup(course_tiles).applyInArrow(score, _LISTS)
 
 
-def _per_course_block(model: FactorModel, barred: DataFrame | None, blocks: int) -> DataFrame:
-    """Each user's vector once per block of courses, with the courses of that block that are `barred` to them."""
-    every_block = f"explode(sequence(0, {blocks - 1})) AS course_block"
-    users = model.users.selectExpr("id AS base_user_id", "factors", every_block)
+def _with_barred(visits: DataFrame, courses: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """Users at blocks of courses, with those courses of the block that are `barred` to them."""
     if barred is None:
-        return users
+        return visits
     lists = (
-        barred.join(model.courses.selectExpr("id AS canonical_course_id"), "canonical_course_id", "left_semi")
-        .groupBy("base_user_id", F.expr(_course_block("canonical_course_id", blocks)))
+        barred.join(courses.selectExpr("id AS canonical_course_id", "block"), "canonical_course_id")
+        .groupBy("base_user_id", "block")
         .agg(F.collect_set("canonical_course_id").alias("barred"))
     )
-    return users.join(lists, ["base_user_id", "course_block"], "left")
-
-
-def _course_block(column: str, blocks: int) -> str:
-    return f"int(pmod(xxhash64({column}), {blocks})) AS course_block"
-
-
-def _lists(users: pa.RecordBatch | pa.Table, course_ids: np.ndarray, courses: np.ndarray, count: int) -> pa.RecordBatch:
-    barred = algebra.as_cells(users["barred"], course_ids) if "barred" in users.column_names else None
-    vectors = algebra.as_matrix(users["factors"], courses.shape[1])
-    positions, scores = algebra.best_courses(vectors, courses, count, barred)
-    rows, slots = np.nonzero(scores > -np.inf)
-    return pa.record_batch(
-        {
-            "base_user_id": users["base_user_id"].to_numpy()[rows],
-            "slot": (slots + 1).astype(np.int32),
-            "canonical_course_id": course_ids[positions[rows, slots]],
-            "score": scores[rows, slots],
-        }
-    )
+    return visits.join(lists, ["base_user_id", "block"], "left")
+
+
+def _searcher(
+    ids: np.ndarray, courses: np.ndarray, count: int
+) -> Callable[[pa.RecordBatch | pa.Table], pa.RecordBatch]:
+    index = CourseIndex(courses)
+
+    def search(users: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+        barred = algebra.as_cells(users["barred"], ids) if "barred" in users.column_names else None
+        lists = index.best(algebra.as_matrix(users["factors"], courses.shape[1]), count, barred)
+        rows, slots = np.nonzero(lists.scores > -np.inf)
+        return pa.record_batch(
+            {
+                "base_user_id": users["base_user_id"].to_numpy()[rows],
+                "slot": (slots + 1).astype(np.int32),
+                "canonical_course_id": ids[lists.positions[rows, slots]],
+                "score": lists.scores[rows, slots],
+                "n_scored": lists.n_scored[rows],
+            }
+        )
+
+    return search

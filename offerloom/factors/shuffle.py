@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.config import ModelSettings
-from offerloom.factors import algebra, metrics
+from offerloom.factors import algebra, metrics, wide
 from offerloom.factors.model import VECTORS, CurvePoint, FactorModel, Grid, Tuning, best_point
 from offerloom.factors.moments import sum_moments, total_moments
 from offerloom.functions.lineage import materialize
@@ -25,14 +25,16 @@ USER, COURSE = "base_user_id", "canonical_course_id"
 
 def solve_side(pairs: DataFrame, side: str, partners: DataFrame, settings: ModelSettings) -> DataFrame:
     """The vector of each id in the column `side`, given the vectors of the other side as `partners`."""
+    other = COURSE if side == USER else USER
+    if settings.gradient_steps:
+        return wide.solve_side(pairs, side, other, partners, settings)
     total = total_moments(partners, settings.num_factors)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in algebra.pieces(batches, settings.num_factors):
+        for piece in algebra.pieces(batches, len(total)):
             sums = algebra.as_matrix(piece["sums"], len(total)).T.copy()
             yield algebra.as_batch(piece[side], algebra.minimisers(sums, total, settings))
 
-    other = COURSE if side == USER else USER
     paired = pairs.join(partners.withColumnRenamed("id", other), other)
     return paired.groupBy(side).agg(sum_moments(settings.num_factors).alias("sums")).mapInArrow(solve, VECTORS)
 

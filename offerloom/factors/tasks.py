@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql.types import BinaryType, IntegerType
 
 from offerloom.config import ModelSettings
-from offerloom.factors import algebra
+from offerloom.factors import algebra, conjugate
 from offerloom.factors.model import Grid
+from offerloom.factors.search import CourseIndex
 from offerloom.sources.schemas import REAL, columns
 
 BLOCK_ROWS = columns(block=IntegerType(), track=IntegerType(), numbers=BinaryType())
@@ -30,12 +31,26 @@ class Track(NamedTuple):
     whole: bool
 
 
+def user_solver(courses: np.ndarray, settings: ModelSettings) -> Callable[[algebra.Cells, int], np.ndarray]:
+    """A function from the cells and the number of some users to their vectors."""
+    if not settings.gradient_steps:
+        course_moments = algebra.moments(courses)
+        return lambda cells, count: _users(cells, count, course_moments, settings)
+    root = conjugate.whitening(courses.T @ courses, settings)
+    whitened = courses @ root
+
+    def solve(cells: algebra.Cells, count: int) -> np.ndarray:
+        sizes = np.bincount(cells[0], minlength=count)
+        return conjugate.solve_baskets(whitened, cells[1], sizes, settings.alpha) @ root.T
+
+    return solve
+
+
 def solve_users(batches: Batches, ids: np.ndarray, courses: np.ndarray, settings: ModelSettings) -> Batches:
     """The vector of each user, from their `basket`."""
-    course_moments = algebra.moments(courses)
-    for piece in algebra.pieces(batches, settings.num_factors):
-        cells = algebra.as_cells(piece["basket"], ids)
-        yield algebra.as_batch(piece["base_user_id"], _users(cells, piece.num_rows, course_moments, settings))
+    solve = user_solver(courses, settings)
+    for piece in algebra.pieces(batches, algebra.numbers_per_vector(settings)):
+        yield algebra.as_batch(piece["base_user_id"], solve(algebra.as_cells(piece["basket"], ids), piece.num_rows))
 
 
 def sum_per_course(
@@ -48,7 +63,7 @@ def sum_per_course(
     for batch in batches:
         for track, (settings, whole) in enumerate(tracks):
             baskets = batch.filter(batch["whole"].to_numpy(zero_copy_only=False) == whole)
-            for piece in algebra.pieces([baskets], settings.num_factors):
+            for piece in algebra.pieces([baskets], algebra.numbers_per_vector(settings)):
                 cells = algebra.as_cells(piece["basket"], ids)
                 users = _users(cells, piece.num_rows, course_moments[track], settings)
                 user_moments = algebra.moments(users) * piece["count"].to_numpy()
@@ -78,22 +93,30 @@ def tally(
     A user or course without train pairs has a vector of zeros, and is never part of a hit.
     """
     totals = np.zeros((len(grid), len(TALLIES)))
-    for piece in algebra.pieces(batches, max(settings.num_factors for settings in grid)):
-        sides = [algebra.as_cells(piece[side], ids) for side in ("train", "test")]
-        weight = piece["weight"].to_numpy().astype(float)
+    for batch in batches:
         for total, settings, (before, courses) in zip(totals, grid, vectors):
-            users = _users(sides[0], piece.num_rows, algebra.moments(before), settings)
-            trained = users.any(axis=1)
-            best, _ = algebra.best_courses(users[trained], courses, k)
-            lists = np.full((len(users), best.shape[1]), -1)
-            lists[trained] = np.where(courses.any(axis=1)[best], best, -1)
-            squares = weight @ np.vecdot(users @ (courses.T @ courses), users)
-            hits = [weight[user] @ (lists[user] == course[:, None]).any(axis=1) for user, course in sides]
-            errors = [weight[user] @ (1 - 2 * np.vecdot(users[user], courses[course])) for user, course in sides]
-            total += [*hits, *(squares + error for error in errors), weight.sum()]
+            total += sum(_tallies(batch, ids, before, courses, settings, k))
     yield pa.record_batch({"snapshot": np.arange(len(grid), dtype=np.int32), **dict(zip(TALLIES, totals.T))})
 
 
+def _tallies(
+    batch: pa.RecordBatch, ids: np.ndarray, before: np.ndarray, courses: np.ndarray, settings: ModelSettings, k: int
+) -> Iterator[np.ndarray]:
+    solve, index = user_solver(before, settings), CourseIndex(courses)
+    gram, is_trained = courses.T @ courses, courses.any(axis=1)
+    for piece in algebra.pieces([batch], algebra.numbers_per_vector(settings)):
+        sides = [algebra.as_cells(piece[side], ids) for side in ("train", "test")]
+        weight, users = piece["weight"].to_numpy().astype(float), solve(sides[0], piece.num_rows)
+        trained = users.any(axis=1)
+        best = index.best(users[trained], k).positions
+        lists = np.full((len(users), best.shape[1]), -1)
+        lists[trained] = np.where(is_trained[best], best, -1)
+        squares = weight @ np.vecdot(users @ gram, users)
+        hits = [weight[user] @ (lists[user] == course[:, None]).any(axis=1) for user, course in sides]
+        errors = [weight[user] @ (1 - 2 * np.vecdot(users[user], courses[course])) for user, course in sides]
+        yield np.array([*hits, *(squares + error for error in errors), weight.sum()])
+
+
 def _users(cells: algebra.Cells, count: int, course_moments: np.ndarray, settings: ModelSettings) -> np.ndarray:
     users, courses = cells
     sums = algebra.partner_sums(course_moments, courses, users, count)

@@ -2,7 +2,7 @@
 
 The loss sums over all user-course cells: `(1 + alpha) * (1 - score)^2` for a pair and `score^2` for any other cell,
 plus `regularization` times every squared vector length. A round sets all user vectors to their exact minimisers,
-then all course vectors.
+then all course vectors. With `gradient_steps` in the settings, it gets there or close by `conjugate` gradients.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from offerloom.config import ModelSettings
 from offerloom.factors import broadcast, shuffle
 from offerloom.factors.model import LIST_LENGTH, CurvePoint, FactorModel, Grid, Tuning
+from offerloom.functions.measures import measured
 from offerloom.operators.holdout import Split
-from offerloom.sources.tables import TableSet
+from offerloom.sources.tables import Draft, TableSet
 
 
 def fit(
@@ -52,6 +53,25 @@ def fold_in(pairs: DataFrame, model: FactorModel) -> FactorModel:
     return replace(model, users=broadcast.solve_users(known, *catalogue, model.settings))
 
 
+def extend_saved(draft: Draft, pairs: DataFrame) -> None:
+    """Without training, give a draft of a saved model vectors for the users of `pairs` and for courses that it lacks.
+
+    `pairs` must be all pairs of these users. New courses are solved from the users as the known courses place them,
+    and the users then once more from all courses. Whoever has only new courses starts from a vector of zeros.
+    """
+    model = FactorModel.read(draft)
+    draft.upsert("user_vectors", fold_in(pairs, model).users)
+    known = model.courses.selectExpr("id AS canonical_course_id")
+    unknown, figures = measured(pairs.join(known, "canonical_course_id", "left_anti"))
+    if not figures["n_rows"]:
+        return
+    users, zeros = draft.read("user_vectors"), f"array_repeat(0D, {model.settings.num_factors}) AS factors"
+    unplaced = unknown.selectExpr("base_user_id AS id").distinct().join(users, "id", "left_anti")
+    users = users.union(unplaced.selectExpr("id", zeros))
+    draft.append("course_vectors", shuffle.solve_side(unknown, shuffle.COURSE, users, model.settings))
+    draft.upsert("user_vectors", fold_in(pairs, FactorModel.read(draft)).users)
+
+
 def learning_curves(
     split: Split, grid: Grid, checkpoints: Sequence[int], seed: int, k: int = LIST_LENGTH
 ) -> list[CurvePoint]:

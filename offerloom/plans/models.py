@@ -1,21 +1,24 @@
 """Jobs that train, tune and use factor models without publishing anything."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.config import DEFAULT_GRID, ConfigError
-from offerloom.factors import metrics, scoring, training
+from offerloom.factors import algebra, metrics, scoring, training
 from offerloom.factors.model import MODEL_TABLES, CurvePoint, FactorModel, Grid
+from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.functions.summaries import labelled
 from offerloom.operators import holdout
 from offerloom.plans.run import Run, Source
 from offerloom.plans.training_data import SAMPLED_FRACTION, split_pairs, wish_pairs
 from offerloom.sources.tables import TableSet
 
-SEARCH_MODEL, WISH_MODEL = "search_model", "wish_model"
+SEARCH_MODEL, WISH_MODEL, WIDE_MODEL = "search_model", "wish_model", "wide_wish_model"
+# The solvers that are compared, by their gradient steps per round; 0 is the exact one.
+COMPARED_STEPS = (0, 1, 3)
 
 
 def als_factors(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,6 +34,36 @@ def als_top_courses(spark: SparkSession, source: Source) -> DataFrame:
     return scoring.top_courses(trained_model(run, WISH_MODEL, wish_pairs(run)))
 
 
+def als_pruned_top_courses(spark: SparkSession, source: Source) -> DataFrame:
+    """List what `als_top_courses` does, with how many courses had to be scored for each user and the share skipped."""
+    run = Run(spark, source)
+    return scoring.search_courses(trained_model(run, WISH_MODEL, wish_pairs(run)))
+
+
+def als_wide_unseen_courses(spark: SparkSession, source: Source) -> DataFrame:
+    """Train and save the wide wish model, by default of 100 factors, and list four unwished courses for each user."""
+    run = Run(spark, source)
+    pairs, settings = wish_pairs(run), run.config.training
+    model = training.fit(pairs, settings.wide_model, settings.rounds, run.config.seed)
+    return scoring.top_courses(model.save(model_tables(run, WIDE_MODEL)), barred=pairs)
+
+
+def als_solver_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """Train the wish model exactly and by conjugate gradients, to see how many steps reach the exact solver's loss."""
+    run = Run(spark, source)
+    pairs, settings = wish_pairs(run), run.config.training
+
+    def outcome(steps: int) -> dict[str, Any]:
+        model = training.fit(pairs, replace(settings.model, gradient_steps=steps), settings.rounds, run.config.seed)
+        loss = metrics.training_loss(replace(model, users=materialize(model.users)), pairs)
+        return {"steps": steps, "bytes_per_course": 8 * algebra.numbers_per_vector(model.settings), "loss": loss}
+
+    outcomes = side_by_side(spark, outcome, COMPARED_STEPS)
+    ratio = f"try_divide(loss, {outcomes[0]['loss']!r}D) AS loss_ratio"
+    compared = spark.createDataFrame(pa.Table.from_pylist(outcomes))
+    return compared.selectExpr("int(steps) AS gradient_steps", "bytes_per_course", "loss", ratio)
+
+
 def als_unseen_courses(spark: SparkSession, source: Source) -> DataFrame:
     """Train and save the wish model, and list for each user the four best courses that they have not wished."""
     run = Run(spark, source)
