@@ -1,23 +1,25 @@
 """The serving table, from which the messaging channels take their recommendations.
 
 Each write is all or nothing, and records in the same step which publications the table now holds. A publication is
-one model version at one run time.
+one model version at one run time. Jobs publish a run once; streams keep revising theirs, user by user.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.config import Database, Serving
+from offerloom.config import ConfigError, Database, Serving
 from offerloom.functions.lineage import materialize
 from offerloom.functions.times import without_zone
 from offerloom.sources import jdbc
+from offerloom.sources.catalog import PublishedView, Selection
 from offerloom.sources.schemas import SERVING_SCHEMA, SchemaError, conform, no_rows
 from offerloom.sources.tables import Layout, TableSet
 
@@ -25,8 +27,29 @@ OPTIONAL_COLUMNS = ("city", "canonical_course_id", "searched", "prob")
 SERVING_LAYOUT = Layout(SERVING_SCHEMA, split_by="model_version")
 
 
+class Publication(NamedTuple):
+    """One run of a model version."""
+
+    version: str
+    run_time: datetime
+
+    @property
+    def name(self) -> str:
+        return publication_name(*self)
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row of the serving table belongs to this run."""
+        return (F.col("model_version") == self.version) & (F.col("last_update_recommendation") == self.run_time)
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """The rows as rows of this run."""
+        stamps = {"model_version": F.lit(self.version), "last_update_recommendation": F.lit(self.run_time)}
+        return rows.withColumns(stamps)
+
+
 class ServingTable(Protocol):
-    """What jobs need from a serving table. Both kinds of write return the rows that they stored."""
+    """What jobs need from a serving table. `replace` and `append` return the rows that they stored."""
 
     def read(self) -> DataFrame:
         """All rows, in the serving schema."""
@@ -40,11 +63,16 @@ class ServingTable(Protocol):
     def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
         """Add and record `rows`, taking out all earlier rows of the model version `superseding`, if given."""
 
+    def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
+        """Record a run, and make the unstamped `rows` all that it holds for these `users`, or for anybody."""
+
 
 def open_serving_table(spark: SparkSession, serving: Serving) -> ServingTable:
     """The table that the configuration names."""
     if serving.database:
         return DatabaseServingTable(spark, serving.database, serving.table)
+    if serving.namespace:
+        return CatalogServingTable(spark, serving.namespace, serving.table, serving.folder)
     return ParquetServingTable(spark, serving.folder)
 
 
@@ -53,12 +81,6 @@ def publication_name(version: str, run_time: datetime) -> str:
     return f"{version}@{run_time.astimezone(UTC).isoformat()}"
 
 
-def published_runs(publications: Collection[str], version: str) -> list[tuple[datetime, str]]:
-    """The run times among a version's recorded names, each with any remark that follows it after a space."""
-    own = (name.removeprefix(f"{version}@").partition(" ") for name in publications if name.startswith(f"{version}@"))
-    return [(datetime.fromisoformat(run_time), remark) for run_time, _, remark in own]
-
-
 def as_serving_rows(rows: DataFrame) -> DataFrame:
     """Check rows against the serving schema and fill in the optional columns that they lack.
 
@@ -77,15 +99,20 @@ def as_serving_rows(rows: DataFrame) -> DataFrame:
 
 
 class ParquetServingTable:
-    """A serving table in Parquet, with separate folders per model version."""
+    """A serving table in Parquet, with separate folders per model version.
+
+    Runs that are being revised lie apart, keyed by user, so that a revision writes only the rows of its users.
+    """
 
-    _NAME = "recommendations"
+    _SETTLED, _LIVE = "recommendations", "live_runs"
+    _LIVE_LAYOUT = Layout(SERVING_SCHEMA, key=["base_user_id", "model_version", "last_update_recommendation"])
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tables = TableSet(spark, folder, {self._NAME: SERVING_LAYOUT})
+        self.tables = TableSet(spark, folder, {self._SETTLED: SERVING_LAYOUT, self._LIVE: self._LIVE_LAYOUT})
 
     def read(self) -> DataFrame:
-        return self.tables.read(self._NAME)
+        current = self.tables.current()
+        return current.read(self._SETTLED).union(current.read(self._LIVE))
 
     def publications(self) -> set[str]:
         return set(self.tables.current().marks)
@@ -93,13 +120,87 @@ class ParquetServingTable:
     def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
         with self.tables.change() as draft:
             draft.marks = dict.fromkeys(publications, 0)
-            return draft.replace(self._NAME, as_serving_rows(rows))
+            draft.folders, draft.revisions, draft.notes = {}, {}, {}
+            return draft.replace(self._SETTLED, as_serving_rows(rows))
 
     def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
         with self.tables.change(publication) as draft:
             if superseding is not None:
-                draft.drop_part(self._NAME, superseding)
-            return draft.append(self._NAME, as_serving_rows(rows))
+                draft.drop_part(self._SETTLED, superseding)
+                if superseding in draft.notes.values():
+                    draft.replace(self._LIVE, draft.read(self._LIVE).where(F.col("model_version") != superseding))
+            return draft.append(self._SETTLED, as_serving_rows(rows))
+
+    def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
+        with self.tables.change(run.name) as draft:
+            settled = draft.read(self._SETTLED).where(F.col("model_version") == run.version)
+            if run.name not in draft.notes and not settled.where(run.condition).isEmpty():
+                draft.drop_part(self._SETTLED, run.version)
+                draft.append(self._SETTLED, settled.where(~run.condition))
+                draft.upsert(self._LIVE, settled.where(run.condition))
+            draft.notes[run.name] = run.version
+            outdated = draft.read(self._LIVE).where(run.condition) if users is None else run.stamp(users)
+            draft.upsert(self._LIVE, as_serving_rows(run.stamp(rows)), removed=outdated)
+
+
+class CatalogServingTable:
+    """A serving table that any SQL client of the Spark catalog reads by its name; see `PublishedView`.
+
+    Each write makes one partition per model version, so a version is replaced without rewriting the others. Partitions
+    are named by a digest, since a catalog would turn an empty version into null. A revision rewrites its own run.
+    """
+
+    _DIGITS = 16
+
+    def __init__(self, spark: SparkSession, namespace: str, table: str, location: str | None = None) -> None:
+        self._name = f"{namespace}.{table}"
+        self._view = PublishedView(spark, namespace, table, SERVING_SCHEMA, location)
+
+    def read(self) -> DataFrame:
+        return self._view.read()
+
+    def publications(self) -> set[str]:
+        return set((self._view.selection() or Selection()).labels)
+
+    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+        loaded = self._load(rows)
+        self._view.publish(loaded, publications)
+        return self._view.read_parts(loaded)
+
+    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+        parts, publications = self._selection()
+        if superseding is not None:
+            parts -= self._of_version(parts, superseding)
+        loaded = self._load(rows)
+        self._view.publish(parts | loaded, {*publications, publication})
+        return self._view.read_parts(loaded)
+
+    def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
+        (parts, publications), rows = self._selection(), as_serving_rows(run.stamp(rows))
+        suffix, published = f"-{self._digest(run.name)}", self.read().where(run.condition)
+        outdated = {part for part in parts if part.endswith(suffix)}
+        if not outdated and not published.isEmpty():
+            outdated = self._of_version(parts, run.version)
+            parts |= self._load(self._view.read_parts(outdated).where(~run.condition))
+        if users is not None:
+            rows = rows.unionByName(published.join(users, "base_user_id", "left_anti"))
+        self._view.publish(parts - outdated | self._load(rows, suffix), {*publications, run.name})
+
+    def _selection(self) -> Selection:
+        selection = self._view.selection()
+        if selection is None:
+            raise ConfigError(f"{self._name} was not made by these jobs; it can only be read or replaced")
+        return selection
+
+    def _load(self, rows: DataFrame, suffix: str = "") -> set[str]:
+        digest = F.substring(F.sha2("model_version", 256), 1, self._DIGITS)
+        return self._view.load(as_serving_rows(rows), F.concat(digest, F.lit(suffix)))
+
+    def _of_version(self, parts: Collection[str], version: str) -> set[str]:
+        return {part for part in parts if part.split("-")[1] == self._digest(version)}
+
+    def _digest(self, text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()[: self._DIGITS]
 
 
 class DatabaseServingTable:
@@ -142,10 +243,28 @@ class DatabaseServingTable:
         stored = self._storable(rows)
         with self._inserting(stored, [publication]) as statements:
             if superseding is not None and statements.has_table(self._table):
-                # Some databases ignore trailing spaces when they compare text, hence the closing mark.
-                statements.execute(f"""DELETE FROM {self._table} WHERE "model_version" || '|' = ?""", f"{superseding}|")
+                self._delete(statements, superseding)
         return conform(stored, SERVING_SCHEMA, self._table)
 
+    def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
+        # The run time is staged too, so that it reaches the database in the same way as that of the rows.
+        everybody = self._spark.range(1).selectExpr("bigint(NULL) AS base_user_id")
+        scope = run.stamp(everybody if users is None else users.select("base_user_id"))
+        scope = scope.withColumn("last_update_recommendation", without_zone("last_update_recommendation"))
+        narrowing = ["last_update_recommendation", *([] if users is None else ["base_user_id"])]
+        with (
+            jdbc.staged(materialize(scope), self._database, self._table, "model_version VARCHAR(1000)") as staging,
+            self._inserting(self._storable(run.stamp(rows)), {run.name} - self.publications()) as statements,
+        ):
+            if statements.has_table(self._table):
+                matches = " AND ".join(f'{staging}."{name}" = {self._table}."{name}"' for name in narrowing)
+                self._delete(statements, run.version, f"EXISTS (SELECT 1 FROM {staging} WHERE {matches})")
+
+    def _delete(self, statements: jdbc.Transaction, version: str, *conditions: str) -> None:
+        # Some databases ignore trailing spaces when they compare text, hence the closing mark.
+        condition = " AND ".join([""""model_version" || '|' = ?""", *conditions])
+        statements.execute(f"DELETE FROM {self._table} WHERE {condition}", f"{version}|")
+
     @contextmanager
     def _inserting(self, rows: DataFrame, publications: Collection[str]) -> Iterator[jdbc.Transaction]:
         """Stage `rows`; then, in one transaction, run the block, insert them and record `publications`."""

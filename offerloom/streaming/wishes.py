@@ -1,7 +1,6 @@
 """Streams over the wish lists."""
 
 import hashlib
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,10 @@ from pyspark.sql.types import StructField, StructType
 
 from offerloom.factors import training
 from offerloom.factors.model import FactorModel
+from offerloom.factors.scoring import top_courses
 from offerloom.functions.lineage import materialize
+from offerloom.functions.measures import measured
+from offerloom.functions.summaries import differing_rows
 from offerloom.operators import interactions, recommendations, wishes
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans.marketplace import MODEL_LOOKUPS
@@ -17,20 +19,19 @@ from offerloom.plans.models import WISH_MODEL, model_tables
 from offerloom.plans.recipes import RECIPES
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, REAL, SERVING_SCHEMA, TEXT, columns
-from offerloom.sources.serving import publication_name, published_runs
 from offerloom.sources.tables import Draft, Layout
 from offerloom.streaming.runner import arrivals, maintain
+from offerloom.streaming.served import served_run
 
 WISH_VERSION = "3.0"
-PUBLISHED_KEY = ["base_user_id", "id_offer", "searched"]
 
 PAIR_TABLES = {"pairs": Layout(columns(base_user_id=ID, canonical_course_id=ID, rating=REAL))}
 
 _WISH = columns(base_user_id=ID, canonical_course_id=ID, city=TEXT)
-_PUBLISHED = [SERVING_SCHEMA[name] for name in (*recommendations.RECOMMENDATION, "model_version")]
+_PUBLISHED = [SERVING_SCHEMA[name] for name in recommendations.RECOMMENDATION]
 REFRESH_TABLES = {
     "wish_lists": Layout(_WISH),
-    "recommendations": Layout(StructType([*_PUBLISHED, StructField("revision", COUNT)]), key=PUBLISHED_KEY),
+    "recommendations": Layout(StructType([*_PUBLISHED, StructField("revision", COUNT)]), key=["base_user_id"]),
 }
 
 
@@ -47,58 +48,58 @@ def stream_wish_interactions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep training the saved wish model as wishes arrive, and republish the version 3.0 recommendations that change.
+    """Keep training the saved wish model as wishes arrive, and keep one run of version 3.0 current.
 
-    The first batch with new wishes, and then one in every `retrain_every`, continues the saved model on the wishes
-    table and all that has arrived, and publishes a complete run. The batches in between only fold their own users into
-    the model, score those, and add their new rows to that run. A course that the model lacks is offered to its wishers
-    at once and learned at the next retraining, which is also when withdrawn rows leave the serving table's newest run.
+    The first batch, and then one in every `retrain_every` with new wishes, continues the model on all wishes so far. If
+    they arrive in an inbox, the wishes table counts too. The batches in between only solve the vectors of their own
+    users and of new courses, and score those users and whoever a new course appeals to. After every batch the run holds
+    just what the saved vectors and the wishes so far give, and only the rows of users with a change are rewritten.
 
-    The result is the exact current list. A row's `revision` tells in which commit it last changed.
+    The result is that run. A row's `revision` tells in which batch it last changed.
     """
     run = Run(spark, source)
     run.market.keep("user_contacts", *MODEL_LOOKUPS)
     run.market.keep("reachable_identities")
     stored = maintain(run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), _ModelRefresh(run).apply)
-    return stored.read("recommendations")
+    rows = served_run(run, stored, WISH_VERSION).stamp(stored.read("recommendations"))
+    return rows.select(*SERVING_SCHEMA.names, "revision")
 
 
 class _ModelRefresh:
-    """What a batch of wishes does to the saved model, the serving table and the stream's own tables.
+    """What a batch of wishes does to the saved model, the serving table and the stream's own tables, in that order.
 
-    The first two are changed first, each under the name of the coming revision. A batch that is repeated after a stop
-    finds there what it has already done.
+    The model is changed under the number of the coming revision, so a batch that is repeated after a stop finds its
+    vectors there and does not train again.
     """
 
     def __init__(self, run: Run) -> None:
         self._run = run
         self._saved = model_tables(run, WISH_MODEL)
         self._name = f"refresh-{hashlib.sha256(run.folder.encode()).hexdigest()[:12]}"
-        self._first_published: datetime | None = None
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        market, config = self._run.market, self._run.config
-        n_refreshes = draft.notes.get("refreshes", 0)
+        config, serving = self._run.config, self._run.serving
+        n_refreshes, served = draft.notes.get("refreshes", 0), served_run(self._run, draft, WISH_VERSION)
         news = self._take_in(batch, draft)
-        if n_refreshes and news.isEmpty():
-            return
-        draft.notes["refreshes"] = n_refreshes + 1
-        retrain = n_refreshes % config.training.retrain_every == 0
-        if retrain:
-            self._take_in(market.sources["wishes"], draft)
-        wish_lists, published = draft.read("wish_lists"), draft.read("recommendations")
-        if not retrain:
-            wish_lists, published = (
-                materialize(rows.join(news, "base_user_id", "left_semi")) for rows in (wish_lists, published)
-            )
-        model = self._advanced_model(wish_lists.select(*USER_COURSE).distinct(), retrain, draft.number)
-        market.use({"wish_lists": wish_lists.join(market.user_contacts, "base_user_id")})
-        current = materialize(RECIPES[WISH_VERSION].recommend(market, model if retrain else model.for_users(news)))
-        changed = current.join(published, current.columns, "left_anti")
-        stamps = {"model_version": F.lit(WISH_VERSION), "revision": F.lit(draft.number)}
-        withdrawn = published.join(current, PUBLISHED_KEY, "left_anti")
-        draft.upsert("recommendations", changed.withColumns(stamps), removed=withdrawn)
-        self._publish(draft, None if retrain else changed)
+        has_news = not n_refreshes or not news.isEmpty()
+        retrain = has_news and n_refreshes % config.training.retrain_every == 0
+        if retrain and "wishes" in config.streaming.inboxes:
+            self._take_in(self._run.market.sources["wishes"], draft)
+        if has_news:
+            self._advance_model(draft, None if retrain else news)
+        saved = self._saved.current()
+        is_replaced = saved.number != draft.notes.get("model_commit", 0) + has_news
+        draft.notes.update(refreshes=n_refreshes + has_news, model_commit=saved.number)
+
+        revised = None
+        if retrain or is_replaced:
+            revised = self._recommend(draft, FactorModel.read(saved))
+        elif has_news:
+            revised = self._recommend(draft, FactorModel.read(saved), self._concerned_users(news))
+        if not n_refreshes or served.name not in serving.publications():
+            serving.revise(served, draft.read("recommendations").drop("revision"))
+        elif revised:
+            serving.revise(served, *revised)
         if config.streaming.clean_up:
             self._saved.clean_up()
 
@@ -109,34 +110,50 @@ class _ModelRefresh:
         entries = wishes.with_city_names(counted, market.sources["cities"]).select(*_WISH.names).distinct()
         return draft.append_unseen("wish_lists", entries, _WISH.names)
 
-    def _advanced_model(self, pairs: DataFrame, retrain: bool, revision: int) -> FactorModel:
+    def _advance_model(self, state: Draft, users: DataFrame | None) -> None:
+        """Extend the saved model by the wishes of some `users`, or else train it further on all."""
         settings, seed = self._run.config.training, self._run.config.seed
-        if not self._saved.is_done(self._name, revision):
-            with self._saved.change(self._name, revision) as draft:
-                model, pairs = FactorModel.read(draft), materialize(pairs)
-                if model is None:
-                    training.fit(pairs, settings.model, settings.rounds, seed).write(draft)
-                elif retrain:
-                    training.fit_further(pairs, model, settings.refresh_rounds, seed).write(draft)
-                else:
-                    draft.upsert("user_vectors", training.fold_in(pairs, model).users)
-        return FactorModel.read(self._saved.current())
-
-    def _publish(self, draft: Draft, additions: DataFrame | None) -> None:
-        """Add rows to the version's newest run if that is this stream's, or else publish all rows as a new run."""
-        serving, label = self._run.serving, f"{self._name} {draft.number}"
-        runs = published_runs(serving.publications(), WISH_VERSION)
-        if any(remark == label for _, remark in runs):
+        if self._saved.is_done(self._name, state.number):
             return
-        run_time, remark = max(runs, default=(datetime.min.replace(tzinfo=UTC), ""))
-        if additions is None or not remark.startswith(self._name):
-            additions = draft.read("recommendations").select(*recommendations.RECOMMENDATION)
-            run_time = max(self._clock(), run_time + timedelta(microseconds=1))
-        rows = recommendations.stamped(additions, WISH_VERSION, run_time)
-        serving.append(rows, f"{publication_name(WISH_VERSION, run_time)} {label}")
-
-    def _clock(self) -> datetime:
-        """The configured run time, running on from when it is first asked for."""
-        now = datetime.now(UTC)
-        self._first_published = self._first_published or now
-        return self._run.config.run_time + (now - self._first_published)
+        pairs = materialize(_of_users(state.read("wish_lists"), users).select(*USER_COURSE).distinct())
+        with self._saved.change(self._name, state.number) as draft:
+            model = FactorModel.read(draft)
+            if model is None:
+                training.fit(pairs, settings.model, settings.rounds, seed).write(draft)
+            elif users is None:
+                training.fit_further(pairs, model, settings.refresh_rounds, seed).write(draft)
+            else:
+                training.extend_saved(draft, pairs)
+
+    def _concerned_users(self, news: DataFrame) -> DataFrame:
+        """The users with new wishes, and those among whose best courses is one that the model has just gained."""
+        model, earlier = FactorModel.read(self._saved.current()), FactorModel.read(self._saved.previous())
+        users = news.select("base_user_id")
+        gained, figures = measured(model.courses.join(earlier.courses, "id", "left_anti").select("id"))
+        if figures["n_rows"]:
+            lists = top_courses(model, RECIPES[WISH_VERSION].learned)
+            attracted = lists.join(gained.toDF("canonical_course_id"), "canonical_course_id", "left_semi")
+            users = users.union(attracted.select("base_user_id"))
+        return materialize(users.distinct())
+
+    def _recommend(
+        self, draft: Draft, model: FactorModel, users: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """Work out the rows of some or all users. If any differ, return all rows of those users, and the users."""
+        market = self._run.market
+        wish_lists, before = (_of_users(draft.read(name), users) for name in REFRESH_TABLES)
+        if users is not None:
+            wish_lists, before, model = materialize(wish_lists), materialize(before), model.for_users(users)
+        market.use({"wish_lists": wish_lists.join(market.user_contacts, "base_user_id")})
+        after = materialize(RECIPES[WISH_VERSION].recommend(market, model))
+        changed, figures = measured(differing_rows(before.drop("revision"), after).select("base_user_id").distinct())
+        if not figures["n_rows"]:
+            return None
+        rows = _of_users(after, changed)
+        numbered = rows.join(before, after.columns, "left").fillna({"revision": draft.number})
+        draft.upsert("recommendations", numbered, removed=changed)
+        return rows, changed
+
+
+def _of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    return rows if users is None else rows.join(users, "base_user_id", "left_semi")

@@ -1,8 +1,9 @@
-"""Schema checks, the kinds of source, and both kinds of serving table."""
+"""Schema checks, the kinds of source, and the kinds of serving table."""
 
 import re
+import uuid
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -16,7 +17,7 @@ from offerloom.plans import activity, ingest, serving, versions
 from offerloom.plans.run import Run
 from offerloom.sources import jdbc
 from offerloom.sources.schemas import ID, PRICE, SOURCE_SCHEMAS, TIME, SchemaError, columns, conform
-from offerloom.sources.serving import open_serving_table
+from offerloom.sources.serving import Publication, open_serving_table
 from tests.messy import messy_tables
 from tests.support import ask, assert_same_rows, defined, frame, rows_of
 
@@ -30,10 +31,12 @@ def database(spark, tmp_path):
     return jdbc.embedded_database(spark, f"{tmp_path}/database")
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "catalog", "database"])
 def table(spark, request, tmp_path):
     if request.param == "parquet":
         return open_serving_table(spark, Serving(folder=str(tmp_path)))
+    if request.param == "catalog":
+        return open_serving_table(spark, Serving(namespace=f"shop_{uuid.uuid4().hex}"))
     return open_serving_table(spark, Serving(database=request.getfixturevalue("database"), table="shop.sent_offers"))
 
 
@@ -148,6 +151,26 @@ def test_appending_superseding_and_replacing(spark, table):
     assert table.publications() == {"fourth"}
 
 
+def test_revising_a_run_leaves_other_users_runs_and_versions_alone(spark, table):
+    run, earlier = Publication("0.0", MOMENT), Publication("0.0", MOMENT - timedelta(microseconds=1))
+    others = earlier.stamp(run_of(spark, "0.0", 1)).union(run_of(spark, "0.0 ", 1))
+
+    def revise(rows, *users):
+        table.revise(run, run_of(spark, "", *rows), frame(spark, "base_user_id", zip(users)) if users else None)
+        assert_same_rows(table.read().where(~run.condition).select(*others.columns), others)
+        return [user for (user,) in rows_of(table.read().where(run.condition), "base_user_id")]
+
+    table.append(others.union(run_of(spark, "0.0", 1, 2, 3)), "first")
+    assert revise([2, 2, 4], 1, 2, 4) == [2, 2, 3, 4]
+    assert revise([2], 2) == [2, 3, 4]
+    assert table.publications() == {"first", run.name}
+    table.replace(spark.createDataFrame(table.read().toArrow()), table.publications())
+    assert revise([5], 3, 5) == [2, 4, 5]
+    assert revise([6]) == [6]
+    table.append(run_of(spark, "0.0", 7), "last", superseding="0.0")
+    assert content(table) == [("0.0", 7), ("0.0 ", 1)]
+
+
 def test_unfit_rows_change_nothing(spark, table):
     good = run_of(spark, "1.0", 1)
     table.replace(good, ["good"])

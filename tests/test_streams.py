@@ -35,6 +35,7 @@ class Inbox:
     """Folders in which the streamed tables arrive, one file and one batch per delivery."""
 
     def __init__(self, config, folder, tables):
+        self.delivered = {name: [] for name in tables}
         self._folders = {name: folder / name for name in tables}
         for path in self._folders.values():
             path.mkdir()
@@ -43,6 +44,7 @@ class Inbox:
 
     def deliver(self, name, rows):
         folder = self._folders[name]
+        self.delivered[name] += rows
         pq.write_table(arrow_rows(READABLE_SCHEMAS[name], rows), folder / ".incoming")
         (folder / ".incoming").rename(folder / f"{len(list(folder.glob('*.parquet')))}.parquet")
 
@@ -143,7 +145,7 @@ def test_the_wish_model_trains_on_and_only_changes_are_republished(spark, config
     np.testing.assert_allclose(dense.vectors_of(model.courses), courses, atol=1e-6)
 
     from_scratch = RECIPES["3.0"].recommend(Run(spark, messy).market, model)
-    assert_same_rows(published.drop("model_version", "revision"), from_scratch)
+    assert_same_rows(published.select(*from_scratch.columns), from_scratch)
     assert {(row[:-1] in before, row[-1]) for row in rows_of(published)} == {(True, 1), (False, 2)}
 
 
