@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.config import Config, Sources
 from offerloom.functions.lineage import scratch_folder
 from offerloom.plans.marketplace import Marketplace
+from offerloom.plans.snapshot import USER_TABLES, SnapshotMarketplace
 from offerloom.sources.files import Folder
 from offerloom.sources.readers import SourceTables
 from offerloom.sources.serving import ParquetServingTable, ServingTable, open_serving_table
@@ -40,17 +41,29 @@ def trial_config(folder: str | os.PathLike[str]) -> Config:
     return Config(Sources(folder=os.fspath(folder)), **TRIAL_TIMES)
 
 
+def as_config(source: Source) -> Config:
+    """The configuration itself, or that of a trial run on the folder."""
+    return source if isinstance(source, Config) else trial_config(source)
+
+
 class Run:
     """What a plan works with. Given only a folder instead of a configuration, it is a trial run."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self.config = source if isinstance(source, Config) else trial_config(source)
+        self.config = as_config(source)
         self.sources = SourceTables(spark, self.config.sources)
-        self.market = Marketplace(self.sources.narrowed())
         self.stamp = f"{self.config.run_time.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
         self._attempt = f"{self.stamp}-{uuid.uuid4().hex[:12]}"
 
+    @cached_property
+    def market(self) -> Marketplace:
+        """The derived tables, from the user snapshot if the sources name one."""
+        sources, snapshot = self.sources.narrowed(), self.config.sources.user_snapshot
+        if snapshot:
+            return SnapshotMarketplace(sources, TableSet(self.spark, snapshot, USER_TABLES).current())
+        return Marketplace(sources)
+
     @cached_property
     def folder(self) -> str:
         """The folder for everything but the serving table. Unless it is configured, a `scratch_space` removes it."""

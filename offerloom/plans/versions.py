@@ -14,13 +14,16 @@ A version is published whole or not at all, and only once per run time, so a sto
 import operator
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.config import DEFAULT_GRID
 from offerloom.factors.model import FactorModel, Grid
 from offerloom.functions.lineage import materialize, side_by_side
+from offerloom.functions.measures import counts_where, discard, measured
 from offerloom.operators import interactions, recommendations, searches
+from offerloom.operators.rates import DEFAULT_PROB
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans import models
 from offerloom.plans.marketplace import BASELINE_LOOKUPS, MODEL_LOOKUPS, Marketplace
@@ -28,7 +31,7 @@ from offerloom.plans.rates import RATE_TABLES
 from offerloom.plans.recipes import RECIPES, SEARCHES, WISHES, Recipe, Signal
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import COUNT, ID, PRICE, SOURCE_SCHEMAS, TEXT, columns
-from offerloom.sources.serving import publication_name
+from offerloom.sources.serving import Publication, as_serving_rows, publication_name
 from offerloom.sources.tables import Layout
 
 BASELINE, CONTROL = "0.0", "-1.0"
@@ -39,6 +42,8 @@ REFRESH_ORDER = ("1.0", "0.0", "2.0", "3.0")
 BASELINE_COLUMNS = ("channel", "model_version", "contact_id", "base_user_id", "id_offer", "prob")
 CONTEXT_COLUMNS = ("city", "canonical_course_id", "searched")
 SEARCH_SOURCES = [name for name in SOURCE_SCHEMAS if name != "wishes"]
+# The kinds of rows that are counted while a run is published.
+WATCHED_RECOMMENDATIONS = {"n_default_prob": f"prob = {DEFAULT_PROB}D", "n_whatsapp": "channel = 'whatsapp'"}
 
 _RECIPIENT = {"base_user_id": ID, "contact_id": ID, "channel": TEXT}
 # All that training and serving need from the sources. A refresh stores it, so that its restart sees the same rows.
@@ -78,6 +83,26 @@ def baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*BASELINE_COLUMNS, "last_update_recommendation")
 
 
+def baseline_run_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish version 0.0 like `baseline_job`, and return what was counted while each of its tables was written.
+
+    No figure costs a pass of its own, unless the run was published before and has to be read back.
+    """
+    run = Run(spark, source)
+    _prepare(run, SEARCH_SOURCES, BASELINE_LOOKUPS)
+    if is_published(run, BASELINE):
+        watched = counts_where(WATCHED_RECOMMENDATIONS)
+        _, run.market.figures["published"] = measured(published_rows(run, BASELINE), discard, **watched)
+    else:
+        publish(run, BASELINE, baseline_rows(run.market))
+    rows = [
+        {"table_name": table, "figure": figure, "value": value}
+        for table, figures in run.market.figures.items()
+        for figure, value in figures.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def search_model_job(spark: SparkSession, source: Source) -> DataFrame:
     """Publish version 1.0, in place of the whole serving table: offers of four courses learned from searches."""
     return _model_job(Run(spark, source), "1.0")
@@ -156,18 +181,24 @@ def is_published(run: Run, version: str) -> bool:
 
 
 def publish(run: Run, version: str, rows: DataFrame) -> DataFrame:
-    """Stamp a version's rows, write them to the serving table with the record that they are there, and return them."""
-    stamped = recommendations.stamped(rows, version, run.config.run_time)
+    """Stamp a version's rows, write them to the serving table with the record that they are there, and return them.
+
+    They are counted on their way, for the run's report.
+    """
+    stamped = as_serving_rows(recommendations.stamped(rows, version, run.config.run_time))
     name = publication_name(version, run.config.run_time)
-    if version == REPLACING_VERSION:
-        return run.serving.replace(stamped, [name])
-    return run.serving.append(stamped, name)
+
+    def write(rows: DataFrame) -> DataFrame:
+        return run.serving.replace(rows, [name]) if version == REPLACING_VERSION else run.serving.append(rows, name)
+
+    stored, run.market.figures["published"] = measured(stamped, write, **counts_where(WATCHED_RECOMMENDATIONS))
+    run.report(f"published_{version}", run.market.figures["published"])
+    return stored
 
 
 def published_rows(run: Run, version: str) -> DataFrame:
     """This run's rows of a version, read back from the serving table."""
-    this_run = (F.col("model_version") == version) & (F.col("last_update_recommendation") == run.config.run_time)
-    return run.serving.read().where(this_run)
+    return run.serving.read().where(Publication(version, run.config.run_time).condition)
 
 
 def _own_offers(market: Marketplace, signal: Signal) -> DataFrame:
@@ -181,10 +212,10 @@ def _model_job(run: Run, version: str, train: bool = True, grid: Grid | None = N
     market, recipe = run.market, RECIPES[version]
     saved = None if train else models.saved_model(run, recipe.signal.model)
     if recipe.signal is SEARCHES:
-        market.sources.open(SEARCH_SOURCES)
+        market.open(SEARCH_SOURCES)
         market.keep_searches("cheapest_offers", "counted_purchases")
     else:
-        market.sources.open(SOURCE_SCHEMAS)
+        market.open(SOURCE_SCHEMAS)
         market.keep("user_contacts", "cheapest_offers", "counted_purchases")
     market.keep(recipe.signal.table, *MODEL_LOOKUPS)
     _report_reach(run)
@@ -193,13 +224,13 @@ def _model_job(run: Run, version: str, train: bool = True, grid: Grid | None = N
 
 def _prepare(run: Run, sources: Iterable[str], lookups: Iterable[str] = ()) -> None:
     """Check the sources, compute the contacts and the given lookups, and report how many users are reachable."""
-    run.market.sources.open(sources)
+    run.market.open(sources)
     run.market.keep("user_contacts", *lookups)
     _report_reach(run)
 
 
 def _report_reach(run: Run) -> None:
-    run.report("reach", {"reachable_users": run.market.user_contacts.count()})
+    run.report("reach", {"reachable_users": run.market.figures["user_contacts"]["n_rows"]})
 
 
 def _use_stored_inputs(run: Run) -> None:
