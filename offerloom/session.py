@@ -16,6 +16,11 @@ SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # This encoding carries statistics, so that filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stream state lies on the executors' disks instead of their heaps, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On one machine a job is hundreds of short stages, so what counts is the fixed cost of each.

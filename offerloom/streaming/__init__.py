@@ -2,6 +2,6 @@
 
 Each ends with the table that the batch query gives for all rows so far, whatever their order, batches or restarts.
 No row is ever too late, so no watermark could bound a state store. State is kept in Parquet tables instead, where it
-can outgrow the executors, and each batch is aggregated before it meets them. The functions are called like those in
-`plans`.
+can outgrow the executors, and each batch is aggregated before it meets them. Only `offer_books`, whose state grows with
+the offers and not with what happens to them, uses the state store. The functions are called like those in `plans`.
 """

@@ -22,17 +22,23 @@ def stream_user_contacts(spark: SparkSession, source: Source) -> DataFrame:
     Both the new and the former owner of a contact choose again among all that they then own.
     """
     run = Run(spark, source)
-    users = run.sources["users"].where("base_user_id IS NOT NULL")
+    users = run.sources["users"]
 
     def hand_over(batch: DataFrame, draft: Draft) -> None:
-        claims = materialize(contacts.channel_contacts(users, batch))
-        held = draft.read("owners").join(claims, contacts.CONTACT, "left_semi")
-        contested = claims.join(held.withColumnRenamed("base_user_id", "former_owner"), contacts.CONTACT, "left")
-        won = materialize(contested.where("former_owner IS NULL OR base_user_id < former_owner"))
-        draft.upsert("owners", won)
-        both_owners = "explode(array_compact(array(base_user_id, former_owner))) AS base_user_id"
-        affected = won.selectExpr(both_owners).distinct()
-        owned = skew_join(draft.read("owners"), affected, "base_user_id", "left_semi")
-        draft.upsert("user_contacts", contacts.preferred_contacts(owned), removed=affected)
+        hand_over_contacts(draft, users, batch)
 
     return maintain(run, "user_contacts", CONTACT_TABLES, arrivals(run, "leads"), hand_over).read("user_contacts")
+
+
+def hand_over_contacts(draft: Draft, users: DataFrame, leads: DataFrame) -> DataFrame:
+    """Take new leads into a draft of the `CONTACT_TABLES`, and return the users who have won or lost a contact."""
+    claims = materialize(contacts.channel_contacts(users.where("base_user_id IS NOT NULL"), leads))
+    held = draft.read("owners").join(claims, contacts.CONTACT, "left_semi")
+    contested = claims.join(held.withColumnRenamed("base_user_id", "former_owner"), contacts.CONTACT, "left")
+    won = materialize(contested.where("former_owner IS NULL OR base_user_id < former_owner"))
+    draft.upsert("owners", won)
+    both_owners = "explode(array_compact(array(base_user_id, former_owner))) AS base_user_id"
+    affected = won.selectExpr(both_owners).distinct()
+    owned = skew_join(draft.read("owners"), affected, "base_user_id", "left_semi")
+    draft.upsert("user_contacts", contacts.preferred_contacts(owned), removed=affected)
+    return affected

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from offerloom.functions.joins import null_safe_join
 from offerloom.functions.lineage import materialize
+from offerloom.functions.summaries import differing_rows
 from offerloom.operators import offer_changes, offers
 from offerloom.plans.run import Run, Source
 from offerloom.sources.schemas import ID, PRICE, SOURCE_SCHEMAS, TEXT, TIME, columns
@@ -48,16 +49,21 @@ def stream_offer_changes(spark: SparkSession, source: Source) -> DataFrame:
     places = run.market.course_places
 
     def revise(batch: DataFrame, draft: Draft) -> None:
-        versions = offer_changes.offer_versions(rows_of(batch, "offers"), rows_of(batch, "offer_changes"))
-        arrived = materialize(offer_changes.latest_versions(versions))
-        before = draft.read("offers").join(arrived, "id", "left_semi")
-        revised = materialize(offer_changes.latest_versions(before.unionByName(arrived)))
-        draft.upsert("offers", revised)
-        markets = materialize(places.join(revised, "course_id", "left_semi").select(*offers.MARKET).distinct())
-        contested = materialize(null_safe_join(places, markets, offers.MARKET, "left_semi"))
-        contenders = materialize(offers.active_offers(draft.read("offers"), contested))
-        rivals = null_safe_join(draft.read("cheapest"), markets, offers.MARKET, "left_semi")
-        draft.upsert("cheapest", offers.cheapest_offers(contenders), removed=rivals)
+        revise_offers(draft, places, rows_of(batch, "offers"), rows_of(batch, "offer_changes"))
 
     stream = joint_arrivals(run, "offers", "offer_changes")
     return maintain(run, "offer_changes", CHANGE_TABLES, stream, revise).read("cheapest")
+
+
+def revise_offers(draft: Draft, places: DataFrame, new_offers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Take offers and changes into a draft of `CHANGE_TABLES`, and return the markets whose winners change."""
+    arrived = materialize(offer_changes.latest_versions(offer_changes.offer_versions(new_offers, changes)))
+    before = draft.read("offers").join(arrived, "id", "left_semi")
+    revised = materialize(offer_changes.latest_versions(before.unionByName(arrived)))
+    draft.upsert("offers", revised)
+    markets = materialize(places.join(revised, "course_id", "left_semi").select(*offers.MARKET).distinct())
+    contested = materialize(null_safe_join(places, markets, offers.MARKET, "left_semi"))
+    winners = offers.cheapest_offers(materialize(offers.active_offers(draft.read("offers"), contested)))
+    rivals = null_safe_join(draft.read("cheapest"), markets, offers.MARKET, "left_semi")
+    draft.upsert("cheapest", winners, removed=rivals)
+    return differing_rows(rivals.drop("offered_price"), winners.drop("offered_price")).select(*offers.MARKET).distinct()

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from offerloom.functions.lineage import scratch_space
+from offerloom.functions.measures import discard
 from offerloom.functions.summaries import union_all
 from offerloom.plans.run import Run
+from offerloom.sources.readers import ANY_FILE_AGE
+from offerloom.sources.schemas import no_rows
 from offerloom.sources.tables import Commit, Draft, Layout
 
 _BATCH_MARK = "micro-batch"
 
+# The running queries that feed the one that is being followed.
+_relays: ContextVar[tuple[StreamingQuery, ...]] = ContextVar("relays", default=())
+
 
 def arrivals(run: Run, table: str) -> DataFrame:
     """A source table as a stream."""
@@ -38,13 +46,36 @@ def append_to_files(run: Run, name: str, stream: DataFrame) -> DataFrame:
     return run.spark.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def relay(run: Run, name: str, updates: DataFrame) -> Iterator[DataFrame]:
+    """Hand the updated rows of a streaming aggregation on, through files, to a stream that the block follows.
+
+    Every row is handed on at least once. With an interval both queries run together, and fail together.
+    """
+    folder = f"{run.folder}/{name}"
+
+    def hand_on(batch: DataFrame, _: int = 0) -> None:
+        batch.write.parquet(f"{folder}/rows", "append")
+
+    hand_on(no_rows(run.spark, updates.schema))
+    query = _start(run, updates.writeStream.outputMode("update").foreachBatch(hand_on), folder)
+    outer = _relays.set((*_relays.get(), query))
+    try:
+        if not run.config.streaming.interval:
+            query.awaitTermination()
+        yield run.spark.readStream.schema(updates.schema).option("maxFileAge", ANY_FILE_AGE).parquet(f"{folder}/rows")
+    finally:
+        _relays.reset(outer)
+        query.stop()
+
+
 def maintain(
     run: Run, name: str, layouts: Mapping[str, Layout], stream: DataFrame, apply: Callable[[DataFrame, Draft], None]
 ) -> Commit:
     """Let `apply` fold each batch into a table set, and return the tables as they stand when the stream stops.
 
     All that a batch changes is committed together with its number. A batch that Spark repeats after a stop has
-    therefore either left no trace, or is recognised and skipped.
+    therefore either left no trace, or is recognised and only computed, so that any state store keeps up.
     """
     tables = run.outputs(name, layouts)
     last_before_start = tables.current().marks.get(_BATCH_MARK, -1)
@@ -55,16 +86,24 @@ def maintain(
                 apply(batch, draft)
             if run.config.streaming.clean_up:
                 tables.clean_up()
+        else:
+            discard(batch)
 
     _follow(run, stream.writeStream.foreachBatch(commit), tables.folder)
     return tables.current()
 
 
-def _follow(run: Run, writer: DataStreamWriter, folder: str) -> None:
+def _start(run: Run, writer: DataStreamWriter, folder: str) -> StreamingQuery:
     interval = run.config.streaming.interval
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = paced.option("checkpointLocation", f"{folder}/_progress").start()
+    return paced.option("checkpointLocation", f"{folder}/_progress").start()
+
+
+def _follow(run: Run, writer: DataStreamWriter, folder: str) -> None:
+    query = _start(run, writer, folder)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(timeout=1):
+            for failure in filter(None, (feeder.exception() for feeder in _relays.get())):
+                raise failure
     finally:
         query.stop()
