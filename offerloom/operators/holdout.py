@@ -9,12 +9,12 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.draws import draw_index, ticket
 from offerloom.functions.lineage import materialize
-from offerloom.functions.ranking import numbered
+from offerloom.functions.ranking import numbered, weighted_rank
 from offerloom.functions.summaries import labelled
 from offerloom.operators.searches import USER_COURSE
 
@@ -85,10 +85,10 @@ def draw_eligible_users(pairs: DataFrame, fraction: float, draws: int, seed: int
         .groupBy("base_user_id", draw_index(F.col("n_courses"), seed, "hold-out course", "id", "pick").alias("place"))
         .agg(F.count("*").alias("n_picks"))
     )
-    place = F.row_number().over(Window.partitionBy("base_user_id").orderBy("canonical_course_id")) - 1
+    choices = pairs.join(eligible, "base_user_id", "left_semi").selectExpr(*USER_COURSE, "1L AS one")
     picked = (
-        pairs.join(eligible, "base_user_id", "left_semi")
-        .withColumn("place", place)
+        weighted_rank(choices, ["base_user_id"], ["canonical_course_id"], "one", "rank")
+        .withColumn("place", F.col("rank") - 1)
         .join(picks, ["base_user_id", "place"])
         .groupBy("base_user_id")
         .agg(F.sum("n_picks").alias("n_picks"), F.sort_array(F.collect_list("canonical_course_id")).alias("courses"))

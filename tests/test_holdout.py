@@ -6,7 +6,7 @@ from offerloom.operators import holdout, interactions
 from offerloom.operators.searches import USER_COURSE
 from offerloom.plans import training_data
 from offerloom.plans.run import Run
-from tests.support import defined, frame, rows_of
+from tests.support import defined, frame, recorded_plans, rows_of
 
 
 def grid_of_pairs(spark, n_users, n_courses):
@@ -77,3 +77,14 @@ def test_indexes_map_back_to_the_same_64_bit_ids(spark):
     indexed = maps.to_indexes(pairs).select("user_idx", "course_idx")
     assert rows_of(indexed) == [(0, 0), (1, 0), (1, 1)]
     assert rows_of(maps.to_ids(indexed), *USER_COURSE) == rows
+
+
+def test_the_courses_of_a_user_with_most_pairs_are_not_sorted_in_one_task(spark):
+    pairs = grid_of_pairs(spark, 1, 30_000).union(grid_of_pairs(spark, 200, 1).where("base_user_id > 0"))
+    with recorded_plans() as plans:
+        ((user, n_courses, times_drawn, held_out),) = rows_of(holdout.draw_eligible_users(pairs, 1, 4, seed=0))
+    assert (user, n_courses, times_drawn) == (0, 30_000, 200)
+    assert len(held_out) > 760
+    assert min(Counter(course // 7500 for course in held_out).values()) > 150
+    assert plans.matching(r"Window .*\[base_user_id#\d+L, _range#")
+    assert not plans.matching(r"Window .*\[base_user_id#\d+L\], \[canonical_course_id")
