@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import broadcast_if_small, skew_join
+from offerloom.functions.joins import broadcast_if_small, skew_join, spread
 from offerloom.functions.lineage import materialize, new_folder
 from offerloom.llm.captures import assemble_captures, field
 from offerloom.llm.chat import format_conversations
@@ -21,14 +21,17 @@ from offerloom.llm.copies import copy_weights
 from offerloom.llm.decontamination import find_leaks
 from offerloom.llm.domains import DomainClassifier, train_domains
 from offerloom.llm.embeddings import embedding_groups
+from offerloom.llm.fim import FillInMiddle
 from offerloom.llm.jaccard import JaccardJoin, jaccard_groups
 from offerloom.llm.language import LanguageModel, train_languages
+from offerloom.llm.lines import LineRule, deduplicate_lines
 from offerloom.llm.mixing import Mixture, mixing_rates
 from offerloom.llm.quality import fit_importance, resample
 from offerloom.llm.selection import among
 from offerloom.llm.toxicity import ToxicityModel, train_toxicity
 from offerloom.llm.url_filter import judge_urls, rule_table
 from offerloom.llm.warc import PAGE_ID_FIELD, read_records, write_archives
+from offerloom.llm.whitening import fit_whitening
 from offerloom.sources.files import Folder
 
 # Plain DuckDB SQL for the queries whose result it can state; see `offerloom.definitions`.
@@ -55,6 +58,13 @@ MIXTURE = Mixture({"en": 0.40, "de": 0.20, "fr": 0.20, "es": 0.15, LOW_QUALITY:
 # The pages carry no time, so all captures get this one and every run writes the same records.
 CAPTURE_TIME = datetime(2025, 1, 6, tzinfo=UTC)
 
+LINE_RULE = LineRule(min_chars=40, min_documents=5, keeper="last")
+LINE_INFILLING = FillInMiddle(unit="line", percent=100, spm_percent=50, seed=7)
+
+# Embeddings are whitened as whole numbers on this grid, on which their sums and distances can be stated exactly.
+GRID_ENTRY = "if(abs(entry) < 1e17D, floor(64 * double(entry)) + 1000000, NULL)"
+N_COMPONENTS = 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder. If it is only a few files of some megabytes, its rows are dealt out to all cores."""
@@ -161,3 +171,54 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
 def trigram_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group and links among those whose word trigrams have a Jaccard similarity of at least 0.9."""
     return jaccard_groups(read_table(spark, folder, "documents"), JaccardJoin(shingle_words=3, threshold=0.9))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, how many of them go under `LINE_RULE`, and a digest of the text that stays."""
+    kept = deduplicate_lines(read_table(spark, folder, "documents"), LINE_RULE)
+    return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's whitened components, fitted to the `n` distinct vectors on the grid of `GRID_ENTRY`.
+
+    `deviation` is a vector's exact squared distance from the mean, times n squared; null if that exceeds 64 bits. A
+    vector with an entry that 64 bits cannot hold on the grid is unusable.
+    """
+    on_grid = f"transform(embedding, entry -> {GRID_ENTRY}) AS embedding"
+    rows = materialize(read_table(spark, folder, "embeddings").selectExpr("vec_id", on_grid))
+    distinct = materialize(spread(rows.select("embedding").distinct(), "embedding"))
+    model = fit_whitening(distinct, N_COMPONENTS)
+    entries = distinct.where(model.transform().isNotNull()).selectExpr("posexplode(embedding) AS (place, entry)")
+    sums = entries.groupBy("place").agg(F.try_sum("entry")).collect()
+    gaps = F.zip_with(
+        "embedding",
+        F.lit([total for _, total in sorted(sums)]).cast("array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(model.n_vectors)), total),
+    )
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    whitened = rows.select("vec_id", deviation.alias("deviation"), model.transform().alias("components"))
+    return whitened.select("*", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.n_vectors).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's cuts and form under `LINE_INFILLING`, with digests of the example and of the text restored."""
+    docs = read_table(spark, folder, "documents")
+    examples = docs.select("doc_id", LINE_INFILLING.transform().alias("example")).select("doc_id", "example.*")
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(LINE_INFILLING.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.draws import draw_index
-from offerloom.functions.joins import broadcast_if_small
-from offerloom.functions.lineage import materialize
+from offerloom.functions.joins import is_small, size_in_memory
+from offerloom.functions.measures import measured
+
+# Keys that are too many to broadcast are sifted by a Bloom filter of at most so many words, while that still pays.
+SIEVE_WORDS = 1 << 20
+MAX_KEYS_PER_WORD = 16
 
 
 def row_key() -> Column:
@@ -37,14 +43,50 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose `key` is in the only column of `keys`."""
-    return _filter_by_keys(rows, key, keys, "left_semi")
+    return _join_sparingly(rows, key, keys.distinct(), "left_semi")
 
 
 def not_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose `key` is null or not in the only column of `keys`."""
-    return _filter_by_keys(rows, key, keys, "left_anti")
+    return _join_sparingly(rows, key, keys.distinct(), "left_anti")
+
+
+def with_decisions(rows: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """All rows, with the further columns of the one of `decisions` whose first column is their `key`, or with nulls."""
+    return _join_sparingly(rows, key, decisions, "left")
+
+
+def _join_sparingly(rows: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """Broadcast decisions that are measured to be small. Otherwise shuffle only the rows that may have one."""
+    name, details = unused_name(rows, "key"), decisions.schema[1:]
+    decisions = decisions.toDF(name, *details.names)
+    table, figures = measured(decisions, n_bytes=size_in_memory(decisions))
+
+    def joined(some_rows: DataFrame, side: DataFrame) -> DataFrame:
+        return some_rows.join(side, key == F.col(name), how).drop(name)
+
+    if is_small(figures["n_bytes"]):
+        return joined(rows, F.broadcast(table))
+    if figures["n_rows"] > MAX_KEYS_PER_WORD * SIEVE_WORDS:
+        return joined(rows, table)
+    possible, others = _sift(rows, key, table.select(name), min(SIEVE_WORDS, 1 + figures["n_rows"] // 4))
+    if how == "left_semi":
+        return joined(possible, table)
+    return joined(possible, table).union(others.select("*", *(F.lit(None).cast(field.dataType) for field in details)))
+
+
+def _sift(rows: DataFrame, key: Column, keys: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among `keys`, and those whose key surely is not. A key sets four bits of one word."""
+    number, word = unused_name(rows, "number"), unused_name(rows, "word")
 
+    def place(value: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64(value.cast("string"))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(bit))) for bit in range(4))
+        return F.pmod(digest, n_words), reduce(Column.bitwiseOR, bits)
 
-def _filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    name = unused_name(rows, "key")
-    return rows.join(broadcast_if_small(materialize(keys.toDF(name).distinct())), key == F.col(name), how)
+    at, pattern = place(keys[0])
+    words = keys.groupBy(at.alias(number)).agg(F.bit_or(pattern).alias(word))
+    at, pattern = place(key)
+    probed = rows.join(F.broadcast(words), at == F.col(number), "left")
+    passes = F.col(word).bitwiseAND(pattern).eqNullSafe(pattern)
+    return probed.where(passes).drop(number, word), probed.where(~passes).drop(number, word)

@@ -26,6 +26,8 @@ def ask(folder, sql, **tables):
         (queries.warc_round_trip, "warc_round_trip"),
         (queries.benchmark_leaks, "benchmark_leaks"),
         (queries.trigram_duplicates, "trigram_duplicates"),
+        (queries.deduplicated_lines, "deduplicated_lines"),
+        (queries.fill_in_middle_examples, "fill_in_middle"),
     ],
 )
 def test_query_matches_its_definition(spark, sample, query, name):
