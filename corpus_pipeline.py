@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop each row to meet `queries.MIXTURE`, and number its copies in `copy`. Blank texts go."""
+    """Repeat or drop each row to meet `queries.MIXTURE`, and number its copies as `mix` does. Blank texts go."""
     return mix(docs, mixing_rates(docs, queries.domain_classifier(spark, sf_dir), queries.MIXTURE))
 
 

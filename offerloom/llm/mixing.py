@@ -12,20 +12,26 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import broadcast_if_small
 from offerloom.functions.lineage import materialize
+from offerloom.functions.measures import measured
 from offerloom.llm.domains import DomainClassifier
-from offerloom.llm.selection import row_key, uniform, unused_name
+from offerloom.llm.selection import row_key, uniform, unused_name, with_decisions
 
 log = logging.getLogger(__name__)
 
 STEPS_PER_TABLE = 8
+# From this posterior on, a document clearly belongs to a domain. Such documents alone can meet any share from 5%.
+CLEAR_POSTERIOR = 0.95
+
+
+class MixtureError(ValueError):
+    """No rates were found that bring the domains near enough to their targets."""
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,8 @@ class Mixture:
     total_tokens: float | None = None  # by default as many as the corpus has
     max_rate: float = math.inf  # with a finite one, a scarce domain may miss its target
     tolerance: float = 1e-4  # as a share of all tokens
+    allowed_miss: float = 0.01  # likewise; a domain that stays further from its target is an error
+    min_share: float = 0.001  # of all tokens, that must clearly belong to a domain for the corpus to have it
     max_steps: int = 100
     seed: int = 0
 
@@ -51,14 +59,25 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     `n_tokens`, the likeliest `domain` (the first by name on ties), the map `posteriors`, the `rate` of each such row,
     and `n_copies`, which is the rate rounded up or down at random.
 
-    A domain without a weight has the weight 0. The weights of domains that the corpus lacks are shared out among the
-    others; if no weight is left, all domains keep their shares. Texts without tokens get the rate 0. Targets that no
-    rates can meet are approached as far as possible, with a warning.
+    A domain without a weight has the weight 0. Posteriors are never quite zero, so the corpus has a domain only if
+    `min_share` of its tokens clearly belong to it. The others get no target, and their weights are shared out; if no
+    weight is left, all domains keep their shares. Texts without tokens get the rate 0, and no rows give no rows.
+    Targets that no rates can meet are approached as far as possible, and beyond `allowed_miss` raise a `MixtureError`.
     """
-    members = materialize(classifier.posteriors(docs))
+    clear_shares = {
+        f"share_{k}": F.expr(
+            f"try_divide(sum(if(posteriors[{k}] >= {CLEAR_POSTERIOR}, n_rows * n_tokens, 0)), sum(n_rows * n_tokens))"
+        )
+        for k in range(len(classifier.domains))
+    }
+    members, figures = measured(classifier.posteriors(docs), **clear_shares)
+    shares = zip(classifier.domains, (figures[name] or 0 for name in clear_shares))
+    absent = [domain for domain, share in shares if not share or share < mixture.min_share]
+    if absent:
+        log.warning("the corpus has next to nothing of %s, which therefore get no target", absent)
     names = F.lit(list(classifier.domains)).cast("array<string>")
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-    return fit_rates(members, classifier.domains, mixture).select(
+    return fit_rates(members, classifier.domains, mixture, absent).select(
         *members.drop("posteriors").columns,
         F.get(names, F.expr("int(array_position(posteriors, array_max(posteriors))) - 1")).alias("domain"),
         F.map_from_arrays(names, "posteriors").alias("posteriors"),
@@ -68,19 +87,20 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 
 
 def mix(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as `mixing_rates` says, numbered from 1 in `copy`, which replaces any such column."""
-    key, n_copies = unused_name(docs, "key"), unused_name(docs, "n_copies")
-    exceptions = materialize(rates.where("n_copies != 1").select("row_key", "n_copies").toDF(key, n_copies))
+    """Each row of `docs` as often as `mixing_rates` says, numbered from 1 in `copy`, or in `_copy` if that is taken."""
+    n_copies = unused_name(docs, "n_copies")
+    exceptions = rates.where("n_copies != 1").select("row_key", F.col("n_copies").alias(n_copies))
     wanted = F.coalesce(n_copies, F.lit(1))
-    joined = docs.join(broadcast_if_small(exceptions), row_key() == F.col(key), "left").where(wanted > 0)
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), wanted.cast("int")))).drop(key, n_copies)
+    kept = with_decisions(docs, row_key(), exceptions).where(wanted > 0)
+    numbers = F.explode(F.sequence(F.lit(1), wanted.cast("int")))
+    return kept.withColumn(unused_name(docs, "copy"), numbers).drop(n_copies)
 
 
-def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:
+def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture, absent: Collection[str] = ()) -> DataFrame:
     """Add `rate` to `members` (`n_rows`, `n_tokens`, `posteriors`), by steps with Nesterov's momentum."""
     state = members.withColumns({"rate": F.lit(1.0), "last_rate": F.lit(1.0)})
     totals = last_totals = supplies = _expected_tokens(state, len(domains))
-    targets = _targets(domains, supplies, mixture)
+    targets = _targets(domains, supplies, mixture, absent)
     allowance = mixture.tolerance * sum(targets.values())
 
     def largest_miss(expected: Sequence[float]) -> float:
@@ -109,7 +129,10 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         run = run + 1 if gain > mixture.tolerance * loss(totals) else 0
     if largest_miss(totals) > allowance:
         reached = {domains[k]: (round(totals[k]), round(target)) for k, target in targets.items()}
-        log.warning("the mixture misses its targets; expected and wanted tokens by domain: %s", reached)
+        complaint = f"the mixture misses its targets; expected and wanted tokens by domain: {reached}"
+        if largest_miss(totals) > mixture.allowed_miss * sum(targets.values()):
+            raise MixtureError(complaint)
+        log.warning(complaint)
     return state.drop("last_rate")
 
 
@@ -118,10 +141,13 @@ def _expected_tokens(state: DataFrame, n_domains: int) -> list[float]:
     return list(state.agg(*sums).first()) if n_domains else []
 
 
-def _targets(domains: Sequence[str], supplies: Sequence[float], mixture: Mixture) -> dict[int, float]:
-    """The wanted tokens of each domain, by its number, of which the corpus has at least one token."""
-    weights = {k: mixture.weights.get(domain, 0) for k, domain in enumerate(domains) if supplies[k] >= 1}
+def _targets(
+    domains: Sequence[str], supplies: Sequence[float], mixture: Mixture, absent: Collection[str]
+) -> dict[int, float]:
+    """The wanted tokens of each domain that the corpus has, by its number. They share what they hold between them."""
+    present = {k: supply for k, supply in enumerate(supplies) if supply > 0 and domains[k] not in absent}
+    weights = {k: mixture.weights.get(domains[k], 0) for k in present}
     if not any(weights.values()):
-        weights = {k: supplies[k] for k in weights}
-    total = sum(supplies) if mixture.total_tokens is None else mixture.total_tokens
-    return {k: total * weight / sum(weights.values()) for k, weight in weights.items()}
+        weights = present
+    growth = 1 if mixture.total_tokens is None or not present else mixture.total_tokens / sum(supplies)
+    return {k: growth * sum(present.values()) * weight / sum(weights.values()) for k, weight in weights.items()}

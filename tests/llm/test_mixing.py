@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 
 from offerloom.llm.domains import train_domains
-from offerloom.llm.mixing import Mixture, fit_rates, mix, mixing_rates
+from offerloom.llm.mixing import Mixture, MixtureError, fit_rates, mix, mixing_rates
 from offerloom.llm.queries import MIXTURE
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, prose, table
 from tests.support import recorded_plans, rows_of
@@ -74,9 +75,37 @@ def test_a_scarce_domain_is_repeated_until_it_meets_its_target(spark, caplog, do
     assert "misses its targets" not in caplog.text
 
 
-def test_unreachable_targets_get_the_least_squares_rates_and_a_warning(spark, caplog):
+@pytest.mark.parametrize(("present", "n_documents"), [(["de", "en"], 24), (["de", "en"], 6000), (["en"], 6000)])
+def test_an_absent_domain_gives_up_its_weight_at_any_size(spark, classifier, present, n_documents):
+    rng = random.Random(2)
+    texts = [prose(rng, 40, present[n % len(present)]) if n % 25 else "unheard of" for n in range(n_documents)]
+    rows = mixing_rates(table(spark, DOCUMENTS, enumerate(texts)), classifier, Mixture(WEIGHTS)).collect()
+    tokens = np.array([sum(row.rate * row.n_tokens * row.posteriors[lang] for row in rows) for lang in present])
+    weights = np.array([WEIGHTS[lang] for lang in present])
+    assert tokens / tokens.sum() == pytest.approx(weights / weights.sum(), abs=2e-4)
+    assert all(0.7 < row.rate < 1.4 for row in rows)
+
+
+def test_posteriors_are_those_of_naive_bayes_worked_out_by_hand(spark):
+    examples = [("x y y", "a"), ("x, x", "a"), ("y z", "b")]
+    counts = {"a": Counter("xyyx,x"), "b": Counter("yz")}
+    overall, priors, tokens = counts["a"] + counts["b"], {"a": 2 / 3, "b": 1 / 3}, ["z", "x", "x", ",", "unseen"]
+
+    def odds(domain):
+        own = counts[domain]
+        logs = [math.log(0.9 * own[token] / own.total() + 0.1 * overall[token] / 8) for token in tokens[:-1]]
+        return priors[domain] * math.exp(sum(logs) / math.sqrt(len(tokens)))
+
+    docs = table(spark, DOCUMENTS, [(1, " ".join(tokens))])
+    (row,) = train_domains(table(spark, LABELLED, examples)).posteriors(docs).collect()
+    assert row.posteriors == pytest.approx([odds(domain) / (odds("a") + odds("b")) for domain in "ab"])
+
+
+def test_unreachable_targets_are_an_error_or_if_allowed_get_the_least_squares_rates(spark, caplog):
     tokens, posteriors = np.array([100, 100]), np.array([[0.8, 0.2], [0.4, 0.6]])
-    rates = fitted(spark, tokens, posteriors, Mixture({"a": 1, "b": 0}))
+    with pytest.raises(MixtureError, match="misses its targets"):
+        fitted(spark, tokens, posteriors, Mixture({"a": 1, "b": 0}, max_steps=3))
+    rates = fitted(spark, tokens, posteriors, Mixture({"a": 1, "b": 0}, allowed_miss=1))
     grid = np.stack(np.meshgrid(*[np.linspace(0, 4, 401)] * 2), -1).reshape(-1, 2)
     losses = ((grid * tokens @ posteriors - [200, 0]) ** 2 / (tokens @ posteriors)).sum(axis=1)
     assert rates == pytest.approx(grid[losses.argmin()], abs=0.02)
@@ -89,7 +118,9 @@ def test_odd_rows_have_defined_rates(spark, classifier, long_text):
     rates = mixing_rates(docs, classifier, Mixture({"en": 1, "absent": 5}, total_tokens=2 * 700_006))
     found = rows_of(rates.selectExpr("doc_id", "n_rows", "n_tokens", "domain", "round(rate, 1)"))
     assert found == [*((n, 1, 0, "de", 0) for n in range(3)), (3, 1, 700_000, "en", 2), (None, 3, 2, "en", 2)]
-    assert rows_of(mix(docs, rates), "doc_id", "copy") == [(3, 1), (3, 2), *[(None, 1)] * 3, *[(None, 2)] * 3]
+    mixed = mix(docs, rates).toArrow()
+    assert rows_of(mixed, "doc_id", "_copy") == [(3, 1), (3, 2), *[(None, 1)] * 3, *[(None, 2)] * 3]
+    assert set(rows_of(mixed, "copy")) == {("copy",)}
 
 
 def test_without_documents_or_examples(spark, classifier):
