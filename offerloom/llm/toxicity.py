@@ -1,8 +1,9 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled ones, with no confirmed clean text.
 
 The risk estimator is that of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). The
-classifier is linear in the words of a text and the character n-grams within them, each valued at 1 plus the logarithm
-of its count. Its weights are never negative, so no amount of harmless text around an insult can outweigh it.
+classifier is linear in the words of a window and the character n-grams within them, each valued at 1 plus the logarithm
+of its count. Windows cover the whole text, which is as toxic as the worst of them. The weights are never negative, so
+harmless words cannot outweigh an insult, and since windows are short, they cannot add up to one either.
 
 Spark samples the examples, counts their features and keeps all that are clearly more frequent in toxic texts. These
 features of the sampled texts are collected for the fit if they are measured to be small; otherwise Spark sums the same
@@ -26,12 +27,13 @@ from offerloom.functions.lineage import checkpoint
 from offerloom.llm.copies import copy_weights
 from offerloom.llm.selection import sample_texts
 from offerloom.llm.text.columns import per_text, valid_text
-from offerloom.llm.text.ragged import Ragged
+from offerloom.llm.text.ragged import Ragged, ranges
 from offerloom.llm.text.words import Words, chunks, ngrams, plain_words, positions_in, scrambled
 
 CHARACTER_NGRAM = 5
+WINDOW_WORDS = 128
 N_VIEWS = 3
-VIEWS_TYPE = "struct<at: array<array<int>>, values: array<float>>"
+VIEWS_TYPE = "struct<at: array<array<int>>, values: array<float>, n_windows: array<bigint>>"
 BYTES_PER_VALUE = 8
 
 
@@ -50,24 +52,38 @@ class ToxicityTraining:
     seed: int = 0
 
 
-class Examples(NamedTuple):
-    """The features `present` in each text with their `values`, and its weight in each sample, 0 if not in it."""
+class Windows(NamedTuple):
+    """The features `present` in each window with their `values`, and how many windows each text has, at least one."""
 
     present: Ragged
     values: np.ndarray
+    per_text: np.ndarray
+
+    def scores(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each text, and each window's part in it: that of the worst is 1, shared out on ties."""
+        sums = Ragged.of_lengths(self.present.holding(weights[self.present.values] * self.values).sums(), self.per_text)
+        highest = np.maximum.reduceat(sums.values, sums.offsets[:-1])
+        worst = sums.holding((sums.values == highest[sums.owners]).astype(float))
+        return 0.5 + 0.5 * np.tanh((bias + highest) / 2), worst.values / worst.sums()[sums.owners]
+
+
+class Examples(NamedTuple):
+    """The `windows` of some texts, and each text's weight in each sample, 0 if not in it."""
+
+    windows: Windows
     toxic: np.ndarray
     unlabelled: np.ndarray
 
     @classmethod
     def from_views(cls, table: pa.Table) -> Examples:
         """One example for each of the `_views` of each row."""
-        present, values = map(pc.list_flatten, table["views"].flatten())
+        present, values, per_text = map(pc.list_flatten, table["views"].flatten())
         kinds = (np.repeat(table[kind].to_numpy(), N_VIEWS) for kind in ("toxic", "unlabelled"))
-        return cls(Ragged.from_arrow(present), values.to_numpy(), *kinds)
+        return cls(Windows(Ragged.from_arrow(present), values.to_numpy(), per_text.to_numpy()), *kinds)
 
     @property
     def n_features(self) -> int:
-        return self.present.values.max(initial=-1) + 1
+        return self.windows.present.values.max(initial=-1) + 1
 
     @property
     def sample_sizes(self) -> np.ndarray:
@@ -75,12 +91,13 @@ class Examples(NamedTuple):
 
     def score_sums(self, parameters: np.ndarray) -> np.ndarray:
         """A row for each sample: the gradient of its summed scores by the weights and the bias, and then that sum."""
-        present, weights = self.present, parameters[:-1]
-        scores = _predict(present, self.values, weights, parameters[-1])
+        (present, values, per_text), weights = self.windows, parameters[:-1]
+        scores, parts = self.windows.scores(weights, parameters[-1])
         rows = []
         for sample in (self.toxic, self.unlabelled):
             slopes = sample * scores * (1 - scores)
-            by_feature = np.bincount(present.values, np.repeat(slopes, present.lengths) * self.values, len(weights))
+            by_window = np.repeat(slopes, per_text) * parts
+            by_feature = np.bincount(present.values, np.repeat(by_window, present.lengths) * values, len(weights))
             rows.append(np.append(by_feature, [slopes.sum(), (sample * scores).sum()]))
         return np.stack(rows)
 
@@ -123,7 +140,7 @@ class ToxicityModel:
         return per_text(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_predict(*_feature_values(plain_words(texts), self.features), self.weights, self.bias))
+        return pa.array(_windows(plain_words(texts), self.features).scores(self.weights, self.bias)[0])
 
 
 def train_toxicity(
@@ -154,7 +171,8 @@ def train_toxicity(
     views = per_text("text", lambda texts: _views(texts, features), VIEWS_TYPE).alias("views")
     shares = (F.expr(f"double(weight) * int({kind}) AS {kind}") for kind in ("toxic", "unlabelled"))
     rows = checkpoint(examples.select(*shares, views, "content"))
-    n_values, *sizes = rows.selectExpr("sum(size(views.values))", "sum(toxic)", "sum(unlabelled)").first()
+    totals = "sum(size(views.values) + size(views.at))", "sum(toxic)", "sum(unlabelled)"
+    n_values, *sizes = rows.selectExpr(*totals).first()
     if BYTES_PER_VALUE * n_values <= settings.collect_bytes:
         # In a fixed order, even the rounding of the fit is the same in every run.
         viewed = Examples.from_views(rows.toArrow().sort_by("content"))
@@ -188,11 +206,6 @@ def minimize_risk(
     return weights, float(parameters[-1])
 
 
-def _predict(present: Ragged, values: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
-    logits = bias + present.holding(weights[present.values] * values).sums()
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
 def _telling_features(examples: DataFrame, n_toxic: float, n_others: float, settings: ToxicityTraining) -> np.ndarray:
     """All features with enough evidence of being more frequent in the toxic examples than in the others."""
     counts = (
@@ -237,12 +250,19 @@ def _word_features(words: Words) -> Ragged:
     )
 
 
-def _feature_values(words: Words, features: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """For each text the positions in `features` of those that it has, and their values."""
-    by_word = _word_features(words)
+def _windows(words: Words, features: np.ndarray) -> Windows:
+    """The positions in `features` of those that each window has. Of windows without any, only a text's first stays."""
+    by_word, texts = _word_features(words), words.texts
     positions = positions_in(features, by_word.values).astype(np.int32)
-    present, counts = words.texts.expand(by_word.holding(positions).where(positions >= 0)).counted()
-    return present, 1 + np.log(counts, dtype=np.float32)
+    counts = np.maximum(1, -(-texts.lengths // WINDOW_WORDS))
+    numbers = Ragged.of_lengths(ranges(np.zeros_like(counts), counts), counts)
+    starts = texts.offsets[numbers.owners] + WINDOW_WORDS * numbers.values
+    found = Ragged(texts.values, np.append(starts, len(texts.values))).expand(
+        by_word.holding(positions).where(positions >= 0)
+    )
+    stays = (found.lengths > 0) | (numbers.values == 0)
+    present, repeats = found.take(np.flatnonzero(stays)).counted()
+    return Windows(present, 1 + np.log(repeats, dtype=np.float32), numbers.where(stays).lengths)
 
 
 def _views(texts: pa.Array, features: np.ndarray) -> pa.Array:
@@ -256,11 +276,15 @@ def _views(texts: pa.Array, features: np.ndarray) -> pa.Array:
     half = (scrambled(hashes + words.texts.holding(hashes).sums()[owners]) % np.uint64(2)).astype(np.int64)
     view = np.concatenate([N_VIEWS * owners, N_VIEWS * owners + 1 + half])
     dealt = Ragged.of_lengths(
-        np.tile(words.texts.values, 2)[np.argsort(view)], np.bincount(view, None, N_VIEWS * len(texts))
-    )
-    present, values = _feature_values(words._replace(texts=dealt), features)
-    values[present.owners % N_VIEWS > 0] *= np.sqrt(2)
-    by_text = pa.ListArray.from_arrays(np.arange(0, present.n_rows + 1, N_VIEWS), present.to_arrow())
-    return pa.StructArray.from_arrays(
-        [by_text, Ragged(values, present.offsets[::N_VIEWS]).to_arrow()], ["at", "values"]
+        np.tile(words.texts.values, 2)[np.argsort(view, kind="stable")], np.bincount(view, None, N_VIEWS * len(texts))
     )
+    present, values, per_view = _windows(words._replace(texts=dealt), features)
+    views = Ragged.of_lengths(np.arange(present.n_rows), per_view)
+    values[views.owners[present.owners] % N_VIEWS > 0] *= np.sqrt(2)
+    first_windows = views.offsets[::N_VIEWS]
+    fields = {
+        "at": pa.ListArray.from_arrays(first_windows, present.to_arrow()),
+        "values": Ragged(values, present.offsets[first_windows]).to_arrow(),
+        "n_windows": Ragged.of_lengths(per_view, np.full(len(texts), N_VIEWS)).to_arrow(),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

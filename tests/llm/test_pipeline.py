@@ -8,14 +8,13 @@ import pytest
 
 import corpus_pipeline
 from offerloom.llm import queries
-from tests.llm.corpus import BLANK_TEXTS, arrow_table, edited, insulting, junk, prose
+from tests.llm.corpus import BLANK_TEXTS, arrow_table, edited, insulting, junk, prose, table
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, key string, score string"
 LABELS = "doc_id bigint, quality int, toxic int"
-CLEAN, TOXIC, UNIDENTIFIED, COPIES, LEAKS = range(400), range(
-    400, 480
-), range(500, 505), range(600, 620), range(700, 705)
+CLEAN, TOXIC = range(400), range(400, 480)
+UNIDENTIFIED, COPIES, LEAKS = range(500, 505), range(600, 620), range(700, 705)
 
 
 def write_corpus(folder, documents, labels, benchmark):
@@ -94,6 +93,14 @@ def test_near_copies_of_a_long_toxic_text_change_no_other_verdict(spark, tmp_pat
     assert rows_of(flagged, "doc_id") == [(n,) for n in (*TOXIC, *copies)]
 
 
+def test_a_very_long_clean_text_and_columns_of_any_name_pass_every_stage(spark, tmp_path, corpus, long_text):
+    names = "copy key row_key n_copies place item_id component_id id found rate word number".split()
+    rows = [(9000, long_text), (9001, prose(random.Random(5), 80))]
+    folder, docs = write_corpus(tmp_path, *corpus), table(spark, "doc_id bigint, text string", rows, names)
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(stage(spark, docs, folder), *docs.columns) == [(*row, *names) for row in rows]
+
+
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "key", "score", "copy"], 0)
