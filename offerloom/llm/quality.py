@@ -60,25 +60,26 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     """One row per row of `docs`: `doc_id`, `log_weight`, `gumbel_key`, and whether it is among the `k` `selected`.
 
     Exactly `k` rows are selected, or all if there are fewer. The noise depends on the seed, id and text alone. Rows
-    that repeat both tie, and at the cut only as many of them are selected as fit.
+    that repeat both tie, and at the cut only as many of them are selected as fit. Null and blank texts resemble
+    nothing, though their weight is neutral, so they come after all others.
     """
     noise = -F.log(-F.log(uniform(seed, "importance resampling", row_key())))
-    weighted = docs.select("doc_id", model.log_weight().alias("log_weight"), noise.alias("noise"))
+    is_blank = F.expr(r"NOT coalesce(text RLIKE r'\S', false) AS is_blank")
+    weighted = docs.select("doc_id", model.log_weight().alias("log_weight"), noise.alias("noise"), is_blank)
     return gumbel_top_k(weighted, k)
 
 
 def gumbel_top_k(weighted: DataFrame, k: int) -> DataFrame:
     """Replace `noise` by `gumbel_key`, its sum with `log_weight`, and mark the `k` rows with the highest as `selected`.
 
-    The rows are ranked range by range, so `k` may be far more than one task could hold.
+    Rows with `is_blank` rank last. The ranks are worked out range by range, so `k` may be far more than a task holds.
     """
     keyed = materialize(
         weighted.withColumns({"falling": F.expr("-(log_weight + noise)"), "serial": F.monotonically_increasing_id()})
     )
-    ranked, _ = numbered(keyed, ["falling", "serial"], "place")
-    return ranked.select(
-        *weighted.drop("noise").columns, F.expr("-falling AS gumbel_key"), (F.col("place") < k).alias("selected")
-    )
+    ranked, _ = numbered(keyed, ["is_blank", "falling", "serial"], "place")
+    kept = weighted.drop("noise", "is_blank").columns
+    return ranked.select(*kept, F.expr("-falling AS gumbel_key"), (F.col("place") < k).alias("selected"))
 
 
 def _hashed_ngrams(texts: pa.Array, n_buckets: int) -> list[Ragged]:

@@ -59,3 +59,10 @@ def test_exactly_k_of_tied_rows_are_selected_even_without_a_target(spark, n_rows
     rows = resample(docs, fit_importance(docs.limit(0), docs), k).collect()
     assert (len(rows), sum(row.selected for row in rows)) == (n_rows, min(k, n_rows))
     assert [row.log_weight for row in rows] == pytest.approx([0] * n_rows)
+
+
+def test_blank_texts_are_selected_only_after_even_the_worst_others(spark):
+    rng = random.Random(0)
+    docs = table(spark, DOCUMENTS, enumerate([*BLANK_TEXTS, prose(rng, 50), junk(rng, 500)]))
+    model = fit_importance(docs.where("doc_id = 3"), docs, n_buckets=64, smoothing=0.01)
+    assert rows_of(resample(docs, model, 2).where("selected"), "doc_id") == [(3,), (4,)]
