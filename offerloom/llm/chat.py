@@ -78,18 +78,19 @@ def format_conversations(
 ) -> DataFrame:
     """Format `turns` (`conv_id`, `turn`, `role`, `text`) into rows of `conv_id`, `segment`, `text` and `loss_spans`.
 
-    Each span is the `start` and `end`, in code points from 0, of one text of a role in `template.loss_roles`. A
-    conversation is segment 0 unless it has more than `max_rows` rows or `max_bytes` of text. It then goes on in further
-    segments, each well formed, so that no task collects more than that; a single text is never cut.
+    Each span is the `start` and `end` in its row's text, in code points from 0, of one text of a role in
+    `template.loss_roles`. A conversation is segment 0 unless it has more than `max_rows` rows or `max_bytes` of text.
+    It is then stored in several, so that no task collects more than that. These are merely slices of the one text, cut
+    between two rows: the limits change nothing in what `whole_conversations` makes of them.
 
     Rows are ordered by turn, null last, then by role and text. A null role or text is empty, repeated rows all appear,
-    and the rows with a null `conv_id` are one conversation.
+    and the rows with a null `conv_id` are one conversation. Other columns are ignored, and no rows give no rows.
     """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *filled)
     return (
         _collect_segments(rows, max_rows, max_bytes)
-        .select("conv_id", "segment", _pieces(_merged(F.col("rows")), template).alias("pieces"))
+        .withColumn("pieces", _pieces(_merged(F.col("rows")), F.col("role_before"), F.col("is_last"), template))
         .select(
             "conv_id",
             "segment",
@@ -99,6 +100,18 @@ def format_conversations(
     )
 
 
+def whole_conversations(formatted: DataFrame) -> DataFrame:
+    """One `text` and its `loss_spans` per `conv_id`, for consumers whose conversations all fit in a task."""
+
+    def add(so_far: Column, part: Column) -> Column:
+        moved = F.transform(part.loss_spans, lambda span: _span(so_far.at + span.start, so_far.at + span.end))
+        return F.struct((so_far.at + F.length(part.text)).alias("at"), F.concat(so_far.spans, moved).alias("spans"))
+
+    parts = F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans"))).alias("parts")
+    text, spans = F.array_join("parts.text", ""), F.aggregate("parts", _no_spans(), add).spans
+    return formatted.groupBy("conv_id").agg(parts).select("conv_id", text.alias("text"), spans.alias("loss_spans"))
+
+
 def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted conversations back, into figures by which they can be compared with their source.
 
@@ -108,37 +121,38 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """
     rows = template.read_turns(F.col("text"))
     lines = F.transform(rows, lambda row: F.concat(row.role, F.lit("\n"), row.text, F.lit("\n")))
-    read = F.struct(
-        "segment", lines.alias("lines"), template.read_loss_texts(F.col("text"), F.col("loss_spans")).alias("loss")
-    )
+    loss = F.array_join(template.read_loss_texts(F.col("text"), F.col("loss_spans")), "")
     return (
-        formatted.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("text")).alias("formatted_chars"))
-        .selectExpr("*", "flatten(read.lines) AS lines", "array_join(flatten(read.loss), '') AS loss")
+        whole_conversations(formatted)
+        .withColumns({"lines": lines, "loss": loss})
         .selectExpr(
             "conv_id",
             "bigint(size(lines)) AS n_turns",
             "sha2(array_join(lines, ''), 256) AS turns_sha256",
             "bigint(length(loss)) AS loss_chars",
             "sha2(loss, 256) AS loss_sha256",
-            "formatted_chars",
+            "bigint(length(text)) AS formatted_chars",
         )
     )
 
 
 def _collect_segments(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The sorted `rows` of each `conv_id` and `segment`. Only oversized conversations are ranked, range by range."""
+    """The sorted `rows` of each `conv_id` and `segment`, the `role_before` them, and whether it `is_last`.
+
+    Only oversized conversations are ranked, range by range.
+    """
     size = F.octet_length("role").cast("bigint") + F.octet_length("text")
     oversized = materialize(
         rows.groupBy("conv_id")
         .agg(F.count("*").alias("n_rows"), F.sum(size).alias("n_bytes"), F.max(size).alias("longest"))
         .where(f"n_rows > {max_rows} OR n_bytes > {max_bytes}")
-        .selectExpr("conv_id", f"greatest(1, least({max_rows}, {max_bytes} DIV greatest(longest, 1))) AS per_segment")
+        .selectExpr("*", f"greatest(1, least({max_rows}, {max_bytes} DIV greatest(longest, 1))) AS per_segment")
     )
     in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("rows")
 
     def whole(conversations: DataFrame) -> DataFrame:
-        return conversations.groupBy("conv_id").agg(F.expr("0L AS segment"), in_order)
+        collected = conversations.groupBy("conv_id").agg(in_order)
+        return collected.selectExpr("*", "0L AS segment", "true AS is_last", "string(NULL) AS role_before")
 
     if oversized.isEmpty():
         return whole(rows)
@@ -147,46 +161,63 @@ def _collect_segments(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFra
         "*", "monotonically_increasing_id() AS serial", "1 AS one"
     )
     ranked = weighted_rank(materialize(to_cut), ["conv_id"], [*TURN_ORDER, "serial"], "one", "place")
-    cut = ranked.groupBy("conv_id", F.expr("(place - 1) DIV per_segment AS segment")).agg(in_order)
-    return whole(marked.where("per_segment IS NULL")).union(cut)
+    is_last = F.expr("bool_or(place = n_rows) AS is_last")
+    cut = ranked.groupBy("conv_id", F.expr("(place - 1) DIV per_segment AS segment")).agg(in_order, is_last)
+    edges = ranked.where("place % per_segment = 0")
+    roles = edges.selectExpr("conv_id", "place DIV per_segment AS segment", "role AS role_before")
+    linked = null_safe_join(cut, roles, ["conv_id", "segment"], "left")
+    return whole(marked.where("per_segment IS NULL")).unionByName(linked)
 
 
 def _merged(rows: Column) -> Column:
-    """Fold sorted rows into turns: a `role` with the `texts` of its adjacent rows."""
+    """Aggregate sorted rows into turns, a `role` with the `texts` of its adjacent rows, in time linear in the rows."""
+    opens_turn = F.transform(rows, lambda row, index: F.when(~row.role.eqNullSafe(F.get(rows, index - 1).role), index))
+    starts = F.array_compact(opens_turn)
+    ends = F.array_append(F.slice(starts, 2, F.size(rows)), F.size(rows))
 
-    def add(turns: Column, row: Column) -> Column:
-        last = F.try_element_at(turns, F.lit(-1))
-        continues = last.role.eqNullSafe(row.role)
-        texts = F.when(continues, F.array_append(last.texts, row.text)).otherwise(F.array(row.text))
-        before = F.slice(turns, 1, F.size(turns) - continues.cast("int"))
-        return F.array_append(before, F.struct(row.role.alias("role"), texts.alias("texts")))
+    def turn(start: Column, end: Column) -> Column:
+        texts = F.transform(F.sequence(start, end - 1), lambda index: F.get(rows, index).text)
+        return F.struct(F.get(rows, start).role.alias("role"), texts.alias("texts"))
 
-    return F.aggregate(rows, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    return F.zip_with(starts, ends, turn)
 
 
-def _pieces(turns: Column, template: ChatTemplate) -> Column:
-    """The markers and escaped texts in order, each as its `text` and whether it is `trained` on."""
+def _pieces(turns: Column, role_before: Column, is_last: Column, template: ChatTemplate) -> Column:
+    """The markers and escaped texts in order, each as its `text` and whether it is `trained` on.
+
+    A turn is closed by whatever follows it, so one that goes on in the next segment stays open.
+    """
 
     def piece(text: Column, trained: Column = F.lit(False)) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
 
-    def of_turn(turn: Column) -> Column:
-        header = F.concat(F.lit(template.turn_start), template.escape(turn.role), F.lit(template.text_start))
+    def of_turn(turn: Column, number: Column) -> Column:
+        closing = F.when((number == 0) & role_before.isNull(), "").otherwise(template.turn_end)
+        header = F.concat(closing, F.lit(template.turn_start), template.escape(turn.role), F.lit(template.text_start))
+        goes_on = (number == 0) & role_before.eqNullSafe(turn.role)
 
         def of_text(text: Column, index: Column) -> Column:
-            marker = F.when(index == 0, header).otherwise(template.text_joint)
+            marker = F.when((index == 0) & ~goes_on, header).otherwise(template.text_joint)
             return F.array(piece(marker), piece(template.escape(text), turn.role.isin(*template.loss_roles)))
 
-        return F.array_append(F.flatten(F.transform(turn.texts, of_text)), piece(F.lit(template.turn_end)))
+        return F.flatten(F.transform(turn.texts, of_text))
 
-    return F.flatten(F.transform(turns, of_turn))
+    ending = piece(F.when(is_last, template.turn_end).otherwise(""))
+    return F.array_append(F.flatten(F.transform(turns, of_turn)), ending)
 
 
 def _spans(pieces: Column) -> Column:
     def add(so_far: Column, piece: Column) -> Column:
         end = so_far.at + F.length(piece.text)
-        with_piece = F.array_append(so_far.spans, F.struct(so_far.at.alias("start"), end.alias("end")))
+        with_piece = F.array_append(so_far.spans, _span(so_far.at, end))
         return F.struct(end.alias("at"), F.when(piece.trained, with_piece).otherwise(so_far.spans).alias("spans"))
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<at: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(pieces, nothing, add).spans
+    return F.aggregate(pieces, _no_spans(), add).spans
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _no_spans() -> Column:
+    return F.struct(F.lit(0), F.array()).cast("struct<at: int, spans: array<struct<start: int, end: int>>>")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.llm.chat import ChatTemplate, conversation_digests, format_conversations
+from offerloom.llm.chat import ChatTemplate, conversation_digests, format_conversations, whole_conversations
 from tests.llm.corpus import table
 from tests.support import recorded_plans, rows_of
 
@@ -71,11 +71,20 @@ def test_an_oversized_conversation_goes_on_in_bounded_segments(spark, either_joi
         (8, 0, "user", "hi"),
     ]
     formatted = format_conversations(table(spark, TURNS, rows), **limits)
-    segments = rows_of(formatted.select("conv_id", "segment", F.size(TEMPLATE.read_turns(F.col("text")))))
+    n_rows = F.regexp_count("text", F.lit(r"<\|(text|more)\|>"))
+    segments = rows_of(formatted.select("conv_id", "segment", n_rows))
     assert max(size for conv_id, _, size in segments if conv_id in (None, 7)) <= 25
     for _, own in itertools.groupby(segments, lambda row: row[0]):
         assert all(segment == number for number, (_, segment, _) in enumerate(own))
     assert set(rows_of(conversation_digests(formatted).drop("formatted_chars"))) == set(expected_digests(rows))
+    uncut = format_conversations(table(spark, TURNS, rows)).drop("segment")
+    assert rows_of(whole_conversations(formatted)) == rows_of(uncut)
+
+
+def test_a_turn_of_more_rows_than_a_segment_has_still_one_header(spark):
+    turns = table(spark, TURNS, [(1, number, "assistant", "a") for number in range(1030)])
+    first, second = (text for _, text in rows_of(format_conversations(turns), "segment", "text"))
+    assert first + second == f"<|turn|>assistant<|text|>{'<|more|>'.join('a' * 1030)}<|end|>"
 
 
 def test_an_empty_table(spark):
