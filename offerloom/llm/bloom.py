@@ -31,7 +31,7 @@ PATTERN_BITS, WORD_BITS = 12, 20
 BITS_PER_PATTERN = 5
 # At this load, about one new hash in 200 is taken for one that was seen before.
 HASHES_PER_WORD = 4
-# The second filter gets room for this share of all hashes, as long as it stays within the size.
+# By default the second filter gets room for this share of all hashes, as long as it stays within the size.
 REPEATED_SHARE = 0.25
 MAX_FILTER_BYTES = 64 << 20
 HASHES_AT_ONCE = 1 << 21
@@ -58,13 +58,13 @@ def at_most_twice(numbers: np.ndarray) -> np.ndarray:
     return np.delete(ordered, 2 + np.flatnonzero(ordered[2:] == ordered[:-2]))
 
 
-def repeat_filter(packed: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
+def repeat_filter(packed: DataFrame, max_bytes: int = MAX_FILTER_BYTES, room: float = REPEATED_SHARE) -> RepeatFilter:
     """The filter of repeats among all 64-bit numbers in the binary column `hashes`. The rows are computed once."""
     stored, figures = measured(packed, n_bytes=F.sum(F.octet_length("hashes")))
     n_words = max(1, math.ceil((figures["n_bytes"] or 0) / 8 / HASHES_PER_WORD))
     n_shards = max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_words / (1 << WORD_BITS)))
     once_words = 1 << (math.ceil(n_words / n_shards) - 1).bit_length()
-    twice_words = max(1, min(int(REPEATED_SHARE * once_words), max_bytes // (8 * n_shards)))
+    twice_words = max(1, min(int(room * once_words), max_bytes // (8 * n_shards)))
     shards = (
         stored.mapInArrow(partial(_deal_slots, n_shards), "shard int, slots binary")
         .repartitionById(n_shards, "shard")
@@ -77,6 +77,11 @@ def repeat_filter(packed: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Repea
     return RepeatFilter(words)
 
 
+def member_filter(packed: DataFrame) -> RepeatFilter:
+    """A filter that suspects every number in the binary column `hashes`."""
+    return repeat_filter(packed.selectExpr("concat(hashes, hashes) AS hashes"), room=1 / 2)
+
+
 def seen_twice(slot_lists: Iterable[np.ndarray], once_words: int, twice_words: int) -> np.ndarray:
     """Pass slots through the two filters of one shard, and return the words of the second."""
     once, twice = np.zeros(once_words, np.uint64), np.zeros(twice_words, np.uint64)

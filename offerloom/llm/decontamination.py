@@ -11,7 +11,9 @@ hash functions that makes an item a candidate, and each candidate is then verifi
 
 An item with fewer words than a shingle is looked up exactly, among the document's n-grams of the item's own length.
 
-The index travels to the documents, which are never shuffled. A benchmark too large for one index is searched in parts.
+The index travels to the documents, which are never shuffled. A benchmark too large for that stays a table. The
+documents are then still sketched only once, and those of their minima that pass a Bloom filter of the items' are joined
+with it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +29,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.joins import skew_join, tiled_join
 from offerloom.functions.lineage import materialize
-from offerloom.llm.selection import not_among, row_key
-from offerloom.llm.text.columns import valid_text
+from offerloom.functions.measures import measured
+from offerloom.llm.bloom import RepeatFilter, member_filter
+from offerloom.llm.selection import among, not_among, row_key
+from offerloom.llm.text.columns import per_text, valid_text
 from offerloom.llm.text.ragged import Ragged, ranges
 from offerloom.llm.text.words import Words, chunks, plain_words, positions_in, scrambled
 
 LEAK_SCHEMA = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
+SIGNATURE_SCHEMA = (
+    "item_id bigint, window bigint, length bigint, needed bigint, shingles array<bigint>, tokens array<bigint>, "
+    "hashes binary"
+)
 
 # Each index has this many bytes to rule out most windows by the low bits of their hash, before any search.
 SCREEN_BYTES = 1 << 22
@@ -47,7 +56,12 @@ class LeakSearch:
     threshold: float = 0.8
     n_hashes: int = 64
     miss_probability: float = 1e-9  # of any one leak, at most
-    index_bytes: int = 16 << 20  # of item texts and signatures in one index, at most, unless one item alone is larger
+    index_bytes: int = 16 << 20  # of item texts and signatures, up to which they travel as an index
+
+    @property
+    def multipliers(self) -> np.ndarray:
+        """The odd number by which each hash function multiplies a shingle's hash."""
+        return scrambled(np.arange(self.n_hashes)).astype(np.uint32) | np.uint32(1)
 
     def agreements_needed(self, window: int) -> int:
         """How many hash functions a leaked item of at least `window` shingles agrees on, but for `miss_probability`."""
@@ -70,15 +84,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. An item with fewer words
     than a shingle is one shingle, and is found in every document that has those words in a row. Null and empty texts
-    match nothing, null ids are passed on, and repeated items count once.
+    match nothing, null ids are passed on, and repeated items count once. Other columns are ignored, and if either
+    table is empty there are no leaks.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).where("text != ''").distinct()
-    found = [
-        materialize(texts.mapInArrow(ItemIndex(part.toArrow(), search).leaks, LEAK_SCHEMA))
-        for part in _index_parts(materialize(items), search)
-    ]
-    return reduce(DataFrame.unionByName, found)
+    items, figures = measured(items, n_bytes=F.sum(F.octet_length("text") + 4 * search.n_hashes))
+    if (figures["n_bytes"] or 0) > search.index_bytes:
+        return materialize(_search_by_joins(texts, items, search))
+    return materialize(texts.mapInArrow(ItemIndex(items.toArrow(), search).leaks, LEAK_SCHEMA))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -87,19 +101,100 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = Lea
     return not_among(docs, row_key(), leaks.select("doc_id"))
 
 
-def _index_parts(items: DataFrame, search: LeakSearch, depth: int = 0) -> Iterator[DataFrame]:
-    """Split the items at random until each part is measured to be small enough to collect."""
-    size, count = items.selectExpr(f"sum(octet_length(text) + {4 * search.n_hashes})", "count(*)").first()
-    if count <= 1 or size <= search.index_bytes:
-        yield items
-        return
-    n_parts = min(count, math.ceil(1.1 * size / search.index_bytes))
-    for part in range(n_parts):
-        yield from _index_parts(
-            items.where(f"pmod(xxhash64({depth}, item_id, text), {n_parts}) = {part}"), search, depth + 1
+def _search_by_joins(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The leaks, by a join on *tokens*: the hashes of partition, function and minimum, or those of short items."""
+    signatures = items.mapInArrow(partial(_sign_items, search), SIGNATURE_SCHEMA)
+    signed, figures = measured(
+        signatures.withColumn("item", F.monotonically_increasing_id()),
+        windows=F.sort_array(F.collect_set("window")),
+        lengths=F.collect_set("length"),
+    )
+    screen = texts.sparkSession.sparkContext.broadcast(member_filter(signed.select("hashes")).words)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            tokens = _sketch(chunk["text"], RepeatFilter(screen.value), figures["windows"], figures["lengths"], search)
+            yield chunk.drop_columns("text").append_column("tokens", tokens.to_arrow()).filter(tokens.lengths > 0)
+
+    content = F.xxhash64("text")
+    keyed = texts.select("doc_id", content.alias("content"), "text")
+    sketches = keyed.mapInArrow(sketch, "doc_id bigint, content bigint, tokens array<bigint>")
+    sketched = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
+    doc, token = ["row", "doc_id", "content"], F.explode("tokens").alias("token")
+    agreements = tiled_join(sketched.select(*doc, token), signed.select("item", "needed", token), "token")
+    enough = agreements.groupBy(*doc, "item", "needed").count().where("count >= needed").drop("needed", "count")
+    candidates = materialize(skew_join(enough, signed.select("item", "item_id", "length", "shingles"), "item"))
+
+    to_verify = candidates.where("length IS NULL")
+    of_text = per_text("text", lambda some: _shingle_sets(plain_words(some), search).to_arrow(), "array<bigint>")
+    present = among(texts, content, to_verify.select("content")).select(content.alias("content"), F.explode(of_text))
+    wanted = to_verify.selectExpr(*doc, "item", "item_id", "bigint(size(shingles)) AS size", "explode(shingles)")
+    shared = wanted.join(present, present.columns, "left_semi").groupBy("row", "doc_id", "item", "item_id", "size")
+    verified = shared.count().selectExpr(
+        "doc_id", "item_id", "count AS n_shared", "size AS n_item_shingles", "count / size AS containment"
+    )
+    short = candidates.where("length IS NOT NULL").selectExpr("doc_id", "item_id", "1L", "1L", "1D")
+    return verified.where(F.col("containment") >= search.threshold).union(short)
+
+
+def _shingle_sets(words: Words, search: LeakSearch) -> Ragged:
+    sets = words.shingles(search.shingle_words).as_sets()
+    return sets.holding(sets.values.view(np.int64))
+
+
+def _tokens(window: int | np.ndarray, function: int, minima: np.ndarray) -> np.ndarray:
+    return scrambled(scrambled(np.atleast_1d(window * 1024 + function)) ^ minima)
+
+
+def _sign_items(search: LeakSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `SIGNATURE_SCHEMA`. An item has its partition's `window` or, if short, its `length` in words."""
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        words = plain_words(chunk["text"])
+        members = np.flatnonzero(words.texts.lengths)
+        shingles, lengths = _shingle_sets(words, search).take(members), words.texts.lengths[members]
+        is_short, windows = lengths < search.shingle_words, 1 << np.log2(shingles.lengths).astype(np.int64)
+        seeds, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1]
+        minima = (np.minimum.reduceat(seeds * factor, starts) for factor in search.multipliers)
+        table = np.column_stack([_tokens(windows, function, lowest) for function, lowest in enumerate(minima)])
+        table[is_short] = shingles.values[starts[is_short], None].view(np.uint64)
+        tokens = Ragged.of_lengths(table.view(np.int64).ravel(), np.full(len(table), search.n_hashes)).as_sets()
+        needed = {window: search.agreements_needed(window) for window in set(windows.tolist())}
+        yield pa.record_batch(
+            {
+                "item_id": chunk["item_id"].take(members),
+                "window": pa.array(windows, mask=is_short),
+                "length": pa.array(lengths, mask=~is_short),
+                "needed": np.where(is_short, 1, [needed[window] for window in windows]).astype(np.int64),
+                "shingles": shingles.to_arrow(),
+                "tokens": tokens.to_arrow(),
+                "hashes": tokens.to_binary(),
+            }
         )
 
 
+def _sketch(
+    texts: pa.Array, screen: RepeatFilter, windows: list[int], lengths: list[int], search: LeakSearch
+) -> Ragged:
+    """The distinct tokens of each text that pass the screen."""
+    words, tokens, owners = plain_words(texts), [np.zeros(0, np.uint64)], [np.zeros(0, int)]
+
+    def offer(own_tokens: np.ndarray, own_owners: np.ndarray) -> None:
+        passes = screen.suspects(own_tokens)
+        tokens.append(own_tokens[passes])
+        owners.append(own_owners[passes])
+
+    for ngrams in map(words.shingles, lengths):
+        offer(ngrams.values, ngrams.owners)
+    if windows:
+        windowed = _Windows(_shingle_sets(words, search), windows)
+        for function, factor in enumerate(search.multipliers):
+            for window, (minima, own_owners) in zip(windows, windowed.minima(factor)):
+                offer(_tokens(window, function, minima), own_owners)
+    owners = np.concatenate(owners)
+    in_order = np.concatenate(tokens).view(np.int64)[np.argsort(owners)]
+    return Ragged.of_lengths(in_order, np.bincount(owners, minlength=len(texts))).as_sets()
+
+
 class SizePartition(NamedTuple):
     """The items of at least `window` and fewer than twice as many shingles.
 
@@ -128,7 +223,7 @@ class ItemIndex:
         self._ids = items["item_id"].combine_chunks()
         words = plain_words(items["text"].combine_chunks())
         self._shingles = words.shingles(search.shingle_words).as_sets()
-        self._multipliers = scrambled(np.arange(search.n_hashes)).astype(np.uint32) | np.uint32(1)
+        self._multipliers = search.multipliers
         self._screen = np.zeros(SCREEN_BYTES, bool)
         self._partitions = []
         self._short_items = []

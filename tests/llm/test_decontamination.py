@@ -11,7 +11,7 @@ from offerloom.llm.decontamination import ItemIndex, LeakSearch, find_leaks, rem
 from offerloom.llm.queries import SQL_FOLDERS
 from offerloom.llm.text.words import plain_words
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, arrow_table, edited, prose, table
-from tests.support import rows_of
+from tests.support import recorded_plans, rows_of
 
 ITEMS = "item_id bigint, text string"
 CLASHING = ("item_id", "containment", "key")
@@ -43,7 +43,9 @@ def test_leaks_equal_brute_force(spark, search):
     ]
     docs = [*enumerate(texts + BLANK_TEXTS), (80, texts[80]), (None, texts[80])]
 
-    found = find_leaks(table(spark, DOCUMENTS, docs, CLASHING), table(spark, ITEMS, items, ["doc_id"]), search)
+    with recorded_plans() as plans:
+        found = find_leaks(table(spark, DOCUMENTS, docs, CLASHING), table(spark, ITEMS, items, ["doc_id"]), search)
+    assert len(plans.matching(r"MapInArrow (leaks|sketch)\(")) == 1
 
     doc_sets = [(number, ngrams_up_to_a_shingle(text)) for number, text in docs]
     item_sets = [(number, shingles(text)) for number, text in set(items)]
@@ -86,6 +88,11 @@ def test_nothing_to_search_or_to_search_for(spark, docs, items):
     assert find_leaks(table(spark, DOCUMENTS, docs), table(spark, ITEMS, items)).count() == 0
 
 
+def test_a_large_benchmark_without_any_word(spark):
+    docs, items = table(spark, DOCUMENTS, [(1, "a"), (2, None)]), table(spark, ITEMS, [(1, "?!")])
+    assert find_leaks(docs, items, LeakSearch(index_bytes=0)).isEmpty()
+
+
 def test_too_few_hash_functions_are_refused():
     with pytest.raises(ValueError, match="too few"):
         LeakSearch(n_hashes=8)
