@@ -4,14 +4,15 @@ A unit vector u is stored as whole numbers q from -127 to 127, a scale s, and th
 u - s q. By the Cauchy-Schwarz inequality the cosine of two vectors is at most s s' (q . q') + e + e' + e e'.
 
 Equal vectors become one class. The classes are dealt into blocks, and each two blocks meet in one tile. A first pass
-sends the tiles only the codes, and learns which vectors have a partner there whose bound reaches the threshold. A
-second pass sends only those in full, and recomputes only such pairs in double precision. Pairs never become rows, and a
-task's memory is bounded by the size of a block. The number of tiles grows with the square of the number of distinct
-vectors.
+sends the tiles only the codes, packed as one row per block, and learns which vectors have a partner there whose bound
+reaches the threshold. A second pass sends only those in full, and recomputes only such pairs in double precision. Pairs
+never become rows, and a task's memory is bounded by the size of a block. The number of tiles grows with the square of
+the number of distinct vectors.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ from offerloom.llm.links import TALLY_SCHEMA, LinkTally, with_components
 from offerloom.llm.text.ragged import Ragged
 
 TILE = ("width", "low_block", "high_block")
+SUSPECT_SCHEMA = "key binary, width int, low_block int, high_block int"
+# What the first pass needs of a vector. Each of these columns becomes one value of bytes per block.
+PACKED = ("key", "codes", "scale", "error")
 MAX_CODE = 127
 MIN_BLOCK_ROWS = 1024
 TILES_PER_CORE = 4
@@ -37,14 +41,14 @@ STEP_VALUES = 1 << 20
 BOUND_SLACK = 1e-6
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.95, block_values: int = 1 << 21) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.95, block_values: int = 1 << 23) -> DataFrame:
     """One row per row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     `n_links` counts the other rows with a cosine of at least `threshold`, `component_id` is the lowest id that links
     lead to, and the row with that id is `kept`. A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing; nor do vectors of different lengths link. A row with a null id links with nothing,
-    has a null component and is kept. A repeated row is a copy like any other. A block holds about `block_values`
-    components.
+    has a null component and is kept. A repeated row is a copy like any other. Other columns are ignored, and no
+    rows give no rows. A block holds about `block_values` components.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"the threshold must be from -1 to 1, not {threshold}")
@@ -62,15 +66,15 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, block_values:
     )
     n_blocks = _count_blocks(classes, block_values)
     blocks = classes.withColumn("block", F.pmod(F.xxhash64("key"), n_blocks).cast("int"))
-    coded_tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).selectExpr(
-        *blocks.drop("id", "n_members", "embedding").columns,
-        "least(block, other) AS low_block",
-        "greatest(block, other) AS high_block",
+    by_block = spread(blocks.select("width", "block", *PACKED), "width", "block").groupBy("width", "block")
+    packed = by_block.applyInArrow(_pack, f"width int, block int, {', '.join(f'{name} binary' for name in PACKED)}")
+    coded_tiles = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).selectExpr(
+        *packed.columns, "least(block, other) AS low_block", "greatest(block, other) AS high_block"
     )
     suspects = (
         spread(coded_tiles, *TILE)
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _suspects(tile, threshold), "key binary, width int, low_block int, high_block int")
+        .applyInArrow(lambda tile: _suspects(_unpack(tile), threshold), SUSPECT_SCHEMA)
     )
     tallies = (
         spread(suspects.join(blocks.drop("width"), "key"), *TILE)
@@ -106,11 +110,13 @@ def possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarra
     right_codes, right_scales = codes[rights].astype(exact_type), scales[rights].astype(exact_type)
     # What a product must reach with even the coarsest partner: one comparison rules out nearly all pairs.
     floors = ((threshold - 2 * BOUND_SLACK - errors - (1 + errors) * errors[rights].max()) / scales).astype(exact_type)
-    step = max(1, STEP_VALUES // len(rights))
-    for start in range(0, len(lefts), step):
-        rows, skipped = lefts[start : start + step], start if low_block == high_block else 0
-        products = codes[rows].astype(exact_type) @ right_codes[skipped:].T
-        products *= right_scales[skipped:]
+    step = math.isqrt(STEP_VALUES)
+    for start, skipped in itertools.product(range(0, len(lefts), step), range(0, len(rights), step)):
+        if low_block == high_block and skipped < start:
+            continue
+        rows = lefts[start : start + step]
+        products = codes[rows].astype(exact_type) @ right_codes[skipped : skipped + step].T
+        products *= right_scales[skipped : skipped + step]
         row, column = np.divmod(np.flatnonzero(products >= floors[rows, None]), products.shape[1])
         left, right = rows[row], rights[skipped + column]
         bounds = scales[left] * products[row, column] + errors[left] + (1 + errors[left]) * errors[right]
@@ -140,6 +146,25 @@ def _rescaled(embeddings: pa.Array | pa.ChunkedArray) -> Ragged:
     return vectors.holding(np.ldexp(values, -np.repeat(exponents, vectors.lengths)))
 
 
+def _pack(block: pa.Table) -> pa.Table:
+    columns = {name: block[name].to_numpy() for name in PACKED}
+    packed = {name: [b"".join(own) if own.dtype == object else own.tobytes()] for name, own in columns.items()}
+    return pa.table({"width": block["width"][:1], "block": block["block"][:1], **packed})
+
+
+def _unpack(tile: pa.Table) -> pa.Table:
+    """One row per vector again."""
+    blocks = []
+    for row in tile.to_pylist():
+        columns = {name: np.frombuffer(row[name]) for name in ("scale", "error")}
+        n_rows = len(columns["scale"])
+        for name in ("key", "codes"):
+            lengths = np.full(n_rows, len(row[name]) // n_rows)
+            columns[name] = Ragged.of_lengths(np.frombuffer(row[name], np.uint8), lengths).to_binary()
+        blocks.append(pa.table(columns | {name: np.full(n_rows, row[name], np.int32) for name in ("block", *TILE)}))
+    return pa.concat_tables(blocks)
+
+
 def _suspects(tile: pa.Table, threshold: float) -> pa.Table:
     suspect = np.zeros(len(tile), bool)
     for left, right in possible_pairs(tile, threshold):
@@ -149,9 +174,11 @@ def _suspects(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     tally = LinkTally(tile)
-    vectors = _rescaled(tile["embedding"]).values.reshape(len(tile), -1)
-    squares = np.vecdot(vectors, vectors)
+    vectors = np.empty((len(tile), tile["width"][0].as_py()))
     step = max(1, STEP_VALUES // vectors.shape[1])
+    for start in range(0, len(tile), step):
+        vectors[start : start + step].flat = _rescaled(tile["embedding"].slice(start, step)).values
+    squares = np.vecdot(vectors, vectors)
     for lefts, rights in possible_pairs(tile, threshold):
         for start in range(0, len(lefts), step):
             left, right = lefts[start : start + step], rights[start : start + step]

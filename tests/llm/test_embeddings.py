@@ -29,7 +29,8 @@ def cosines(vectors):
 
 
 @pytest.mark.parametrize("block_values", [1 << 21, 700])
-def test_groups_and_links_equal_brute_force(spark, block_values):
+def test_groups_and_links_equal_brute_force(spark, monkeypatch, block_values):
+    monkeypatch.setattr("offerloom.llm.embeddings.STEP_VALUES", 50**2)
     rng = np.random.default_rng(0)
     chain = [rng.normal(size=16)]
     for _ in range(30):
