@@ -12,15 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import broadcast_if_small, skew_join
+from offerloom.functions.joins import skew_join
 from offerloom.functions.lineage import materialize
 
 RESPONSE_TYPES = ("response", "revisit", "resource")
 COMPANION_COLUMNS = {"request": "requests", "metadata": "metadata"}
 
 
-def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:
-    """One row per response, revisit or resource record: `capture_id`, `part`, `response`, `requests` and `metadata`.
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One row per response, revisit or resource record: `capture_id`, `response`, `requests` and `metadata`.
 
     `records` need `record_id`, `record_type` and `concurrent_to`; all their columns appear in the struct `response` and
     in the two sorted arrays. A request or metadata record joins the nearest response that identifiers lead to, that
@@ -28,31 +28,26 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     null types are left out. A repeated response gives a repeated row, and other repeated records count once. A record
     without an id is known by a hash of its columns.
 
-    `part` is 0, except that a capture with more than about `companions_per_row` requests and metadata records goes on
-    in further rows, without the response, so that no task collects more than that.
+    A capture is always one row, so select only the columns that are needed of its records. They are read several times
+    and should be stored ones, as those of `read_records` are. No records give no rows.
     """
     known_as = F.expr("coalesce(record.record_id, 'unnamed:' || hex(xxhash64(record))) AS id")
-    nested = materialize(records).select(F.struct("*").alias("record")).select(known_as, "record")
+    nested = records.select(F.struct("*").alias("record")).select(known_as, "record")
     responses = nested.where(F.col("record.record_type").isin(*RESPONSE_TYPES))
     companions = nested.where(F.col("record.record_type").isin(*COMPANION_COLUMNS))
     places = _capture_ids(responses, companions)
-    parts = places.groupBy("capture_id").agg(F.ceil(F.count("*") / companions_per_row).alias("n_parts"))
-    crowded = broadcast_if_small(materialize(parts.where("n_parts > 1")))
     lists = (
         F.sort_array(F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record")))).alias(name)
         for kind, name in COMPANION_COLUMNS.items()
     )
-    part = "pmod(xxhash64(id), coalesce(n_parts, 1)) AS part"
     gathered = (
         skew_join(companions, places, "id", "left")
-        .transform(skew_join, crowded, "capture_id", "left")
-        .selectExpr("coalesce(capture_id, id) AS capture_id", part, "record")
+        .selectExpr("coalesce(capture_id, id) AS capture_id", "record")
         .distinct()
-        .groupBy("capture_id", "part")
+        .groupBy("capture_id")
         .agg(*lists)
     )
-    first_parts = responses.selectExpr("id AS capture_id", "0L AS part", "record AS response")
-    captures = first_parts.join(gathered, ["capture_id", "part"], "full")
+    captures = responses.selectExpr("id AS capture_id", "record AS response").join(gathered, "capture_id", "full")
     return captures.withColumns({name: F.coalesce(name, F.array()) for name in COMPANION_COLUMNS.values()})
 
 

@@ -76,7 +76,8 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     `component_id` is the lowest id that links lead to, and `n_links` the number of other rows linked directly. Words
     are split at ASCII white space, with A to Z in lower case, and shingles are compared by their hashes. A text with
     fewer words than a shingle is one shingle. Null and blank texts link with nothing, and so do rows with a null id,
-    whose component is null. A repeated row is a copy like any other.
+    whose component is null. A repeated row is a copy like any other. Other columns are ignored, and no rows give no
+    rows.
     """
     return _self_join(docs, join, count_links=True)
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from offerloom.functions.joins import broadcast_if_small, skew_join, spread
 from offerloom.functions.lineage import materialize, new_folder
 from offerloom.llm.captures import assemble_captures, field
-from offerloom.llm.chat import format_conversations
+from offerloom.llm.chat import conversation_digests, format_conversations
 from offerloom.llm.copies import copy_weights
 from offerloom.llm.decontamination import find_leaks
 from offerloom.llm.domains import DomainClassifier, train_domains
 from offerloom.llm.embeddings import embedding_groups
 from offerloom.llm.fim import FillInMiddle
-from offerloom.llm.jaccard import JaccardJoin, jaccard_groups
+from offerloom.llm.jaccard import JaccardJoin, jaccard_components
 from offerloom.llm.language import LanguageModel, train_languages
 from offerloom.llm.lines import LineRule, deduplicate_lines
 from offerloom.llm.mixing import Mixture, mixing_rates
@@ -106,6 +106,12 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return format_conversations(read_table(spark, folder, "conversations"))
 
 
+def chat_digests(spark: SparkSession, folder: str, further_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation, and those of any `further_turns`, and read them back into digests."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return conversation_digests(format_conversations(turns.unionByName(further_turns) if further_turns else turns))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score, and whether it reaches `TOXIC_FROM`."""
     score = toxicity_model(spark, folder).score()
@@ -134,7 +140,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = new_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives, CAPTURE_TIME)
     needed = "record_id", "record_type", "concurrent_to", "refers_to", "head", "payload_bytes", "payload_digest"
-    captures = assemble_captures(read_records(spark, archives).select(*needed))
+    captures = assemble_captures(read_records(spark, archives, needed))
     page_id = field(F.get("metadata", 0).head, PAGE_ID_FIELD).cast("bigint")
     pages = materialize(captures.select(page_id.alias("page_id"), "response.*").drop("concurrent_to", "head"))
     responses = pages.where("record_type = 'response'")
@@ -169,8 +175,8 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trigram_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group and links among those whose word trigrams have a Jaccard similarity of at least 0.9."""
-    return jaccard_groups(read_table(spark, folder, "documents"), JaccardJoin(shingle_words=3, threshold=0.9))
+    """Every document's group among those whose word trigrams have a Jaccard similarity of at least 0.9."""
+    return jaccard_components(read_table(spark, folder, "documents"), JaccardJoin(shingle_words=3, threshold=0.9))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every document's group and links among those whose word trigrams have a Jaccard similarity of at least 0.9.
+-- Every document's group among those whose word trigrams have a Jaccard similarity of at least 0.9.
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -21,6 +21,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
-       min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
+       min(reached) AS component_id
 FROM reach GROUP BY doc_id

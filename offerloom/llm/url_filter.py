@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     logs them, and from every address to its `plain_address_of`. They may form cycles and lead through addresses that
     are no pages. A URL that is null or has no host fits no rule, has no alias and is allowed. Rules without a host or
     verdict are ignored, a null path in a rule fits all paths, and a verdict other than `allow` and `block` is an error.
-    Repeated rows get the same verdict.
+    Repeated rows get the same verdict. Other columns are ignored, and no pages give no rows.
     """
     url = F.col("url")
     pages = materialize(pages.select("page_id", url, declared_aliases(F.col("html")).alias("aliases")))

@@ -9,7 +9,7 @@ import itertools
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from operator import itemgetter
@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 
 from offerloom.functions.joins import broadcast_if_small, skew_join
 from offerloom.functions.lineage import materialize
-from offerloom.llm.warc_records import FIELDS_TYPE, RECORD_START, decode, digest, encode, header_uri
+from offerloom.functions.measures import measured
+from offerloom.llm.warc_records import DAMAGE, FIELDS_TYPE, decode, digest, encode, header_uri
 from offerloom.sources.files import Folder
 
 RECORD_SCHEMA = (
@@ -35,6 +36,8 @@ RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nC
 PAGE_ID_FIELD = "page-id"
 HOST_AND_TARGET = re.compile(r"(?:.*?://([^/?#]*)/?([^#]*))?")
 BATCH_BYTES = 8 << 20
+# Archives are read in pieces that end within a blank line, so a break loses no byte of the record before it.
+PIECE_END = b"\n\r"
 
 
 def write_archives(
@@ -45,7 +48,8 @@ def write_archives(
     A capture is a request, a response with the html in UTF-8, and a metadata record with the page id, each a gzip
     member of its own. Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id holds the
     payload; the others get a revisit record that refers to it. A null html is empty, a null URL is `about:blank`, and a
-    null id counts as the smallest. A repeated row is written again, as the same records.
+    null id counts as the smallest. A repeated row is written again, as the same records. Other columns are ignored, and
+    no rows give a folder without records.
     """
     page = F.struct(F.col("page_id").cast("bigint").alias("page_id"), F.make_valid_utf8("url").alias("url"))
     payloads = pages.select(page.alias("page"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -70,18 +74,48 @@ def write_archives(
             written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `RECORD_SCHEMA` per record of the `.warc.gz` files at `path`; see `warc_records.decode`.
+def read_records(spark: SparkSession, path: str, columns: Sequence[str] = ("*",), names: str = "*") -> DataFrame:
+    """Store and return some `columns` of `RECORD_SCHEMA` for each record at `path`; see `warc_records.decode`.
 
-    Each archive streams through one task. Payloads are as they were transferred, and `payload_digest` is computed from
-    the bytes read. Drop `payload` at once if only the other columns are needed.
+    All files whose `names` match the pattern must be `.warc` or `.warc.gz`, so that a write which was stopped is never
+    taken for a complete one. An archive that is cut short or cannot be read gives its whole records and then one of the
+    type `damage`. Files without bytes, or no files, give no rows. Payloads are as they were transferred, and
+    `payload_digest` is computed from the bytes read.
+
+    Each archive streams through one task. Spark splits uncompressed ones, whose pieces therefore take one shuffle.
     """
-    pieces = spark.read.text(path, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    archives, figures = measured(
+        files.selectExpr("_metadata.file_path AS archive"),
+        stranger=F.expr(r"min(if(archive RLIKE r'\.warc(\.gz)?$', NULL, archive))"),
+    )
+    if figures["stranger"]:
+        raise ValueError(f"{figures['stranger']} is no archive; was its write stopped?")
+    # With this option a broken file merely ends early, which is noticed below and by the decoder.
+    reader = spark.read.option("ignoreCorruptFiles", True)
+    pieces = reader.text(path, lineSep=PIECE_END.decode(), pathGlobFilter=names, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "binary(value)"
+    )
+    is_whole, piece = F.col("file_path").endswith(".gz"), ["file_path", "value"]
+    reunited = (
+        pieces.where(~is_whole)
+        .withColumn("serial", F.monotonically_increasing_id())
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "file_block_start", "serial")
+    )
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    records = pieces.selectExpr("_metadata.file_path", "binary(value)").mapInArrow(
-        partial(_parse_archives, to_arrow_schema(schema)), schema
+    records = (
+        pieces.where(is_whole)
+        .select(*piece)
+        .union(reunited.select(*piece))
+        .mapInArrow(partial(_parse_archives, to_arrow_schema(schema)), schema)
+        .withColumn("date", F.try_to_timestamp("date"))
     )
-    return records.withColumn("date", F.try_to_timestamp("date"))
+    wanted = records.select(*columns).columns
+    stored = materialize(records.select(*dict.fromkeys([*wanted, "archive"])))
+    unreadable = materialize(archives.join(stored.select("archive").distinct(), "archive", "left_anti"))
+    marks = unreadable.withColumns({"record_type": F.lit(DAMAGE), "truncated": F.lit(True)})
+    return stored.unionByName(marks, allowMissingColumns=True).select(*wanted)
 
 
 def _pack_captures(date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +164,12 @@ def _capture_records(page: dict, payload: bytes, original: dict | None, date: st
 
 
 def _parse_archives(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark never splits a gzip file, so the pieces of each archive arrive together and in order."""
+    """The pieces of each archive arrive together and in order."""
     pieces = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["value"]))
     rows, size = [], 0
     for archive, own in itertools.groupby(pieces, itemgetter(0)):
-        for record in decode(piece.as_py() for _, piece in own):
+        chunks = ((PIECE_END if number else b"") + piece.as_py() for number, (_, piece) in enumerate(own))
+        for record in decode(chunks):
             rows.append((*record, archive))
             size += 1024 + record.payload_bytes + len(record.head or "")
             if size >= BATCH_BYTES:

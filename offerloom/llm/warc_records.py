@@ -9,9 +9,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import quote
 
-RECORD_START = b"WARC/1."
 BLANK_LINE = b"\r\n\r\n"
 FIELDS_TYPE = "application/warc-fields"
+DAMAGE = "damage"
 
 HEADER = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]+\r\n)+)\r\n")
 CONTROL_OR_SPACE = re.compile(r"[\x00-\x20\x7f]")
@@ -49,27 +49,40 @@ def encode(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([f"WARC/1.1\r\n{lines}Content-Length: {len(block)}".encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def decode(pieces: Iterable[bytes]) -> Iterator[Record]:
-    """The records of one archive that comes cut at every `RECORD_START`, holding one record in memory at a time.
+def decode(chunks: Iterable[bytes]) -> Iterator[Record]:
+    """The records of one archive whose bytes come in any `chunks`, holding one record in memory at a time.
 
     A record is as long as its header says, so a payload may contain anything, other records included. Bytes that belong
     to no record with a valid header are skipped, and a record cut off by the end of the archive is marked `truncated`.
+    An archive that does not end just after a record gets a last one of the type `DAMAGE`.
     """
-    pieces = iter(pieces)
-    next(pieces, None)
-    for piece in pieces:
-        parts = [RECORD_START + piece]
-        header = HEADER.match(parts[0])
-        fields = _fields(header[1]) if header else {}
-        length = fields.get("content-length", [""])[0]
-        if not (length.isascii() and length.isdigit()):
-            continue
-        end = header.end() + int(length)
-        missing = end - len(parts[0])
-        while missing > 0 and (piece := next(pieces, None)) is not None:
-            parts.append(RECORD_START + piece)
-            missing -= len(parts[-1])
-        yield _record(fields, b"".join(parts)[header.end() : end], missing > 0)
+    chunks, unread, has_ended = iter(chunks), bytearray(), False
+
+    def read_more() -> bool:
+        chunk = next(chunks, None)
+        unread.extend(chunk or b"")
+        return chunk is not None
+
+    def next_header() -> re.Match[bytes] | None:
+        while not (found := HEADER.search(unread)):
+            # No header reaches back across a blank line.
+            del unread[: max(0, unread.rfind(BLANK_LINE))]
+            if not read_more():
+                break
+        return found
+
+    while header := next_header():
+        fields, start = _fields(bytes(header[1])), header.end()
+        del unread[:start]
+        length, has_ended = fields.get("content-length", [""])[0], False
+        if length.isascii() and length.isdigit():
+            while len(unread) < int(length) and read_more():
+                pass
+            has_ended = len(unread) >= int(length)
+            yield _record(fields, bytes(unread[: int(length)]), cut_off=not has_ended)
+            del unread[: int(length)]
+    if not (has_ended and unread == BLANK_LINE):
+        yield _record({"warc-type": [DAMAGE]}, b"", cut_off=True)
 
 
 def _fields(header: bytes) -> dict[str, list[str]]:

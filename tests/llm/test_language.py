@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,3 +80,24 @@ def test_the_chosen_languages_have_the_best_penalized_likelihood_of_all_sets(see
     ]
     chosen, _ = select_mixture(np.log(likelihoods), counts, np.zeros(4), penalty=2)
     assert sorted(chosen) == subsets[np.argmax(fits)]
+
+
+def test_proportions_equal_a_grid_search_over_plainly_counted_ngrams(spark):
+    rng = random.Random(3)
+    training = {lang: prose(rng, 40, lang) for lang in ("de", "en")}
+    mixed = [*training["de"].split()[:21], *training["en"].split()[:9], "a", "sh", "ch"]
+
+    def ngrams(word):
+        spaced = f" {word} "
+        return [spaced[at : at + size] for size in (1, 2, 3, 4) for at in range(max(1, len(spaced) - size + 1))]
+
+    def log_likelihood(word, text):
+        counts = Counter(ngram for known in text.split() for ngram in ngrams(known))
+        return sum(np.log(0.999 * counts[ngram] / counts.total() + 0.001 / 2**17) for ngram in ngrams(word)) / 4
+
+    logs = np.array([[log_likelihood(word, text) for text in training.values()] for word in mixed])
+    likelihoods, shares = np.exp(logs - logs.max(axis=1, keepdims=True)).clip(min=1e-4), np.linspace(0, 1, 2001)
+    best = shares[np.log(likelihoods @ [shares, 1 - shares]).sum(axis=0).argmax()]
+    model = train_languages(table(spark, LABELLED, [(text, lang) for lang, text in training.items()]))
+    (found,) = identify(spark, model, [" ".join(mixed)])
+    assert found.proportions == pytest.approx({"de": best, "en": 1 - best}, abs=0.002)

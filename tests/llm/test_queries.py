@@ -6,6 +6,7 @@ import pytest
 
 from offerloom.definitions import definition
 from offerloom.llm import queries
+from offerloom.llm.quality import fit_importance, resample
 from tests.support import assert_same_rows, rows_of
 
 
@@ -21,6 +22,7 @@ def ask(folder, sql, **tables):
 @pytest.mark.parametrize(
     ("query", "name"),
     [
+        (queries.chat_digests, "chat_digests"),
         (queries.url_verdicts, "rule_verdicts"),
         (queries.embedding_duplicates, "embedding_duplicates"),
         (queries.warc_round_trip, "warc_round_trip"),
@@ -58,6 +60,17 @@ def test_resampling_keeps_good_documents_and_few_bad_ones(spark, sample):
     assert kept[0] <= 0.25
 
 
+def test_resampling_tells_apart_documents_whose_labels_it_never_saw(spark, sample):
+    docs, labels = (queries.read_table(spark, str(sample), name) for name in ("documents", "labels"))
+    seen = labels.where(~queries.held_out())
+    model = fit_importance(docs.join(seen.where("quality = 1"), "doc_id", "left_semi"), docs)
+    drawn = resample(docs, model, round(seen.selectExpr("avg(quality)").first()[0] * docs.count()))
+    shares = "SELECT quality, avg(CAST(selected AS INT)) FROM drawn JOIN labels USING (doc_id) GROUP BY quality"
+    kept = dict(rows_of(ask(sample, shares, drawn=drawn.where(queries.held_out()))))
+    assert kept[1] >= 0.9
+    assert kept[0] <= 0.4
+
+
 def test_mixing_rates_meet_the_production_weights(spark, sample):
     rows = queries.domain_mixing_rates(spark, str(sample)).collect()
     total, weights = sum(row.n_tokens for row in rows), queries.MIXTURE.weights

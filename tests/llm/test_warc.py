@@ -3,9 +3,12 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
+from unittest import mock
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +17,9 @@ from pyspark.errors import AnalysisException
 from offerloom.llm.captures import assemble_captures
 from offerloom.llm.queries import CAPTURE_TIME, warc_round_trip
 from offerloom.llm.warc import read_records, write_archives
+from offerloom.sources.files import Folder
 from tests.llm.corpus import arrow_table, table
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 PAGES = "page_id bigint, url string, html string"
 RECORDS = "record_id string, record_type string, concurrent_to array<string>"
@@ -112,12 +116,42 @@ def test_identifiers_are_followed_both_ways_and_through_other_records(spark, eit
     assert unnamed.startswith("unnamed:")
 
 
-def test_a_capture_with_very_many_records_goes_on_in_further_rows(spark):
-    notes = [(f"note {number}", "metadata", ["hot"]) for number in range(500)]
-    rows = outline(assemble_captures(table(spark, RECORDS, [("hot", "response", []), *notes]), companions_per_row=50))
-    assert Counter(kind for _, kind, _, _ in rows) == {"response": 1, None: 9}
-    assert max(len(own) for *_, own in rows) < 80
-    assert sorted(name for *_, own in rows for name in own) == sorted(name for name, _, _ in notes)
+def test_a_capture_with_very_many_records_is_one_row(spark):
+    notes = [(f"note {number}", "metadata", ["hot"]) for number in range(2500)]
+    rows = outline(assemble_captures(table(spark, RECORDS, [("hot", "response", []), *notes])))
+    assert rows == [("hot", "response", [], sorted(name for name, _, _ in notes))]
+
+
+def test_plain_cut_and_unreadable_archives_lose_no_whole_record_and_hide_no_damage(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(300) + NESTED.encode() + b"\r\n" * (n % 3) for n in range(60)]
+    records = [foreign_record("resource", f"<{n}>", payload) for n, payload in enumerate(payloads)]
+    members = [gzip.compress(record) for record in records]
+    archives = {
+        "plain text.warc": (b"".join(records), 60, False),
+        "plain-cut.warc": (b"".join(records[:7]) + records[7][:20], 7, True),
+        "whole.warc.gz": (b"".join(members), 60, False),
+        "cut-early.warc.gz": (b"".join(members[:41]) + members[41][:15], 41, True),
+        "cut-late.warc.gz": (b"".join(members[:30]) + members[30][:300], 30, True),
+        "unreadable.warc.gz": (b"no gzip at all", 0, True),
+    }
+    for name, (content, *_) in archives.items():
+        (tmp_path / name).write_bytes(content)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = rows_of(read_records(spark, str(tmp_path), ["archive", "record_type", "truncated", "payload"]))
+
+    for name, (_, n_whole, is_damaged) in archives.items():
+        own = [row[1:] for row in found if unquote(row[0]).endswith(f"/{name}")]
+        assert [payload for _, truncated, payload in own if not truncated] == sorted(payloads[:n_whole])
+        assert sum(kind == "damage" for kind, *_ in own) == is_damaged
+
+
+def test_a_stopped_write_is_not_read_as_a_complete_one(spark, tmp_path):
+    pages, folder = table(spark, PAGES, [(1, None, "a"), (2, None, "b")]).repartition(2), f"{tmp_path}/archives"
+    with mock.patch.object(Folder, "rename", side_effect=OSError), pytest.raises(OSError):
+        write_archives(pages, folder, CAPTURE_TIME)
+    with pytest.raises(ValueError, match="is no archive"):
+        read_records(spark, folder)
 
 
 def test_no_pages(spark, tmp_path):
