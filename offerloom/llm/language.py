@@ -25,7 +25,6 @@ UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3, 4)
 MAX_LANGUAGES = 1024
 MAX_BUCKETS = 1 << 17
-MAX_MODEL_CELLS = 1 << 23
 
 # No language explains a word worse than this share of the best one's likelihood, so that one name proves little.
 MIN_RELATIVE_LIKELIHOOD = 1e-4
@@ -87,11 +86,11 @@ class LanguageModel:
         return names[0], float(proportions[0] * certainty), list(zip(names, proportions.tolist()))
 
 
-def train_languages(labelled: DataFrame, smoothing: float = 0.001) -> LanguageModel:
+def train_languages(labelled: DataFrame, smoothing: float = 0.001, max_cells: int = 1 << 23) -> LanguageModel:
     """Learn from all rows that have both a `text` and a `lang`; repeated rows count each time.
 
     `smoothing` is the share of each language's probability that is spread evenly over all n-grams. The model has at
-    most `MAX_MODEL_CELLS` numbers, since many languages share fewer hash buckets.
+    most `max_cells` numbers, so beyond 64 languages the default leaves each of them fewer hash buckets.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
@@ -100,7 +99,7 @@ def train_languages(labelled: DataFrame, smoothing: float = 0.001) -> LanguageMo
     if not sizes:
         return LanguageModel((), np.zeros((1, 0), np.float32), np.zeros(0))
     languages, n_texts = zip(*sizes)
-    shape = n_buckets, n_languages = min(MAX_BUCKETS, MAX_MODEL_CELLS // len(languages)), len(languages)
+    shape = n_buckets, n_languages = min(MAX_BUCKETS, max_cells // len(languages)), len(languages)
 
     def count(chunk: pa.RecordBatch) -> np.ndarray:
         words = letter_words(chunk["text"])
