@@ -39,8 +39,9 @@ class Publication(NamedTuple):
 
     @property
     def condition(self) -> Column:
-        """Whether a row of the serving table belongs to this run, even in a database that ignores trailing spaces."""
-        is_version = (F.col("model_version") == self.version) & (F.length("model_version") == len(self.version))
+        """Whether a row of the serving table belongs to this run."""
+        # Spark would leave a plain equality to the database, and some ignore trailing spaces.
+        is_version = F.col("model_version").startswith(self.version) & (F.length("model_version") == len(self.version))
         return is_version & (F.col("last_update_recommendation") == self.run_time)
 
     def stamp(self, rows: DataFrame) -> DataFrame:

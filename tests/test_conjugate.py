@@ -20,6 +20,11 @@ from tests.test_factors import MATRIX, PAIRS, SEED, SETTINGS, START, dense_point
 CONVERGING = replace(SETTINGS, gradient_steps=SETTINGS.num_factors)
 
 
+def ridged_loss(ratings, users, courses, settings):
+    ridge = settings.regularization * (np.square(users).sum() + np.square(courses).sum())
+    return dense.loss(ratings, users, courses, settings) + ridge
+
+
 @pytest.fixture
 def small_pieces(monkeypatch):
     monkeypatch.setattr(broadcast, "MAX_PAIRS_PER_TASK", 50)
@@ -36,9 +41,7 @@ def test_enough_steps_are_exact_by_broadcast_or_by_joins(spark, monkeypatch, sma
     users, courses = dense.train(MATRIX.ratings, START, SETTINGS, 2)
     np.testing.assert_allclose(dense.vectors_of(model.users), users, atol=1e-5)
     np.testing.assert_allclose(dense.vectors_of(model.courses), courses, atol=1e-4)
-    ridge = SETTINGS.regularization * (np.square(users).sum() + np.square(courses).sum())
-    loss = dense.loss(MATRIX.ratings, users, courses, SETTINGS) + ridge
-    assert metrics.training_loss(model, pairs) == pytest.approx(loss)
+    assert metrics.training_loss(model, pairs) == pytest.approx(ridged_loss(MATRIX.ratings, users, courses, SETTINGS))
 
 
 def test_both_solvers_can_meet_in_one_grid(spark, small_pieces):
@@ -81,10 +84,10 @@ def test_a_hundred_factors_come_within_a_percent_of_the_exact_loss(spark, config
 def test_the_comparison_sets_each_loss_beside_the_exact_one(spark, config, messy, empty):
     matrix, settings = dense.DenseMatrix(rows_of(defined(messy, "wish_interactions"), *USER_COURSE)), ModelSettings()
     start = algebra.start_vectors(np.array(matrix.courses), settings.num_factors, config.seed)
-    exact = dense.loss(matrix.ratings, *dense.train(matrix.ratings, start, settings, config.training.rounds), settings)
+    exact = ridged_loss(matrix.ratings, *dense.train(matrix.ratings, start, settings, config.training.rounds), settings)
     steps, sizes, losses, ratios = zip(*rows_of(models.als_solver_comparison(spark, config)))
     assert (steps, sizes) == ((0, 1, 3), (520, 160, 160))
-    assert losses[0] == pytest.approx(exact, rel=1e-4)
+    assert losses[0] == pytest.approx(exact)
     assert ratios == pytest.approx(np.array(losses) / losses[0])
     assert ratios[2] < 1.01
     assert set(rows_of(models.als_solver_comparison(spark, empty), "loss", "loss_ratio")) == {(0, None)}
