@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ from offerloom.functions.lineage import checkpoint
 MAX_CATALOGUE_BYTES = 32 << 20
 MIN_PAIRS_PER_TASK = 15_000
 MAX_PAIRS_PER_TASK = 10_000_000
+# Gradient steps rely on starting near the solution. Random vectors do not, so the first round takes more of them.
+FIRST_ROUND_STEP_FACTOR = 3
 
 
 class _Snapshot(NamedTuple):
@@ -112,8 +115,8 @@ class BroadcastTrainer:
         baskets, snapshots = checkpoint(self._baskets(tracks)).persist(), []
         try:
             for rounds in range(1, max(checkpoints) + 1):
-                before = courses
-                courses = self._round(baskets, tracks, before) if len(self._course_ids) else before
+                before, solvers = courses, tracks if rounds > 1 else list(map(_from_afar, tracks))
+                courses = self._round(baskets, solvers, before) if len(self._course_ids) else before
                 if rounds in checkpoints:
                     snapshots += map(_Snapshot, tracks, itertools.repeat(rounds), before, courses)
         finally:
@@ -199,5 +202,10 @@ class BroadcastTrainer:
             yield CurvePoint(grid[number], snapshot.rounds, *precisions, *errors)
 
 
+def _from_afar(track: Track) -> Track:
+    steps = FIRST_ROUND_STEP_FACTOR * track.settings.gradient_steps
+    return track._replace(settings=replace(track.settings, gradient_steps=steps))
+
+
 def _basket(condition: str) -> Column:
     return F.expr(f"sort_array(collect_list(if({condition}, canonical_course_id, NULL)))")
