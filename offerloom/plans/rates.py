@@ -84,19 +84,19 @@ def rates_catch_up_job(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     tables = run.outputs(STORED_RATES, RATE_TABLES)
     if not tables.is_done(step := f"catch-up {run.stamp}"):
-        run.market.keep(*PURCHASE_LOOKUPS)
+        market = Marketplace(run.sources.narrowed())
+        market.keep(*PURCHASE_LOOKUPS)
         with tables.change(step) as draft:
             marks = draft.notes.setdefault("marks", dict.fromkeys(LOGS))
 
             def pull(name: str) -> DataFrame:
                 highest = F.greatest(F.max("id"), F.lit(marks[name]))
-                rows, figures = measured(run.market.sources.above(name, marks[name]), mark=highest)
+                rows, figures = measured(market.sources.above(name, marks[name]), mark=highest)
                 marks[name] = figures["mark"]
                 run.report(f"{name}_merged", figures)
                 return rows
 
-            batch = run.market.with_activity(*side_by_side(spark, pull, LOGS))
-            merge_rates(draft, batch, reweighed_buyers(draft, run.market))
+            merge_rates(draft, market.with_activity(*side_by_side(spark, pull, LOGS)), reweighed_buyers(draft, market))
     return _last_change(tables).where("qtd > 0")
 
 
@@ -113,8 +113,9 @@ def purchase_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
         raise ConfigError(f"no rates are stored in {run.folder}; run incremental_rates_job or rates_catch_up_job first")
     if not tables.is_done(step := f"corrections {run.stamp}"):
         corrections = materialize(purchases.settled_corrections(run.sources[CORRECTIONS]))
+        batch = Marketplace(run.sources).with_activity(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections)
         with tables.change(step) as draft:
-            merge_rates(draft, run.market.with_activity(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections))
+            merge_rates(draft, batch)
     return _last_change(tables)
 
 

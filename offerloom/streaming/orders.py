@@ -27,7 +27,8 @@ ATTRIBUTION_TABLES = {
 def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the search-to-purchase rates current as searches and orders arrive, in either order.
 
-    Identities that buyers have gained or lost are taken into account each time the stream starts.
+    Identities that buyers have gained or lost are taken into account each time the stream starts. An order that
+    arrives again in a later batch, refunded for instance, replaces its earlier form.
     """
     run = Run(spark, source)
     run.market.keep(*PURCHASE_LOOKUPS)
