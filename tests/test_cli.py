@@ -27,6 +27,12 @@ def test_the_example_for_a_database_loads():
     assert config.serving.database.password_env == "SERVING_DB_PASSWORD"
 
 
+def test_the_example_for_a_catalog_loads():
+    config = load_config(EXAMPLES / "catalog.toml")
+    assert (config.serving.namespace, config.user_buckets) == ("serving", 4096)
+    assert config.training.model == ModelSettings(num_factors=100, gradient_steps=3)
+
+
 def test_the_example_for_parquet_loads():
     config = load_config(EXAMPLES / "parquet.toml")
     assert config.sources.address("users").endswith("/marketplace/users.parquet")
