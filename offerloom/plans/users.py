@@ -8,8 +8,7 @@ from offerloom.config import Config
 from offerloom.operators.profiles import user_profiles
 from offerloom.plans import rates, versions
 from offerloom.plans.run import Run, Source, as_config
-from offerloom.plans.snapshot import USER_TABLES, take_snapshot
-from offerloom.sources.schemas import SOURCE_SCHEMAS
+from offerloom.plans.snapshot import ABSORBED_SOURCES, USER_TABLES, take_snapshot
 from offerloom.sources.tables import TableSet
 
 
@@ -19,7 +18,7 @@ def user_snapshot_job(spark: SparkSession, source: Source) -> DataFrame:
     The snapshot appears only when all its tables are complete, and is taken once per run time. Any job whose sources
     name it as `user_snapshot` then runs from it.
     """
-    market = Run(spark, _with_snapshot(as_config(source), spark)).market
+    market = Run(spark, _with_snapshot(spark, as_config(source))).market
     return user_profiles(
         market.identity_counts,
         market.user_contacts,
@@ -31,20 +30,20 @@ def user_snapshot_job(spark: SparkSession, source: Source) -> DataFrame:
 
 def bucketed_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Count the search-to-purchase rates from this run time's user snapshot; only sums per pair are shuffled."""
-    return rates.search_buy_rates(spark, _with_snapshot(as_config(source), spark))
+    return rates.search_buy_rates(spark, _with_snapshot(spark, as_config(source)))
 
 
 def bucketed_baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     """Publish version 0.0 from this run time's user snapshot, taking that first unless another job already has."""
-    return versions.baseline_job(spark, _with_snapshot(as_config(source), spark))
+    return versions.baseline_job(spark, _with_snapshot(spark, as_config(source)))
 
 
-def _with_snapshot(config: Config, spark: SparkSession) -> Config:
+def _with_snapshot(spark: SparkSession, config: Config) -> Config:
     """See to it that the snapshot is that of the run time, and return the configuration that reads it."""
     run = Run(spark, replace(config, sources=replace(config.sources, user_snapshot=None)))
     snapshot = TableSet(spark, config.sources.user_snapshot or f"{run.folder}/user_snapshot", USER_TABLES)
     if snapshot.current().notes.get("run_time") != run.stamp:
-        run.market.open(name for name in SOURCE_SCHEMAS if name != "campuses")
+        run.market.open(ABSORBED_SOURCES)
         with snapshot.change() as draft:
             take_snapshot(run.market, draft, config.user_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
             draft.notes["run_time"] = run.stamp
