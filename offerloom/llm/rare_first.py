@@ -1,9 +1,7 @@
 """The shingle set of each document in one global order, rarest shingle first.
 
 A corpus has about one shingle per word, so a row for each would move many times its size. Instead the texts are dealt
-into blocks, one per task. Each block counts its own shingles and sends one packed array of 32-bit fingerprints to each
-bucket; each bucket adds up the counts of all blocks and answers with one byte per fingerprint. However frequent a
-shingle is, it travels once per block. Shingles that happen to share a fingerprint merely seem more frequent.
+into blocks of bounded size, and a `Census` tells each block how many documents have each of its shingles.
 
 A shared shingle is written as a *token*: its frequency class above 56 bits of its hash, so that tokens in ascending
 order are rare-first. Shingles of a single document come before all tokens and can match nothing; they are only counted.
@@ -16,9 +14,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.llm.frequencies import MAX_CLASS, QUESTION_SCHEMA, Census
 from offerloom.llm.selection import row_key
 from offerloom.llm.text.columns import valid_text
 from offerloom.llm.text.ragged import Ragged
@@ -26,10 +25,7 @@ from offerloom.llm.text.words import chunks, spaced_words
 
 MIN_BLOCK_BYTES = 1 << 20
 BLOCKS_PER_CORE = 4
-# Every block writes to every bucket. So that each array still stands for this much text, the blocks of a corpus of
-# terabytes grow with its square root: to 80 MB at 100 TB.
-MIN_BYTES_PER_ARRAY = 64
-HASH_BITS = 56
+HASH_BITS = 63 - MAX_CLASS.bit_length()
 
 # Given some rows of documents, all their shingles and their tokens, the rows to keep of them.
 Summary = Callable[[pa.Table, Ragged, Ragged], pa.Table]
@@ -40,37 +36,29 @@ def rare_first_sets(
 ) -> DataFrame:
     """What `summarize` makes of all `docs` (`doc_id`, `text`), in blocks of about `block_bytes` of text."""
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
-    n_blocks = _count_blocks(texts, block_bytes)
+    census = Census.of(_count_blocks(texts, block_bytes))
 
-    def one_task_per(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(n_blocks, number).groupBy(number)
-
-    # Both passes over the blocks read the same shuffle files.
-    blocks = one_task_per(texts.withColumn("block", F.pmod(row_key(), n_blocks).cast("int")), "block")
-    questions = blocks.applyInArrow(
-        lambda block: _count_block(
-            block, shingle_words, n_blocks
-        ), "asker int, bucket int, prints binary, counts binary"
-    )
-    answers = one_task_per(questions, "bucket").applyInArrow(_answer_bucket, "asker int, bucket int, classes binary")
+    def count_block(block: pa.Table) -> pa.Table:
+        return census.ask(block["block"][0].as_py(), _shingle_sets(block, shingle_words).values)
 
     def order_block(block: pa.Table, answered: pa.Table) -> pa.Table:
         shingles = _shingle_sets(block, shingle_words)
-        asked = np.unique(_counting_keys(shingles.values, n_blocks), return_inverse=True)[1]
-        classes = Ragged.from_binary(answered.sort_by("bucket")["classes"], np.uint8).values[asked]
+        classes = census.classes(shingles.values, answered)
         shared = shingles.where(classes > 0)
         hashes = (shared.values >> np.uint64(64 - HASH_BITS)).view(np.int64)
         tokens = shared.holding(classes[classes > 0].astype(np.int64) << HASH_BITS | hashes)
         return summarize(block, shingles, tokens.as_sets())
 
-    return blocks.cogroup(one_task_per(answers, "asker")).applyInArrow(order_block, schema)
+    # Both passes over the blocks read the same shuffle files.
+    blocks = census.grouped(texts.withColumn("block", F.pmod(row_key(), census.n_blocks).cast("int")), "block")
+    answers = census.answer(blocks.applyInArrow(count_block, QUESTION_SCHEMA))
+    return blocks.cogroup(census.grouped(answers, "asker")).applyInArrow(order_block, schema)
 
 
 def _count_blocks(texts: DataFrame, block_bytes: int) -> int:
     size = texts.selectExpr("sum(16 + coalesce(octet_length(text), 0))").first()[0] or 1
     for_all_cores = BLOCKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
-    wanted = max(size / block_bytes, min(size / MIN_BLOCK_BYTES, for_all_cores))
-    return math.ceil(min(wanted, math.sqrt(size / MIN_BYTES_PER_ARRAY)))
+    return math.ceil(max(size / block_bytes, min(size / MIN_BLOCK_BYTES, for_all_cores)))
 
 
 def _shingle_sets(block: pa.Table, shingle_words: int) -> Ragged:
@@ -79,27 +67,3 @@ def _shingle_sets(block: pa.Table, shingle_words: int) -> Ragged:
     return Ragged.of_lengths(
         np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts])
     )
-
-
-def _counting_keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each shingle above its fingerprint."""
-    buckets = (shingles >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    return (buckets << np.uint64(32) | shingles.astype(np.uint32)).view(np.int64)
-
-
-def _count_block(block: pa.Table, shingle_words: int, n_buckets: int) -> pa.Table:
-    keys, counts = np.unique(_counting_keys(_shingle_sets(block, shingle_words).values, n_buckets), return_counts=True)
-    buckets, lengths = np.unique((keys >> 32).astype(np.int32), return_counts=True)
-    prints, counts = (Ragged.of_lengths(values.astype(np.uint32), lengths).to_binary() for values in (keys, counts))
-    return pa.table(
-        {"asker": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, "prints": prints, "counts": counts}
-    )
-
-
-def _answer_bucket(asked: pa.Table) -> pa.Table:
-    """The class of each fingerprint: 0 if one document has it, and four more to each doubling as far as bits allow."""
-    prints = Ragged.from_binary(asked["prints"], np.uint32)
-    numbers = np.unique(prints.values, return_inverse=True)[1]
-    frequencies = np.bincount(numbers, Ragged.from_binary(asked["counts"], np.uint32).values)
-    classes = np.minimum(4 * np.log2(frequencies), (1 << 63 - HASH_BITS) - 1).astype(np.uint8)
-    return asked.select(["asker", "bucket"]).append_column("classes", prints.holding(classes[numbers]).to_binary())

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from offerloom.llm import jaccard
+from offerloom.llm import frequencies, jaccard
 from offerloom.llm.jaccard import JaccardJoin, jaccard_components, jaccard_groups, remove_near_duplicates
 from offerloom.llm.rare_first import rare_first_sets
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, edited, links_and_components, prose, table
@@ -60,6 +60,14 @@ def test_groups_and_links_equal_brute_force(spark, size, percent, stripe_tokens)
     assert Counter(rows_of(found)) == brute_force(rows, size, percent)
 
 
+def test_groups_equal_brute_force_when_shingles_are_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(frequencies, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(frequencies, "MAX_TASKS", 5)
+    rows = mixed_corpus()
+    found = jaccard_groups(table(spark, DOCUMENTS, rows), JaccardJoin(block_bytes=10_000))
+    assert Counter(rows_of(found)) == brute_force(rows, 5, 80)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_below_is_not(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h i j"), (3, "k l m n o p"), (4, "k l m n o p q r s")]
     found = jaccard_groups(table(spark, DOCUMENTS, rows), JaccardJoin(1, 0.7))
