@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ BLOCK_BITS = 10
 
 
 def drifted_rows(copy: DataFrame, source: DataFrame) -> DataFrame:
-    """The source's row for each unique `id` on which the two differ, with its `drift`.
+    """The source's row for each unique `id` on which the two differ, its `drift`, and the `stored` values.
 
-    That is `changed`, `missed` if the copy lacks the row, or `deleted`, with nulls for all but the id, if the source
-    does. The tables are first compared by checksums of blocks of ids, which are summed where the rows are read. Only
-    the rows of blocks that differ are then shuffled. Both tables are read twice.
+    The drift is `changed`, `missed` if the copy lacks the row, or `deleted`, with nulls for all but the id, if the
+    source does. The tables are first compared by checksums of blocks of ids, which are summed where the rows are read.
+    Only the rows of blocks that differ are then shuffled. Both tables are read twice.
     """
     block = F.shiftright("id", BLOCK_BITS).alias("block")
     terms = [rows.select(block, _checksum(rows).alias("checksum")) for rows in (copy, source)]
@@ -29,7 +31,14 @@ def drifted_rows(copy: DataFrame, source: DataFrame) -> DataFrame:
         for rows, name in ((copy, "stored"), (source, "current"))
     )
     drift = "CASE WHEN stored IS NULL THEN 'missed' WHEN current IS NULL THEN 'deleted' ELSE 'changed' END AS drift"
-    return stored.join(current, "id", "full").where("NOT stored <=> current").selectExpr("id", "current.*", drift)
+    differing = stored.join(current, "id", "full").where("NOT stored <=> current")
+    return differing.selectExpr("id", "current.*", drift, "stored")
+
+
+def touched_values(drifted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The distinct combinations, without nulls, that the named columns of `drifted_rows` had before or have now."""
+    before = drifted.select(*(F.col("stored")[name].alias(name) for name in names))
+    return before.union(drifted.select(*names)).dropna().distinct()
 
 
 def _checksum(rows: DataFrame) -> Column:

@@ -25,6 +25,12 @@ def pair_counts(
     return paired.groupBy(signal, "buy").agg(F.sum("n_identities").alias("qtd"))
 
 
+def signed_pair_counts(searched: DataFrame, weights: DataFrame) -> DataFrame:
+    """The `pair_counts` of searched courses that each have a `sign`, and of purchases whose weights may be negative."""
+    paired = skew_join(searched, weights, "base_user_id")
+    return paired.groupBy("searched", "buy").agg(F.expr("sum(sign * n_identities) AS qtd"))
+
+
 def with_shares(counts: DataFrame, signal: str = "searched") -> DataFrame:
     """Pair counts with `qtd_full`, their total for the course of interest, and `prob`, their share of that."""
     total = F.sum("qtd").over(Window.partitionBy(signal))

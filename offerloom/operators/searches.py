@@ -14,6 +14,7 @@ from offerloom.functions.ranking import Order, first_rows, weighted_rank
 
 TOP_RANKS = 5
 USER_COURSE = ["base_user_id", "canonical_course_id"]
+USER_SEARCHED = ["base_user_id", "searched"]
 COMBINATION = [*USER_COURSE, "city"]
 
 # The greatest value marks the newest search: one without a time counts as newest, and ties go to the highest id.
@@ -47,6 +48,20 @@ def searched_courses(valid: DataFrame) -> DataFrame:
     return valid.selectExpr("base_user_id", "canonical_course_id AS searched").distinct()
 
 
+def standing_searches(ledger: DataFrame) -> DataFrame:
+    """The `searched_courses` that a ledger of signed entries counts at present, each with the `sign` 1."""
+    return ledger.groupBy(*USER_SEARCHED).agg(F.sum("sign").alias("sign")).where("sign > 0")
+
+
+def search_changes(standing: DataFrame, searched: DataFrame, doubted: DataFrame | None = None) -> DataFrame:
+    """The entries that make a ledger count the `searched` courses, and stop counting the other `doubted` ones."""
+    gained = searched.join(standing, USER_SEARCHED, "left_anti").selectExpr(*USER_SEARCHED, "1L AS sign")
+    if doubted is None:
+        return gained
+    lost = standing.join(doubted, USER_SEARCHED, "left_semi").join(searched, USER_SEARCHED, "left_anti")
+    return gained.union(lost.selectExpr(*USER_SEARCHED, "-1L AS sign"))
+
+
 def counted_searches(valid: DataFrame) -> DataFrame:
     """Each user's distinct course and city combinations with their `n_searches`."""
     return valid.groupBy(*COMBINATION).agg(F.count("*").alias("n_searches"))
@@ -76,6 +91,21 @@ def leading_searches(valid: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     )
 
 
+def merged_leaders(parts: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
+    """The `leading_searches` of a whole log, given the union of those of its parts.
+
+    Each of a user's first `ranks` searches is also among the first of its own part, so the other rows cannot matter.
+    """
+    in_order = Window.partitionBy("base_user_id").orderBy(*_search_order())
+    return (
+        parts.groupBy(*COMBINATION)
+        .agg(F.sum("places").alias("places"))
+        .withColumn("search_rank", F.sum("places").over(in_order) - F.col("places") + 1)
+        .where(f"search_rank <= {ranks}")
+        .selectExpr(*COMBINATION, "search_rank", f"least(places, {ranks + 1} - search_rank) AS places")
+    )
+
+
 def top_searches(valid: DataFrame, user_contacts: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     """The leading searches of reachable users, with their contact."""
     return user_contacts.join(leading_searches(valid, ranks).drop("places"), "base_user_id")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from offerloom.functions.lineage import side_by_side
 from offerloom.functions.measures import measured
 from offerloom.functions.summaries import labelled
-from offerloom.operators.drift import drifted_rows
+from offerloom.operators.drift import drifted_rows, touched_values
+from offerloom.operators.searches import USER_COURSE
 from offerloom.plans.run import Run, Source
-from offerloom.sources.increments import COPY_TABLES, CORRECTIONS, LOGS, add_increment, progress
+from offerloom.sources.increments import COPY_TABLES, CORRECTIONS, LOGS, SEARCH_CORRECTIONS, add_increment, progress
 from offerloom.sources.readers import SourceTables
 from offerloom.sources.tables import Commit, TableSet
 
@@ -37,7 +38,8 @@ def extract_repair_job(spark: SparkSession, source: Source) -> DataFrame:
     """Mend the stored searches and orders that the source has changed, deleted or added below the mark, and list them.
 
     A mark cannot see such rows, so this job reads the sources whole, and is meant to run far less often than the
-    extract. Mended orders are also kept as `order_corrections`, for `purchase_retraction_job`.
+    extract. Mended orders are also kept as `order_corrections`, for `purchase_retraction_job`, and the users and
+    courses of mended searches as `search_corrections`, for `search_retraction_job`.
     """
     run = Run(spark, source)
     origin, copies = _origin_and_copies(run)
@@ -50,6 +52,8 @@ def extract_repair_job(spark: SparkSession, source: Source) -> DataFrame:
                 draft.upsert(name, drifted.where("drift != 'deleted'"), removed=drifted)
                 if name == "course_orders":
                     draft.upsert(CORRECTIONS, drifted)
+                else:
+                    draft.upsert(SEARCH_CORRECTIONS, touched_values(drifted, USER_COURSE))
             return drifted.select("id", "drift")
 
         return labelled("table_name", dict(zip(LOGS, side_by_side(spark, mend, LOGS))))

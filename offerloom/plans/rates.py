@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.config import ConfigError
+from offerloom.functions.joins import lookup_table
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.functions.measures import measured
 from offerloom.functions.summaries import union_all
-from offerloom.operators import purchases, rates
+from offerloom.operators import purchases, rates, searches
 from offerloom.plans.marketplace import PURCHASE_LOOKUPS, Marketplace
 from offerloom.plans.run import Run, Source
-from offerloom.sources.increments import CORRECTIONS, LOGS
+from offerloom.sources.increments import CORRECTIONS, LOGS, SEARCH_CORRECTIONS
 from offerloom.sources.schemas import COUNT, ID, REAL, SOURCE_SCHEMAS, columns, no_rows
 from offerloom.sources.tables import Commit, Draft, Layout, TableSet
 
-# The three jobs that keep rates current share the table set of this name.
+# The jobs that keep rates current share the table set of this name.
 STORED_RATES = "incremental_rates"
-# The stored rates, and the searches, orders and purchases that they already count. Orders and purchases are ledgers of
-# signed rows, whose sums say how many orders support a purchase and how many identities it weighs.
+# The stored rates, and the searches, orders and purchases that they already count. Those are ledgers of signed rows,
+# whose sums say whether a searched course counts, how many orders support a purchase and how many identities it weighs.
 RATE_TABLES = {
-    "searched": Layout(columns(base_user_id=ID, searched=ID)),
+    "searched": Layout(columns(base_user_id=ID, searched=ID, sign=COUNT)),
     "supports": Layout(columns(order_id=ID, base_user_id=ID, buy=ID, n_orders=COUNT)),
     "bought": Layout(columns(base_user_id=ID, buy=ID, n_orders=COUNT, n_identities=COUNT)),
     "rates": Layout(columns(searched=ID, buy=ID, qtd=COUNT, qtd_full=COUNT, prob=REAL), key=["searched"]),
 }
+# Committed with the rates. A column that stored files lack would be read as null, and their rows counted a second time.
+RATE_COLUMNS = {name: layout.schema.names for name, layout in RATE_TABLES.items()}
 
 
 def search_buy_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,7 +82,7 @@ def rates_catch_up_job(spark: SparkSession, source: Source) -> DataFrame:
     """Merge into the stored rates only the searches and orders with ids above those of the last run.
 
     The highest ids are committed with the rates, so a stop loses nothing, and rows with old dates are found like any
-    other. An order that changes after it was read must come through `purchase_retraction_job`.
+    other. Rows that change after they were read must come through `purchase_retraction_job` or `search_retraction_job`.
     """
     run = Run(spark, source)
     tables = run.outputs(STORED_RATES, RATE_TABLES)
@@ -108,9 +111,7 @@ def purchase_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
     result shows every pair before and after; one that is no longer stored has `qtd` 0 and no probability.
     """
     run = Run(spark, source)
-    tables = run.outputs(STORED_RATES, RATE_TABLES)
-    if not tables.current().has("rates"):
-        raise ConfigError(f"no rates are stored in {run.folder}; run incremental_rates_job or rates_catch_up_job first")
+    tables = _stored_rates(run)
     if not tables.is_done(step := f"corrections {run.stamp}"):
         corrections = materialize(purchases.settled_corrections(run.sources[CORRECTIONS]))
         batch = Marketplace(run.sources).with_activity(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections)
@@ -119,50 +120,83 @@ def purchase_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
     return _last_change(tables)
 
 
+def search_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Take searches back out of the stored rates when they have been erased or edited, and count what they became.
+
+    `search_corrections` names the user and course that each such search had before, and has now. Just these are looked
+    up in the search log, in one scan; no order is read. A user loses a course only with their last valid search for it,
+    and naming a pair that has not changed does no harm. The result is like that of `purchase_retraction_job`.
+    """
+    run = Run(spark, source)
+    tables = _stored_rates(run)
+    if not tables.is_done(step := f"search corrections {run.stamp}"):
+        named = lookup_table(run.sources[SEARCH_CORRECTIONS].dropna().distinct())
+        market = Marketplace(run.sources.narrowed())
+        remaining = market.sources["interests"].join(named, searches.USER_COURSE, "left_semi")
+        batch = market.with_activity(remaining, no_rows(spark, SOURCE_SCHEMAS["course_orders"]))
+        with tables.change(step) as draft:
+            merge_rates(draft, batch, doubted=named.toDF(*searches.USER_SEARCHED))
+    return _last_change(tables)
+
+
 def reweighed_buyers(stored: Commit, market: Marketplace) -> DataFrame:
     """The users whose stored purchases count another number of identities than they have now."""
     no_entries = stored.read("supports").limit(0)
     return purchases.weight_changes(stored.read("bought"), no_entries, market.identity_counts).select("base_user_id")
 
 
-def merge_rates(draft: Draft, batch: Marketplace, *further_users: DataFrame) -> DataFrame:
+def merge_rates(
+    draft: Draft, batch: Marketplace, *further_users: DataFrame, doubted: DataFrame | None = None
+) -> DataFrame:
     """Merge a batch's searches and orders into a draft of `RATE_TABLES`, and return the `searched` courses it touches.
 
     A search counts if its course is new to the user, and an order replaces any earlier one of its id, so merging rows a
     second time changes nothing. The purchases of the batch's users and of any `further_users` are also brought to
     today's number of identities. The stored rows are cut down to these users in one scan, and only the searched courses
-    whose pairs change are rewritten.
+    whose pairs change are rewritten. A `doubted` pair of user and `searched` course stops counting unless the batch has
+    a search for it.
     """
     if not draft.has("rates"):
         return _store_first_rates(draft, batch).select("searched").distinct()
+    if draft.notes.get("rate_columns") != RATE_COLUMNS:
+        raise ConfigError(f"the rates in {draft.tables.folder} have other columns; build them anew in a fresh folder")
     spark = draft.tables.spark
     entries = purchases.support_changes(draft.read("supports"), batch.sources["course_orders"], batch.order_courses)
     steps = [lambda: materialize(batch.searched_courses), lambda: draft.append("supports", entries)]
     searched, entries = side_by_side(spark, operator.call, steps)
-    concerned = union_all(rows.select("base_user_id") for rows in (searched, entries, *further_users))
-    users = materialize(concerned.distinct())
+    concerned = (rows for rows in (searched, entries, doubted, *further_users) if rows is not None)
+    users = materialize(union_all(rows.select("base_user_id") for rows in concerned).distinct())
     sums = (F.sum(name).alias(name) for name in ("n_orders", "n_identities"))
     old_searches, old_weights, identities = (
         rows.join(users, "base_user_id", "left_semi")
         for rows in (draft.read("searched"), draft.read("bought"), batch.identity_counts)
     )
-    known = [old_searches, old_weights.groupBy("base_user_id", "buy").agg(*sums), identities]
+    old_weights = old_weights.groupBy("base_user_id", "buy").agg(*sums)
+    known = [searches.standing_searches(old_searches), old_weights, identities]
     old_searches, old_weights, identities = side_by_side(spark, materialize, known)
     additions = {
-        "searched": searched.join(old_searches, searched.columns, "left_anti"),
+        "searched": searches.search_changes(old_searches, searched, doubted),
         "bought": purchases.weight_changes(old_weights, entries, identities),
     }
     new_searches, new_weights = side_by_side(spark, lambda name: draft.append(name, additions[name]), additions)
-    by_new_searches = rates.pair_counts(new_searches, old_weights.union(new_weights))
-    changes = materialize(by_new_searches.union(rates.pair_counts(old_searches, new_weights)).where("qtd != 0"))
+    by_searches = rates.signed_pair_counts(new_searches, old_weights.union(new_weights))
+    changes = materialize(by_searches.union(rates.signed_pair_counts(old_searches, new_weights)).where("qtd != 0"))
     changed_courses = changes.select("searched").distinct()
     draft.upsert("rates", rates.changed_rates(draft.read("rates"), changes), removed=changed_courses)
     return changed_courses
 
 
+def _stored_rates(run: Run) -> TableSet:
+    tables = run.outputs(STORED_RATES, RATE_TABLES)
+    if not tables.current().has("rates"):
+        raise ConfigError(f"no rates are stored in {run.folder}; run incremental_rates_job or rates_catch_up_job first")
+    return tables
+
+
 def _store_first_rates(draft: Draft, batch: Marketplace) -> DataFrame:
+    draft.notes["rate_columns"] = RATE_COLUMNS
     entries = batch.order_courses.withColumn("n_orders", F.lit(1))
-    stored = draft.replace_all({"searched": batch.searched_courses, "supports": entries})
+    stored = draft.replace_all({"searched": batch.searched_courses.withColumn("sign", F.lit(1)), "supports": entries})
     weights = purchases.weight_changes(draft.read("bought"), stored["supports"], batch.identity_counts)
     counts = rates.pair_counts(stored["searched"], draft.replace("bought", weights))
     return draft.replace("rates", rates.with_shares(counts.where("qtd > 0")))

@@ -18,7 +18,11 @@ from offerloom.sources.tables import Commit, Draft, Layout
 
 LOGS = ("interests", "course_orders")
 CORRECTIONS = "order_corrections"
-COPY_TABLES = {name: Layout(READABLE_SCHEMAS[name], key=["id"]) for name in (*LOGS, CORRECTIONS)}
+SEARCH_CORRECTIONS = "search_corrections"
+COPY_TABLES = {
+    **{name: Layout(READABLE_SCHEMAS[name], key=["id"]) for name in (*LOGS, CORRECTIONS)},
+    SEARCH_CORRECTIONS: Layout(READABLE_SCHEMAS[SEARCH_CORRECTIONS], key=READABLE_SCHEMAS[SEARCH_CORRECTIONS].names),
+}
 
 
 class Progress(NamedTuple):

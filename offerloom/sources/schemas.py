@@ -75,6 +75,7 @@ READABLE_SCHEMAS: Mapping[str, StructType] = {
     **SOURCE_SCHEMAS,
     "past_recommendations": SERVING_SCHEMA,
     "order_corrections": SOURCE_SCHEMAS["course_orders"],
+    "search_corrections": columns(base_user_id=ID, canonical_course_id=ID),
     "offer_changes": columns(
         id=ID, offer_id=ID, offered_price=PRICE, enabled=FLAG, visible=FLAG, restricted=FLAG, changed_at=TIME
     ),

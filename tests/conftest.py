@@ -1,10 +1,11 @@
 import os
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from offerloom.config import Training
+from offerloom.config import Sources, Training
 from offerloom.plans.run import trial_config
 from offerloom.session import local_session
 from tests.messy import messy_tables
@@ -40,3 +41,15 @@ def config(messy, tmp_path):
     """The messy tables, a work folder that outlasts a run, and short training."""
     training = Training(rounds=2, checkpoints=(1, 2))
     return replace(trial_config(messy), work_folder=str(tmp_path / "work"), training=training)
+
+
+@pytest.fixture
+def on_day(config, tmp_path):
+    """The configuration for a run on some day, when the sources are the given tables."""
+
+    def configured(day, tables, **sources):
+        folder = write_tables(tmp_path / f"day-{day}", tables)
+        run_time = config.run_time + timedelta(days=day)
+        return replace(config, sources=Sources(str(folder), **sources), run_time=run_time, merge_since=None)
+
+    return configured

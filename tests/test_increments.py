@@ -1,7 +1,6 @@
 """Copies and rates that are kept current by ids, by corrections and by repairs."""
 
 from dataclasses import replace
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -38,18 +37,6 @@ def logs_until(share):
     return {**TABLES, **{name: TABLES[name][: int(share * len(TABLES[name]))] for name in LOGS}}
 
 
-@pytest.fixture
-def on_day(config, tmp_path):
-    """The configuration for a run on some day, when the sources are the given tables."""
-
-    def configured(day, tables, **sources):
-        folder = write_tables(tmp_path / f"day-{day}", tables)
-        run_time = config.run_time + timedelta(days=day)
-        return replace(config, sources=Sources(str(folder), **sources), run_time=run_time, merge_since=None)
-
-    return configured
-
-
 def expected_pull(name, run_no, before, after):
     old, rows = before[name], after[name]
     latest = max((row[4] for row in old if row[4]), default=None)
