@@ -11,9 +11,11 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerloom.config import ConfigError
-from offerloom.functions.lineage import side_by_side
+from offerloom.functions.lineage import materialize, side_by_side
+from offerloom.functions.measures import Figures
 from offerloom.operators import purchases, rates, searches
 from offerloom.plans.marketplace import Marketplace
 from offerloom.sources.buckets import Bucketing
@@ -24,7 +26,7 @@ USER = "base_user_id"
 BUCKETED = {
     "user_contacts": columns(base_user_id=ID, contact_id=ID, channel=TEXT),
     "identity_counts": columns(base_user_id=ID, n_identities=COUNT),
-    "leading_searches": columns(base_user_id=ID, canonical_course_id=ID, city=TEXT, search_rank=COUNT),
+    "leading_searches": columns(base_user_id=ID, canonical_course_id=ID, city=TEXT, search_rank=COUNT, places=COUNT),
     "searched_courses": columns(base_user_id=ID, searched=ID),
     "bought_courses": columns(base_user_id=ID, buy=ID),
 }
@@ -33,12 +35,26 @@ _WISH_LISTS = columns(base_user_id=ID, contact_id=ID, channel=TEXT, canonical_co
 USER_TABLES = {name: Layout(schema) for name, schema in {**BUCKETED, "wish_lists": _WISH_LISTS}.items()}
 # The sources that the recommendation jobs no longer read once there is a snapshot.
 ABSORBED_SOURCES = {"users", "leads", "interests", "wishes", "course_orders", "line_items"}
-
-
-def take_snapshot(market: Marketplace, draft: Draft, n_buckets: int) -> None:
-    """Write a draft of the `USER_TABLES`, reading the search log once."""
+# How the tables of two parts of the search log, put one after the other, become those of the whole log.
+_SEARCH_MERGES = {"leading_searches": searches.merged_leaders, "searched_courses": lambda parts: parts.distinct()}
+
+
+def take_snapshot(market: Marketplace, draft: Draft, n_buckets: int, incremental: bool = False) -> Figures:
+    """Write a draft of the `USER_TABLES`, and return how many searches were read, above which id and up to which.
+
+    If `incremental`, only the searches above the last snapshot's highest id are read, and merged into its buckets.
+    The whole log is still read if the number of buckets or the catalogue, which decides what is valid, has changed.
+    """
+    spark, bucketing = draft.tables.spark, Bucketing(USER, n_buckets)
+    (catalogue,) = market.sources["canonical_courses"].selectExpr("bit_xor(DISTINCT xxhash64(id))").first()
+    basis = {"n_buckets": n_buckets, "catalogue": catalogue}
+    can_merge = incremental and all(draft.notes.get(name) == value for name, value in basis.items())
+    mark = draft.notes.get("search_mark") if can_merge else None
+    if mark is not None:
+        arrived = materialize(market.sources.above("interests", mark))
+        market = market.with_activity(arrived, market.sources["course_orders"])
+    n_searches, highest = market.sources["interests"].agg(F.count("*"), F.greatest(F.max("id"), F.lit(mark))).first()
     market.keep_searches()
-    bucketing = Bucketing(USER, n_buckets)
 
     def store(name: str) -> None:
         rows = getattr(market, name)
@@ -46,11 +62,16 @@ def take_snapshot(market: Marketplace, draft: Draft, n_buckets: int) -> None:
             draft.replace(name, rows)
             return
         folder = draft.tables.new_folder(name, draft.number)
-        bucketing.write(rows.select(*BUCKETED[name].names), f"{draft.tables.folder}/{folder}")
+        path = f"{draft.tables.folder}/{folder}"
+        if mark is not None and name in _SEARCH_MERGES:
+            bucketing.merge(_read_buckets(draft, name), rows, _SEARCH_MERGES[name], path)
+        else:
+            bucketing.write(rows.select(*BUCKETED[name].names), path)
         draft.folders[name] = [folder]
 
-    side_by_side(draft.tables.spark, store, USER_TABLES)
-    draft.notes.update(n_buckets=n_buckets, figures={"user_contacts": market.figures["user_contacts"]})
+    side_by_side(spark, store, USER_TABLES)
+    draft.notes.update(basis, search_mark=highest, figures={"user_contacts": market.figures["user_contacts"]})
+    return {"n_searches": n_searches, "above_id": mark, "up_to_id": highest}
 
 
 class SnapshotMarketplace(Marketplace):
@@ -58,15 +79,11 @@ class SnapshotMarketplace(Marketplace):
 
     def __init__(self, sources: Mapping[str, DataFrame], snapshot: Commit) -> None:
         super().__init__(sources)
-        spark, root = snapshot.tables.spark, snapshot.tables.folder
         if not snapshot.number:
-            raise ConfigError(f"there is no user snapshot in {root}; run user_snapshot_job")
-        bucketing = Bucketing(USER, snapshot.notes["n_buckets"])
-        for name, schema in BUCKETED.items():
-            (folder,) = snapshot.folders[name]
-            self.use({name: bucketing.read(spark, f"{root}/{folder}", schema)})
+            raise ConfigError(f"there is no user snapshot in {snapshot.tables.folder}; run user_snapshot_job")
+        self.use({name: _read_buckets(snapshot, name) for name in BUCKETED})
         # These count as computed too, because writing them out again would lose their partitioning.
-        top = self.user_contacts.join(self.leading_searches, USER)
+        top = self.user_contacts.join(self.leading_searches.drop("places"), USER)
         bought = purchases.counted_purchases(self.bought_courses, self.identity_counts)
         self.use({"top_searches": top, "first_search": searches.first_search(top), "counted_purchases": bought})
         self.use({"wish_lists": snapshot.read("wish_lists")})
@@ -84,5 +101,11 @@ class SnapshotMarketplace(Marketplace):
         return rates.with_shares(counts)
 
 
+def _read_buckets(snapshot: Commit, name: str) -> DataFrame:
+    (folder,) = snapshot.folders[name]
+    bucketing = Bucketing(USER, snapshot.notes["n_buckets"])
+    return bucketing.read(snapshot.tables.spark, f"{snapshot.tables.folder}/{folder}", BUCKETED[name])
+
+
 def _bucket_by_bucket(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, key)

@@ -18,14 +18,17 @@ def user_snapshot_job(spark: SparkSession, source: Source) -> DataFrame:
     The snapshot appears only when all its tables are complete, and is taken once per run time. Any job whose sources
     name it as `user_snapshot` then runs from it.
     """
-    market = Run(spark, _with_snapshot(spark, as_config(source))).market
-    return user_profiles(
-        market.identity_counts,
-        market.user_contacts,
-        market.leading_searches,
-        market.searched_courses,
-        market.bought_courses,
-    )
+    return _profiles(spark, _with_snapshot(spark, as_config(source)))
+
+
+def user_snapshot_refresh_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Bring the user snapshot up to date from only the searches that arrived since, and return each user's profile.
+
+    The search log is asked for ids above the snapshot's highest, and these are merged into the stored buckets, which
+    are not shuffled. Contacts, wishes and purchases can change in place, so they are worked out anew. The result equals
+    that of `user_snapshot_job`, unless older searches have been edited or erased, which only that job takes in.
+    """
+    return _profiles(spark, _with_snapshot(spark, as_config(source), incremental=True))
 
 
 def bucketed_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,13 +41,26 @@ def bucketed_baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     return versions.baseline_job(spark, _with_snapshot(spark, as_config(source)))
 
 
-def _with_snapshot(spark: SparkSession, config: Config) -> Config:
+def _profiles(spark: SparkSession, config: Config) -> DataFrame:
+    market = Run(spark, config).market
+    return user_profiles(
+        market.identity_counts,
+        market.user_contacts,
+        market.leading_searches,
+        market.searched_courses,
+        market.bought_courses,
+    )
+
+
+def _with_snapshot(spark: SparkSession, config: Config, incremental: bool = False) -> Config:
     """See to it that the snapshot is that of the run time, and return the configuration that reads it."""
     run = Run(spark, replace(config, sources=replace(config.sources, user_snapshot=None)))
     snapshot = TableSet(spark, config.sources.user_snapshot or f"{run.folder}/user_snapshot", USER_TABLES)
     if snapshot.current().notes.get("run_time") != run.stamp:
-        run.market.open(ABSORBED_SOURCES)
+        # Opening the search log would pull all of it from a database.
+        run.market.open(ABSORBED_SOURCES - {"interests"} if incremental else ABSORBED_SOURCES)
+        n_buckets = config.user_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         with snapshot.change() as draft:
-            take_snapshot(run.market, draft, config.user_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+            run.report("snapshot_searches", take_snapshot(run.market, draft, n_buckets, incremental))
             draft.notes["run_time"] = run.stamp
     return replace(config, sources=replace(config.sources, user_snapshot=snapshot.folder), work_folder=run.folder)
