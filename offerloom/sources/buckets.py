@@ -24,7 +24,12 @@ class Bucketing:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one sorted file per bucket to a new folder. All rows of one key pass through one task."""
-        self._save(rows.repartition(self.count, self.key), folder)
+        self.write_in_place(rows.repartition(self.count, self.key), folder)
+
+    def write_in_place(self, rows: DataFrame, folder: str) -> None:
+        """Write to a new folder without a shuffle. A task makes a file per bucket, so it should hold only a few."""
+        with _passing_name(rows.sparkSession) as name:
+            rows.write.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=folder)
 
     def merge(self, stored: DataFrame, new: DataFrame, combine: Callable[[DataFrame], DataFrame], folder: str) -> None:
         """Write to a new folder what `combine` makes of the union of some rows from `read` and some `new` ones.
@@ -32,7 +37,7 @@ class Bucketing:
         Only the new rows are shuffled, as long as all groupings and windows of `combine` include the key.
         """
         dealt = new.select(*stored.columns).repartition(self.count, self.key)
-        self._save(combine(stored.union(dealt)).select(*stored.columns), folder)
+        self.write_in_place(combine(stored.union(dealt)).select(*stored.columns), folder)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows that `write` put in a folder, with their partitioning known to the planner."""
@@ -43,10 +48,6 @@ class Bucketing:
             )
             return spark.table(name)
 
-    def _save(self, dealt: DataFrame, folder: str) -> None:
-        with _passing_name(dealt.sparkSession) as name:
-            dealt.write.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=folder)
-
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
