@@ -5,8 +5,8 @@ word. They are cut into shards of bounded size, so they grow with the data and n
 task's own filters would be nearly empty, so they travel as lists of the *slots*, word and pattern in four bytes, that
 it has seen once or twice. A hash that fills a third of all rows thus costs eight bytes per task.
 
-Only the second filter is kept. Its size is bounded for the broadcast; when it has more to hold, it merely suspects
-more.
+Only the second filter is asked, in one of two ways. While it is small, it is collected and sent to the rows as a
+`RepeatFilter`. At any size, `suspected_rows` instead lets each shard answer the lists that it was built from.
 """
 
 from __future__ import annotations
@@ -20,26 +20,49 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.lineage import new_folder
 from offerloom.functions.measures import measured
 from offerloom.llm.text.ragged import Ragged
 from offerloom.llm.text.words import scrambled
+from offerloom.sources.buckets import Bucketing
 
 PATTERN_BITS, WORD_BITS = 12, 20
 BITS_PER_PATTERN = 5
 # At this load, about one new hash in 200 is taken for one that was seen before.
 HASHES_PER_WORD = 4
-# By default the second filter gets room for this share of all hashes, as long as it stays within the size.
+# By default the second filter gets room for this share of all hashes.
 REPEATED_SHARE = 0.25
 MAX_FILTER_BYTES = 64 << 20
 HASHES_AT_ONCE = 1 << 21
+# Rows wait for the shards' answers in blocks of at most 2 to the power of this.
+BLOCK_BITS = 19
 
+_SLOT_LISTS = "shard int, slots binary"
 _PATTERN_DRAWS = scrambled(np.arange(1 << PATTERN_BITS))
 PATTERNS = np.bitwise_or.reduce([np.uint64(1) << (_PATTERN_DRAWS >> 6 * bit) % 64 for bit in range(BITS_PER_PATTERN)])
 
 
+class FilterSize(NamedTuple):
+    """The number of shards, and the words that each has in the first filter and in the second."""
+
+    n_shards: int
+    once_words: int
+    twice_words: int
+
+    @property
+    def n_bytes(self) -> int:
+        """The size of the whole second filter."""
+        return 8 * self.n_shards * self.twice_words
+
+    def within(self, max_bytes: int) -> FilterSize:
+        """The size with a second filter of at most so many bytes, which then merely suspects more."""
+        return self._replace(twice_words=max(1, min(self.twice_words, max_bytes // (8 * self.n_shards))))
+
+
 class RepeatFilter(NamedTuple):
     """The filter of hashes seen twice, with a row of `words` per shard."""
 
@@ -58,30 +81,70 @@ def at_most_twice(numbers: np.ndarray) -> np.ndarray:
     return np.delete(ordered, 2 + np.flatnonzero(ordered[2:] == ordered[:-2]))
 
 
-def repeat_filter(packed: DataFrame, max_bytes: int = MAX_FILTER_BYTES, room: float = REPEATED_SHARE) -> RepeatFilter:
-    """The filter of repeats among all 64-bit numbers in the binary column `hashes`. The rows are computed once."""
+def stored_with_size(packed: DataFrame, room: float = REPEATED_SHARE) -> tuple[DataFrame, FilterSize]:
+    """Store the 64-bit numbers in the binary column `hashes`, and work out how large their filters have to be."""
     stored, figures = measured(packed, n_bytes=F.sum(F.octet_length("hashes")))
     n_words = max(1, math.ceil((figures["n_bytes"] or 0) / 8 / HASHES_PER_WORD))
     n_shards = max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_words / (1 << WORD_BITS)))
     once_words = 1 << (math.ceil(n_words / n_shards) - 1).bit_length()
-    twice_words = max(1, min(int(room * once_words), max_bytes // (8 * n_shards)))
-    shards = (
-        stored.mapInArrow(partial(_deal_slots, n_shards), "shard int, slots binary")
-        .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_fill_shards, once_words, twice_words), "shard int, words binary")
-    )
-    words = np.zeros((n_shards, twice_words), np.uint64)
-    for shard, filled in shards.collect():
+    return stored, FilterSize(n_shards, once_words, max(1, int(room * once_words)))
+
+
+def collect_filter(stored: DataFrame, size: FilterSize) -> RepeatFilter:
+    """The filter of repeats among the stored `hashes`. The caller must have checked its size."""
+    lists = stored.mapInArrow(partial(_deal_slots, size.n_shards), _SLOT_LISTS)
+    by_shard = lists.repartitionById(size.n_shards, "shard").sortWithinPartitions("shard")
+    words = np.zeros((size.n_shards, size.twice_words), np.uint64)
+    for shard, filled in by_shard.mapInArrow(partial(_fill_shards, size), "shard int, words binary").collect():
         words[shard] = np.frombuffer(filled, np.uint64)
     return RepeatFilter(words)
 
 
+def repeat_filter(packed: DataFrame, room: float = REPEATED_SHARE) -> RepeatFilter:
+    """The filter of repeats in the binary column `hashes`, within `MAX_FILTER_BYTES`. The rows are computed once."""
+    stored, size = stored_with_size(packed, room)
+    return collect_filter(stored, size.within(MAX_FILTER_BYTES))
+
+
 def member_filter(packed: DataFrame) -> RepeatFilter:
     """A filter that suspects every number in the binary column `hashes`."""
     return repeat_filter(packed.selectExpr("concat(hashes, hashes) AS hashes"), room=1 / 2)
 
 
+def suspected_rows(rows: DataFrame, size: FilterSize) -> DataFrame:
+    """The rows whose binary `digest` may be repeated, by filters that never leave their shards.
+
+    The rows are computed once and stored in blocks, by the tasks that make them. Each block sends its slots to the
+    shards and gets the suspected ones back. As the blocks are bucketed, only those lists are shuffled, and no row is.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "blocks")
+    bucketing = Bucketing("block", min(size.n_shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+    numbered = rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+    bucketing.write_in_place(numbered, folder)
+
+    def ask(block: pa.Table) -> pa.Table:
+        lists = pa.table(_slot_lists(_hashes_of(block), size.n_shards))
+        return lists.append_column("asker", pa.repeat(block["block"][0], lists.num_rows))
+
+    def answer(lists: pa.Table) -> pa.Table:
+        slots = Ragged.from_binary(lists["slots"], np.uint32)
+        pieces = np.split(slots.values, range(HASHES_AT_ONCE, len(slots.values), HASHES_AT_ONCE))
+        word, pattern = _places(slots.values, size.twice_words)
+        found = slots.where(seen_twice(pieces, size.once_words, size.twice_words)[word] & pattern == pattern)
+        return lists.drop_columns("slots").append_column("slots", found.to_binary()).filter(found.lengths > 0)
+
+    def pick(block: pa.Table, lists: pa.Table) -> pa.Table:
+        slots = Ragged.from_binary(lists["slots"], np.uint32)
+        suspected = lists["shard"].to_numpy().astype(np.uint64)[slots.owners] << 32 | slots.values
+        return block.drop_columns("block").filter(np.isin(_placed(_hashes_of(block), size.n_shards), suspected))
+
+    asking, waiting = (bucketing.read(spark, folder, numbered.schema) for _ in range(2))
+    questions = asking.select("block", "digest").groupBy("block").applyInArrow(ask, f"{_SLOT_LISTS}, asker bigint")
+    by_shard = questions.repartitionById(size.n_shards, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(answer, "shard int, asker bigint, slots binary")
+    return waiting.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(pick, rows.schema)
+
+
 def seen_twice(slot_lists: Iterable[np.ndarray], once_words: int, twice_words: int) -> np.ndarray:
     """Pass slots through the two filters of one shard, and return the words of the second."""
     once, twice = np.zeros(once_words, np.uint64), np.zeros(twice_words, np.uint64)
@@ -102,19 +165,32 @@ def _places(slots: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return (slots >> PATTERN_BITS) % n_words, PATTERNS[slots % len(PATTERNS)]
 
 
+def _placed(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Each hash's shard and slot as one number."""
+    return _shards(hashes, n_shards) << 32 | hashes.astype(np.uint32)
+
+
+def _hashes_of(block: pa.Table) -> np.ndarray:
+    return Ragged.from_binary(pc.binary_slice(block["digest"], 0, 8), np.uint64).values
+
+
+def _slot_lists(hashes: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    placed = at_most_twice(_placed(hashes, n_shards))
+    shards, sizes = np.unique(placed >> 32, return_counts=True)
+    slots = Ragged.of_lengths(placed.astype(np.uint32), sizes)
+    return pa.record_batch({"shard": shards.astype(np.int32), "slots": slots.to_binary()})
+
+
 def _deal_slots(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrays = (np.frombuffer(packed.as_buffer(), np.uint64) for batch in batches for packed in batch["hashes"])
-    for hashes in _gathered(arrays):
-        placed = at_most_twice(_shards(hashes, n_shards) << 32 | hashes.astype(np.uint32))
-        shards, sizes = np.unique(placed >> 32, return_counts=True)
-        slots = Ragged.of_lengths(placed.astype(np.uint32), sizes)
-        yield pa.record_batch({"shard": shards.astype(np.int32), "slots": slots.to_binary()})
+    return (_slot_lists(hashes, n_shards) for hashes in _gathered(arrays))
 
 
-def _fill_shards(once_words: int, twice_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_shards(size: FilterSize, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["slots"]))
     for shard, own in itertools.groupby(rows, itemgetter(0)):
-        words = seen_twice((np.frombuffer(slots.as_buffer(), np.uint32) for _, slots in own), once_words, twice_words)
+        lists = (np.frombuffer(slots.as_buffer(), np.uint32) for _, slots in own)
+        words = seen_twice(lists, size.once_words, size.twice_words)
         yield pa.record_batch({"shard": np.int32([shard]), "words": [words.tobytes()]})
 
 

@@ -4,12 +4,15 @@ Most lines occur once, and those are never shuffled. A first scan feeds the hash
 `bloom`. A second lists only the lines that these suspect, each by the SHA-256 of its key. Spark counts their documents
 exactly and chooses the one that keeps each line, so a false suspicion costs a row of shuffle and changes no result. A
 third scan cuts the lines out.
+
+The filters grow with the corpus, so the share of false suspicions does not. Once the second is too large to broadcast,
+the second scan stores the digests of all lines, and the filter's shards tell which of them to shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal, NamedTuple
@@ -24,7 +27,14 @@ from xxhash import xxh3_64_intdigest
 
 from offerloom.functions.joins import lookup_table, skew_join
 from offerloom.functions.lineage import materialize
-from offerloom.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, at_most_twice, repeat_filter
+from offerloom.llm.bloom import (
+    MAX_FILTER_BYTES,
+    RepeatFilter,
+    at_most_twice,
+    collect_filter,
+    stored_with_size,
+    suspected_rows,
+)
 from offerloom.llm.selection import unused_name, with_decisions
 from offerloom.llm.text.columns import valid_text
 from offerloom.llm.text.ragged import Ragged
@@ -71,12 +81,19 @@ def deduplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame
 
 def suspected_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """The `doc_id`, `row`, `line_no` and key `digest` of every line that is long enough and may be repeated."""
-    hashes = docs.select(valid_text()).mapInArrow(partial(_hash_lines, rule), "hashes binary")
-    repeats = docs.sparkSession.sparkContext.broadcast(repeat_filter(hashes, rule.filter_bytes).words)
+    hashes, size = stored_with_size(docs.select(valid_text()).mapInArrow(partial(_hash_lines, rule), "hashes binary"))
+    if size.n_bytes > rule.filter_bytes:
+        return suspected_rows(_listed_lines(docs, rule, np.ones_like), size)
+    repeats = docs.sparkSession.sparkContext.broadcast(collect_filter(hashes, size).words)
+    return _listed_lines(docs, rule, lambda line_hashes: RepeatFilter(repeats.value).suspects(line_hashes))
+
+
+def _listed_lines(docs: DataFrame, rule: LineRule, is_wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The columns of `suspected_lines` for the lines that are long enough and whose hash `is_wanted`."""
 
-    def list_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, keys in _keyed_chunks(batches, rule):
-            found = np.flatnonzero(RepeatFilter(repeats.value).suspects(keys.hashes))
+            found = np.flatnonzero(is_wanted(keys.hashes))
             digests = pa.array([hashlib.sha256(key).digest() for key in keys.utf8[found]], pa.binary())
             owners = chunk.drop_columns("text").take(keys.line_numbers.owners[found])
             line_numbers = pa.array(keys.line_numbers.values[found], pa.int32())
@@ -84,7 +101,7 @@ def suspected_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 
     rows = docs.select("doc_id", _row_name().alias("row"), valid_text())
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL("line_no int, digest binary")])
-    return rows.mapInArrow(list_suspects, schema)
+    return rows.mapInArrow(list_lines, schema)
 
 
 def _with_dropped_lines(docs: DataFrame, rule: LineRule) -> tuple[DataFrame, str]:

@@ -1,6 +1,7 @@
 """Line deduplication against a brute-force count. All texts are made up for the tests."""
 
 import random
+import re
 import string
 from collections import defaultdict
 
@@ -11,10 +12,11 @@ from offerloom.llm import bloom
 from offerloom.llm.lines import LineRule, deduplicate_lines, remove_repeated_lines, suspected_lines
 from offerloom.llm.text.words import scrambled
 from tests.llm.corpus import BLANK_TEXTS, DOCUMENTS, prose, table
-from tests.support import frame, rows_of
+from tests.support import frame, recorded_plans, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 FOOTER = "All rights reserved by the made-up publisher of this page"
+EITHER_FILTER = pytest.mark.parametrize("rule", [LineRule(), LineRule(filter_bytes=0)], ids=["broadcast", "sharded"])
 
 
 def brute_force(rows, rule):
@@ -67,10 +69,11 @@ def test_repeats_within_one_id_are_not_enough(spark):
     assert not any(row[3] for row in assert_like_brute_force(spark, rows, LineRule()))
 
 
-def test_very_long_lines_and_very_many(spark, long_text):
+@EITHER_FILTER
+def test_very_long_lines_and_very_many(spark, long_text, rule):
     many = "\n".join(f"{FOOTER} {number % 30_000}" for number in range(60_000))
     rows = [(1, f"{long_text}\n{many}"), (2, f"{many}\nown line\n{long_text}"), (3, f"{long_text}!")]
-    assert [row[3] for row in assert_like_brute_force(spark, rows, LineRule())] == [0, 60_001, 0]
+    assert [row[3] for row in assert_like_brute_force(spark, rows, rule)] == [0, 60_001, 0]
 
 
 def test_other_columns_stay_whatever_their_names(spark, either_join):
@@ -82,17 +85,33 @@ def test_other_columns_stay_whatever_their_names(spark, either_join):
     assert rows_of(deduplicate_lines(docs), "doc_id", "n_lines") == [(1, 2), (2, 2), (3, 1)]
 
 
-def test_no_rows_give_no_rows(spark):
-    assert deduplicate_lines(table(spark, DOCUMENTS, [])).isEmpty()
+@EITHER_FILTER
+def test_no_rows_give_no_rows(spark, rule):
+    assert deduplicate_lines(table(spark, DOCUMENTS, []), rule).isEmpty()
 
 
-def test_hardly_any_line_that_occurs_once_is_shuffled(spark):
+@EITHER_FILTER
+def test_hardly_any_line_that_occurs_once_is_shuffled(spark, rule):
     docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat(sha2(string(id), 256), '\\n{FOOTER}') AS text")
-    by_line = dict(rows_of(suspected_lines(docs, LineRule()).groupBy("line_no").count()))
+    by_line = dict(rows_of(suspected_lines(docs, rule).groupBy("line_no").count()))
     assert by_line[1] == 30_000
     assert by_line.get(0, 0) < 300
 
 
+def test_shards_answer_many_blocks_and_only_slots_are_shuffled(spark, monkeypatch):
+    for name, value in {"WORD_BITS": 7, "BLOCK_BITS": 8, "HASHES_AT_ONCE": 100}.items():
+        monkeypatch.setattr(bloom, name, value)
+    docs = spark.range(6000).selectExpr("id AS doc_id", "sha2(string(id % 5500), 256) AS text")
+    with recorded_plans() as plans:
+        suspects = {doc_id for (doc_id,) in rows_of(suspected_lines(docs, LineRule(filter_bytes=0)), "doc_id")}
+    assert suspects >= {*range(500), *range(5500, 6000)}
+    assert len(suspects) < 1100
+    shuffled = re.findall(r"Exchange .*\n.*\[(.*)\]", plans[-1])
+    assert [set(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [{"shard", "asker", "slots"}] * 2
+    assert plans[-1].count("Exchange") == 2
+    assert not plans.matching("words#")
+
+
 def test_no_repeat_is_missed_across_tasks_and_shards(spark, monkeypatch):
     monkeypatch.setattr(bloom, "WORD_BITS", 6)
     monkeypatch.setattr(bloom, "HASHES_AT_ONCE", 1000)
