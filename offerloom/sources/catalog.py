@@ -3,22 +3,28 @@
 Spark's own overwrite deletes before it writes, and its append shows files as they land. Here rows are inserted into new
 partitions that no reader selects yet, and one `ALTER VIEW` then makes them current. Readers need nothing but SQL and
 the view's name. The view's text is the only state, and nothing is ever deleted. There must be one writer at a time.
+
+Each partition holds one value of a text column. It is named by a digest of that, since a catalog would turn empty text
+into null. The view turns the name back into the value, so a reader's filter on the column prunes partitions.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.functions.lineage import side_by_side
 from offerloom.sources.schemas import conform, no_rows
 
+_DIGITS = 16
 _SELECTION = re.compile(r"/\* published:([^*]*)\*/ WHERE (?:false|part IN \(([^)]*)\))\Z")
 
 
@@ -33,10 +39,12 @@ class PublishedView:
     """The view `namespace.name` over the table `<name>_parts`, which lies in `location` or else in the warehouse."""
 
     def __init__(
-        self, spark: SparkSession, namespace: str, name: str, schema: StructType, location: str | None = None
+        self, spark: SparkSession, namespace: str, name: str, schema: StructType, split_by: str, location: str | None
     ) -> None:
         self._spark = spark
         self._schema = schema
+        self._split_by = split_by
+        self._literals: dict[str, str] = {}
         self._location = location
         self._namespace = ".".join(map(_quoted, namespace.split(".")))
         self._name = name
@@ -59,13 +67,20 @@ class PublishedView:
         parts, labels = re.findall(r"[\w-]+", found[2] or ""), map(unquote, found[1].split())
         return Selection(frozenset(parts), frozenset(labels))
 
-    def load(self, rows: DataFrame, group: Column) -> set[str]:
-        """Insert rows unseen, and return their parts, each named `<load>-<group>` in letters, digits and `-`."""
-        load = uuid.uuid4().hex[:16]
+    def load(self, rows: DataFrame, suffix: str = "") -> set[str]:
+        """Insert rows unseen, and return their parts, each named `<load>-<digest of its value><suffix>`."""
+        load, value = uuid.uuid4().hex[:_DIGITS], F.substring(F.sha2(self._split_by, 256), 1, _DIGITS)
         self._create_table()
-        rows.select(*self._schema.names, F.concat(F.lit(f"{load}-"), group)).write.insertInto(self._table)
-        listed = (spec.removeprefix("part=") for (spec,) in self._spark.sql(f"SHOW PARTITIONS {self._table}").collect())
-        return {part for part in listed if part.startswith(load)}
+        named = rows.select(*self._schema.names, F.concat(F.lit(f"{load}-"), value, F.lit(suffix)))
+        named.write.insertInto(self._table)
+        return {part for part in self._stored_parts() if part.startswith(load)}
+
+    def unused_parts(self) -> set[str]:
+        """The parts that the view does not show: those superseded, and those of a stopped or unfinished write."""
+        if not self._spark.catalog.tableExists(self._table):
+            return set()
+        selection = self.selection()
+        return set() if selection is None else self._stored_parts() - selection.parts
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         """The rows of some parts, published or not."""
@@ -77,14 +92,32 @@ class PublishedView:
         A plain table of the view's name is renamed to make room, since dropping it could delete its files.
         """
         catalog, record = self._spark.catalog, "".join(f" {quote(label, safe='@:+')}" for label in sorted(labels))
+        shown = ", ".join(self._value_by_part(parts) if name == self._split_by else name for name in self._schema.names)
         if catalog.tableExists(self._view) and catalog.getTable(self._view).tableType != "VIEW":
             aside = self._qualified(f"{self._name}_replaced_{uuid.uuid4().hex[:8]}")
             self._spark.sql(f"ALTER TABLE {self._view} RENAME TO {aside}")
         self._spark.sql(
             f"{'ALTER' if catalog.tableExists(self._view) else 'CREATE'} VIEW {self._view} AS "
-            f"SELECT {', '.join(self._schema.names)} FROM {self._table} /* published:{record} */ WHERE {_among(parts)}"
+            f"SELECT {shown} FROM {self._table} /* published:{record} */ WHERE {_among(parts)}"
         )
 
+    def _value_by_part(self, parts: Collection[str]) -> str:
+        """SQL that gives the `split_by` column from the name of a row's part. Each value is looked up in one row."""
+        if not parts:
+            return self._split_by
+        examples = {_value_digest(part): part for part in sorted(parts)}
+        unknown = list(examples.keys() - self._literals.keys())
+
+        def look_up(key: str) -> str:
+            return _literal(self.read_parts([examples[key]]).select(F.col(self._split_by).cast("binary")).first()[0])
+
+        self._literals.update(zip(unknown, side_by_side(self._spark, look_up, unknown)))
+        cases = " ".join(f"WHEN '{key}' THEN {self._literals[key]}" for key in sorted(examples))
+        return f"CASE split_part(part, '-', 2) {cases} END AS {self._split_by}"
+
+    def _stored_parts(self) -> set[str]:
+        return {spec.removeprefix("part=") for (spec,) in self._spark.sql(f"SHOW PARTITIONS {self._table}").collect()}
+
     def _create_table(self) -> None:
         location = f"LOCATION {self._location!r}" if self._location else ""
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
@@ -97,6 +130,25 @@ class PublishedView:
         return f"{self._namespace}.{_quoted(name)}"
 
 
+def digest(text: str) -> str:
+    """What stands for a text in the names of parts."""
+    return hashlib.sha256(text.encode()).hexdigest()[:_DIGITS]
+
+
+def parts_with(parts: Collection[str], value: str) -> set[str]:
+    """The parts whose rows have exactly this value."""
+    return {part for part in parts if _value_digest(part) == digest(value)}
+
+
+def _value_digest(part: str) -> str:
+    return part.split("-")[1]
+
+
+def _literal(utf8: bytes) -> str:
+    """Text as SQL that no setting on quotes, escapes or variables reads differently."""
+    return f"'{utf8.decode()}'" if re.fullmatch(rb"[\w .-]*", utf8) else f"CAST(X'{utf8.hex()}' AS STRING)"
+
+
 def _quoted(identifier: str) -> str:
     return f"`{identifier.replace('`', '``')}`"
 

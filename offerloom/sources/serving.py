@@ -6,7 +6,6 @@ one model version at one run time. Jobs publish a run once; streams keep revisin
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -19,7 +18,7 @@ from offerloom.config import ConfigError, Database, Serving
 from offerloom.functions.lineage import materialize
 from offerloom.functions.times import without_zone
 from offerloom.sources import jdbc
-from offerloom.sources.catalog import PublishedView, Selection
+from offerloom.sources.catalog import PublishedView, Selection, digest, parts_with
 from offerloom.sources.schemas import SERVING_SCHEMA, SchemaError, conform, no_rows
 from offerloom.sources.tables import Layout, TableSet
 
@@ -148,15 +147,13 @@ class ParquetServingTable:
 class CatalogServingTable:
     """A serving table that any SQL client of the Spark catalog reads by its name; see `PublishedView`.
 
-    Each write makes one partition per model version, so a version is replaced without rewriting the others. Partitions
-    are named by a digest, since a catalog would turn an empty version into null. A revision rewrites its own run.
+    Each write makes one partition per model version, so a version is read or replaced without touching the others. A
+    revision rewrites its own run.
     """
 
-    _DIGITS = 16
-
     def __init__(self, spark: SparkSession, namespace: str, table: str, location: str | None = None) -> None:
         self._name = f"{namespace}.{table}"
-        self._view = PublishedView(spark, namespace, table, SERVING_SCHEMA, location)
+        self._view = PublishedView(spark, namespace, table, SERVING_SCHEMA, "model_version", location)
 
     def read(self) -> DataFrame:
         return self._view.read()
@@ -172,22 +169,26 @@ class CatalogServingTable:
     def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
         parts, publications = self._selection()
         if superseding is not None:
-            parts -= self._of_version(parts, superseding)
+            parts -= parts_with(parts, superseding)
         loaded = self._load(rows)
         self._view.publish(parts | loaded, {*publications, publication})
         return self._view.read_parts(loaded)
 
     def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
         (parts, publications), rows = self._selection(), as_serving_rows(run.stamp(rows))
-        suffix, published = f"-{self._digest(run.name)}", self.read().where(run.condition)
+        suffix, published = f"-{digest(run.name)}", self.read().where(run.condition)
         outdated = {part for part in parts if part.endswith(suffix)}
         if not outdated and not published.isEmpty():
-            outdated = self._of_version(parts, run.version)
+            outdated = parts_with(parts, run.version)
             parts |= self._load(self._view.read_parts(outdated).where(~run.condition))
         if users is not None:
             rows = rows.unionByName(published.join(users, "base_user_id", "left_anti"))
         self._view.publish(parts - outdated | self._load(rows, suffix), {*publications, run.name})
 
+    def unused_parts(self) -> set[str]:
+        """The values of `part` in `<table>_parts` that readers no longer see, for a retention job between runs."""
+        return self._view.unused_parts()
+
     def _selection(self) -> Selection:
         selection = self._view.selection()
         if selection is None:
@@ -195,14 +196,7 @@ class CatalogServingTable:
         return selection
 
     def _load(self, rows: DataFrame, suffix: str = "") -> set[str]:
-        digest = F.substring(F.sha2("model_version", 256), 1, self._DIGITS)
-        return self._view.load(as_serving_rows(rows), F.concat(digest, F.lit(suffix)))
-
-    def _of_version(self, parts: Collection[str], version: str) -> set[str]:
-        return {part for part in parts if part.split("-")[1] == self._digest(version)}
-
-    def _digest(self, text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()[: self._DIGITS]
+        return self._view.load(as_serving_rows(rows), suffix)
 
 
 class DatabaseServingTable:

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from offerloom.config import ConfigError, Serving
 from offerloom.plans import serving, versions
 from offerloom.plans.run import Run
-from offerloom.sources.catalog import PublishedView
+from offerloom.sources.catalog import PublishedView, digest
 from offerloom.sources.schemas import SERVING_SCHEMA
 from offerloom.sources.serving import open_serving_table
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -50,6 +51,32 @@ def test_one_version_is_replaced_without_touching_the_files_of_similar_ones(spar
     assert table.publications() == {label, "second"}
 
 
+def test_a_filter_on_the_version_opens_no_file_of_another(spark, place):
+    versions_of_users = ["1.0", "2.0", "", "it's ${odd} É"]
+    for user, version in enumerate(versions_of_users):
+        open_serving_table(spark, place).append(run_of(spark, version, user), f"run {user}")
+    (other,) = Path(place.folder).glob(f"part=*-{digest('1.0')}/*.parquet")
+    # Corrupted on purpose, so that any query which opens the file fails.
+    other.write_bytes(b"x" * other.stat().st_size)
+    rows = by_name(spark.newSession(), place)
+    for user, version in list(enumerate(versions_of_users))[1:]:
+        assert rows_of(rows.where(rows.model_version == version), "base_user_id", "model_version") == [(user, version)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows.collect()
+
+
+def test_the_unused_parts_can_be_dropped_without_changing_a_row(spark, place):
+    table = open_serving_table(spark, place)
+    assert not table.unused_parts()
+    table.replace(run_of(spark, "1.0", 1).unionByName(run_of(spark, "2.0", 2)))
+    assert not table.unused_parts()
+    table.append(run_of(spark, "1.0", 3), "second", superseding="1.0")
+    (superseded,) = table.unused_parts()
+    spark.sql(f"ALTER TABLE {place.namespace}.{place.table}_parts DROP PARTITION (part = '{superseded}')")
+    assert rows_of(by_name(spark, place), "model_version", "base_user_id") == [("1.0", 3), ("2.0", 2)]
+    assert not table.unused_parts()
+
+
 def test_a_stopped_job_shows_nothing_and_its_restart_publishes_once(spark, config, messy, place):
     config = replace(config, serving=place)
     Run(spark, config).serving.replace(run_of(spark, "1.0", 1))
