@@ -155,12 +155,25 @@ class Streaming:
     `inboxes` names the folder in which a table's Parquet files arrive, where that is not the source table itself.
     Without an `interval`, a stream takes in what has arrived and stops. With `clean_up`, it removes what it has written
     since its start and no longer needs; readers of its tables must then be done within one batch.
+
+    The `polled` tables need not be files. Their source is asked for new rows when a stream starts and, if it has an
+    interval, every `poll_seconds`. The last `id_overlap` ids are asked for again, for rows that were committed after
+    one with a higher id.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
     clean_up: bool = False
     inboxes: Mapping[str, str] = field(default_factory=dict)
+    polled: Sequence[str] = ()
+    poll_seconds: float = 60
+    id_overlap: int = 10_000
+
+    def __post_init__(self) -> None:
+        if both := sorted(set(self.polled) & set(self.inboxes)):
+            raise ConfigError(f"{', '.join(both)} cannot both be polled and arrive in an inbox")
+        if self.poll_seconds < 0 or self.id_overlap < 0:
+            raise ConfigError("poll_seconds and id_overlap must not be negative")
 
 
 @dataclass(frozen=True)

@@ -68,12 +68,16 @@ class Marketplace:
         self.leading_searches = searches.leading_searches(telling)
         self.top_searches = searches.top_searches(telling, self.user_contacts)
 
-    def with_activity(self, interests: DataFrame, course_orders: DataFrame) -> Marketplace:
+    def with_activity(self, interests: DataFrame, course_orders: DataFrame, **further: DataFrame) -> Marketplace:
         """The same marketplace with other searches and orders. It shares the `PURCHASE_LOOKUPS` of this one."""
-        other = Marketplace(ChainMap({"interests": interests, "course_orders": course_orders}, self.sources))
+        other = Marketplace(ChainMap({"interests": interests, "course_orders": course_orders}, further, self.sources))
         other.use({name: getattr(self, name) for name in PURCHASE_LOOKUPS})
         return other
 
+    def with_arrivals(self, interests: DataFrame, course_orders: DataFrame) -> Marketplace:
+        """Like `with_activity`, for orders that may be newer than the opened sources. See `SourceTables.lines_of`."""
+        return self.with_activity(interests, course_orders, line_items=self.sources.lines_of(course_orders))
+
     def during(self, period: Column) -> Marketplace:
         """The same marketplace with only the searches and orders that meet a condition on `created_at`."""
         return self.with_activity(self.sources["interests"].where(period), self.sources["course_orders"].where(period))

@@ -79,7 +79,7 @@ def incremental_rates_job(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rates_catch_up_job(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge into the stored rates only the searches and orders with ids above those of the last run.
+    """Merge into the stored rates only the searches, orders and order lines with ids above those of the last run.
 
     The highest ids are committed with the rates, so a stop loses nothing, and rows with old dates are found like any
     other. Rows that change after they were read must come through `purchase_retraction_job` or `search_retraction_job`.
@@ -99,7 +99,7 @@ def rates_catch_up_job(spark: SparkSession, source: Source) -> DataFrame:
                 run.report(f"{name}_merged", figures)
                 return rows
 
-            merge_rates(draft, market.with_activity(*side_by_side(spark, pull, LOGS)), reweighed_buyers(draft, market))
+            merge_rates(draft, market.with_arrivals(*side_by_side(spark, pull, LOGS)), reweighed_buyers(draft, market))
     return _last_change(tables).where("qtd > 0")
 
 
@@ -114,7 +114,7 @@ def purchase_retraction_job(spark: SparkSession, source: Source) -> DataFrame:
     tables = _stored_rates(run)
     if not tables.is_done(step := f"corrections {run.stamp}"):
         corrections = materialize(purchases.settled_corrections(run.sources[CORRECTIONS]))
-        batch = Marketplace(run.sources).with_activity(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections)
+        batch = Marketplace(run.sources).with_arrivals(no_rows(spark, SOURCE_SCHEMAS["interests"]), corrections)
         with tables.change(step) as draft:
             merge_rates(draft, batch)
     return _last_change(tables)

@@ -16,6 +16,7 @@ from offerloom.config import Config, Sources
 from offerloom.functions.lineage import scratch_folder
 from offerloom.plans.marketplace import Marketplace
 from offerloom.plans.snapshot import USER_TABLES, SnapshotMarketplace
+from offerloom.sources.feeds import Poller
 from offerloom.sources.files import Folder
 from offerloom.sources.readers import SourceTables
 from offerloom.sources.serving import ParquetServingTable, ServingTable, open_serving_table
@@ -69,6 +70,11 @@ class Run:
         """The folder for everything but the serving table. Unless it is configured, a `scratch_space` removes it."""
         return (self.config.work_folder or f"{scratch_folder(self.spark)}/trial-{self._attempt}").rstrip("/")
 
+    @cached_property
+    def poller(self) -> Poller:
+        """What feeds this run's streams with the polled tables. Runs with one work folder share the feeds."""
+        return Poller(self.spark, f"{self.folder}/feeds", self.sources, self.config.streaming)
+
     @cached_property
     def serving(self) -> ServingTable:
         """The serving table, for writing."""

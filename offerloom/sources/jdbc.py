@@ -17,21 +17,26 @@ STAGING_ATTEMPTS = 3
 
 
 def read_table(
-    spark: SparkSession, database: Database, table: str, condition: str = "1 = 1", above: int | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    condition: str = "1 = 1",
+    above: int | None = None,
+    key: str = "id",
 ) -> DataFrame:
     """Read the rows that meet a `condition`, which the database applies, over several connections.
 
-    The condition is standard SQL with lower-case column names in braces. Each connection reads one range of `id`, or
+    The condition is standard SQL with lower-case column names in braces. Each connection reads one range of `key`, or
     else of the first whole number, which an index can serve. The ranges lie between the column's quantiles, so a few
     ids far out do not leave nearly everything to one connection. Rows with a null there are a share of their own.
-    Given `above`, only higher ids are read, and it is they that are shared out.
+    Given `above`, only higher keys are read, and it is they that are shared out.
     """
     types = describe_table(spark, database, table).dtypes
     quoted = {name.lower(): f'"{name}"' for name, _ in types}
     numbers = [name.lower() for name, kind in types if kind in ("smallint", "int", "bigint")]
     shares = ["1 = 1"]
     if numbers:
-        shares = _key_ranges(spark, database, table, quoted["id" if "id" in numbers else numbers[0]], above)
+        shares = _key_ranges(spark, database, table, quoted[key if key in numbers else numbers[0]], above)
     predicates = [f"{share} AND ({condition.format_map(quoted)})" for share in shares]
     return spark.read.jdbc(database.url, table, predicates=predicates, properties=_read_properties(database))
 

@@ -14,12 +14,13 @@ from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.sources import jdbc
 from offerloom.sources.files import Folder
 from offerloom.sources.increments import COPY_TABLES, LOGS
-from offerloom.sources.schemas import READABLE_SCHEMAS, SOURCE_SCHEMAS, conform
+from offerloom.sources.schemas import READABLE_SCHEMAS, SOURCE_SCHEMAS, conform, no_rows
 from offerloom.sources.tables import Layout, TableSet
 
 SNAPSHOT_TABLES = {name: Layout(schema) for name, schema in SOURCE_SCHEMAS.items()}
 # By default a file stream silently skips a file that was written a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+LOWEST_ID = -(2**63)
 
 # The rows that recommendations can depend on, in SQL that Spark and databases share, with column names in braces. LIKE
 # stands for equality because some databases ignore trailing spaces when they compare text.
@@ -86,20 +87,36 @@ class SourceTables(dict[str, DataFrame]):
         return narrowed
 
     def above(self, name: str, mark: int | None) -> DataFrame:
-        """The rows of a table whose `id` is above a mark, or all rows without one.
+        """The rows of a table whose id, or for line items that of their order, is above a mark; all without one.
 
         A database is asked for just these, anew at each use of the result. Of files, Spark skips the row groups that
         hold only lower ids.
         """
         if self._is_remote(name):
             return self.extract(name, self._conditions.get(name, "1 = 1"), mark)
-        return self[name] if mark is None else self[name].where(F.col("id") > mark)
+        return self[name] if mark is None else self[name].where(F.col(_marked_column(name)) > mark)
+
+    def latest(self, name: str, mark: int | None) -> DataFrame:
+        """Like `above`, but from the table as it is now, and not as it was when it was opened."""
+        sources = self._sources
+        if not (sources.folder or sources.snapshot or sources.database or self._is_copied(name)):
+            self._spark.catalog.refreshTable(sources.address(name))
+        return SourceTables(self._spark, sources, self._conditions).above(name, mark)
+
+    def lines_of(self, orders: DataFrame) -> DataFrame:
+        """The line items from the lowest of these orders on. They are opened after the orders, so none is too new."""
+        (lowest,) = orders.agg(F.min("id")).first()
+        if lowest is None:
+            return no_rows(self._spark, SOURCE_SCHEMAS["line_items"])
+        lines = self.latest("line_items", mark_below(lowest, 1))
+        return materialize(lines) if self._is_remote("line_items") else lines
 
     def extract(self, name: str, condition: str, above: int | None = None) -> DataFrame:
         """The rows of a table in the database that meet a condition like those of `USED_ROWS`, not yet transferred."""
         database, schema, address = self._sources.database, READABLE_SCHEMAS[name], self._sources.address(name)
         conform(jdbc.describe_table(self._spark, database, address), schema, name)
-        return conform(jdbc.read_table(self._spark, database, address, condition, above), schema, name)
+        key = "id" if above is None else _marked_column(name)
+        return conform(jdbc.read_table(self._spark, database, address, condition, above, key), schema, name)
 
     def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables now, so that a job stops on a bad column before it has done any work."""
@@ -109,7 +126,7 @@ class SourceTables(dict[str, DataFrame]):
     def stream(self, name: str, streaming: Streaming) -> DataFrame:
         """A table as a stream of the Parquet files that arrive for it."""
         if name not in streaming.inboxes and not self._sources.folder:
-            raise ConfigError(f"only files can be streamed; name a folder for {name} in [streaming.inboxes]")
+            raise ConfigError(f"to stream {name}, list it in streaming.polled or name a folder in [streaming.inboxes]")
         schema, address = READABLE_SCHEMAS[name], streaming.inboxes.get(name) or self._sources.address(name)
         if self._spark.read.schema(schema).parquet(address).inputFiles():
             conform(self._spark.read.parquet(address), schema, name)
@@ -124,3 +141,12 @@ class SourceTables(dict[str, DataFrame]):
 
     def _is_remote(self, name: str) -> bool:
         return self._sources.database is not None and not self._is_copied(name)
+
+
+def mark_below(mark: int | None, n_ids: int) -> int | None:
+    """A mark that is lower by so many ids, or none if it would lie below all ids."""
+    return None if mark is None or mark - n_ids < LOWEST_ID else mark - n_ids
+
+
+def _marked_column(name: str) -> str:
+    return "order_id" if name == "line_items" else "id"

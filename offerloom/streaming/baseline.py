@@ -43,7 +43,7 @@ def stream_baseline_job(spark: SparkSession, source: Source) -> DataFrame:
 
     def serve(batch: DataFrame, draft: Draft) -> None:
         leads, interests, orders, changes = (rows_of(batch, name) for name in STREAMED)
-        activity, is_first = market.with_activity(interests, orders), not draft.has("offers")
+        activity, is_first = market.with_arrivals(interests, orders), not draft.has("offers")
         new_offers = market.sources["offers"] if is_first else market.sources["offers"].limit(0)
         steps = [
             lambda: hand_over_contacts(draft, market.sources["users"], leads),

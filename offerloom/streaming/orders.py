@@ -28,7 +28,8 @@ def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the search-to-purchase rates current as searches and orders arrive, in either order.
 
     Identities that buyers have gained or lost are taken into account each time the stream starts. An order that
-    arrives again in a later batch, refunded for instance, replaces its earlier form.
+    arrives again in a later batch, refunded for instance, replaces its earlier form. Each batch reads the line
+    items of its own orders anew.
     """
     run = Run(spark, source)
     run.market.keep(*PURCHASE_LOOKUPS)
@@ -41,7 +42,7 @@ def stream_search_buy_rates(spark: SparkSession, source: Source) -> DataFrame:
                 merge_rates(draft, quiet, buyers)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        merge_rates(draft, run.market.with_activity(*(rows_of(batch, name) for name in ACTIVITY)))
+        merge_rates(draft, run.market.with_arrivals(*(rows_of(batch, name) for name in ACTIVITY)))
 
     return maintain(run, "search_buy_rates", RATE_TABLES, joint_arrivals(run, *ACTIVITY), merge).read("rates")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,11 @@ _relays: ContextVar[tuple[StreamingQuery, ...]] = ContextVar("relays", default=(
 
 
 def arrivals(run: Run, table: str) -> DataFrame:
-    """A source table as a stream."""
-    return run.sources.stream(table, run.config.streaming)
+    """A source table as a stream: of its own files, of those in its inbox, or of the feed that polling it fills."""
+    streaming = run.config.streaming
+    if table in streaming.polled:
+        streaming = replace(streaming, polled=(), inboxes={table: run.poller.follow(table).pattern})
+    return run.sources.stream(table, streaming)
 
 
 def joint_arrivals(run: Run, *tables: str) -> DataFrame:
@@ -105,5 +109,7 @@ def _follow(run: Run, writer: DataStreamWriter, folder: str) -> None:
         while not query.awaitTermination(timeout=1):
             for failure in filter(None, (feeder.exception() for feeder in _relays.get())):
                 raise failure
+            if run.config.streaming.interval:
+                run.poller.pull_if_due()
     finally:
         query.stop()

@@ -124,6 +124,8 @@ def test_catching_up_reads_only_higher_ids_and_equals_a_full_count(spark, on_day
     for name in LOGS:
         (scan,) = plans.matching(f"/{name}.parquet")
         assert f"GreaterThan(id,{len(TABLES[name]) // 2 - 1})" in scan
+    (scan,) = plans.matching("/line_items.parquet")
+    assert f"GreaterThan(order_id,{len(TABLES['course_orders']) // 2 - 1})" in scan
     assert_same_rows(merged.drop("qtd_before"), defined(messy, "search_buy_rates"))
     counts = rows_of(merged.where("qtd_before > 0"), "searched", "buy", "qtd_before")
     assert counts == rows_of(before, "searched", "buy", "qtd")
