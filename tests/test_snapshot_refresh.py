@@ -46,8 +46,8 @@ def test_stored_searches_stay_in_their_buckets(spark, on_day, tmp_path, monkeypa
         save(bucketing, rows, folder)
 
     users.user_snapshot_job(spark, config(0, LOG[:300]))
-    plans, save = [], Bucketing._save
-    monkeypatch.setattr(Bucketing, "_save", watched)
+    plans, save = [], Bucketing.write_in_place
+    monkeypatch.setattr(Bucketing, "write_in_place", watched)
     users.user_snapshot_refresh_job(spark, config(1, LOG))
 
     above_stored_scans = [found[0] for plan in plans if (found := re.match("(?s).*Bucketed: true", plan))]
