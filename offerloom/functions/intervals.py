@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.joins import skew_join, tiled_join
+from offerloom.functions.joins import never_broadcast, tiled_join
 from offerloom.functions.lineage import materialize
 
 TICKS_PER_BLOCK = 1 << 16
+# Long nodes of a segment tree are looked up once per stretch of 2 ^ this many ticks, not once per tick.
+STRETCH_LEVEL = 6
 
 
 def spans(steps: DataFrame, group: str, value: str) -> DataFrame:
@@ -23,9 +25,16 @@ def spans(steps: DataFrame, group: str, value: str) -> DataFrame:
 
 def lowest_at(ticks: DataFrame, intervals: DataFrame, value: str) -> DataFrame:
     """The distinct rows of `ticks`, each with the lowest `value` of the intervals that hold its `tick`, or null."""
-    lowest = _cut_into_nodes(intervals).groupBy("node").agg(F.min(value).alias(value))
-    covered = skew_join(_with_nodes_above(ticks, "tick", intervals), lowest, "node", "left")
-    return covered.groupBy(*ticks.columns).agg(F.min(value).alias(value))
+    lowest = materialize(_cut_into_nodes(intervals).groupBy("node.level", "node.number").agg(F.min(value).alias(value)))
+    per_stretch = _with_stretches(lowest.where(f"level >= {STRETCH_LEVEL}")).groupBy("_stretch")
+    held = F.expr("explode(sequence(shiftleft(number, level), shiftleft(number + 1, level) - 1))")
+    per_tick = lowest.where(f"level < {STRETCH_LEVEL}").withColumn("tick", held).groupBy("tick")
+    return (
+        ticks.withColumn("_stretch", F.shiftright("tick", STRETCH_LEVEL))
+        .join(never_broadcast(per_stretch.agg(F.min(value).alias("_of_long"))), "_stretch", "left")
+        .join(never_broadcast(per_tick.agg(F.min(value).alias("_of_short"))), "tick", "left")
+        .select(*ticks.columns, F.least("_of_long", "_of_short").alias(value))
+    )
 
 
 def intersections(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
@@ -38,7 +47,8 @@ def intersections(left: DataFrame, right: DataFrame, value: str) -> DataFrame:
         points = _with_nodes_above(inner, "start", outer)
         nodes = _cut_into_nodes(outer).withColumnsRenamed({"start": "outer_start", "end": "outer_end"})
         points, nodes = (rows.withColumn("node", F.struct("node", value)) for rows in (points, nodes))
-        return tiled_join(points, nodes.drop(value), "node").withColumn("end", F.least("end", "outer_end"))
+        pairs = tiled_join(never_broadcast(points), never_broadcast(nodes.drop(value)), "node")
+        return pairs.withColumn("end", F.least("end", "outer_end"))
 
     right = right.select(value, "start", "end")
     later_right = starting_within(right, left).where("start > outer_start")
@@ -71,7 +81,16 @@ def _cut_into_nodes(intervals: DataFrame) -> DataFrame:
 
 
 def _with_nodes_above(points: DataFrame, tick: str, intervals: DataFrame) -> DataFrame:
-    """Each point once per `node` that holds it and is no longer than the longest of the intervals."""
-    levels = (intervals.selectExpr("max(end - start)").first()[0] or 1).bit_length()
-    nodes = f"transform(sequence(0, {levels - 1}), n -> struct(n AS level, shiftright({tick}, n) AS number))"
-    return points.withColumn("node", F.explode(F.expr(nodes)))
+    """Each point once per `node` that holds it, on just the levels where the intervals have a node in its stretch."""
+    nodes = _cut_into_nodes(intervals).select("node.*").distinct()
+    levels = _with_stretches(nodes).groupBy("_stretch").agg(F.collect_set("level").alias("_levels"))
+    placed = points.withColumn("_stretch", F.shiftright(tick, STRETCH_LEVEL)).join(never_broadcast(levels), "_stretch")
+    above = f"explode(transform(_levels, n -> struct(n AS level, shiftright({tick}, n) AS number))) AS node"
+    return materialize(placed).selectExpr(*points.columns, above)
+
+
+def _with_stretches(nodes: DataFrame) -> DataFrame:
+    """Each node, given by its `level` and `number`, once per `_stretch` of ticks that it reaches."""
+    ends = "shiftleft(number, level)", "shiftleft(number + 1, level) - 1"
+    first, last = (F.shiftright(F.expr(tick), STRETCH_LEVEL) for tick in ends)
+    return nodes.withColumn("_stretch", F.explode(F.sequence(first, last)))

@@ -43,6 +43,15 @@ def is_small(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows shuffle both of its sides.
+
+    Spark judges rows by the size of the files that they come from, however well these compress and however often each
+    row has been exploded since, and would gather them all on the driver.
+    """
+    return rows.hint("merge")
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks.
 

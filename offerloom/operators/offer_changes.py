@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions import intervals
-from offerloom.functions.joins import skew_join
+from offerloom.functions.joins import never_broadcast, skew_join
 from offerloom.functions.lineage import materialize
 from offerloom.functions.ranking import numbered
 from offerloom.functions.summaries import union_all
@@ -44,21 +44,18 @@ def cheapest_periods(offers: DataFrame, changes: DataFrame, places: DataFrame) -
     markets = places.where("city_entries IS NOT NULL").select("course_id", F.struct(*MARKET).alias("market"))
     placed = offers.join(markets, "course_id").select("id", "market")
     bid = f"if({IS_ACTIVE}, coalesce(offered_price, {UNPRICED_BID}), NULL)"
-    bids = (
-        offer_versions(offers, changes)
-        .groupBy("id", F.coalesce(F.unix_micros("changed_at"), F.lit(DAWN)).alias("moment"))
-        .agg(F.expr(f"max_by({bid}, coalesce(change_id, 0)) AS bid"))
-    )
-    events = materialize(union_all([skew_join(bids, placed, "id"), placed.withColumn("moment", F.lit(DUSK))]))
+    moment = F.coalesce(F.unix_micros("changed_at"), F.lit(DAWN)).alias("moment")
+    bids = offer_versions(offers, changes).select("id", moment, "change_id", F.expr(bid).alias("bid"))
+    events = materialize(_contending_bids(bids, placed))
     ticks = materialize(numbered(events.select("market", "moment").distinct(), ["market", "moment"], "tick")[0])
-    steps = materialize(skew_join(events, ticks, ["market", "moment"]).select("id", "tick", "bid"))
+    steps = materialize(skew_join(events, never_broadcast(ticks), ["market", "moment"]).select("id", "tick", "bid"))
     own = intervals.spans(steps, "id", "bid")
-    lowest = materialize(intervals.lowest_at(ticks.select("tick"), own, "bid").join(ticks, "tick"))
+    lowest = materialize(intervals.lowest_at(ticks.select("tick"), own, "bid").join(never_broadcast(ticks), "tick"))
     periods = intervals.intersections(own, intervals.spans(lowest, "market", "bid"), "bid")
     time = F.when(~F.col("moment").isin(DAWN, DUSK), F.timestamp_micros("moment"))
     return (
-        periods.join(ticks.select("tick", "market", time).toDF("start", "market", "valid_from"), "start")
-        .join(ticks.select("tick", time).toDF("end", "valid_to"), "end")
+        periods.join(never_broadcast(ticks.select("tick", "market", time).toDF("start", "market", "valid_from")), "start")
+        .join(never_broadcast(ticks.select("tick", time).toDF("end", "valid_to")), "end")
         .selectExpr(
             "id AS id_offer",
             "market.*",
@@ -67,3 +64,24 @@ def cheapest_periods(offers: DataFrame, changes: DataFrame, places: DataFrame) -
             "valid_to",
         )
     )
+
+
+def _contending_bids(bids: DataFrame, placed: DataFrame) -> DataFrame:
+    """The market and the last bid per moment of each offer that may ever be the cheapest. All withdraw at `DUSK`.
+
+    An offer that is always active keeps its market's lowest bid at or below its own highest. A bid above that ceiling
+    never wins and never ends a rival's period, so it counts as no bid.
+    """
+    extremes = bids.groupBy("id").agg(
+        F.min("bid").alias("lowest"), F.expr("if(count(bid) = count(*), max(bid), NULL) AS highest")
+    )
+    bidders = materialize(placed.join(never_broadcast(extremes.where("lowest IS NOT NULL")), "id"))
+    ceilings = bidders.groupBy("market").agg(F.expr(f"coalesce(min(highest), {UNPRICED_BID}) AS ceiling"))
+    within_reach = skew_join(bidders, never_broadcast(ceilings), "market").where("lowest <= ceiling")
+    contenders = materialize(within_reach.select("id", "market", "ceiling"))
+    contending = (
+        skew_join(bids, never_broadcast(contenders), "id")
+        .groupBy("id", "market", "moment")
+        .agg(F.expr("max_by(if(bid <= ceiling, bid, NULL), coalesce(change_id, 0)) AS bid"))
+    )
+    return union_all([contending, contenders.select("id", "market", F.lit(DUSK).alias("moment"))])
