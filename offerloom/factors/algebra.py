@@ -17,6 +17,8 @@ from offerloom.config import ModelSettings
 # Work is cut into pieces of about this many numbers, which bounds a task's memory and keeps them in cache.
 PIECE_SIZE = 1 << 17
 MIN_PIECE_ROWS = 32
+# Sums per course take one matrix product each, which pays once the vectors at hand are about this many numbers.
+GATHERED_SIZE = 1 << 19
 
 Cells = tuple[np.ndarray, np.ndarray]
 
@@ -29,6 +31,25 @@ def pieces(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[
             yield batch.slice(start, length)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.Table]:
+    """The rows in tables of whole batches, each closed as soon as it stands for `GATHERED_SIZE` numbers."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += max(batch.num_rows * numbers_per_row, batch.nbytes // 8)
+        if size >= GATHERED_SIZE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def position_pieces(positions: np.ndarray, numbers_per_row: int) -> Iterator[np.ndarray]:
+    """Like `pieces`, for the positions of some rows."""
+    length = max(MIN_PIECE_ROWS, PIECE_SIZE // numbers_per_row)
+    return (positions[start : start + length] for start in range(0, len(positions), length))
+
+
 def as_matrix(factors: pa.Array | pa.ChunkedArray, num_factors: int) -> np.ndarray:
     """An Arrow column of vectors as a matrix."""
     return _contiguous(factors).flatten().to_numpy().reshape(-1, num_factors)
@@ -74,24 +95,59 @@ def partner_sums(partner_moments: np.ndarray, partners: np.ndarray, owners: np.n
     return np.array([np.bincount(owners, moment[partners], count) for moment in partner_moments], dtype=float)
 
 
-def minimisers(sums: np.ndarray, total: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    """The vectors of least loss, given their `partner_sums` and the `total` moments of the whole other side.
+def weighted_moments(
+    users: np.ndarray, weights: np.ndarray, cells: Cells, n_courses: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted moments of some users, summed over them all and over the `cells` of each course.
 
-    Each solves a small positive definite system, so elimination needs no pivoting and can go through all systems in
-    step, which is about three times as fast as solving them one by one.
+    Each sum is one matrix product, so the moments of single users are never formed.
+    """
+    size = users.shape[1]
+    extended = np.column_stack([users, np.ones(len(users))]) * np.sqrt(weights)[:, None]
+    layout = np.arange((size + 1) ** 2).reshape(size + 1, -1)
+    entries = np.concatenate([layout[np.triu_indices(size)], layout[:size, size]])
+    by_course = cells[0][np.argsort(cells[1].astype(np.min_scalar_type(n_courses)), kind="stable")]
+    counts = np.bincount(cells[1], minlength=n_courses)
+    edges, sums = [0, *np.cumsum(counts).tolist()], np.zeros((n_courses, len(entries)))
+    for course in np.flatnonzero(counts).tolist():
+        partners = extended.take(by_course[edges[course] : edges[course + 1]], axis=0)
+        sums[course] = np.dot(partners.T, partners).take(entries)
+    return np.dot(extended.T, extended).take(entries), sums.T
+
+
+def short_minimisers(partners: np.ndarray, alpha: int) -> np.ndarray:
+    """The vectors of least loss, given equally many whitened `partners` for each, by factor, partner and vector.
+
+    Such a vector is a weighted sum of its partners, so its system has one unknown per partner, not one per factor.
     """
+    size, count = partners.shape[1:]
+    products = [np.einsum("fn,fpn->pn", partners[:, place], partners[:, place:]) for place in range(size)]
+    triangle = alpha * np.concatenate(products) + np.equal(*np.triu_indices(size))[:, None]
+    return np.einsum("fpn,pn->fn", partners, _solved(triangle, np.full((size, count), 1.0 + alpha))).T
+
+
+def minimisers(sums: np.ndarray, total: np.ndarray, settings: ModelSettings) -> np.ndarray:
+    """The vectors of least loss, given their `partner_sums` and the `total` moments of the whole other side."""
     size = settings.num_factors
     on_diagonal = np.equal(*np.triu_indices(size))
     triangle = settings.alpha * sums[:-size] + (total[:-size] + settings.regularization * on_diagonal)[:, None]
-    rows = np.split(triangle, np.flatnonzero(on_diagonal)[1:])
-    solution = (1 + settings.alpha) * sums[-size:]
+    return np.ascontiguousarray(_solved(triangle, (1 + settings.alpha) * sums[-size:]).T)
+
+
+def _solved(triangle: np.ndarray, solution: np.ndarray) -> np.ndarray:
+    """Solve in place one system per column, given its upper `triangle` and, in `solution`, its right-hand side.
+
+    They are small and positive definite, so elimination needs no pivoting and can go through all systems in step,
+    which is about three times as fast as solving them one by one.
+    """
+    rows = np.split(triangle, np.cumsum(np.arange(len(solution), 1, -1)))
     for pivot, row in enumerate(rows):
         for offset, ratio in enumerate(row[1:] / row[0], start=1):
             rows[pivot + offset] -= ratio * row[offset:]
             solution[pivot + offset] -= ratio * solution[pivot]
     for pivot, row in reversed(list(enumerate(rows))):
         solution[pivot] = (solution[pivot] - (row[1:] * solution[pivot + 1 :]).sum(axis=0)) / row[0]
-    return np.ascontiguousarray(solution.T)
+    return solution
 
 
 def best_courses(users: np.ndarray, courses: np.ndarray, count: int, barred: Cells | None = None) -> Cells:

@@ -34,8 +34,7 @@ class Track(NamedTuple):
 def user_solver(courses: np.ndarray, settings: ModelSettings) -> Callable[[algebra.Cells, int], np.ndarray]:
     """A function from the cells and the number of some users to their vectors."""
     if not settings.gradient_steps:
-        course_moments = algebra.moments(courses)
-        return lambda cells, count: _users(cells, count, course_moments, settings)
+        return _exact_solver(courses, settings)
     root = conjugate.whitening(courses.T @ courses, settings)
     whitened = courses @ root
 
@@ -57,18 +56,20 @@ def sum_per_course(
     batches: Batches, ids: np.ndarray, vectors: Sequence[np.ndarray], tracks: Sequence[Track], blocks: int
 ) -> Batches:
     """The first half of a round: per track and block of courses, the users' total moments and their sums per course."""
-    course_moments = [algebra.moments(courses) for courses in vectors]
-    sums = [np.zeros_like(moments) for moments in course_moments]
-    totals = [np.zeros(len(moments)) for moments in course_moments]
-    for batch in batches:
-        for track, (settings, whole) in enumerate(tracks):
-            baskets = batch.filter(batch["whole"].to_numpy(zero_copy_only=False) == whole)
-            for piece in algebra.pieces([baskets], algebra.numbers_per_vector(settings)):
-                cells = algebra.as_cells(piece["basket"], ids)
-                users = _users(cells, piece.num_rows, course_moments[track], settings)
-                user_moments = algebra.moments(users) * piece["count"].to_numpy()
-                sums[track] += algebra.partner_sums(user_moments, *cells, len(ids))
-                totals[track] += user_moments.sum(axis=1)
+    solvers = [_exact_solver(courses, track.settings) for courses, track in zip(vectors, tracks)]
+    totals = [np.zeros(algebra.moment_count(track.settings.num_factors)) for track in tracks]
+    sums = [np.zeros((len(total), len(ids))) for total in totals]
+    for table in algebra.gathered(batches, max(track.settings.num_factors for track in tracks)):
+        for whole in {track.whole for track in tracks}:
+            baskets = table.filter(table["whole"].to_numpy() == whole)
+            if not baskets.num_rows:
+                continue
+            cells, counts = algebra.as_cells(baskets["basket"], ids), baskets["count"].to_numpy()
+            for track, solve in enumerate(solvers):
+                if tracks[track].whole == whole:
+                    total, per_course = algebra.weighted_moments(solve(cells, len(counts)), counts, cells, len(ids))
+                    totals[track] += total
+                    sums[track] += per_course
     for track in range(len(tracks)):
         numbers = [np.column_stack([totals[track], sums[track][:, block::blocks]]) for block in range(blocks)]
         yield _block_rows(range(blocks), track, numbers)
@@ -117,6 +118,27 @@ def _tallies(
         yield np.array([*hits, *(squares + error for error in errors), weight.sum()])
 
 
+def _exact_solver(courses: np.ndarray, settings: ModelSettings) -> Callable[[algebra.Cells, int], np.ndarray]:
+    """Each user solves the smaller of two equivalent systems: that over their courses, or that over the factors."""
+    course_moments, root = algebra.moments(courses), conjugate.whitening(courses.T @ courses, settings)
+    whitened, num_factors = np.ascontiguousarray((courses @ root).T), settings.num_factors
+
+    def solve(cells: algebra.Cells, count: int) -> np.ndarray:
+        sizes, users = np.bincount(cells[0], minlength=count), np.zeros((count, num_factors))
+        ends = np.cumsum(sizes)
+        for size in range(1, num_factors):
+            for rows in algebra.position_pieces(np.flatnonzero(sizes == size), size * num_factors):
+                partners = whitened.take(cells[1][ends[rows] + np.arange(-size, 0)[:, None]], axis=1)
+                users[rows] = algebra.short_minimisers(partners, settings.alpha) @ root.T
+        for rows in algebra.position_pieces(np.flatnonzero(sizes >= num_factors), len(course_moments)):
+            owners = np.repeat(np.arange(len(rows)), sizes[rows])
+            places = np.arange(len(owners)) + (ends[rows] - np.cumsum(sizes[rows]))[owners]
+            users[rows] = _users((owners, cells[1][places]), len(rows), course_moments, settings)
+        return users
+
+    return solve
+
+
 def _users(cells: algebra.Cells, count: int, course_moments: np.ndarray, settings: ModelSettings) -> np.ndarray:
     users, courses = cells
     sums = algebra.partner_sums(course_moments, courses, users, count)

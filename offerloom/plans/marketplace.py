@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from offerloom.functions.joins import Join, join_for
+from offerloom.functions.joins import Join, broadcast_if_small, join_for
 from offerloom.functions.lineage import side_by_side
 from offerloom.functions.measures import Figures, counts_where, measured
 from offerloom.operators import contacts, interactions, offers, purchases, rates, recommendations, searches, wishes
@@ -60,6 +60,14 @@ class Marketplace:
             setattr(self, name, table)
         self._computed.update(tables)
 
+    def share_lookups(self) -> None:
+        """Cut the computed `MODEL_LOOKUPS` down to what recommending needs, and broadcast each that is then small.
+
+        The far more numerous rows of the users then need no shuffle to meet them.
+        """
+        self.cheapest_offers = broadcast_if_small(self.cheapest_offers.select("id_offer", *offers.MARKET))
+        self.search_buy_rates = broadcast_if_small(self.search_buy_rates.select("searched", "buy", "prob"))
+
     def keep_searches(self, *names: str) -> None:
         """Read the search log once, beside the named tables, for the rates and top searches built afterwards."""
         self.keep("counted_searches", "user_contacts", *names)

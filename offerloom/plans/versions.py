@@ -189,7 +189,9 @@ def publish(run: Run, version: str, rows: DataFrame) -> DataFrame:
     name = publication_name(version, run.config.run_time)
 
     def write(rows: DataFrame) -> DataFrame:
-        return run.serving.replace(rows, [name]) if version == REPLACING_VERSION else run.serving.append(rows, name)
+        if version == REPLACING_VERSION:
+            return run.serving.replace(rows, [name], version)
+        return run.serving.append(rows, name, None, version)
 
     stored, run.market.figures["published"] = measured(stamped, write, **counts_where(WATCHED_RECOMMENDATIONS))
     run.report(f"published_{version}", run.market.figures["published"])
@@ -218,6 +220,7 @@ def _model_job(run: Run, version: str, train: bool = True, grid: Grid | None = N
         market.open(SOURCE_SCHEMAS)
         market.keep("user_contacts", "cheapest_offers", "counted_purchases")
     market.keep(recipe.signal.table, *MODEL_LOOKUPS)
+    market.share_lookups()
     _report_reach(run)
     return publish(run, version, recipe.recommend(market, saved or _model_of_run(run, recipe.signal, grid)))
 
@@ -242,6 +245,8 @@ def _use_stored_inputs(run: Run) -> None:
             draft.notes["run_time"] = run.stamp
     stored = {name: inputs.read(name) for name in REFRESH_INPUTS}
     run.market.use({**stored, "first_search": searches.first_search(stored["top_searches"])})
+    run.market.keep("top_copurchased")
+    run.market.share_lookups()
 
 
 def _model_of_run(run: Run, signal: Signal, grid: Grid | None = None) -> FactorModel:

@@ -50,7 +50,10 @@ class Publication(NamedTuple):
 
 
 class ServingTable(Protocol):
-    """What jobs need from a serving table. `replace` and `append` return the rows that they stored."""
+    """What jobs need from a serving table. `replace` and `append` return the rows that they stored.
+
+    A caller whose rows are all of one model `version` may say so, which can spare the table sorting them by version.
+    """
 
     def read(self) -> DataFrame:
         """All rows, in the serving schema."""
@@ -58,10 +61,12 @@ class ServingTable(Protocol):
     def publications(self) -> set[str]:
         """The names recorded since the table was last replaced."""
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, publications: Collection[str] = (), version: str | None = None) -> DataFrame:
         """Make `rows` the whole table and `publications` its whole record."""
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, publication: str, superseding: str | None = None, version: str | None = None
+    ) -> DataFrame:
         """Add and record `rows`, taking out all earlier rows of the model version `superseding`, if given."""
 
     def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
@@ -118,19 +123,21 @@ class ParquetServingTable:
     def publications(self) -> set[str]:
         return set(self.tables.current().marks)
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, publications: Collection[str] = (), version: str | None = None) -> DataFrame:
         with self.tables.change() as draft:
             draft.marks = dict.fromkeys(publications, 0)
             draft.folders, draft.revisions, draft.notes = {}, {}, {}
-            return draft.replace(self._SETTLED, as_serving_rows(rows))
+            return draft.replace(self._SETTLED, as_serving_rows(rows), version)
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, publication: str, superseding: str | None = None, version: str | None = None
+    ) -> DataFrame:
         with self.tables.change(publication) as draft:
             if superseding is not None:
                 draft.drop_part(self._SETTLED, superseding)
                 if superseding in draft.notes.values():
                     draft.replace(self._LIVE, draft.read(self._LIVE).where(F.col("model_version") != superseding))
-            return draft.append(self._SETTLED, as_serving_rows(rows))
+            return draft.append(self._SETTLED, as_serving_rows(rows), version)
 
     def revise(self, run: Publication, rows: DataFrame, users: DataFrame | None = None) -> None:
         with self.tables.change(run.name) as draft:
@@ -161,12 +168,14 @@ class CatalogServingTable:
     def publications(self) -> set[str]:
         return set((self._view.selection() or Selection()).labels)
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, publications: Collection[str] = (), version: str | None = None) -> DataFrame:
         loaded = self._load(rows)
         self._view.publish(loaded, publications)
         return self._view.read_parts(loaded)
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, publication: str, superseding: str | None = None, version: str | None = None
+    ) -> DataFrame:
         parts, publications = self._selection()
         if superseding is not None:
             parts -= parts_with(parts, superseding)
@@ -228,14 +237,16 @@ class DatabaseServingTable:
                 return set()
             return set(statements.column(f"SELECT publication FROM {self._record}"))
 
-    def replace(self, rows: DataFrame, publications: Collection[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, publications: Collection[str] = (), version: str | None = None) -> DataFrame:
         stored = self._storable(rows)
         with self._inserting(stored, publications) as statements:
             for table in filter(statements.has_table, (self._table, self._record)):
                 statements.execute(f"DROP TABLE {table}")
         return conform(stored, SERVING_SCHEMA, self._table)
 
-    def append(self, rows: DataFrame, publication: str, superseding: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, publication: str, superseding: str | None = None, version: str | None = None
+    ) -> DataFrame:
         stored = self._storable(rows)
         with self._inserting(stored, [publication]) as statements:
             if superseding is not None and statements.has_table(self._table):

@@ -164,9 +164,9 @@ class Commit:
 class Draft(Commit):
     """A commit in the making. It reads its own writes; nobody else sees them until it is committed."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self.folders[name] = self._write(name, self._conformed(name, rows))
+    def replace(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored. For `part`, see `append`."""
+        self.folders[name] = self._write(name, self._conformed(name, rows), part)
         self.revisions.pop(name, None)
         self.appends.pop(name, None)
         return self.read(name)
@@ -176,10 +176,13 @@ class Draft(Commit):
         stored = side_by_side(self.tables.spark, lambda name: self.replace(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without a key, and return them as stored."""
+    def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Add `rows` to a table without a key, and return them as stored.
+
+        If all have one value in the `split_by` column, naming it as `part` spares sorting them into folders.
+        """
         layout = self.tables.layouts[name]
-        written = self._write(name, self._conformed(name, rows))
+        written = self._write(name, self._conformed(name, rows), part)
         self.folders[name] = [*self.folders.get(name, []), *written]
         if layout.split_by is None:
             self._merge_recent_appends(name)
@@ -219,7 +222,7 @@ class Draft(Commit):
 
     def drop_part(self, name: str, value: str) -> None:
         """Leave out the rows whose `split_by` column is exactly `value`, without rewriting the others."""
-        part = value if re.fullmatch(_PLAIN_NAME, value) else hashlib.sha256(value.encode()).hexdigest()
+        part = _part_of(value)
         self.folders[name] = [folder for folder in self.folders.get(name, []) if not folder.endswith(f"/part={part}")]
 
     def _merge_recent_appends(self, name: str) -> None:
@@ -233,13 +236,16 @@ class Draft(Commit):
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         return conform(rows, self.tables.layouts[name].schema, name)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, value: str | None = None) -> list[str]:
         folder = self.tables.new_folder(name, self.number)
         path = f"{self.tables.folder}/{folder}"
         split_by = self.tables.layouts[name].split_by
         if split_by is None:
             rows.write.parquet(path)
             return [folder]
+        if value is not None:
+            rows.write.parquet(f"{path}/part={_part_of(value)}")
+            return [f"{folder}/part={_part_of(value)}"]
         rows.withColumn("part", _part_name(split_by)).write.partitionBy("part").parquet(path)
         return [f"{folder}/{part}" for part in Folder(self.tables.spark, path).names("part=*")]
 
@@ -248,6 +254,11 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _part_of(value: str) -> str:
+    """The `_part_name` of one value."""
+    return value if re.fullmatch(_PLAIN_NAME, value) else hashlib.sha256(value.encode()).hexdigest()
+
+
 def _part_name(column: str) -> Column:
     """The value itself where that is a safe folder name, else its digest. The rows keep the exact value."""
     return F.when(F.regexp_like(column, F.lit(_PLAIN_NAME + r"\z")), F.col(column)).otherwise(F.sha2(column, 256))
