@@ -3,6 +3,7 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offerloom.factors import training
@@ -58,6 +59,7 @@ def stream_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """
     run = Run(spark, source)
     run.market.keep("user_contacts", *MODEL_LOOKUPS)
+    run.market.share_lookups()
     run.market.keep("reachable_identities")
     stored = maintain(run, "model_refresh", REFRESH_TABLES, arrivals(run, "wishes"), _ModelRefresh(run).apply)
     rows = served_run(run, stored, WISH_VERSION).stamp(stored.read("recommendations"))
@@ -137,14 +139,20 @@ class _ModelRefresh:
 
     def _recommend(
         self, draft: Draft, model: FactorModel, users: DataFrame | None = None
-    ) -> tuple[DataFrame, DataFrame] | None:
-        """Work out the rows of some or all users. If any differ, return all rows of those users, and the users."""
+    ) -> tuple[DataFrame, DataFrame | None] | None:
+        """Work out the rows of some or all users. If any differ, return all rows of those users, and the users.
+
+        The first rows of a stream are all new, so they are stored as they come, without any comparison.
+        """
         market = self._run.market
         wish_lists, before = (_of_users(draft.read(name), users) for name in REFRESH_TABLES)
         if users is not None:
             wish_lists, before, model = materialize(wish_lists), materialize(before), model.for_users(users)
         market.use({"wish_lists": wish_lists.join(market.user_contacts, "base_user_id")})
-        after = materialize(RECIPES[WISH_VERSION].recommend(market, model))
+        after = RECIPES[WISH_VERSION].recommend(market, model)
+        if not draft.has("recommendations"):
+            return draft.replace("recommendations", after.withColumn("revision", F.lit(draft.number))), users
+        after = materialize(after)
         changed, figures = measured(differing_rows(before.drop("revision"), after).select("base_user_id").distinct())
         if not figures["n_rows"]:
             return None

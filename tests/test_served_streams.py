@@ -107,6 +107,13 @@ def test_between_retrainings_the_served_wishes_follow_the_saved_vectors(spark, c
     assert set(rows_of(run.serving.read())) == {row[:-1] for row in second}
 
 
+def test_the_first_recommendations_of_a_stream_are_stored_without_a_comparison(spark, config):
+    with recorded_plans() as plans:
+        served = wishes.stream_model_refresh(spark, config)
+    assert set(rows_of(served, "revision")) == {(1,)}
+    assert not plans.matching(r"hashpartitioning\(.*id_offer.*prob")
+
+
 def test_books_survive_stops_and_a_change_in_their_number(spark, config, messy, tmp_path, monkeypatch):
     inbox = Inbox(config, tmp_path, ["offers", "offer_changes"])
     inbox.deliver_share(0, shares=2)
