@@ -145,9 +145,9 @@ class Commit:
             return rows
         revised = self._scan(self.revisions[name], StructType([*layout.schema, *_REVISION_FIELDS]))
         age = F.rank().over(Window.partitionBy(*layout.key).orderBy(F.desc("_revision")))
-        newest = revised.withColumn("_age", age).where("_age = 1 AND NOT _removed")
+        newest = revised.withColumn("_age", age).where("_age = 1") if len(self.revisions[name]) > 1 else revised
         untouched = rows.join(revised.select(*layout.key), list(layout.key), "left_anti")
-        return newest.select(*layout.schema.names).unionByName(untouched)
+        return newest.where("NOT _removed").select(*layout.schema.names).unionByName(untouched)
 
     def read_since(self, name: str, number: int) -> DataFrame:
         """The rows of a split table that the commit of that number, or a later one, appended."""

@@ -3,8 +3,9 @@
 import operator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerloom.functions.joins import null_safe_join
+from offerloom.functions.joins import lookup_table, null_safe_join
 from offerloom.functions.lineage import materialize, side_by_side
 from offerloom.functions.measures import measured
 from offerloom.functions.summaries import differing_rows, union_all
@@ -42,7 +43,9 @@ def stream_baseline_job(spark: SparkSession, source: Source) -> DataFrame:
     market.keep("course_places", *PURCHASE_LOOKUPS)
 
     def serve(batch: DataFrame, draft: Draft) -> None:
-        leads, interests, orders, changes = (rows_of(batch, name) for name in STREAMED)
+        # Every use of a batch reads all columns of all four streams anew; a use of the stored one reads only its own.
+        stored = materialize(batch)
+        leads, interests, orders, changes = (rows_of(stored, name) for name in STREAMED)
         activity, is_first = market.with_arrivals(interests, orders), not draft.has("offers")
         new_offers = market.sources["offers"] if is_first else market.sources["offers"].limit(0)
         steps = [
@@ -61,14 +64,18 @@ def stream_baseline_job(spark: SparkSession, source: Source) -> DataFrame:
             anchors = materialize(draft.read("anchors").join(users, "base_user_id", "left_semi"))
             run.serving.revise(served, _recommend(draft, anchors), users)
 
-    state = maintain(run, "baseline", BASELINE_TABLES, joint_arrivals(run, *STREAMED), serve)
+    stream = joint_arrivals(run, *STREAMED).withColumn("interests", F.col("interests").dropFields("id", "created_at"))
+    state = maintain(run, "baseline", BASELINE_TABLES, stream, serve)
     rows = run.serving.read().where(served_run(run, state, BASELINE).condition)
     return rows.select(*BASELINE_COLUMNS, "last_update_recommendation")
 
 
 def _move_anchors(draft: Draft, valid: DataFrame) -> DataFrame:
     """Keep the first search of all users, since anybody may become reachable, and return those that are new."""
-    arrived = materialize(searches.leading_searches(valid, ranks=1).select(*searches.COMBINATION))
+    arrived = searches.leading_searches(valid, ranks=1).select(*searches.COMBINATION)
+    if not draft.has("anchors"):
+        return draft.replace("anchors", arrived)
+    arrived = materialize(arrived)
     before = materialize(draft.read("anchors").join(arrived, "base_user_id", "left_semi"))
     after = searches.leading_searches(before.union(arrived), ranks=1).select(*searches.COMBINATION)
     moved = materialize(null_safe_join(after, before, searches.COMBINATION, "left_anti"))
@@ -99,5 +106,7 @@ def _concerned_users(
 
 def _recommend(state: Commit, anchors: DataFrame) -> DataFrame:
     first_search = state.read("user_contacts").join(anchors, "base_user_id")
-    candidates = recommendations.baseline_candidates(first_search, state.read("proposals"))
-    return recommendations.baseline_offers(candidates, state.read("cheapest")).drop(*CONTEXT_COLUMNS)
+    lookups = [state.read("proposals"), state.read("cheapest").drop("offered_price")]
+    proposals, cheapest = side_by_side(state.tables.spark, lookup_table, lookups)
+    candidates = recommendations.baseline_candidates(first_search, proposals)
+    return recommendations.baseline_offers(candidates, cheapest).drop(*CONTEXT_COLUMNS)

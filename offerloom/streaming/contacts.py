@@ -32,7 +32,11 @@ def stream_user_contacts(spark: SparkSession, source: Source) -> DataFrame:
 
 def hand_over_contacts(draft: Draft, users: DataFrame, leads: DataFrame) -> DataFrame:
     """Take new leads into a draft of the `CONTACT_TABLES`, and return the users who have won or lost a contact."""
-    claims = materialize(contacts.channel_contacts(users.where("base_user_id IS NOT NULL"), leads))
+    claims = contacts.channel_contacts(users.where("base_user_id IS NOT NULL"), leads)
+    if not draft.has("owners"):
+        chosen = contacts.preferred_contacts(draft.replace("owners", claims))
+        return draft.replace("user_contacts", chosen).select("base_user_id")
+    claims = materialize(claims)
     held = draft.read("owners").join(claims, contacts.CONTACT, "left_semi")
     contested = claims.join(held.withColumnRenamed("base_user_id", "former_owner"), contacts.CONTACT, "left")
     won = materialize(contested.where("former_owner IS NULL OR base_user_id < former_owner"))

@@ -57,10 +57,14 @@ def stream_offer_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 def revise_offers(draft: Draft, places: DataFrame, new_offers: DataFrame, changes: DataFrame) -> DataFrame:
     """Take offers and changes into a draft of `CHANGE_TABLES`, and return the markets whose winners change."""
-    arrived = materialize(offer_changes.latest_versions(offer_changes.offer_versions(new_offers, changes)))
-    before = draft.read("offers").join(arrived, "id", "left_semi")
-    revised = materialize(offer_changes.latest_versions(before.unionByName(arrived)))
-    draft.upsert("offers", revised)
+    arrived = offer_changes.latest_versions(offer_changes.offer_versions(new_offers, changes))
+    if draft.has("offers"):
+        arrived = materialize(arrived)
+        before = draft.read("offers").join(arrived, "id", "left_semi")
+        revised = materialize(offer_changes.latest_versions(before.unionByName(arrived)))
+        draft.upsert("offers", revised)
+    else:
+        revised = draft.replace("offers", arrived)
     markets = materialize(places.join(revised, "course_id", "left_semi").select(*offers.MARKET).distinct())
     contested = materialize(null_safe_join(places, markets, offers.MARKET, "left_semi"))
     winners = offers.cheapest_offers(materialize(offers.active_offers(draft.read("offers"), contested)))

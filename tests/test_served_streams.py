@@ -38,6 +38,13 @@ def test_the_served_baseline_is_that_of_all_that_has_arrived(spark, config, mess
     assert_earlier_rows_unchanged(Run(spark, config), messy, "0.0")
 
 
+def test_the_baseline_reads_a_batch_of_its_streams_once(spark, config, messy):
+    with recorded_plans() as plans:
+        served = baseline.stream_baseline_job(spark, config)
+    assert len(plans.matching(r"Scan ExistingRDD\[leads#")) == 1
+    assert_same_rows(served, defined(messy, "baseline_after_changes"))
+
+
 def test_each_kind_of_news_rewrites_just_the_users_that_it_concerns(spark, config, tmp_path, monkeypatch):
     def search(user, course, city="A"):
         return 100 * user + course, user, course, city, None, ""
