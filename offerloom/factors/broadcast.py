@@ -191,6 +191,7 @@ class BroadcastTrainer:
             .groupBy("train", "test")
             .agg(F.sum("weight").alias("weight"))
             .repartition(max(self._tasks, self._cores))
+            .sortWithinPartitions(F.xxhash64("train"))
             .mapInArrow(lambda batches: tasks.tally(batches, *shared.value, grid, k), tasks.TALLY_ROWS)
         )
         totals = {number: sums for number, *sums in tallies.groupBy("snapshot").sum(*tasks.TALLIES).collect()}

@@ -22,6 +22,8 @@ TALLIES = ("train_hits", "test_hits", "train_error", "test_error", "weight")
 TALLY_ROWS = columns(snapshot=IntegerType(), **dict.fromkeys(TALLIES, REAL))
 
 Batches = Iterator[pa.RecordBatch]
+# The positions of users and of courses, and what each such cell weighs.
+WeightedCells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Track(NamedTuple):
@@ -91,31 +93,53 @@ def tally(
 ) -> Batches:
     """Weighted hits and squared errors, as `metrics` defines them, per pair of course vectors before and after a round.
 
-    A user or course without train pairs has a vector of zeros, and is never part of a hit.
+    A user or course without train pairs has a vector of zeros, and is never part of a hit. Neighbouring rows with the
+    same train basket share a vector and a list, so these are worked out once for them all.
     """
     totals = np.zeros((len(grid), len(TALLIES)))
-    for batch in batches:
+    for table in algebra.gathered(batches, max(settings.num_factors for settings in grid)):
+        weight, sides = _by_train_basket(table, ids)
         for total, settings, (before, courses) in zip(totals, grid, vectors):
-            total += sum(_tallies(batch, ids, before, courses, settings, k))
+            total += _tallies(weight, sides, before, courses, settings, k)
     yield pa.record_batch({"snapshot": np.arange(len(grid), dtype=np.int32), **dict(zip(TALLIES, totals.T))})
 
 
+def _by_train_basket(table: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, list[WeightedCells]]:
+    """Make one user of each run of rows with equal train baskets: their weights, and their train and test cells."""
+    train, test = (algebra.as_cells(table[side], ids) for side in ("train", "test"))
+    weight, sizes = table["weight"].to_numpy().astype(float), np.bincount(train[0], minlength=table.num_rows)
+    is_first = np.diff(sizes, prepend=-1) != 0
+    in_row_before = train[1][np.arange(len(train[1])) - sizes[train[0]]]
+    is_first[train[0][train[1] != in_row_before]] = True
+    merged = np.cumsum(is_first) - 1
+
+    def summed(rows: np.ndarray, courses: np.ndarray) -> WeightedCells:
+        cells, which = np.unique(merged[rows] * len(ids) + courses, return_inverse=True)
+        return *np.divmod(cells, len(ids)), np.bincount(which, weight[rows])
+
+    return np.bincount(merged, weight), [summed(*train), summed(*test)]
+
+
 def _tallies(
-    batch: pa.RecordBatch, ids: np.ndarray, before: np.ndarray, courses: np.ndarray, settings: ModelSettings, k: int
-) -> Iterator[np.ndarray]:
-    solve, index = user_solver(before, settings), CourseIndex(courses)
-    gram, is_trained = courses.T @ courses, courses.any(axis=1)
-    for piece in algebra.pieces([batch], algebra.numbers_per_vector(settings)):
-        sides = [algebra.as_cells(piece[side], ids) for side in ("train", "test")]
-        weight, users = piece["weight"].to_numpy().astype(float), solve(sides[0], piece.num_rows)
-        trained = users.any(axis=1)
-        best = index.best(users[trained], k).positions
-        lists = np.full((len(users), best.shape[1]), -1)
-        lists[trained] = np.where(is_trained[best], best, -1)
-        squares = weight @ np.vecdot(users @ gram, users)
-        hits = [weight[user] @ (lists[user] == course[:, None]).any(axis=1) for user, course in sides]
-        errors = [weight[user] @ (1 - 2 * np.vecdot(users[user], courses[course])) for user, course in sides]
-        yield np.array([*hits, *(squares + error for error in errors), weight.sum()])
+    weight: np.ndarray,
+    sides: Sequence[WeightedCells],
+    before: np.ndarray,
+    courses: np.ndarray,
+    settings: ModelSettings,
+    k: int,
+) -> np.ndarray:
+    users = user_solver(before, settings)(sides[0][:2], len(weight))
+    trained = users.any(axis=1)
+    best = CourseIndex(courses).best(users[trained], k).positions
+    lists = np.full((len(users), best.shape[1]), -1)
+    lists[trained] = np.where(courses.any(axis=1)[best], best, -1)
+    hits, errors = np.zeros(len(sides)), np.full(len(sides), weight @ np.vecdot(users @ (courses.T @ courses), users))
+    for side, cells in enumerate(sides):
+        for piece in algebra.position_pieces(np.arange(len(cells[0])), max(settings.num_factors, k)):
+            user, course, times = (column[piece] for column in cells)
+            hits[side] += times @ (lists[user] == course[:, None]).any(axis=1)
+            errors[side] += times @ (1 - 2 * np.vecdot(users[user], courses[course]))
+    return np.array([*hits, *errors, weight.sum()])
 
 
 def _exact_solver(courses: np.ndarray, settings: ModelSettings) -> Callable[[algebra.Cells, int], np.ndarray]:

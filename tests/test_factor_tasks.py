@@ -31,3 +31,17 @@ def test_a_round_sums_exact_moments_without_forming_them_per_basket(monkeypatch)
         (sums,) = tasks.sum_per_course(table.to_batches(70), IDS, [COURSES], [tasks.Track(SETTINGS, whole=True)], 1)
     np.testing.assert_allclose(np.frombuffer(sums["numbers"][0].as_py()), expected.ravel(), atol=1e-9)
     assert [len(call.args[0]) for call in moments.call_args_list] == [len(IDS)]
+
+
+def test_users_with_one_train_basket_are_scored_once():
+    train = [basket for basket in ([], [1], [2], [1, 2], [1, 3]) for _ in range(4)]
+    batch = pa.record_batch({"train": train, "test": [[4], [5, 6], [], [0, 4, 8]] * 5, "weight": range(1, 21)})
+
+    def totals(rows):
+        (tallied,) = tasks.tally([rows], IDS, [(COURSES, COURSES)], [SETTINGS], 3)
+        return np.array([tallied[name][0].as_py() for name in tasks.TALLIES])
+
+    one_by_one = sum(totals(batch.slice(row, 1)) for row in range(batch.num_rows))
+    with mock.patch.object(tasks.CourseIndex, "best", autospec=True, side_effect=tasks.CourseIndex.best) as best:
+        np.testing.assert_allclose(totals(batch), one_by_one)
+    assert sum(len(call.args[1]) for call in best.call_args_list) == 4
