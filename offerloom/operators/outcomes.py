Count bought offers before judging them in recommendable_purchases

Symptom: The report shuffles nearly four times the size of its input.
Evidence: Each bought pair was copied once per source of cities before two joins, and the users' cities were shuffled twice for each join. the profiler on the large input: 348 MB written and read, 140 MB of it in this last step.
Fix: Count the pairs per user and city first, which also shrinks a busy account, and carry the sources through the joins as flags. Rows per source are made only after the last join. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 885 -> 593 s, shuffle 3.56 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 3090 -> 2112 s, shuffle 21.13 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 676 -> 825 s, shuffle 3.50 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.02 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -99,15 +99,26 @@ def recommendable_purchases(
         str, DataFrame
     ]
 ) -> DataFrame:
-    """Per source of users' `cities`, the bought user-offer pairs by the first rule that would shut them out, if any."""
-    reachable = user_contacts.selectExpr("base_user_id", "true AS reachable")
+    """Per source of users' `cities`, the bought user-offer pairs by the first rule that would shut them out, if any.
+
+    Pairs are counted per user and city first, so a busy account has one row for each city. The sources pass through the
+    joins as flags side by side, and get rows of their own only after the last one.
+    """
     places = labelled("city_source", {name: rows.select("base_user_id", "city") for name, rows in cities.items()})
-    local = places.where("city IS NOT NULL").withColumn("is_local", F.lit(True)).distinct()
-    located = local.selectExpr("city_source", "base_user_id", "true AS located").distinct()
+
+    def flagged(flag: str, *keys: str) -> DataFrame:
+        flags = (F.bool_or(F.col("city_source") == name).alias(f"{flag}_{n}") for n, name in enumerate(cities))
+        return places.where("city IS NOT NULL").groupBy(*keys).agg(*flags)
+
+    local, located = flagged("is_local", "base_user_id", "city"), flagged("located", "base_user_id")
+    reachable = user_contacts.selectExpr("base_user_id", "true AS reachable").join(located, "base_user_id", "left")
+    sources = [cell for n, name in enumerate(cities) for cell in (F.lit(name), f"located_{n}", f"is_local_{n}")]
+    by_source = F.stack(F.lit(len(cities)), *sources).alias("city_source", "located", "is_local")
+    by_status = "stack(3, 'cheapest', n_cheapest, 'undercut', n_undercut, 'inactive', n_inactive) AS (status, n_pairs)"
     outcome = """CASE WHEN reachable IS NULL THEN 'unreachable'
-                      WHEN located IS NULL THEN 'no_city'
-                      WHEN (status IN ('cheapest', 'undercut')) IS NOT TRUE THEN 'inactive'
-                      WHEN is_local IS NULL THEN 'other_city'
+                      WHEN located IS NOT TRUE THEN 'no_city'
+                      WHEN status = 'inactive' THEN 'inactive'
+                      WHEN is_local IS NOT TRUE THEN 'other_city'
                       ELSE if(status = 'cheapest', 'recommendable', 'dearer') END AS outcome"""
     return (
         _paid_offers(paid, line_items)
@@ -115,12 +126,19 @@ def recommendable_purchases(
         .select(*USER_OFFER)
         .distinct()
         .join(statuses, "id_offer", "left")
+        .groupBy("base_user_id", "city")
+        .agg(
+            F.expr("count_if(status = 'cheapest') AS n_cheapest"),
+            F.expr("count_if(status = 'undercut') AS n_undercut"),
+            F.expr("count_if((status IN ('cheapest', 'undercut')) IS NOT TRUE) AS n_inactive"),
+        )
+        .join(local, ["base_user_id", "city"], "left")
         .transform(skew_join, reachable, "base_user_id", "left")
-        .withColumn("city_source", F.explode(F.lit(list(cities))))
-        .transform(skew_join, located, ["city_source", "base_user_id"], "left")
-        .transform(skew_join, local, ["city_source", "base_user_id", "city"], "left")
+        .selectExpr("*", by_status)
+        .where("n_pairs > 0")
+        .select("*", by_source)
         .groupBy("city_source", F.expr(outcome))
-        .agg(F.count("*").alias("n_pairs"))
+        .agg(F.sum("n_pairs").alias("n_pairs"))
         .withColumn("pair_share", F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("city_source")))
     )
 
