@@ -24,11 +24,15 @@ def user_wishes(wishes: DataFrame, users: DataFrame, user_contacts: DataFrame, c
 
 
 def counted_wishes(wishes: DataFrame, identities: DataFrame, join: Join = tiled_join) -> DataFrame:
-    """The rows of `user_wishes` counted by user, course and city id, without ever multiplying out their repeats."""
+    """The rows of `user_wishes` counted by user, course and city id, without ever multiplying out their repeats.
+
+    They show the user's contact if the `identities` do.
+    """
+    recipient = [name for name in RECIPIENT if name in identities.columns]
     wished = ["canonical_course_id", "city_id"]
     counts = _for_a_course(wishes).groupBy("global_user_id", *wished).agg(F.count("*").alias("n_wishes"))
     resolved = join(counts, identities, "global_user_id")
-    return resolved.groupBy(*RECIPIENT, *wished).agg(F.expr("sum(n_wishes * n_links) AS n_rows"))
+    return resolved.groupBy(*recipient, *wished).agg(F.expr("sum(n_wishes * n_links) AS n_rows"))
 
 
 def wished_courses(wishes: DataFrame, identities: DataFrame, join: Join = tiled_join) -> DataFrame:

@@ -76,6 +76,14 @@ class Marketplace:
         self.leading_searches = searches.leading_searches(telling)
         self.top_searches = searches.top_searches(telling, self.user_contacts)
 
+    def keep_reachable_users(self, *names: str) -> None:
+        """Compute `user_contacts` once, beside the named tables, and go on with its user ids alone.
+
+        The top searches and counted wishes built afterwards have the same rows, but shuffle and show no contact.
+        """
+        self.keep("user_contacts", *names)
+        self.user_contacts = self.user_contacts.select("base_user_id")
+
     def with_activity(self, interests: DataFrame, course_orders: DataFrame, **further: DataFrame) -> Marketplace:
         """The same marketplace with other searches and orders. It shares the `PURCHASE_LOOKUPS` of this one."""
         other = Marketplace(ChainMap({"interests": interests, "course_orders": course_orders}, further, self.sources))

@@ -30,6 +30,7 @@ def wish_interactions(spark: SparkSession, source: Source) -> DataFrame:
 def interaction_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report the size, duplicates and density of both training sets before a model is fitted."""
     market = Run(spark, source).market
+    market.keep_reachable_users()
     return interactions.interaction_report({"searches": market.top_searches, "wishes": market.counted_wishes})
 
 
