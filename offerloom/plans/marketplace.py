@@ -77,11 +77,13 @@ class Marketplace:
         self.top_searches = searches.top_searches(telling, self.user_contacts)
 
     def keep_reachable_users(self, *names: str) -> None:
-        """Compute `user_contacts` once, beside the named tables, and go on with its user ids alone.
+        """Compute `user_contacts`, beside the named tables, and `top_searches`; then go on with the user ids alone.
 
-        The top searches and counted wishes built afterwards have the same rows, but shuffle and show no contact.
+        The counted wishes built afterwards have the same rows, but shuffle and show no contact. Searches keep theirs:
+        against a narrower side, adaptive execution would merge more of them into the tasks that hold the most memory.
         """
         self.keep("user_contacts", *names)
+        self.keep("top_searches")
         self.user_contacts = self.user_contacts.select("base_user_id")
 
     def with_activity(self, interests: DataFrame, course_orders: DataFrame, **further: DataFrame) -> Marketplace:

@@ -11,6 +11,13 @@ def test_contacts_are_assigned_once_and_not_carried_along(spark, messy):
     assert "contact_id" not in plans[-1]
 
 
+def test_searches_are_ranked_apart_from_the_counting_of_pairs(spark, messy):
+    with recorded_plans() as plans:
+        training_data.interaction_report(spark, messy).collect()
+    (ranking,) = plans.matching("WindowGroupLimit")
+    assert "origin#" not in ranking
+
+
 def test_repeats_are_counted_and_null_keys_and_unreachable_users_are_not(spark, tmp_path):
     # Made-up rows: user 1 has two identities, one of them listed twice, and owns the only phone that user 3 gave.
     searched = [(1, 5, "Ash"), (1, 5, "Ash"), (1, 5, None), (2, 6, ""), (2, None, ""), (3, 5, "Ash"), (None, 5, "Ash")]
