Leave contacts out of the wish shuffles in recommendable_purchases

Symptom: The report shuffles each wisher's contact and channel, though it only asks whether they are reachable.
Evidence: Both are grouping keys of counted_wishes, so Spark cannot prune them from three shuffles of 7.8, 11.0 and 11.5 MB (the profiler on the large input).
Fix: Compute user_contacts and top_searches in full as before, then resolve the wishes by user ids alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 885 -> 593 s, shuffle 3.56 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 3090 -> 2112 s, shuffle 21.13 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 676 -> 825 s, shuffle 3.50 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.02 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -72,8 +72,8 @@ def recommendable_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Count the bought offers that any model could recommend, and those that contact, city or price rules shut out."""
     run = Run(spark, source)
     market = run.market
-    market.keep("user_contacts", "offer_statuses")
-    market.keep("top_searches", "wish_lists")
+    market.keep_reachable_users("offer_statuses")
+    market.keep("wish_lists")
     top, lines = market.top_searches, run.sources["line_items"]
     cities = {"first_search": first_search(top), "top_searches": top, "user_wishes": market.wish_lists}
     return outcomes.recommendable_purchases(

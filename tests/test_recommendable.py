@@ -15,6 +15,13 @@ def test_only_totals_are_shuffled_once_per_source_of_cities(spark, messy):
     assert not any("city_source" in exchange for exchange in by_user)
 
 
+def test_contacts_do_not_travel_with_wishes(spark, messy):
+    with recorded_plans() as plans:
+        evaluation.recommendable_purchases(spark, messy).collect()
+    (wish_lists,) = plans.matching("n_wishes")
+    assert "contact_id" not in wish_lists
+
+
 def test_null_keys_repeated_ids_and_blank_cities_are_judged_like_other_rows(spark):
     # Made-up rows: offer 14 has two statuses, offer 99 has none, and user 3 has no contact.
     paid = frame(spark, "order_id base_user_id", [(1, 1), (1, 1), (2, 1), (3, 2), (4, 3), (5, None), (None, 1)])
